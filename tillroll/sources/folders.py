@@ -1,0 +1,43 @@
+"""File system questions, put to Hadoop so that they work on any storage that Spark reads."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Refuse, before any work is done, to publish over something that is already there."""
+    for path in paths:
+        if exists(spark, path):
+            raise FileExistsError(f"Output folder {path} already exists")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in `folder`; none if it does not exist."""
+    file_system, hadoop_path = locate(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears at once or not at all. Fails if it exists."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.create(hadoop_path, False).close()
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getFileStatus(hadoop_path).getLen()

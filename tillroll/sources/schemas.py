@@ -1,0 +1,31 @@
+"""The fixed schemas. Nothing is inferred from data."""
+
+# The fields of a CSV line, by position. A header, if there is one, is never interpreted.
+CSV_FIELDS = (
+    "invoice_no",
+    "stock_code",
+    "description",
+    "quantity_text",
+    "invoice_date",
+    "price_text",
+    "customer_id",
+    "country",
+)
+
+# The quantity is read twice: revenue accepts any number, unit counts only whole ones.
+TYPED_LINE = (
+    "invoice_no string, stock_code string, description string, quantity double, units int, "
+    "invoice_date string, unit_price double, customer_id string, country string"
+)
+LINE_COLUMNS = tuple(field.split()[0] for field in TYPED_LINE.split(", "))
+
+# Where a delivered line came from.
+LINE_PLACE = "file_id bigint, line_no bigint"
+PLACE_COLUMNS = ("file_id", "line_no")
+
+SOURCE_TABLES = {
+    "invoice_csv": f"{LINE_PLACE}, delivered_at timestamp, line_text string",
+    "invoice_lines": f"{TYPED_LINE}, received_at timestamp",
+    "restated_lines": f"{TYPED_LINE}, received_at timestamp, revision int, voided boolean",
+    "totals_tsv": "report string, period_start date, line_text string",
+}
