@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.sources.schemas import SOURCE_TABLES
-from tillroll.specs import sql_for
+from tillroll.specs import sql_for, with_shared_views
 
 _PLAIN_LINE = {
     "invoice_no": "1",
@@ -73,6 +75,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of DuckDB SQL that may also use the library's shared views."""
+    return rows_of(run_sql(data_dir, with_shared_views(sql)))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(None if isinstance(value, float) else value) for value in row]
     floats = [math.inf if math.isnan(v) else round(v, 3) for v in row if isinstance(v, float)]
@@ -117,3 +124,10 @@ def report_text(folder: Path | str) -> str:
 def snapshot(folder: Path) -> dict[Path, bytes]:
     """Every file below `folder` with its content."""
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

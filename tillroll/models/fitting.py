@@ -8,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ColumnOrName
 from tillroll.workspace import materialize
 
 _RIDGE = 1e-4
@@ -29,32 +30,39 @@ def fit_linear_model(
 ) -> Column:
     """Fit a generalized linear model and return its prediction as an expression of `features`.
 
-    The fit has one optimum, so it does not depend on how the examples are partitioned. Unless they
-    show at least two different labels there is nothing to learn, and `fallback` is returned.
+    The fit has one optimum, so it does not depend on how the examples are partitioned. Constant
+    features would spoil that and are left out. If the label or all features are constant, there
+    is nothing to learn, and `fallback` is returned.
     """
+    named = {f"x{i}": feature.cast("double") for i, feature in enumerate(features)}
     training = examples.select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
+        *[feature.alias(name) for name, feature in named.items()],
         label.cast("double").alias("label"),
         (F.lit(1.0) if weight is None else weight).alias("weight"),
     ).persist()
     try:
-        lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
+        varies = training.agg(*[_varies(name).alias(name) for name in training.columns]).first()
+        useful = [name for name in named if varies[name]]
+        if not (varies["label"] and useful):
             return fallback
         learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight")
-        model = learner.fit(training)
+        model = learner.fit(training.withColumn("features", array_to_vector(F.array(*useful))))
     finally:
         training.unpersist()
-    terms = (feature * float(factor) for feature, factor in zip(features, model.coefficients))
+    terms = (named[name] * float(factor) for name, factor in zip(useful, model.coefficients))
     return _INVERSE_LINKS[family](sum(terms, F.lit(model.intercept)))
 
 
 def with_cluster(points: DataFrame, count: int, distance: str = "euclidean") -> DataFrame:
     """Replace the vector column `features` by `cluster`: its k-means cluster, from 0."""
     points = materialize(points)
-    if points.isEmpty():
+    if not points.agg(_varies(F.xxhash64("features"))).first()[0]:
         return points.withColumn("cluster", F.lit(0)).drop("features")
     learner = KMeans(
         k=count, distanceMeasure=distance, predictionCol="cluster", maxIter=50, tol=0.01, seed=1
     )
     return learner.fit(points).transform(points).drop("features")
+
+
+def _varies(value: ColumnOrName) -> Column:
+    return F.min(value) < F.max(value)

@@ -27,9 +27,11 @@ _SHARED_VIEWS = (
 def sql_for(job: Callable) -> str | None:
     """The self-contained statement for `job`, or None where SQL cannot state its result."""
     file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not file.exists():
-        return None
-    query = file.read_text(encoding="utf-8")
+    return with_shared_views(file.read_text(encoding="utf-8")) if file.exists() else None
+
+
+def with_shared_views(query: str) -> str:
+    """Put the shared views that `query` needs in front of it."""
     views: list[str] = []
     for view in reversed(_SHARED_VIEWS):
         if any(re.search(rf"\b{view.stem}\b", text) for text in (query, *views)):
