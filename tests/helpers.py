@@ -54,9 +54,13 @@ def write_source(data_dir: Path, name: str, rows: Iterable[dict | Sequence]) ->
     return str(data_dir)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with timestamps as naive UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
@@ -105,9 +109,9 @@ def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: Callable, data_dir: str) -> None:
     """Compare names, types and rows with those of the job's SQL statement."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql_for(job))
+    actual, expected = _as_arrow(result), run_sql(data_dir, sql_for(job))
     assert _typed_columns(actual) == _typed_columns(expected), (actual.schema, expected.schema)
     assert_same_rows(rows_of(actual), rows_of(expected))
 

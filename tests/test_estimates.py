@@ -106,4 +106,6 @@ def test_similar_customers_are_exact_and_nearly_all_found(spark):
 @pytest.mark.parametrize("set_count", [0, 1000, 10**9])
 def test_band_layout_keeps_the_miss_rate_at_any_size(set_count):
     bands, width = minhash.band_layout(set_count, 0.6)
-    assert (1 - 0.6**width) ** bands <= minhash.MISS_RATE
+    agree = 0.6**width
+    never, once = (1 - agree) ** bands, bands * agree * (1 - agree) ** (bands - 1)
+    assert never + once <= minhash.MISS_RATE

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import plan_of
-from tillroll.operators import parsing, totals
+from tillroll.operators import totals
 from tillroll.plans.products import rankings
 from tillroll.plans.reports import audit, typed_totals
 from tillroll.plans.revenue import summaries, trends
@@ -14,7 +14,7 @@ from tillroll.sources.tables import read_table
     "total", [totals.country_revenue, totals.product_units, totals.customer_lines]
 )
 def test_a_report_splits_once_and_combines_before_its_only_shuffle(spark, small_tables, total):
-    plan = plan_of(total(parsing.parse_lines(read_table(spark, small_tables, "invoice_csv"))))
+    plan = plan_of(totals.total_from_text(total, read_table(spark, small_tables, "invoice_csv")))
     assert plan.count("regexp_extract_all(") == plan.count(" split(") == 1
     assert plan.count("hashpartitioning") == 1
     assert "partial_" in plan and "Python" not in plan

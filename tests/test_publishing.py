@@ -92,7 +92,7 @@ def test_no_ranking_appears_if_the_totals_fail(spark, output):
 def test_the_file_keeps_revenue_unrounded(spark, output):
     rows = [("A", 1.0, 0.123456), ("B", 1e7, 1.0)]
     lines = frame(spark, rows, "country string, quantity double, unit_price double")
-    publishing.publish_sales(lines, str(output))
+    publishing.publish_by_key(totals.country_revenue(lines), str(output))
     assert report_text(output) == "A\t0.123456\nB\t1.0E7\n"
 
 

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -21,11 +22,25 @@ STATED_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["awkward_tables", "small_tables"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, run several at a time: on small tables one job leaves most cores idle."""
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
+    folders = {tables: request.getfixturevalue(tables) for _, tables in cases}
+    with ThreadPoolExecutor(4) as pool:
+        yield {(job, tables): pool.submit(run, job, folders[tables]) for job, tables in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward_tables", "small_tables", "empty_tables"])
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_returns_what_its_statement_says(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+def test_job_returns_what_its_statement_says(results, request, job, tables):
+    assert_matches_sql(results[job, tables].result(), job, request.getfixturevalue(tables))
 
 
 def test_every_statement_belongs_to_a_job():

@@ -35,7 +35,9 @@ def recommend_products(lines: DataFrame, cutoff: date, offers: int = 10) -> Data
     """
     history = purchases(lines, "stock_code").where(F.col("sale_date") < cutoff)
     history = materialize(history.select("customer_id", "invoice_no", "stock_code", "units"))
-    owned = materialize(history.select("customer_id", "stock_code").distinct())
+    # Stored in order, a customer's suggestions arise in one place and merge before the shuffle.
+    owned = history.select("customer_id", "stock_code").distinct()
+    owned = materialize(owned.orderBy("customer_id", "stock_code"))
     range_sizes = materialize(owned.groupBy("customer_id").count())
     popular = materialize(ranking(owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))))
 

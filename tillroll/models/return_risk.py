@@ -19,6 +19,7 @@ RETURN_DAYS = 30
 
 # A customer or product starts out as if it had this many purchases at the shop's return rate.
 _PRIOR_PURCHASES = 50
+_GRID = 0.25
 
 
 def score_return_risk(lines: DataFrame, cutoff: date, last_day: date) -> DataFrame:
@@ -40,9 +41,17 @@ def score_return_risk(lines: DataFrame, cutoff: date, last_day: date) -> DataFra
         rates = _rates_from_other_folds(bought, key, shop_rate).toDF(key, "fold", name)
         rated = lookup_join(rated, materialize(rates), [key, "fold"])
 
-    features = [F.log("customer_rate"), F.log("product_rate"), F.log("units"), F.log1p("price")]
+    # On a grid of logarithms, any number of purchases shrinks to a few weighted examples.
+    logs = {name: F.log(name) for name in ("customer_rate", "product_rate", "units")}
+    logs["price"] = F.log1p("price")
+    rated = rated.withColumns({name: F.rint(log / _GRID) * _GRID for name, log in logs.items()})
     score = fit_linear_model(
-        rated.where(settled), features, F.col("returned"), "binomial", fallback=F.lit(shop_rate)
+        rated.where(settled).groupBy(*logs, "returned").count(),
+        features=[F.col(name) for name in logs],
+        label=F.col("returned"),
+        family="binomial",
+        fallback=F.lit(shop_rate),
+        weight=F.col("count"),
     )
     return rated.where(wanted).select(
         "customer_id",

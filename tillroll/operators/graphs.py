@@ -102,16 +102,18 @@ def _propagate(
     """Send each node's value along its arcs and `gather` the new values, `steps` times.
 
     The arcs are partitioned once and stay in place, so that only node values move. A hub's arcs
-    are salted by its degree, and its value is copied to each salt.
+    are salted by its degree, and its value is copied to each salt. A graph without hubs needs no
+    salt, which leaves one shuffle per step.
     """
     salts = F.ceil(F.col("degree") / EDGES_PER_SALT)
-    salted = lookup_join(arcs, nodes, "node").withColumn("salt", F.pmod(F.xxhash64("target"), salts))
-    placed = spread(salted.drop("degree"), "node", "salt").persist()
+    place = ["node"] if nodes.where(salts > 1).isEmpty() else ["node", "salt"]
+    arcs = lookup_join(arcs, nodes, "node").withColumn("salt", F.pmod(F.xxhash64("target"), salts))
+    placed = spread(arcs.select(*place, "target", "weight", "strength"), *place).persist()
     try:
         values = nodes.select("node", "degree", start)
         for step in range(1, steps + 1):
             copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            values = gather(placed.join(copies.hint("shuffle_hash"), ["node", "salt"]))
+            values = gather(placed.join(copies.hint("shuffle_hash"), place))
             if step % _STEPS_PER_SAVE == 0 or step == steps:
                 values = materialize(values)
         return values

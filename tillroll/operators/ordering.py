@@ -100,7 +100,9 @@ def _carry(sliced: DataFrame, keys: Sequence[str], columns: Sequence[str], name:
         F.count("*").over(everywhere).alias("_slices"),
         F.struct(before.alias("before"), outside.alias("outside")).alias(f"_{name}"),
     )
-    return F.broadcast(sums.where(F.col("_slices") > 1).drop("_slices"))
+    # Every slice is stored as a file of its own, and a single one has nothing to carry.
+    spanning = F.col("_slices") > 1 if len(sliced.inputFiles()) > 1 else F.lit(False)
+    return F.broadcast(sums.where(spanning).drop("_slices"))
 
 
 def _carried(part: str, column: str) -> Column:

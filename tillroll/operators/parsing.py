@@ -95,6 +95,10 @@ def short_lines(raw: DataFrame) -> DataFrame:
     return split_quoted_fields(drop_header_lines(raw)).where(is_short()).drop("fields")
 
 
-def parse_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed invoice lines, after the columns in `keep`. A bad number is null, not a lost line."""
-    return type_fields(records(raw)).select(*keep, *LINE_COLUMNS)
+def parse_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """Typed invoice lines. A bad number gives a null, not a lost line.
+
+    Only `columns` are parsed, and each just once: like `computed_once`, the generator keeps later
+    filters from copying the parsing, which would make the code too long for the JVM to compile.
+    """
+    return type_fields(records(raw)).select(F.inline(F.array(F.struct(*columns))))

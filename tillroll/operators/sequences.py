@@ -20,7 +20,7 @@ def frequent_sequences(events: DataFrame, min_owners: int, min_share: float) ->
     Only frequent items are gathered per owner: at most (mean items per owner) / `min_share`.
     """
     days = F.sort_array(F.collect_set("day")).alias("days")
-    histories = materialize(events.distinct().groupBy("owner", "item").agg(days))
+    histories = materialize(events.groupBy("owner", "item").agg(days))
     needed = required_count(histories.select("owner").distinct().count(), min_owners, min_share)
 
     common = histories.groupBy("item").count().where(F.col("count") >= needed)
@@ -68,7 +68,7 @@ def _followed_triples(spans: DataFrame, pairs: DataFrame) -> DataFrame:
     earliest_middle = F.array_min(F.filter("days", lambda day: day > F.col("first")))
     return (
         starts.select("owner", "a", "first", F.inline("continuations"))
-        .join(spread(middles, "owner", "b").hint("merge"), ["owner", "b"])
+        .join(middles, ["owner", "b"])
         .withColumn("reached", computed_once(earliest_middle))
         .where(F.col("reached").isNotNull())
         .select("owner", "a", "b", "reached", F.explode("endings").alias("c"))

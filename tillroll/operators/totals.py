@@ -4,12 +4,16 @@ Each total is one aggregation with a map-side combine, so a dominant country, pr
 sends one row per task to the shuffle. Repeated lines count, and keys compare exactly.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.admission import drop_blank_keys, drop_malformed_numbers, line_revenue, sold
 from tillroll.operators.ordering import with_position
-from tillroll.operators.parsing import trim_fields
+from tillroll.operators.parsing import parse_lines, trim_fields
+
+Total = Callable[[DataFrame], DataFrame]
 
 
 def country_revenue(lines: DataFrame) -> DataFrame:
@@ -33,10 +37,22 @@ def customer_lines(lines: DataFrame) -> DataFrame:
     return known.groupBy("customer_id").agg(F.count("*").alias("purchase_count"))
 
 
+# What each total reads, so that a CSV scan need not parse anything else.
+INPUT_COLUMNS = {
+    country_revenue: ("country", "quantity", "unit_price"),
+    product_units: ("description", "units"),
+    customer_lines: ("customer_id",),
+}
+
 # The totals that are published as rankings, by the report name that saved runs carry.
 RANKED_TOTALS = {"products": product_units, "customers": customer_lines}
 
 
+def total_from_text(total: Total, raw: DataFrame) -> DataFrame:
+    """Compute one of the three totals straight from raw CSV lines."""
+    return total(parse_lines(raw, INPUT_COLUMNS[total]))
+
+
 def labelled(totals: DataFrame) -> DataFrame:
     """Trim the keys of `(key, total)` rows for display and drop those that leaves empty.
 

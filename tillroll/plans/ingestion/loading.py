@@ -7,7 +7,7 @@ from tillroll.functions.dates import invoice_time, month_label, utc_day
 from tillroll.operators.parsing import parse_lines, short_lines
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.invoice_csv import read_invoice_csv, unpack_deliveries
-from tillroll.sources.schemas import LINE_PLACE, PLACE_COLUMNS, TYPED_LINE
+from tillroll.sources.schemas import LINE_COLUMNS, LINE_PLACE, PLACE_COLUMNS, TYPED_LINE
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, new_folder
@@ -24,10 +24,8 @@ LOADED_FILES = Table("loaded_files", "file_id bigint, delivered_at timestamp, li
 def sort_out(delivered: DataFrame) -> dict[Table, DataFrame]:
     """Divide delivered lines into typed lines and short ones; headers go to neither."""
     month = F.coalesce(month_label(utc_day(invoice_time("invoice_date"))), F.lit(NO_MONTH))
-    return {
-        LINES: parse_lines(delivered, keep=PLACE_COLUMNS).withColumn("invoice_month", month),
-        QUARANTINE: short_lines(delivered),
-    }
+    typed = parse_lines(delivered, [*PLACE_COLUMNS, *LINE_COLUMNS])
+    return {LINES: typed.withColumn("invoice_month", month), QUARANTINE: short_lines(delivered)}
 
 
 def load_deliveries(store: Store, delivered: DataFrame) -> int:

@@ -14,21 +14,22 @@ from tillroll.functions.text import single_cell
 from tillroll.operators import totals
 from tillroll.operators.ordering import with_position
 from tillroll.sources import folders
-from tillroll.sources.invoice_csv import read_invoice_csv, unpack_deliveries
+from tillroll.sources.invoice_csv import read_invoice_csv, read_text_lines, unpack_deliveries
 from tillroll.sources.tsv import write_report, write_single_report
 from tillroll.workspace import materialize, new_folder
 
 
-def publish_sales(lines: DataFrame, output: str) -> DataFrame:
-    """Publish unrounded net revenue per country, in country order, and return the totals."""
-    folders.require_absent(lines.sparkSession, output)
-    revenue = materialize(totals.country_revenue(lines).select("country", "revenue"))
-    write_single_report(revenue, output, ["country"])
-    return revenue
+def publish_by_key(per_key: DataFrame, output: str) -> DataFrame:
+    """Publish `(key, total)` rows unrounded, in key order, and return them."""
+    folders.require_absent(per_key.sparkSession, output)
+    key, total = per_key.columns[:2]
+    per_key = materialize(per_key.select(key, total))
+    write_single_report(per_key, output, [key])
+    return per_key
 
 
 def publish_ranking(per_key: DataFrame, output: str) -> DataFrame:
-    """Save `(key, total)` rows in `<output>_totals`, then publish and return their ranking.
+    """Save `(key, total)` rows in `<output>_totals`, publish their ranking and return its rows.
 
     No ranking appears if the totals fail, and nothing is written if either folder exists.
     """
@@ -38,39 +39,29 @@ def publish_ranking(per_key: DataFrame, output: str) -> DataFrame:
     write_report(per_key, totals_folder, per_key.columns[:1])
     labelled = totals.labelled(per_key)
     write_single_report(labelled, output, totals.largest_first(labelled))
-    return totals.ranking(labelled)
+    return labelled
 
 
 @dataclass(frozen=True)
 class Report:
-    """A report that can be asked for by name. `publish` returns `(position, key, total)` rows."""
+    """A report that can be asked for by name: what it totals and how it is published."""
 
     purpose: str
+    total: totals.Total
     publish: Callable[[DataFrame, str], DataFrame]
 
 
 # The command names are fixed: schedules and scripts call the reports by them.
 REPORTS = {
-    "salespercountry": Report(
-        "net revenue per country, in country order",
-        lambda lines, output: with_position(publish_sales(lines, output), ["country"]).select(
-            "position", "country", "revenue"
-        ),
-    ),
-    "mostsoldproducts": Report(
-        "products ranked by units sold",
-        lambda lines, output: publish_ranking(totals.product_units(lines), output),
-    ),
-    "mostactivecustomers": Report(
-        "known customers ranked by invoice lines",
-        lambda lines, output: publish_ranking(totals.customer_lines(lines), output),
-    ),
+    "salespercountry": Report("net revenue per country", totals.country_revenue, publish_by_key),
+    "mostsoldproducts": Report("products by units sold", totals.product_units, publish_ranking),
+    "mostactivecustomers": Report("customers by lines", totals.customer_lines, publish_ranking),
 }
 
 
 @dataclass(frozen=True)
 class ReportRun:
-    """How one report went: its numbered `rows` if it succeeded, else the `error`."""
+    """How one report went: its `(key, total)` rows if it succeeded, else the `error`."""
 
     name: str
     folder: str
@@ -99,44 +90,50 @@ def run_reports(
     Several reports share one pass over the text, which is most of their work.
     """
     check_report_names(names)
+    reports = {name: REPORTS[name] for name in names}
 
     @cache
     def lines() -> DataFrame:
-        typed = read_invoice_csv(spark, csv_path).drop("invoice_no", "stock_code", "invoice_date")
-        return materialize(typed) if len(names) > 1 else typed
+        columns = [name for report in reports.values() for name in totals.INPUT_COLUMNS[report.total]]
+        typed = read_invoice_csv(spark, csv_path, columns)
+        return materialize(typed) if len(reports) > 1 else typed
 
-    def run(name: str) -> ReportRun:
+    def run(name: str, report: Report) -> ReportRun:
         folder = f"{output}/{name}"
         try:
             folders.require_absent(spark, folder)
-            return ReportRun(name, folder, rows=REPORTS[name].publish(lines(), folder))
+            return ReportRun(name, folder, rows=report.publish(report.total(lines()), folder))
         except (OSError, PySparkException, Py4JJavaError) as error:
             return ReportRun(name, folder, error=error)
 
-    return [run(name) for name in dict.fromkeys(names)]
+    return [run(name, report) for name, report in reports.items()]
+
+
+def _publish_delivered(
+    spark: SparkSession, data_dir: str, name: str, output: str | None
+) -> DataFrame:
+    output = output or new_folder(spark, name)
+    folders.require_absent(spark, output)
+    raw = read_text_lines(spark, unpack_deliveries(spark, data_dir))
+    return REPORTS[name].publish(totals.total_from_text(REPORTS[name].total, raw), output)
 
 
 def sales_per_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish net revenue per country from the delivered CSV files."""
-    lines = read_invoice_csv(spark, unpack_deliveries(spark, data_dir))
-    revenue = publish_sales(lines, output or new_folder(spark, "sales-per-country"))
+    revenue = _publish_delivered(spark, data_dir, "salespercountry", output)
     return revenue.withColumn("revenue", money("revenue")).orderBy("country")
 
 
 def most_sold_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the full ranking of products by gross units from the delivered CSV files."""
-    lines = read_invoice_csv(spark, unpack_deliveries(spark, data_dir))
-    output = output or new_folder(spark, "most-sold-products")
-    return publish_ranking(totals.product_units(lines), output)
+    return totals.ranking(_publish_delivered(spark, data_dir, "mostsoldproducts", output))
 
 
 def most_active_customers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the full ranking of known customers by lines from the delivered CSV files."""
-    lines = read_invoice_csv(spark, unpack_deliveries(spark, data_dir))
-    output = output or new_folder(spark, "most-active-customers")
-    return publish_ranking(totals.customer_lines(lines), output)
+    return totals.ranking(_publish_delivered(spark, data_dir, "mostactivecustomers", output))
 
 
 def run_reports_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -146,12 +143,10 @@ def run_reports_by_name(spark: SparkSession, data_dir: str, output: str | None =
     for run in run_reports(spark, list(REPORTS), csv_path, output or new_folder(spark, "reports")):
         if not run.succeeded:
             raise run.error
-        published.append(
-            run.rows.toDF("position", "key", "total").select(
-                F.lit(run.name).alias("report"),
-                "position",
-                single_cell("key").alias("label"),
-                money(F.col("total").cast("double")).alias("total"),
-            )
-        )
-    return reduce(DataFrame.unionByName, published)
+        rows = run.rows.toDF("key", "total").withColumn("report", F.lit(run.name))
+        is_ranking = REPORTS[run.name].publish is publish_ranking
+        published.append(rows.withColumn("ranked_by", F.col("total") if is_ranking else F.lit(0)))
+    lines = reduce(DataFrame.unionByName, published)
+    return with_position(lines, [F.desc("ranked_by"), "key"], groups=["report"]).select(
+        "report", "position", single_cell("key").alias("label"), money("total").alias("total")
+    )

@@ -11,9 +11,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.totals import RANKED_TOTALS, largest_first
+from tillroll.operators.totals import RANKED_TOTALS, largest_first, total_from_text
 from tillroll.sources import folders, tsv
-from tillroll.sources.invoice_csv import read_invoice_csv, unpack_deliveries
+from tillroll.sources.invoice_csv import read_text_lines, unpack_deliveries
 from tillroll.workspace import new_folder
 
 
@@ -21,7 +21,7 @@ def save_totals(spark: SparkSession, csv_path: str, output: str) -> dict[str, st
     """Return the folder of each report's complete totals; the CSV is read only if it has none."""
 
     def write_totals(report: str, folder: str) -> None:
-        per_key = RANKED_TOTALS[report](read_invoice_csv(spark, csv_path))
+        per_key = total_from_text(RANKED_TOTALS[report], read_text_lines(spark, csv_path))
         tsv.write_report(per_key, folder, per_key.columns[:1])
 
     return {

@@ -17,25 +17,33 @@ ALL_TIME = "all"
 
 
 def summarize_invoices(lines: DataFrame) -> DataFrame:
-    """One row per invoice. If its lines disagree, it takes the smallest value and is flagged."""
+    """One row per invoice. If its lines disagree, it takes the smallest value and is flagged.
+
+    Lines that agree in date, customer and country are added up first. Parsing dates and comparing
+    text, which Spark can only aggregate by sorting, is so left with about one row per invoice.
+    """
 
     def disagree(column: str) -> Column:
         return ~F.min(text_or_null(column)).eqNullSafe(F.max(text_or_null(column)))
 
-    return (
-        drop_blank_keys(lines, "invoice_no")
-        .groupBy("invoice_no")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct(text_or_null("stock_code")).alias("product_count"),
-            F.min(invoice_time("invoice_date")).alias("invoiced_at"),
-            F.min(text_or_null("customer_id")).alias("customer_id"),
-            F.min(text_or_null("country")).alias("country"),
-            money_sum(finite_amount()).alias("revenue"),
-            (F.count_if(F.col("quantity") < 0) > 0).alias("has_return"),
-            (disagree("customer_id") | disagree("country")).alias("conflicting"),
-        )
+    lines = drop_blank_keys(lines, "invoice_no")
+    headings = lines.groupBy("invoice_no", "invoice_date", "customer_id", "country").agg(
+        F.count("*").alias("lines"),
+        F.sum(finite_amount()).alias("amount"),
+        F.count_if(F.col("quantity") < 0).alias("returns"),
+    )
+    invoices = headings.groupBy("invoice_no").agg(
+        F.sum("lines").alias("line_count"),
+        F.min(invoice_time("invoice_date")).alias("invoiced_at"),
+        F.min(text_or_null("customer_id")).alias("customer_id"),
+        F.min(text_or_null("country")).alias("country"),
+        money_sum("amount").alias("revenue"),
+        (F.sum("returns") > 0).alias("has_return"),
+        (disagree("customer_id") | disagree("country")).alias("conflicting"),
     )
+    products = F.count_distinct(text_or_null("stock_code")).alias("product_count")
+    summary = invoices.join(lines.groupBy("invoice_no").agg(products).hint("merge"), "invoice_no")
+    return summary.select("invoice_no", "line_count", "product_count", *invoices.columns[2:])
 
 
 def break_down_by_country(lines: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of names in `folder`, which is far quicker to get than the names."""
+    file_system, hadoop_path = locate(spark, folder)
+    return len(file_system.listStatus(hadoop_path)) if file_system.exists(hadoop_path) else 0
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all. Fails if it exists."""
     file_system, hadoop_path = locate(spark, path)

@@ -1,8 +1,11 @@
 """Invoice CSV files: UTF-8 text with one record per physical line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.parsing import parse_lines
+from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.sources.tables import read_table
 from tillroll.workspace import write_scratch
 
@@ -12,9 +15,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line_text string").text(path).select("line_text")
 
 
-def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_invoice_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] = LINE_COLUMNS
+) -> DataFrame:
     """Read CSV files into typed lines, skipping headers and lines with too few fields."""
-    return parse_lines(read_text_lines(spark, path))
+    return parse_lines(read_text_lines(spark, path), columns)
 
 
 def unpack_deliveries(spark: SparkSession, data_dir: str) -> str:

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.skew import lookup_join
 from tillroll.sources import folders
+from tillroll.sources.tables import empty_table
 from tillroll.workspace import materialize
 
 # Keyed tables are written in full this often, which bounds the changes that a reader must apply.
@@ -58,6 +59,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._markers = f"{root}/_commits"
+        self._known: list[_Commit] = []
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "Store":
@@ -84,15 +87,14 @@ class Store:
                 rows = lookup_join(self.read(table), keys, table.key, "anti").unionByName(rows)
             rows.write.partitionBy(*table.partition_by).parquet(self._folder(table, commit))
         marker = f"{commit.version:08d}-{commit.attempt}-{quote(batch, safe='')}"
-        folders.create_marker(self.spark, f"{self.root}/_commits/{marker}")
+        folders.create_marker(self.spark, f"{self._markers}/{marker}")
+        self._known = [*self._known, commit]
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest commit; later commits do not change the returned frame."""
         commits = self._commits()
         if not commits:
-            fields = StructType.fromDDL(table.schema)
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_table(self.spark, table.schema)
         rows = self._latest(table, commits) if table.key else self._scan(table, commits)
         return rows.select(*table.columns)
 
@@ -117,6 +119,7 @@ class Store:
         return f"{self.root}/{table.name}/version={commit.version}/attempt={commit.attempt}"
 
     def _commits(self) -> list[_Commit]:
-        markers = folders.list_names(self.spark, f"{self.root}/_commits")
-        parts = (marker.split("-", 2) for marker in markers)
-        return [_Commit(int(version), attempt, unquote(batch)) for version, attempt, batch in parts]
+        if folders.count_entries(self.spark, self._markers) != len(self._known):
+            parts = (name.split("-", 2) for name in folders.list_names(self.spark, self._markers))
+            self._known = [_Commit(int(n), attempt, unquote(batch)) for n, attempt, batch in parts]
+        return self._known

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.sources import folders
 from tillroll.sources.schemas import SOURCE_TABLES
@@ -38,3 +40,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     folders.require_absent(rows.sparkSession, path)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the planner knows to be empty, so that it drops joins and unions with it."""
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(1).select(*nulls).limit(0)

@@ -11,7 +11,7 @@ from tillroll.functions.text import single_cell, trimmed
 from tillroll.operators.ordering import with_position
 from tillroll.sources import folders
 from tillroll.sources.schemas import SOURCE_TABLES
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import empty_table, read_table
 from tillroll.workspace import is_smaller_than, write_scratch
 
 # One file is written by one task, so only a report stored in less than this gets a single file.
@@ -88,10 +88,11 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def read_saved_runs(spark: SparkSession, path: str) -> DataFrame:
     """Read the totals of many runs, each in a folder `report=.../period_start=...`."""
-    lines = spark.read.schema("line_text string, report string, period_start date").text(path)
-    if not lines.inputFiles():
-        lines = spark.createDataFrame([], SOURCE_TABLES["totals_tsv"])
-    return parse_totals(lines.fillna({"report": ""}))
+    schema = SOURCE_TABLES["totals_tsv"]
+    if not any(name.startswith("report=") for name in folders.list_names(spark, path)):
+        return parse_totals(empty_table(spark, schema))
+    # An empty name comes back from its folder as null.
+    return parse_totals(spark.read.schema(schema).text(path).fillna({"report": ""}))
 
 
 def unpack_saved_runs(spark: SparkSession, data_dir: str) -> str:

@@ -10,7 +10,7 @@ from tillroll.plans.ingestion import loading
 from tillroll.sources.schemas import LINE_COLUMNS, TYPED_LINE
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import stream_table
-from tillroll.streaming.sinks import by_month, commit_batches, history_around
+from tillroll.streaming.sinks import commit_batches, history_around
 from tillroll.workspace import new_folder
 
 # A line that arrives later than this after its own date is set aside for a person to look at.
@@ -42,7 +42,7 @@ def _first_copies(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
     # Copies share their date, so an earlier copy can only lie in the same month.
     passed_on = history_around(store, DISTINCT_LINES, accepted, days=0)
     new = accepted.select(*DISTINCT_LINES.columns).distinct().subtract(passed_on)
-    return {DISTINCT_LINES: by_month(new), SET_ASIDE: judged.where(F.isnotnull("reason"))}
+    return {DISTINCT_LINES: new, SET_ASIDE: judged.where(F.isnotnull("reason"))}
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import DAY, seconds_between
 from tillroll.operators.admission import dated, movements, sold
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import lookup_join, spread
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import stream_table
-from tillroll.streaming.sinks import by_month, commit_batches, history_around
+from tillroll.streaming.sinks import commit_batches, history_around
 from tillroll.workspace import materialize, new_folder
 
 WINDOW_DAYS = 7
@@ -47,7 +47,7 @@ def start_best_sellers(
 
 
 def _changed_lists(store: Store, sales: DataFrame) -> dict[Table, DataFrame]:
-    """Units are kept per day, a seventh of what windows would take, and summed when needed."""
+    """Units are stored and shuffled per day, a seventh of what windows would take."""
     per_day = sales.groupBy("month_start", "sale_date", "description")
     new = materialize(per_day.agg(F.sum("units").alias("units")))
     starts = F.sequence(F.date_sub("sale_date", WINDOW_DAYS - 1), "sale_date")
@@ -55,16 +55,17 @@ def _changed_lists(store: Store, sales: DataFrame) -> dict[Table, DataFrame]:
     changed = materialize(new.select("sale_date").distinct().select(window_start).distinct())
 
     days = history_around(store, DAILY_UNITS, new, WINDOW_DAYS - 1).unionByName(new)
+    in_windows = spread(days, "description").select("*", window_start)
     largest_first = Window.partitionBy("window_start").orderBy(F.desc("units_sold"), "description")
     lists = (
-        lookup_join(days.select("*", window_start), changed, "window_start", "semi")
+        lookup_join(in_windows, changed, "window_start", "semi")
         .groupBy("window_start", "description")
         .agg(F.sum("units").alias("units_sold"))
         .withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") <= LIST_SIZE)
         .withColumn("rank", F.col("rank").cast("bigint"))
     )
-    return {DAILY_UNITS: by_month(new), BEST_SELLERS: lists}
+    return {DAILY_UNITS: new, BEST_SELLERS: lists}
 
 
 def start_quick_returns(
@@ -93,7 +94,7 @@ def _new_quick_returns(store: Store, batch: DataFrame) -> dict[Table, DataFrame]
         .withColumnsRenamed({"sold_at": "returned_at", "size": "units_returned"})
         .select(*QUICK_RETURNS.columns)
     )
-    return {MOVEMENTS: by_month(new), QUICK_RETURNS: flagged.subtract(store.read(QUICK_RETURNS))}
+    return {MOVEMENTS: new, QUICK_RETURNS: flagged.subtract(store.read(QUICK_RETURNS))}
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

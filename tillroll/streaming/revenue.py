@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import HOUR, seconds_between, utc_hour
 from tillroll.functions.numbers import money, money_sum
 from tillroll.operators.admission import country_amounts, dated
-from tillroll.operators.parsing import parse_lines
-from tillroll.operators.totals import country_revenue
+from tillroll.operators.totals import country_revenue, total_from_text
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.sinks import start_writer, upsert_batches
@@ -27,7 +26,7 @@ HOURLY_REVENUE = Table(
 
 def start_sales_report(raw: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep `SALES` equal to the batch report over all CSV lines that have arrived."""
-    totals = country_revenue(parse_lines(raw)).withColumn("revenue", money("revenue"))
+    totals = total_from_text(country_revenue, raw).withColumn("revenue", money("revenue"))
     return upsert_batches(totals, output, SALES, interval)
 
 

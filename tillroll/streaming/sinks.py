@@ -22,9 +22,10 @@ def commit_batches(
     stream: DataFrame, output: str, changes: BatchChanges, interval: str | None
 ) -> StreamingQuery:
     """Commit the `changes` that each batch of new or updated rows makes to the store `output`."""
+    store = Store(stream.sparkSession, output)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store, name = Store(batch.sparkSession, output), f"batch-{batch_id}"
+        name = f"batch-{batch_id}"
         if store.has(name):
             # The job stopped after committing this batch. Spark's own state still has to take it.
             batch.write.format("noop").mode("append").save()
@@ -55,8 +56,3 @@ def history_around(store: Store, table: Table, batch: DataFrame, days: int) -> D
     nearby = batch.select("sale_date").distinct().select(F.explode(reach).alias("day"))
     months = [month for (month,) in nearby.select(F.trunc("day", "month")).distinct().collect()]
     return history.where(F.col("month_start").isin(months))
-
-
-def by_month(rows: DataFrame) -> DataFrame:
-    """Arrange rows so that a small month gets one file and a large one is split over tasks."""
-    return rows.hint("rebalance", "month_start")
