@@ -17,8 +17,8 @@ HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Custome
 _CODES = [*"AABBCCDEFG", "a", " A", "", None]
 _DESCRIPTIONS = [
     *["RED ENAMEL MUG", "RED ENAMEL MUG ", "red enamel mug", '"RED ENAMEL MUG"', "RED\tENAMEL MUG"],
-    *["RED ENAMLE MUG", "RED ENAMEL  MUG", "CRÈME JUG LARGE", "CRÈME JUG LARGE"],
-    *["CANDLE, SMALL", "TWO\r\nLINES", "\U0001f381 GIFT BOX", "Ａ GIFT BOX", " ", "", None],
+    *["RED ENAMLE MUG", "RED\u00a0ENAMEL  MUG", "CRÈME JUG LARGE", "CRE\u0300ME JUG LARGE"],
+    *["CANDLE, SMALL", "TWO\r\nLINES", "\U0001f381 GIFT BOX", "\uff21 GIFT BOX", " ", "", None],
 ]
 _CUSTOMERS = [*"77777123456", "7.0", '"7"', " 7", "7.0.0", " ", "", None]
 _COUNTRIES = [*["Northland"] * 6, "Southland", "northland", "Östland", " ", "", None]
@@ -89,13 +89,13 @@ def _typed_lines(chance: random.Random) -> list[dict]:
 
 
 def _restatements(chance: random.Random) -> list[dict]:
-    rows = []
+    rows, voided_at = [], datetime(2024, 1, 1, tzinfo=UTC)
     for invoice in [*map(str, range(30, 46)), ""]:
         for revision in chance.sample(range(4), chance.randint(1, 3)):
             head = {"invoice_no": invoice, "revision": revision}
             voided = chance.random() < 0.3
             if voided:
-                rows.append({**head, "voided": True, "received_at": datetime(2024, 1, 1, tzinfo=UTC)})
+                rows.append({**head, "voided": True, "received_at": voided_at})
             for _ in range(chance.randint(0, 1) if voided else chance.randint(1, 5)):
                 rows.append({**_typed_line(chance), **head, "voided": False})
     return rows + chance.choices(rows, k=10)
@@ -154,7 +154,8 @@ def _deliveries(chance: random.Random) -> list[tuple]:
 def _saved_totals(chance: random.Random) -> list[tuple]:
     pick = chance.choice
     keys = ["RED ENAMEL MUG", " RED ENAMEL MUG", "7", "7.0", '"7"', *"ABCDEFGH", "A\tB", " ", ""]
-    totals = ["1", "1", "2", "+2", "002", "-3", "0", " 4 ", "5\t", "4294967296", "1.5", "x", "9" * 20]
+    totals = ["1", "1", "2", "+2", "002", "-3", "0", " 4 ", "5\t", "4294967296"]
+    totals += ["1.5", "x", "9" * 20]
     runs = [
         (report, date(2021, month, 1))
         for report, months in [("products", (1, 4, 10)), ("customers", (4, 7)), ("a/b=%", (1,))]

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 from tests.awkward import write_awkward_tables
 from tests.helpers import write_source
 from tillroll.operators import skew
+from tillroll.schemas import SOURCE_TABLES
 from tillroll.session import build_session
-from tillroll.sources.schemas import SOURCE_TABLES
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.sources.schemas import SOURCE_TABLES
+from tillroll.schemas import SOURCE_TABLES
 from tillroll.specs import sql_for, with_shared_views
 
 _PLAIN_LINE = {

@@ -45,7 +45,7 @@ def lines(spark):
 
 
 @pytest.mark.parametrize(("tile_side", "min_shared"), [(128, 5), (3, 5), (3, 1)])
-def test_pairs_are_exact_with_tiled_and_held_back_baskets(lines, monkeypatch, tile_side, min_shared):
+def test_tiled_and_held_back_baskets_count_exactly(lines, monkeypatch, tile_side, min_shared):
     monkeypatch.setattr(cooccurrence, "TILE_SIDE", tile_side)
     singles = counted_sets(1)
     expected = [

@@ -37,7 +37,7 @@ def assert_finds_every_pair(spark, texts: list[str]) -> None:
 
 
 def test_edits_anywhere_in_texts_of_any_script(spark):
-    stems = ["", "abc", "RED ENAMEL MUG", "aaaaaaaaaaaaa", "CRÈME \U0001f381 JUG Ａ LARGE"]
+    stems = ["", "abc", "RED ENAMEL MUG", "aaaaaaaaaaaaa", "CRÈME \U0001f381 JUG \uff21 LARGE"]
     assert_finds_every_pair(spark, variants(stems, 400, "abÉ\U0001f381"))
 
 

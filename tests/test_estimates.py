@@ -63,8 +63,8 @@ def test_sampled_revenue_is_within_four_standard_errors(spark, tables):
         """SELECT country, count(*), sum(amount), coalesce(stddev_samp(amount), 0) FROM sale_lines
            WHERE country <> '' AND amount IS NOT NULL GROUP BY country""",
     )
-    estimated = rows_of(sampling.sampled_sales_estimate(spark, tables))
-    for estimate, (country, n, revenue, spread) in zip(sorted(estimated), sorted(exact), strict=True):
+    estimated = sorted(rows_of(sampling.sampled_sales_estimate(spark, tables)))
+    for estimate, (country, n, revenue, spread) in zip(estimated, sorted(exact), strict=True):
         m = min(n, 2000)
         assert estimate[:3] == (country, n, m)
         assert abs(estimate[3] - revenue) <= 4 * spread * math.sqrt(n * (n - m) / m) + 1e-4
@@ -75,7 +75,8 @@ def test_a_sample_depends_on_the_seed_alone_and_draws_copies_one_by_one(spark):
     lines = frame(spark, copies, "invoice_lines").withColumn("id", F.monotonically_increasing_id())
 
     def draw(rows, seed):
-        return sorted(rows_of(sampling.sample_countries(rows, F.col("id"), 100, seed).select("units")))
+        drawn = sampling.sample_countries(rows, F.col("id"), 100, seed)
+        return sorted(rows_of(drawn.select("units")))
 
     sample = draw(lines, seed=1)
     assert len(sample) == 100 and 30 < sample.count((1,)) < 70
@@ -90,8 +91,8 @@ def test_similar_customers_are_exact_and_nearly_all_found(spark):
         stocked = chance.sample(range(300), 40)
         for branch in range(4):
             ranges[f"{shop}-{branch}"] = set(chance.sample(stocked, chance.randint(25, 36)))
-    rows = [line(customer_id=c, stock_code=str(code)) for c, codes in ranges.items() for code in codes]
-    guests = [line(customer_id=c, stock_code=str(code)) for c in ("", None) for code in range(900, 924)]
+    rows = [line(customer_id=c, stock_code=str(n)) for c in ranges for n in ranges[c]]
+    guests = [line(customer_id=c, stock_code=str(n)) for c in ("", None) for n in ranges["edge a"]]
 
     qualifying = set()
     for a, b in combinations(sorted(c for c in ranges if len(ranges[c]) >= 20), 2):

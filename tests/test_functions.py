@@ -18,19 +18,19 @@ def assert_maps(spark, expression: Column, cases: dict) -> None:
 def test_doubles_follow_java_syntax(spark):
     accepted = {"1e1": 10.0, "1.5d": 1.5, "2F": 2.0, ".5": 0.5, "5.": 5.0, "+2": 2.0, "0x1p3": 8.0}
     named = {"NaN": NAN, "-NaN": NAN, "Infinity": INF, "-Infinity": -INF, "1e999": INF}
-    refused = ["inf", "nan", "INFINITY", '"2"', "1,5", "1e", "", ".", "٣", "1_0", None]
+    refused = ["inf", "nan", "INFINITY", '"2"', "1,5", "1e", "", ".", "\u0663", "1_0", None]
     assert_maps(spark, numbers.parse_double("value"), accepted | named | dict.fromkeys(refused))
 
 
 def test_integers_are_ascii_digits_that_fit(spark):
     accepted = {"+2": 2, "0002": 2, "-0": 0, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
-    refused = ["2147483648", "6.0", "1e1", "+", "", " 2", "2\n", "2\x7f", "٣", None]
+    refused = ["2147483648", "6.0", "1e1", "+", "", " 2", "2\n", "2\x7f", "\u0663", None]
     assert_maps(spark, numbers.parse_integer("value", "int"), accepted | dict.fromkeys(refused))
 
 
 def test_trimming_takes_control_characters_but_no_other_spaces(spark):
     cases = {"\x00\t a b \x1f": "a b", "a ": "a", " a": "a", " \t": "", "": "", None: None}
-    kept = [" a ", "é", "a ", "!", "\x7f"]
+    kept = ["\u00a0a\u00a0", "é", "a\u2003", "!", "\x7f"]
     assert_maps(spark, text.trimmed("value"), cases | {value: value for value in kept})
 
 
@@ -40,7 +40,7 @@ def test_unquoting_removes_one_enclosing_pair(spark):
 
 
 def test_normal_spelling_evens_out_variants(spark):
-    cases = {' "crème" \t jug ': "CRÈME JUG", "straße": "STRASSE", None: None}
+    cases = {' "cre\u0300me"\u00a0\t jug ': "CRÈME JUG", "straße": "STRASSE", None: None}
     assert_maps(spark, text.normal_spelling("value"), cases)
 
 

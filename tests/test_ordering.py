@@ -41,7 +41,8 @@ def test_positions_and_running_totals(spark, groups):
 def test_ties_share_a_rank_across_slices(spark):
     result = with_rank(frame(spark, ROWS, SCHEMA), "score", "id", ["team"])
     expected = [
-        (*row, 1 + sum(peer[2] > row[2] for peer in team_of(row)), len(team_of(row))) for row in ROWS
+        (*row, 1 + sum(peer[2] > row[2] for peer in team_of(row)), len(team_of(row)))
+        for row in ROWS
     ]
     assert_same_rows(result, expected)
 

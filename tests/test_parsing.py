@@ -91,7 +91,12 @@ CASES = {
         [("7", 2)],
     ),
     "NaN carries into a total but inf is no number": (
-        ["1,S,MUG,2,d,NaN,7,UK", "1,S,MUG,2,d,1,7,UK", "1,S,MUG,2,d,inf,7,FR", "1,S,MUG,+2,d,1e1,,FR"],
+        [
+            "1,S,MUG,2,d,NaN,7,UK",
+            "1,S,MUG,2,d,1,7,UK",
+            "1,S,MUG,2,d,inf,7,FR",
+            "1,S,MUG,+2,d,1e1,,FR",
+        ],
         [("UK", float("nan")), ("FR", 20.0)],
         [("MUG", 8)],
         [("7", 3)],

@@ -58,7 +58,9 @@ def test_a_missing_or_unknown_name_is_refused(spark, csv_path, output, capsys, n
     assert not output.exists()
 
 
-@pytest.mark.parametrize("taken", ["salespercountry", "mostsoldproducts", "mostsoldproducts_totals"])
+@pytest.mark.parametrize(
+    "taken", ["salespercountry", "mostsoldproducts", "mostsoldproducts_totals"]
+)
 def test_an_existing_folder_is_left_untouched(spark, csv_path, output, taken):
     (output / taken).mkdir(parents=True)
     (output / taken / "notes.txt").write_text("keep")

@@ -17,19 +17,20 @@ RANKED = [f"{key}\t{total}" for key, total in sorted(MANY, key=lambda row: (-row
 
 def test_damaged_totals_are_skipped(spark, tmp_path):
     # The damage is made up for the test.
-    texts = ["MUG\t5", " BOWL \t 7 ", "CUP\t-1", "JUG\t3\t", "", "no tab", "A\tB\t2", "X\t1.5", " \t9"]
-    (tmp_path / "totals.txt").write_text("\n".join(texts))
+    sound = ["MUG\t5", " BOWL \t 7 ", "CUP\t-1", "JUG\t3\t"]
+    damaged = ["", "no tab", "A\tB\t2", "X\t1.5", " \t9"]
+    (tmp_path / "totals.txt").write_text("\n".join(sound + damaged))
     expected = [("MUG", 5), ("BOWL", 7), ("CUP", -1), ("JUG", 3)]
     assert_same_rows(tsv.read_totals(spark, str(tmp_path)), expected)
 
 
 def test_keys_are_written_unquoted_on_one_line_in_byte_order(spark, tmp_path):
-    names = ["\U0001f381", "Ａ", 'say "hi", \\ ', "a\tb\rc\nd", " "]
+    names = ["\U0001f381", "\uff21", 'say "hi", \\ ', "a\tb\rc\nd", " "]
     data_dir = write_source(tmp_path, "invoice_lines", [line(description=name) for name in names])
     output = str(tmp_path / "units")
     units = typed_totals.units_per_product(spark, data_dir, output)
     assert_same_rows(units, [(name, 1) for name in names])
-    assert report_text(output) == ' \t1\na b c d\t1\nsay "hi", \\ \t1\nＡ\t1\n\U0001f381\t1\n'
+    assert report_text(output) == ' \t1\na b c d\t1\nsay "hi", \\ \t1\n\uff21\t1\n\U0001f381\t1\n'
     with pytest.raises(FileExistsError):
         typed_totals.lines_per_customer(spark, data_dir, output)
 

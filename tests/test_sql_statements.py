@@ -1,8 +1,5 @@
 """Every job that has an SQL statement returns what DuckDB computes from that statement."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -10,16 +7,11 @@ import pytest
 
 import tillroll
 from tests.helpers import assert_matches_sql
+from tillroll.jobs import all_jobs
 from tillroll.specs import sql_for
 
-STATED_JOBS = [
-    function
-    for module in pkgutil.walk_packages(tillroll.__path__, "tillroll.")
-    for _, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name
-    and "data_dir" in inspect.signature(function).parameters
-    and sql_for(function)
-]
+STATED_JOBS = [job for job in all_jobs().values() if sql_for(job)]
+OTHER_JOBS = [job for job in all_jobs().values() if not sql_for(job)]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +24,7 @@ def results(spark, request):
     selected = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
     folders = {tables: request.getfixturevalue(tables) for _, tables in cases}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {(job, tables): pool.submit(run, job, folders[tables]) for job, tables in cases}
         pool.shutdown(cancel_futures=True)
 
@@ -43,6 +35,12 @@ def test_job_returns_what_its_statement_says(results, request, job, tables):
     assert_matches_sql(results[job, tables].result(), job, request.getfixturevalue(tables))
 
 
+@pytest.mark.parametrize("tables", ["empty_tables"])
+@pytest.mark.parametrize("job", OTHER_JOBS)
+def test_job_without_a_statement_makes_nothing_of_nothing(results, job, tables):
+    assert results[job, tables].result().num_rows == 0
+
+
 def test_every_statement_belongs_to_a_job():
     in_use = "\n".join(sql_for(job) for job in STATED_JOBS)
     files = Path(tillroll.__file__).parent.rglob("*.sql")

@@ -74,7 +74,8 @@ def test_undated_and_too_late_lines_are_set_aside(spark, awkward_tables, tmp_pat
     ingest.stream_drop_repeated_lines(spark, awkward_tables, str(tmp_path))
     refused = """SELECT invoice_no, invoice_date, if(sold_at IS NULL, 'undated', 'too_late')
                  FROM sale_lines
-                 WHERE (epoch_us(received_at) > epoch_us(sold_at + INTERVAL 30 DAYS)) IS NOT false"""
+                 WHERE sold_at IS NULL
+                    OR epoch_us(received_at) > epoch_us(sold_at + INTERVAL 30 DAYS)"""
     aside = Store(spark, str(tmp_path)).read(ingest.SET_ASIDE)
     aside = aside.select("invoice_no", "invoice_date", "reason")
     assert_same_rows(aside, query(awkward_tables, refused))

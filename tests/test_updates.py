@@ -37,8 +37,9 @@ def test_rejected_lines_are_kept_unchanged_in_a_folder_per_report(spark, awkward
 
 
 def test_redeliveries_are_found_when_files_span_tasks(spark, awkward_tables, as_if_large):
-    expected = [(100, 98, 301, True), (99, 98, 301, True), (97, 98, 100, False), (95, 96, 20, False)]
-    assert_same_rows(deliveries.redelivered_files(spark, awkward_tables), expected)
+    whole = [(100, 98, 301, True), (99, 98, 301, True)]
+    broken_off = [(97, 98, 100, False), (95, 96, 20, False)]
+    assert_same_rows(deliveries.redelivered_files(spark, awkward_tables), whole + broken_off)
 
 
 def test_totals_do_not_depend_on_batches_or_their_repetition(spark, awkward_tables, tmp_path):

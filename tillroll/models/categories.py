@@ -61,7 +61,8 @@ def _word_weights(products: DataFrame, links: DataFrame) -> dict[str, float]:
     """The commonest words, each with how often a product's companions share it with the product."""
     for side in ("a", "b"):
         links = lookup_join(links, products.toDF(side, f"words_{side}"), side)
-    on_both = F.array_contains("words_a", F.col("word")) & F.array_contains("words_b", F.col("word"))
+    word = F.col("word")
+    on_both = F.array_contains("words_a", word) & F.array_contains("words_b", word)
     cohesion = (
         links.withColumn("word", F.explode(F.concat("words_a", "words_b")))
         .groupBy("word")

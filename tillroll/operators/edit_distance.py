@@ -37,8 +37,8 @@ def near_pairs(rows: DataFrame, text: str) -> DataFrame:
     texts = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
     pairs = _candidates(texts.select("_id", F.col(text).alias("rest")))
     for side in ("left", "right"):
-        row = F.struct(*rows.columns).alias(side)
-        pairs = lookup_join(pairs, texts.select(F.col("_id").alias(f"{side}_id"), row), f"{side}_id")
+        by_id = texts.select("_id", F.struct(*rows.columns)).toDF(f"{side}_id", side)
+        pairs = lookup_join(pairs, by_id, f"{side}_id")
 
     left, right = F.col("left"), F.col("right")
     in_order = left[text] < right[text]
@@ -100,9 +100,9 @@ def _masked(entries: DataFrame, masks: Column) -> DataFrame:
     """Move each entry to one finer bucket per mask; the masked segments become its `rest`."""
     first, second, shift = (F.col("mask")[i] for i in range(3))
     rest, width, longer = F.col("rest"), F.col("width"), F.col("longer")
-    a, b, c, d = (
-        (segment * width / SEGMENTS).cast("int") for segment in (first, first + 1, second, second + 1)
-    )
+    # In the shorter text, the masked segments run from a to b and from c to d.
+    borders = (first, first + 1, second, second + 1)
+    a, b, c, d = ((border * width / SEGMENTS).cast("int") for border in borders)
 
     def part(start: Column, end: Column) -> Column:
         return rest.substr(start + 1, end - start)

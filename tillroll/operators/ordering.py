@@ -41,7 +41,8 @@ def with_position(
         added.append((F.sum(name).over(so_far) + _carried("group.before", name)).alias(running))
         added.append((F.sum(name).over(whole) + _carried("group.outside", name)).alias(overall))
     carry = _carry(sliced, groups, list(outputs), "group")
-    return sliced.join(carry, [_SLICE, *groups], "left").select(*rows.columns, *added)
+    joined = _task_per_slice(sliced).join(carry, [_SLICE, *groups], "left")
+    return joined.select(*rows.columns, *added)
 
 
 def with_rank(rows: DataFrame, value: str, key: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +56,8 @@ def with_rank(rows: DataFrame, value: str, key: str, groups: Sequence[str] = ())
     larger_before = _carried("group.before", _ROWS) - _carried("tie.before", _ROWS)
     tie = [*groups, value]
     return (
-        sliced.join(_carry(sliced, groups, [_ROWS], "group"), [_SLICE, *groups], "left")
+        _task_per_slice(sliced)
+        .join(_carry(sliced, groups, [_ROWS], "group"), [_SLICE, *groups], "left")
         .join(_carry(sliced, tie, [_ROWS], "tie"), [_SLICE, *tie], "left")
         .select(
             *rows.columns,
@@ -82,6 +84,17 @@ def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(ranges).withColumn(_ROWS, F.lit(1))
 
 
+def _slice_count(sliced: DataFrame) -> int:
+    """Every slice was written by its own task, so there are no more of them than files."""
+    return max(len(sliced.inputFiles()), 1)
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Left to hashing, some tasks would get several slices and others none."""
+    slices = _slice_count(sliced)
+    return sliced.repartitionById(slices, F.col(_SLICE)) if slices > 1 else sliced
+
+
 def _carry(sliced: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """For keys that span slices, their sums in the earlier slices and in all other slices.
 
@@ -100,8 +113,8 @@ def _carry(sliced: DataFrame, keys: Sequence[str], columns: Sequence[str], name:
         F.count("*").over(everywhere).alias("_slices"),
         F.struct(before.alias("before"), outside.alias("outside")).alias(f"_{name}"),
     )
-    # Every slice is stored as a file of its own, and a single one has nothing to carry.
-    spanning = F.col("_slices") > 1 if len(sliced.inputFiles()) > 1 else F.lit(False)
+    # Told that a single slice carries nothing, the planner skips all of this.
+    spanning = F.lit(_slice_count(sliced) > 1) & (F.col("_slices") > 1)
     return F.broadcast(sums.where(spanning).drop("_slices"))
 
 

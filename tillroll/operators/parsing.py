@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import computed_once
 from tillroll.functions.numbers import parse_double, parse_integer
 from tillroll.functions.text import trimmed, unquoted
-from tillroll.sources.schemas import CSV_FIELDS, LINE_COLUMNS
+from tillroll.schemas import CSV_FIELDS, LINE_COLUMNS
 
 # A line that starts with exactly this text is a header, wherever it stands.
 HEADER_PREFIX = "InvoiceNo"

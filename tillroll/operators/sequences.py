@@ -54,7 +54,8 @@ def _followed_pairs(spans: DataFrame) -> DataFrame:
 def _followed_triples(spans: DataFrame, pairs: DataFrame) -> DataFrame:
     """Count a > b > c only where a > b, b > c and a > c are all frequent."""
     successors = materialize(pairs.groupBy("a").agg(F.collect_list("b").alias("after_a")))
-    with_both = lookup_join(lookup_join(pairs, successors, "a"), successors.toDF("b", "after_b"), "b")
+    with_first = lookup_join(pairs, successors, "a")
+    with_both = lookup_join(with_first, successors.toDF("b", "after_b"), "b")
     continuations = materialize(
         with_both.select("a", "b", F.array_intersect("after_a", "after_b").alias("endings"))
         .where(F.size("endings") > 0)

@@ -52,13 +52,14 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys worth splitting, judged by a sample, and the number of salts for each.
 
     There is at most one per shuffle partition; any further key holds less than a task's share.
+    A key may get a few salts per task, because hashing does not deal them out evenly.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     sampled = rows.select(*keys).sample(fraction=SAMPLE_FRACTION, seed=0)
     wanted = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT))
     return materialize(
         sampled.groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
-        .agg(F.least(wanted, F.lit(tasks)).cast("int").alias("_salts"))
+        .agg(F.least(wanted, F.lit(4 * tasks)).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(tasks)

@@ -79,4 +79,5 @@ def head_of_ranking(totals: DataFrame, size: int) -> DataFrame:
     head = totals.orderBy(*largest_first(totals)).limit(size)
     entries = F.sort_array(F.collect_list(F.struct(-F.col(total), key, total)))
     numbered = head.agg(entries.alias("entries")).select(F.posexplode("entries").alias("i", "row"))
-    return numbered.select((F.col("i") + 1).cast("long").alias("rank"), f"row.{key}", f"row.{total}")
+    rank = (F.col("i") + 1).cast("bigint").alias("rank")
+    return numbered.select(rank, f"row.{key}", f"row.{total}")

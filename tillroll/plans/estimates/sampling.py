@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import money
 from tillroll.operators.admission import country_amounts
 from tillroll.operators.skew import lookup_join
-from tillroll.sources.schemas import LINE_COLUMNS
+from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.tables import read_table, write_table
 from tillroll.workspace import materialize, new_folder
 

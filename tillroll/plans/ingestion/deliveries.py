@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import parsing
 from tillroll.operators.ordering import with_position
 from tillroll.operators.skew import lookup_join
-from tillroll.sources.schemas import CSV_FIELDS
+from tillroll.schemas import CSV_FIELDS
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 

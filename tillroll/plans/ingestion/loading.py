@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import invoice_time, month_label, utc_day
 from tillroll.operators.parsing import parse_lines, short_lines
 from tillroll.operators.skew import lookup_join
+from tillroll.schemas import LINE_COLUMNS, LINE_PLACE, PLACE_COLUMNS, TYPED_LINE
 from tillroll.sources.invoice_csv import read_invoice_csv, unpack_deliveries
-from tillroll.sources.schemas import LINE_COLUMNS, LINE_PLACE, PLACE_COLUMNS, TYPED_LINE
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, new_folder
@@ -29,7 +29,7 @@ def sort_out(delivered: DataFrame) -> dict[Table, DataFrame]:
 
 
 def load_deliveries(store: Store, delivered: DataFrame) -> int:
-    """Load the files that `store` does not have yet, and return how many those were.
+    """Load the whole files that `store` does not have yet, and return how many those were.
 
     Lines, quarantine and the record of loaded files are one commit, so a load that is stopped or
     repeated stores no line twice.

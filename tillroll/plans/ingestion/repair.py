@@ -1,5 +1,7 @@
 """Recovering lines whose description holds an unquoted comma or a stray quote."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,15 @@ from tillroll.functions.columns import computed_once
 from tillroll.functions.dates import invoice_time
 from tillroll.functions.text import trimmed
 from tillroll.operators import parsing
-from tillroll.sources.schemas import CSV_FIELDS, PLACE_COLUMNS
+from tillroll.schemas import CSV_FIELDS, PLACE_COLUMNS
 from tillroll.sources.tables import read_table
 
 _DESCRIPTION = CSV_FIELDS.index("description")
 _DATE = CSV_FIELDS.index("invoice_date")
 
 
-def recover_lines(delivered: DataFrame) -> DataFrame:
-    """The eight text fields of each broken line that can be read from both ends.
+def recover_lines(delivered: DataFrame, keep: Sequence[str] = PLACE_COLUMNS) -> DataFrame:
+    """The `keep` columns and eight text fields of each broken line that reads from both ends.
 
     A line is broken if the usual split finds no valid date where one belongs. Only the
     description is free text, so the fields around it are counted off from the two ends, and a
@@ -35,7 +37,7 @@ def recover_lines(delivered: DataFrame) -> DataFrame:
     fields["description"] = F.array_join(F.slice("pieces", _DESCRIPTION + 1, spare + 1), ",")
     reread = parsing.trim_fields(broken.where(spare >= 0).withColumns(fields))
     proven = reread.where(invoice_time("invoice_date").isNotNull())
-    return proven.select(*PLACE_COLUMNS, *CSV_FIELDS)
+    return proven.select(*keep, *CSV_FIELDS)
 
 
 def repair_broken_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import admission, parsing
-from tillroll.sources.schemas import CSV_FIELDS, PLACE_COLUMNS
+from tillroll.schemas import CSV_FIELDS, PLACE_COLUMNS
 from tillroll.sources.tables import read_table
 
 

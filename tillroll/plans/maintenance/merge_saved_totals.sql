@@ -1,5 +1,7 @@
 WITH new_totals AS (
-    SELECT 'products' AS report, description AS key, units AS added FROM invoice_lines WHERE units > 0
+    SELECT 'products' AS report, description AS key, units AS added
+    FROM invoice_lines
+    WHERE units > 0
     UNION ALL
     SELECT 'customers', customer_id, 1 FROM invoice_lines
 ), entries AS (

@@ -6,7 +6,8 @@ WITH versions AS (
     SELECT country, invoice_date, quantity * unit_price, false, true FROM applying_lines
 )
 SELECT country,
-       CAST(date_trunc('month', try_strptime(invoice_date, '%m/%d/%Y %H:%M')) AS DATE) AS month_start,
+       CAST(date_trunc('month', try_strptime(invoice_date, '%m/%d/%Y %H:%M')) AS DATE)
+           AS month_start,
        count(*) FILTER (NOT is_there) AS removed_lines,
        count(*) FILTER (NOT was_there) AS added_lines,
        round(coalesce(sum(amount) FILTER (was_there), 0), 4) AS revenue_before,

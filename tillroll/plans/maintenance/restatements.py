@@ -7,10 +7,11 @@ whenever it arrived.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import sum_if
 from tillroll.functions.numbers import money_sum
 from tillroll.operators.admission import country_amounts, dated
 from tillroll.operators.skew import lookup_join
-from tillroll.sources.schemas import LINE_COLUMNS, TYPED_LINE
+from tillroll.schemas import LINE_COLUMNS, TYPED_LINE
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, new_folder
@@ -19,9 +20,12 @@ from tillroll.workspace import materialize, new_folder
 # that arrives afterwards cannot bring it back.
 LINES = Table("lines", f"{TYPED_LINE}, revision int, voided boolean", key=("invoice_no",))
 
+# `corrections` is a checksum of the revisions in a figure. Unlike a large sum of doubles, it comes
+# out the same on every run, so it can tell which figures need to be replaced.
 MONTHLY_REVENUE = Table(
     "monthly_revenue",
-    "country string, line_count bigint, revenue double, month_start date",
+    "country string, line_count bigint, revenue double, corrections decimal(38, 0), "
+    "month_start date",
     key=("month_start",),
     partition_by=("month_start",),
 )
@@ -82,10 +86,11 @@ def current_lines(store: Store) -> DataFrame:
 def restatement_effects(lines: DataFrame, restated: DataFrame) -> DataFrame:
     """Per country and month, the lines kept, removed and added, and revenue before and after."""
     revisions = materialize(latest_revisions(restated))
-    marks = revisions.select("invoice_no", F.lit("removed").alias("change"))
+    marks = revisions.select("invoice_no", "revision", F.lit("removed").alias("change"))
     old = lookup_join(lines.select(*LINE_COLUMNS), marks, "invoice_no", "left")
-    new = _lines_of(revisions, restated).select(*LINE_COLUMNS, F.lit("added").alias("change"))
+    new = _lines_of(revisions, restated).withColumn("change", F.lit("added")).select(*old.columns)
     change = F.coalesce("change", F.lit("kept"))
+    correction = F.xxhash64("invoice_no", "revision").cast("decimal(38, 0)")
     return (
         dated(country_amounts(old.unionByName(new)))
         .groupBy(*_CELL)
@@ -95,6 +100,7 @@ def restatement_effects(lines: DataFrame, restated: DataFrame) -> DataFrame:
             F.count_if(change == "added").alias("added_lines"),
             money_sum(F.when(change != "added", F.col("amount"))).alias("revenue_before"),
             money_sum(F.when(change != "removed", F.col("amount"))).alias("revenue_after"),
+            sum_if(change != "kept", correction).alias("corrections"),
         )
     )
 
@@ -108,23 +114,24 @@ def refresh_monthly_revenue(store: Store, lines: DataFrame, restated: DataFrame)
 
     def report(changed_lines: str, revenue: str) -> DataFrame:
         line_count = (F.col("kept_lines") + F.col(changed_lines)).alias("line_count")
-        cells = effects.select(*_CELL, line_count, F.col(revenue).alias("revenue"))
-        return cells.where(F.col("line_count") > 0)
+        return effects.select(*_CELL, line_count, F.col(revenue).alias("revenue"), "corrections")
 
     if store.is_empty():
-        store.commit({MONTHLY_REVENUE: report("removed_lines", "revenue_before")})
-    _replace_changed_months(store, report("added_lines", "revenue_after"))
-    return effects.where(F.col("removed_lines") + F.col("added_lines") > 0).drop("kept_lines")
-
-
-def _replace_changed_months(store: Store, report: DataFrame) -> None:
-    """Rewrite only the months that differ. A figure that lost all its lines becomes 0."""
-    stored = store.read(MONTHLY_REVENUE).withColumnsRenamed(
-        {"line_count": "stored_lines", "revenue": "stored_revenue"}
-    )
+        original = report("removed_lines", "revenue_before").where(F.col("line_count") > 0)
+        uncorrected = F.lit(0).cast("decimal(38, 0)")
+        store.commit({MONTHLY_REVENUE: original.withColumn("corrections", uncorrected)})
+    _replace_affected_months(store, report("added_lines", "revenue_after"))
+    affected = effects.where(F.col("removed_lines") + F.col("added_lines") > 0)
+    return affected.drop("kept_lines", "corrections")
+
+
+def _replace_affected_months(store: Store, report: DataFrame) -> None:
+    """Rewrite the months whose lines or corrections changed. A figure without lines becomes 0."""
+    stored = store.read(MONTHLY_REVENUE).select(*_CELL, "line_count", "corrections")
+    stored = stored.toDF(*_CELL, "had_lines", "had_corrections")
     cells = report.join(stored, _CELL, "full").fillna(0)
-    differs = F.struct("line_count", "revenue") != F.struct("stored_lines", "stored_revenue")
-    months = materialize(cells.where(differs).select("month_start").distinct())
+    changed = F.struct("line_count", "corrections") != F.struct("had_lines", "had_corrections")
+    months = materialize(cells.where(changed).select("month_start").distinct())
     if not months.isEmpty():
         store.commit({MONTHLY_REVENUE: lookup_join(cells, months, "month_start", "semi")})
 

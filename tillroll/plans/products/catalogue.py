@@ -36,10 +36,10 @@ def derive_products(lines: DataFrame) -> DataFrame:
             F.sum("units").alias("units_sold"),
         )
     )
-    prices = middle_values(sales.where(is_positive_finite("unit_price")), "stock_code", "unit_price")
+    priced = sales.where(is_positive_finite("unit_price"))
     return (
         selling.join(usual_names(sales), "stock_code", "left")
-        .join(prices, "stock_code", "left")
+        .join(middle_values(priced, "stock_code", "unit_price"), "stock_code", "left")
         .select(
             "stock_code",
             "description",

@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT *, nullif(regexp_replace(description, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS name,
+    SELECT *,
+           nullif(regexp_replace(description, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS name,
            count(name) OVER (PARTITION BY stock_code, name) AS name_lines
     FROM sale_lines
     WHERE units > 0 AND stock_code <> ''

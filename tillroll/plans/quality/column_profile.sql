@@ -9,7 +9,8 @@ WITH texts AS (
     FROM (SELECT quantity, CAST(units AS DOUBLE) AS units, unit_price FROM invoice_lines)
          UNPIVOT INCLUDE NULLS (value FOR column_name IN (quantity, units, unit_price))
 ), counts AS (
-    SELECT column_name, count(*) - count(value) AS null_count, count(*) FILTER (blank) AS blank_count,
+    SELECT column_name, count(*) - count(value) AS null_count,
+           count(*) FILTER (blank) AS blank_count,
            count(*) FILTER (column_name = 'invoice_date' AND NOT blank AND NOT valid_date)
                AS invalid_count,
            count(DISTINCT value) AS distinct_count

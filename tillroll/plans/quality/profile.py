@@ -9,7 +9,7 @@ from tillroll.functions.numbers import is_finite, money_sum
 from tillroll.functions.text import trimmed
 from tillroll.operators.admission import country_amounts
 from tillroll.operators.counters import with_zero_rows
-from tillroll.sources.schemas import LINE_COLUMNS
+from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.tables import read_table
 
 
@@ -18,12 +18,12 @@ def profile_columns(lines: DataFrame) -> DataFrame:
 
     All columns are counted per value in one pass, so each distinct value is examined only once.
     """
-    types = dict(lines.dtypes)
+    texts = {name for name, kind in lines.dtypes if kind == "string"}
     cells = [
         F.struct(
             F.lit(i).alias("column_no"),
-            (F.col(name) if types[name] == "string" else F.lit(None)).cast("string").alias("text"),
-            (F.lit(None) if types[name] == "string" else F.col(name)).cast("double").alias("number"),
+            (F.col(name) if name in texts else F.lit(None)).cast("string").alias("text"),
+            (F.lit(None) if name in texts else F.col(name)).cast("double").alias("number"),
         )
         for i, name in enumerate(LINE_COLUMNS)
     ]

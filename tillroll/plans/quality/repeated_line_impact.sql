@@ -7,7 +7,8 @@ SELECT country,
 FROM (
     SELECT country, amount,
            row_number() OVER (PARTITION BY invoice_no, stock_code, description, quantity, units,
-                                           invoice_date, unit_price, customer_id, country) AS copy_no
+                                           invoice_date, unit_price, customer_id, country)
+               AS copy_no
     FROM sale_lines
     WHERE country <> '' AND amount IS NOT NULL
 )

@@ -7,7 +7,7 @@ from tillroll.functions.columns import sum_if
 from tillroll.functions.text import has_text
 from tillroll.operators import parsing
 from tillroll.operators.counters import with_zero_rows
-from tillroll.sources.schemas import PLACE_COLUMNS
+from tillroll.schemas import PLACE_COLUMNS
 from tillroll.sources.tables import read_table, write_table
 from tillroll.workspace import new_folder
 

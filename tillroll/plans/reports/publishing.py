@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import folders
 from tillroll.functions.numbers import money
 from tillroll.functions.text import single_cell
 from tillroll.operators import totals
 from tillroll.operators.ordering import with_position
-from tillroll.sources import folders
 from tillroll.sources.invoice_csv import read_invoice_csv, read_text_lines, unpack_deliveries
 from tillroll.sources.tsv import write_report, write_single_report
 from tillroll.workspace import materialize, new_folder
@@ -91,10 +91,10 @@ def run_reports(
     """
     check_report_names(names)
     reports = {name: REPORTS[name] for name in names}
+    columns = [name for report in reports.values() for name in totals.INPUT_COLUMNS[report.total]]
 
     @cache
     def lines() -> DataFrame:
-        columns = [name for report in reports.values() for name in totals.INPUT_COLUMNS[report.total]]
         typed = read_invoice_csv(spark, csv_path, columns)
         return materialize(typed) if len(reports) > 1 else typed
 

@@ -11,8 +11,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import folders
 from tillroll.operators.totals import RANKED_TOTALS, largest_first, total_from_text
-from tillroll.sources import folders, tsv
+from tillroll.sources import tsv
 from tillroll.sources.invoice_csv import read_text_lines, unpack_deliveries
 from tillroll.workspace import new_folder
 

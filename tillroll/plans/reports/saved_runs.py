@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll import folders
 from tillroll.operators.ordering import with_position, with_rank
 from tillroll.operators.skew import lookup_join
-from tillroll.sources import folders, tsv
+from tillroll.sources import tsv
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, new_folder
 

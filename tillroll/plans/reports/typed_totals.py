@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import folders
 from tillroll.operators import totals
 from tillroll.session import shuffle_partitions
-from tillroll.sources import folders
 from tillroll.sources.tables import read_table
 from tillroll.sources.tsv import read_numbered_lines, write_report
 from tillroll.workspace import materialize, new_folder

@@ -32,13 +32,13 @@ def latest_purchases(lines: DataFrame) -> DataFrame:
     is_return = F.col("units") < 0
     purchase = F.when(~is_return, F.struct("sold_at", "invoice_no", "unit_price"))
     so_far = Window.partitionBy(*ACCOUNT).orderBy("sold_at")
-    matches = (
+    matches = materialize(
         moves.groupBy(*ACCOUNT, "sold_at")
         .agg(F.max(purchase).alias("purchase"), F.bool_or(is_return).alias("has_return"))
         .withColumn("purchase", F.max("purchase").over(so_far))
         .where("has_return")
     )
-    matched = lookup_join(moves.where(is_return), materialize(matches), [*ACCOUNT, "sold_at"], "left")
+    matched = lookup_join(moves.where(is_return), matches, [*ACCOUNT, "sold_at"], "left")
     return matched.select(
         *ACCOUNT,
         "units",

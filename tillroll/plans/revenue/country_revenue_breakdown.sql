@@ -8,7 +8,8 @@ FROM (
            round(sum(amount), 4) AS net_revenue,
            round(coalesce(sum(amount) FILTER (quantity > 0), 0), 4) AS gross_revenue,
            round(coalesce(sum(amount) FILTER (quantity < 0), 0), 4) AS returned_revenue,
-           round(coalesce(sum(amount) FILTER (coalesce(customer_id, '') = ''), 0), 4) AS guest_revenue
+           round(coalesce(sum(amount) FILTER (coalesce(customer_id, '') = ''), 0), 4)
+               AS guest_revenue
     FROM sale_lines
     WHERE country <> '' AND amount IS NOT NULL
     GROUP BY country

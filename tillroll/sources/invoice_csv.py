@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.parsing import parse_lines
-from tillroll.sources.schemas import LINE_COLUMNS
+from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.tables import read_table
 from tillroll.workspace import write_scratch
 

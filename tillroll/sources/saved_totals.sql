@@ -2,9 +2,9 @@
 SELECT report, period_start, pieces[1] AS key, TRY_CAST(pieces[2] AS BIGINT) AS total
 FROM (
     SELECT *,
-           list_transform(
-               string_split(regexp_replace(line_text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), chr(9)),
-               lambda piece: regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS pieces
+           regexp_replace(line_text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS trimmed,
+           list_transform(string_split(trimmed, chr(9)), lambda piece:
+               regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS pieces
     FROM totals_tsv
 )
 WHERE len(pieces) = 2

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll import folders
 from tillroll.operators.skew import lookup_join
-from tillroll.sources import folders
 from tillroll.sources.tables import empty_table
 from tillroll.workspace import materialize
 

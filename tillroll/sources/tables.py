@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.sources import folders
-from tillroll.sources.schemas import SOURCE_TABLES
+from tillroll import folders
+from tillroll.schemas import SOURCE_TABLES
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import folders
 from tillroll.functions.columns import ColumnOrName, computed_once
 from tillroll.functions.numbers import parse_integer
 from tillroll.functions.text import single_cell, trimmed
 from tillroll.operators.ordering import with_position
-from tillroll.sources import folders
-from tillroll.sources.schemas import SOURCE_TABLES
+from tillroll.schemas import SOURCE_TABLES
 from tillroll.sources.tables import empty_table, read_table
 from tillroll.workspace import is_smaller_than, write_scratch
 

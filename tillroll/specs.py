@@ -17,6 +17,8 @@ _SHARED_VIEWS = (
     _PACKAGE / "sources" / "saved_totals.sql",
     _PACKAGE / "operators" / "sale_lines.sql",
     _PACKAGE / "operators" / "purchase_lines.sql",
+    _PACKAGE / "plans" / "ingestion" / "redelivered_files.sql",
+    _PACKAGE / "plans" / "ingestion" / "repair_broken_lines.sql",
     _PACKAGE / "plans" / "reports" / "csv_totals.sql",
     _PACKAGE / "plans" / "maintenance" / "applying_lines.sql",
     _PACKAGE / "plans" / "baskets" / "basket_items.sql",

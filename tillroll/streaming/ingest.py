@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import DAY, seconds_between
 from tillroll.operators.admission import with_sale_time
 from tillroll.plans.ingestion import loading
-from tillroll.sources.schemas import LINE_COLUMNS, TYPED_LINE
+from tillroll.schemas import LINE_COLUMNS, TYPED_LINE
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.sinks import commit_batches, history_around

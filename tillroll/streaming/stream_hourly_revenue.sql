@@ -3,6 +3,9 @@ SELECT country, date_trunc('hour', sold_at) AS hour_start,
        round(coalesce(sum(amount) FILTER (NOT late), 0), 4) AS revenue,
        count(*) FILTER (late) AS late_lines,
        round(coalesce(sum(amount) FILTER (late), 0), 4) AS late_revenue
-FROM (SELECT *, epoch_us(received_at) > epoch_us(sold_at + INTERVAL 72 HOURS) AS late FROM sale_lines)
+FROM (
+    SELECT *, epoch_us(received_at) > epoch_us(sold_at + INTERVAL 72 HOURS) AS late
+    FROM sale_lines
+)
 WHERE country <> '' AND sold_at IS NOT NULL AND amount IS NOT NULL
 GROUP BY country, hour_start

@@ -13,7 +13,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources import folders
+from tillroll import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
