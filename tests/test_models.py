@@ -14,6 +14,7 @@ from tillroll.models import (
     anomalies,
     categories,
     demand,
+    fitting,
     next_quarter,
     recommendations,
     return_risk,
@@ -40,6 +41,16 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
+def test_a_classifier_learns_from_examples_that_each_stand_for_millions(spark):
+    rates = {x: 1 / (1 + np.exp(4 - x)) for x in np.linspace(-2, 2, 9).tolist()}
+    rows = [(x, hit, 1e9 * (p if hit else 1 - p)) for x, p in rates.items() for hit in (0, 1)]
+    examples = frame(spark, rows, "x double, hit int, count double")
+    score = fitting.fit_linear_model(
+        examples, [F.col("x")], F.col("hit"), "binomial", F.lit(0.5), weight=F.col("count")
+    )
+    assert dict(rows_of(examples.select("x", score))) == pytest.approx(rates, rel=0.05)
+
+
 def test_segments_are_compact(spark, medium_tables):
     result = segments.customer_segments(spark, medium_tables)
     measures = """SELECT customer_id, max(max(sale_date)) OVER () - max(sale_date), count(*),

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -45,14 +47,21 @@ def fit_linear_model(
         useful = [name for name in named if varies[name]]
         if not (varies["label"] and useful):
             return fallback
-        learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight")
-        model = learner.fit(training.withColumn("features", array_to_vector(F.array(*useful))))
+        vectors = training.withColumn("features", array_to_vector(F.array(*useful)))
+        model = _learner(family).fit(vectors)
     finally:
         training.unpersist()
     terms = (named[name] * float(factor) for name, factor in zip(useful, model.coefficients))
     return _INVERSE_LINKS[family](sum(terms, F.lit(model.intercept)))
 
 
+def _learner(family: str) -> Estimator:
+    if family == "binomial":
+        # The general solver takes full Newton steps and diverges on heavily weighted outcomes.
+        return LogisticRegression(regParam=_RIDGE, weightCol="weight")
+    return GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight")
+
+
 def with_cluster(points: DataFrame, count: int, distance: str = "euclidean") -> DataFrame:
     """Replace the vector column `features` by `cluster`: its k-means cluster, from 0."""
     points = materialize(points)

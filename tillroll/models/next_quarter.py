@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import sum_if
 from tillroll.functions.numbers import finite_amount, money
 from tillroll.models.fitting import fit_linear_model
-from tillroll.operators.admission import purchases
+from tillroll.operators.admission import purchase_sums
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 
@@ -26,9 +26,9 @@ _SNAPSHOT_DAYS_BACK = [0, QUARTER_DAYS, 2 * QUARTER_DAYS, 3 * QUARTER_DAYS, YEAR
 def _snapshots(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The earlier snapshots and the current one: each customer's past and following quarter."""
     days = (
-        purchases(lines)
+        purchase_sums(lines, spend=F.greatest(finite_amount(), F.lit(0.0)))
         .groupBy("customer_id", "sale_date")
-        .agg(sum_if(finite_amount() > 0, finite_amount()).alias("spend"))
+        .agg(F.sum("spend").alias("spend"))
     )
     age = F.datediff(F.lit(cutoff), "sale_date") - F.col("days_back")
     past, following = age > 0, age.between(1 - QUARTER_DAYS, 0)

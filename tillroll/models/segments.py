@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models.fitting import with_cluster
-from tillroll.operators.admission import purchases
+from tillroll.operators.admission import purchase_sums
 from tillroll.plans.customers.scoring import with_recency
 from tillroll.sources.tables import read_table
 
@@ -18,11 +18,11 @@ def segment_customers(lines: DataFrame, segments: int = 5) -> DataFrame:
     Without the logarithm, a few resellers would each take a segment of their own.
     """
     customers = with_recency(
-        purchases(lines)
+        purchase_sums(lines, units="units")
         .groupBy("customer_id")
         .agg(
             F.max("sale_date").alias("last_day"),
-            F.count("*").alias("line_count"),
+            F.sum("lines").alias("line_count"),
             F.sum("units").alias("units_bought"),
         )
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import computed_once
+from tillroll.functions.columns import ColumnOrName, computed_once
 from tillroll.functions.dates import invoice_time, utc_day
 from tillroll.functions.numbers import finite_amount
 from tillroll.functions.text import has_text
@@ -53,6 +53,16 @@ def dated(lines: DataFrame) -> DataFrame:
     return with_sale_time(lines).where(F.col("sold_at").isNotNull())
 
 
+def dated_sums(lines: DataFrame, *keys: str, **values: ColumnOrName) -> DataFrame:
+    """Like `dated`, but with the `lines` counted and `values` summed per `keys` and date text.
+
+    An invoice's lines share their date. For keys that they also share, such as the customer, this
+    parses one date per invoice instead of one per line, which is most of the cost of a scan.
+    """
+    sums = [F.sum(value).alias(name) for name, value in values.items()]
+    return dated(lines.groupBy(*keys, "invoice_date").agg(F.count("*").alias("lines"), *sums))
+
+
 def sold(lines: DataFrame, *keys: str) -> DataFrame:
     """The lines with positive units and text in each of `keys`."""
     return drop_blank_keys(exclude_returns(lines), *keys)
@@ -63,6 +73,11 @@ def purchases(lines: DataFrame, *keys: str) -> DataFrame:
     return dated(sold(lines, "customer_id", *keys))
 
 
+def purchase_sums(lines: DataFrame, *keys: str, **values: ColumnOrName) -> DataFrame:
+    """The `dated_sums` of the sales to known customers, per customer and `keys`."""
+    return dated_sums(sold(lines, "customer_id"), "customer_id", *keys, **values)
+
+
 def movements(lines: DataFrame) -> DataFrame:
     """The dated purchases and returns of known products by known customers."""
     return dated(drop_blank_keys(lines, "customer_id", "stock_code").where(F.col("units") != 0))

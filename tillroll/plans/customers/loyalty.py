@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_if
 from tillroll.functions.dates import month_number
-from tillroll.operators.admission import dated, drop_blank_keys, purchases
+from tillroll.operators.admission import dated_sums, drop_blank_keys, purchase_sums
 from tillroll.plans.customers.scoring import with_recency
 from tillroll.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def follow_cohorts(lines: DataFrame) -> DataFrame:
     first_month = F.min("month_start").over(Window.partitionBy("customer_id"))
     months_since = month_number("month_start") - month_number("cohort_month")
     active = (
-        purchases(lines)
+        purchase_sums(lines)
         .select("customer_id", "month_start")
         .distinct()
         .withColumn("cohort_month", first_month)
@@ -37,7 +37,7 @@ def buying_rhythms(lines: DataFrame) -> DataFrame:
     """The gaps between each repeat customer's purchase days, and the silence since the last."""
     previous_day = F.lag("sale_date").over(Window.partitionBy("customer_id").orderBy("sale_date"))
     customers = with_recency(
-        purchases(lines)
+        purchase_sums(lines)
         .select("customer_id", "sale_date")
         .distinct()
         .withColumn("gap", F.datediff("sale_date", previous_day))
@@ -65,7 +65,7 @@ def active_customers_by_day(lines: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("customer_id").orderBy("sale_date")
     until_next = F.datediff(F.lead("sale_date").over(in_time), "sale_date")
     visits = (
-        dated(drop_blank_keys(lines, "customer_id"))
+        dated_sums(drop_blank_keys(lines, "customer_id"), "customer_id")
         .select("customer_id", "sale_date")
         .distinct()
         .withColumn("stands_for", F.least(until_next, F.lit(max(ACTIVITY_SPANS))))

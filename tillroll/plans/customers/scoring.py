@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import finite_amount, money_sum
 from tillroll.functions.text import text_or_null
-from tillroll.operators.admission import purchases
+from tillroll.operators.admission import purchase_sums
 from tillroll.operators.ordering import with_position, with_ranks
 from tillroll.operators.totals import customer_lines, largest_first
 from tillroll.sources.tables import read_table
@@ -37,12 +37,12 @@ def activity_deciles(lines: DataFrame) -> DataFrame:
 def score_recency_frequency_spend(lines: DataFrame) -> DataFrame:
     """Scores from 1 to 5 by the fifth of customers that do worse; equal values score alike."""
     customers = with_recency(
-        purchases(lines)
+        purchase_sums(lines, "invoice_no", amount=finite_amount())
         .groupBy("customer_id")
         .agg(
             F.max("sale_date").alias("last_day"),
             F.count_distinct(text_or_null("invoice_no")).alias("invoice_count"),
-            money_sum(finite_amount()).alias("spend"),
+            money_sum("amount").alias("spend"),
         )
     )
     # Ranked worst first, a customer's rank is 1 plus the number of those who do worse.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_if
 from tillroll.functions.numbers import money_sum
-from tillroll.operators.admission import country_amounts, dated
+from tillroll.operators.admission import country_amounts, dated_sums
 from tillroll.operators.skew import lookup_join
 from tillroll.schemas import LINE_COLUMNS, TYPED_LINE
 from tillroll.sources.store import Store, Table
@@ -22,10 +22,10 @@ LINES = Table("lines", f"{TYPED_LINE}, revision int, voided boolean", key=("invo
 
 # `corrections` is a checksum of the revisions in a figure. Unlike a large sum of doubles, it comes
 # out the same on every run, so it can tell which figures need to be replaced.
+_CHECKSUM = "decimal(38, 0)"
 MONTHLY_REVENUE = Table(
     "monthly_revenue",
-    "country string, line_count bigint, revenue double, corrections decimal(38, 0), "
-    "month_start date",
+    f"country string, line_count bigint, revenue double, corrections {_CHECKSUM}, month_start date",
     key=("month_start",),
     partition_by=("month_start",),
 )
@@ -89,18 +89,19 @@ def restatement_effects(lines: DataFrame, restated: DataFrame) -> DataFrame:
     marks = revisions.select("invoice_no", "revision", F.lit("removed").alias("change"))
     old = lookup_join(lines.select(*LINE_COLUMNS), marks, "invoice_no", "left")
     new = _lines_of(revisions, restated).withColumn("change", F.lit("added")).select(*old.columns)
-    change = F.coalesce("change", F.lit("kept"))
-    correction = F.xxhash64("invoice_no", "revision").cast("decimal(38, 0)")
+    counted = country_amounts(old.fillna({"change": "kept"}).unionByName(new))
+    change = F.col("change")
+    checksum = F.when(change != "kept", F.xxhash64("invoice_no", "revision")).otherwise(0)
     return (
-        dated(country_amounts(old.unionByName(new)))
+        dated_sums(counted, "country", "change", amount="amount", checksum=checksum.cast(_CHECKSUM))
         .groupBy(*_CELL)
         .agg(
-            F.count_if(change == "kept").alias("kept_lines"),
-            F.count_if(change == "removed").alias("removed_lines"),
-            F.count_if(change == "added").alias("added_lines"),
+            sum_if(change == "kept", "lines").alias("kept_lines"),
+            sum_if(change == "removed", "lines").alias("removed_lines"),
+            sum_if(change == "added", "lines").alias("added_lines"),
             money_sum(F.when(change != "added", F.col("amount"))).alias("revenue_before"),
             money_sum(F.when(change != "removed", F.col("amount"))).alias("revenue_after"),
-            sum_if(change != "kept", correction).alias("corrections"),
+            F.sum("checksum").alias("corrections"),
         )
     )
 
@@ -118,7 +119,7 @@ def refresh_monthly_revenue(store: Store, lines: DataFrame, restated: DataFrame)
 
     if store.is_empty():
         original = report("removed_lines", "revenue_before").where(F.col("line_count") > 0)
-        uncorrected = F.lit(0).cast("decimal(38, 0)")
+        uncorrected = F.lit(0).cast(_CHECKSUM)
         store.commit({MONTHLY_REVENUE: original.withColumn("corrections", uncorrected)})
     _replace_affected_months(store, report("added_lines", "revenue_after"))
     affected = effects.where(F.col("removed_lines") + F.col("added_lines") > 0)

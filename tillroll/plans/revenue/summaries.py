@@ -7,7 +7,7 @@ from tillroll.functions.columns import sum_if
 from tillroll.functions.dates import invoice_time, month_label
 from tillroll.functions.numbers import finite_amount, money, money_sum
 from tillroll.functions.text import has_text, text_or_null
-from tillroll.operators.admission import country_amounts, dated, drop_blank_keys
+from tillroll.operators.admission import country_amounts, dated_sums, drop_blank_keys
 from tillroll.operators.ordering import with_position
 from tillroll.sources.tables import read_table, write_table
 from tillroll.workspace import new_folder
@@ -79,14 +79,11 @@ def roll_up_revenue(lines: DataFrame) -> DataFrame:
     Lines are first reduced to one row per country, month and customer. Only those rows are copied
     into the six groups, and they still give exact distinct customers at every level.
     """
+    values = {"amount": finite_amount(), "units": F.greatest("units", F.lit(0))}
     customer_months = (
-        dated(drop_blank_keys(lines, "country"))
+        dated_sums(drop_blank_keys(lines, "country"), "country", "customer_id", **values)
         .groupBy("country", "month_start", text_or_null("customer_id").alias("customer"))
-        .agg(
-            F.sum(finite_amount()).alias("amount"),
-            sum_if(F.col("units") > 0, "units").alias("units"),
-            F.count("*").alias("lines"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in (*values, "lines")])
     )
     year = F.date_format("month_start", "yyyy")
     return (

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number
 from tillroll.functions.numbers import money, money_sum
-from tillroll.operators.admission import country_amounts, dated
+from tillroll.operators.admission import country_amounts, dated_sums
 from tillroll.sources.tables import read_table
 
 
 def _revenue_per(lines: DataFrame, period: str) -> DataFrame:
-    per_period = dated(country_amounts(lines)).groupBy("country", period)
-    return per_period.agg(money_sum("amount").alias("revenue"))
+    minutes = dated_sums(country_amounts(lines), "country", amount="amount")
+    return minutes.groupBy("country", period).agg(money_sum("amount").alias("revenue"))
 
 
 def growth_by_month(lines: DataFrame) -> DataFrame:

@@ -86,6 +86,8 @@ class Store:
                 keys = materialize(rows.select(*table.key).distinct())
                 rows = lookup_join(self.read(table), keys, table.key, "anti").unionByName(rows)
             rows.write.partitionBy(*table.partition_by).parquet(self._folder(table, commit))
+        if len(self._commits()) != commit.version:
+            raise RuntimeError(f"Another writer changed {self.root} while this batch was written")
         marker = f"{commit.version:08d}-{commit.attempt}-{quote(batch, safe='')}"
         folders.create_marker(self.spark, f"{self._markers}/{marker}")
         self._known = [*self._known, commit]

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.columns import sum_if
 from tillroll.functions.dates import MINUTE, seconds_between
 from tillroll.functions.text import has_text
-from tillroll.operators.admission import dated, drop_blank_keys, with_sale_time
+from tillroll.operators.admission import dated_sums, drop_blank_keys, with_sale_time
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import stream_table
@@ -50,7 +49,7 @@ def start_customer_activity(
 
 def start_sessions(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the sessions in `output` current; a gap of over 30 minutes starts a new one."""
-    activity = dated(drop_blank_keys(lines, "customer_id"))
+    activity = drop_blank_keys(lines, "customer_id").select("customer_id", "invoice_date", "units")
     return commit_batches(activity, output, _changed_sessions, interval)
 
 
@@ -65,10 +64,12 @@ def _changed_sessions(store: Store, activity: DataFrame) -> dict[Table, DataFram
     A customer's window holds at most one row per minute, however many lines they have.
     """
     minutes = materialize(
-        activity.groupBy("customer_id", F.col("sold_at").alias("session_start")).agg(
+        dated_sums(activity, "customer_id", units=F.greatest("units", F.lit(0)))
+        .groupBy("customer_id", F.col("sold_at").alias("session_start"))
+        .agg(
             F.max("sold_at").alias("session_end"),
-            F.count("*").alias("line_count"),
-            sum_if(F.col("units") > 0, "units").alias("units_sold"),
+            F.sum("lines").alias("line_count"),
+            F.sum("units").alias("units_sold"),
         )
     )
     stored = read_sessions(store)

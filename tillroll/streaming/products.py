@@ -43,7 +43,8 @@ def start_best_sellers(
     lines: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `BEST_SELLERS` current for the seven-day window that starts on each day."""
-    return commit_batches(dated(sold(lines, "description")), output, _changed_lists, interval)
+    sales = dated(sold(lines, "description")).select(*DAILY_UNITS.columns)
+    return commit_batches(sales, output, _changed_lists, interval)
 
 
 def _changed_lists(store: Store, sales: DataFrame) -> dict[Table, DataFrame]:
@@ -72,12 +73,13 @@ def start_quick_returns(
     lines: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `QUICK_RETURNS` current: returns of exactly what was bought in the day before."""
-    return commit_batches(movements(lines), output, _new_quick_returns, interval)
+    moves = movements(lines).select(*MOVEMENTS.columns, "sale_date")
+    return commit_batches(moves, output, _new_quick_returns, interval)
 
 
 def _new_quick_returns(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
     """Either side may come first, so a batch is matched with the stored days around it."""
-    new = materialize(batch.select(*MOVEMENTS.columns, "sale_date"))
+    new = materialize(batch)
     nearby = history_around(store, MOVEMENTS, new, days=1).unionByName(new.drop("sale_date"))
     nearby = nearby.withColumn("size", F.abs(F.col("units").cast("bigint")))
     deal = ["customer_id", "stock_code", "size"]

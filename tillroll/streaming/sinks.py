@@ -21,7 +21,10 @@ def start_writer(writer: DataStreamWriter, checkpoint: str, interval: str | None
 def commit_batches(
     stream: DataFrame, output: str, changes: BatchChanges, interval: str | None
 ) -> StreamingQuery:
-    """Commit the `changes` that each batch of new or updated rows makes to the store `output`."""
+    """Commit the `changes` that each batch of new or updated rows makes to the store `output`.
+
+    Spark prunes no columns on behalf of `changes`, so `stream` should hold only those it needs.
+    """
     store = Store(stream.sparkSession, output)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
