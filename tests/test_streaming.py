@@ -49,15 +49,16 @@ def test_stops_and_a_replayed_batch_change_nothing(spark, awkward_tables, tmp_pa
             forget_last_batch(output)
 
 
-def test_a_running_stream_publishes_after_each_batch(spark, awkward_tables, tmp_path):
+def test_a_running_stream_publishes_after_each_batch(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.store.SNAPSHOT_EVERY", 2)
     data_dir, store = tmp_path / "data", Store(spark, str(tmp_path / "output"))
-    for third in (0, 1):
+    for third in range(3):
         deliver(awkward_tables, "invoice_csv", data_dir, third)
     arriving = stream_table(spark, str(data_dir), "invoice_csv", batch_bytes=1)
     running = revenue.start_sales_report(arriving, store.root, interval="100 milliseconds")
     try:
         running.processAllAvailable()
-        assert running.isActive and store.has("batch-0") and store.has("batch-1")
+        assert running.isActive and all(store.has(f"batch-{number}") for number in range(3))
     finally:
         running.stop()
     assert_matches_sql(store.read(revenue.SALES), revenue.stream_sales_per_country, str(data_dir))

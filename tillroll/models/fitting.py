@@ -37,20 +37,18 @@ def fit_linear_model(
     is nothing to learn, and `fallback` is returned.
     """
     named = {f"x{i}": feature.cast("double") for i, feature in enumerate(features)}
-    training = examples.select(
-        *[feature.alias(name) for name, feature in named.items()],
-        label.cast("double").alias("label"),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
-    ).persist()
-    try:
-        varies = training.agg(*[_varies(name).alias(name) for name in training.columns]).first()
-        useful = [name for name in named if varies[name]]
-        if not (varies["label"] and useful):
-            return fallback
-        vectors = training.withColumn("features", array_to_vector(F.array(*useful)))
-        model = _learner(family).fit(vectors)
-    finally:
-        training.unpersist()
+    training = materialize(
+        examples.select(
+            *[feature.alias(name) for name, feature in named.items()],
+            label.cast("double").alias("label"),
+            (F.lit(1.0) if weight is None else weight).alias("weight"),
+        )
+    )
+    varies = training.agg(*[_varies(name).alias(name) for name in training.columns]).first()
+    useful = [name for name in named if varies[name]]
+    if not (varies["label"] and useful):
+        return fallback
+    model = _learner(family).fit(training.withColumn("features", array_to_vector(F.array(*useful))))
     terms = (named[name] * float(factor) for name, factor in zip(useful, model.coefficients))
     return _INVERSE_LINKS[family](sum(terms, F.lit(model.intercept)))
 

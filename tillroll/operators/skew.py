@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and partitioning that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,8 @@ BROADCAST_BYTES = 8 << 20
 ROWS_PER_SALT = 200_000
 SAMPLE_FRACTION = 0.001
 
+_SMALL_TASK_BYTES = 8 << 20
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -67,5 +69,12 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every task for a step that multiplies rows; Spark would size it by its small input."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Partition for a step that multiplies rows, which Spark would size by its small input."""
+    return rows.repartition(task_count(rows), *keys)
+
+
+def task_count(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or just one task per core if `rows` reads little."""
+    spark = rows.sparkSession
+    cores, tasks = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    return cores if cores < tasks and is_smaller_than(rows, cores * _SMALL_TASK_BYTES) else tasks

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import folders
 from tillroll.operators import totals
-from tillroll.session import shuffle_partitions
+from tillroll.operators.skew import task_count
 from tillroll.sources.tables import read_table
 from tillroll.sources.tsv import read_numbered_lines, write_report
 from tillroll.workspace import materialize, new_folder
@@ -43,6 +43,6 @@ def write_report_tsv(spark: SparkSession, data_dir: str, output: str | None = No
     """Publish the product ranking as several files in one overall order, and read them back."""
     units = totals.product_units(read_table(spark, data_dir, "invoice_lines"))
     output = output or new_folder(spark, "product-ranking")
-    files = min(max(shuffle_partitions(spark), 2), _MOST_FILES)
+    files = min(max(task_count(units), 2), _MOST_FILES)
     write_report(units, output, totals.largest_first(units), files)
     return read_numbered_lines(spark, output)
