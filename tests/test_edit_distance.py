@@ -42,8 +42,11 @@ def test_edits_anywhere_in_texts_of_any_script(spark):
 
 
 def test_crowded_buckets_are_split_without_losing_a_pair(spark, monkeypatch):
-    monkeypatch.setattr(edit_distance, "CROWDED", 2)
-    assert_finds_every_pair(spark, variants(["GIFT VOUCHER NO 0011", "0011 VOUCHER"], 200, "01"))
+    monkeypatch.setattr(edit_distance, "CROWDED_TEXTS", 1)
+    monkeypatch.setattr(edit_distance, "CROWDED_CHARACTERS", 0)
+    mistyped = variants(["GIFT VOUCHER NO 0011", "0011 VOUCHER"], 200, "01")
+    numbers = variants(["0000", "0\U0001f3811"], 100, "01\U0001f381")
+    assert_finds_every_pair(spark, mistyped + [f"ÉCRU TAG 00{n}00 OF THE SET" for n in numbers])
 
 
 def test_long_names_are_compared_whole_and_short_ones_left_out(spark):

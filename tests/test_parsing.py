@@ -6,7 +6,7 @@ import pytest
 
 from tests.awkward import HEADER
 from tests.helpers import assert_same_rows, frame, rows_of
-from tillroll.operators import parsing, totals
+from tillroll.operators import outcomes, parsing, totals
 
 # Per case: the lines, then revenue per country, the product ranking and the customer ranking.
 CASES = {
@@ -117,6 +117,12 @@ def test_each_report_admits_its_own_lines(spark, case):
     assert_same_rows(totals.customer_lines(lines), customers)
 
 
+def test_one_shared_pass_gives_the_same_totals(spark):
+    raw = raw_lines(spark, [text for texts, *_ in CASES.values() for text in texts])
+    for total, shared in outcomes.all_totals(raw).items():
+        assert_same_rows(shared, rows_of(totals.total_from_text(total, raw).select(shared.columns)))
+
+
 def split_by_counting_quotes(text: str) -> list[str]:
     fields = [""]
     for i, character in enumerate(text):

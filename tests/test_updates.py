@@ -31,7 +31,7 @@ def test_each_file_is_loaded_once(spark, awkward_tables, tmp_path):
 def test_rejected_lines_are_kept_unchanged_in_a_folder_per_report(spark, awkward_tables, tmp_path):
     audit.quarantine_rejected_lines(spark, awkward_tables, str(tmp_path / "rejected"))
     delivered = set(rows_of(read_table(spark, awkward_tables, "invoice_csv").drop("delivered_at")))
-    for report in audit.REPORT_KEYS:
+    for report in ("sales", "products", "customers"):
         stored = spark.read.parquet(str(tmp_path / "rejected" / f"report={report}"))
         assert set(rows_of(stored.drop("reason"))) < delivered
 

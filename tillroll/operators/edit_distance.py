@@ -22,7 +22,10 @@ from tillroll.workspace import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 6
-CROWDED = 32
+
+# A bucket is crowded if it holds more texts than this and more characters left to compare.
+CROWDED_TEXTS = 8
+CROWDED_CHARACTERS = 1000
 
 # By how much longer the other text is: the shifts that two edits can give the middle.
 _SHIFTS = {0: (-1, 0, 1), 1: (0, 1), 2: (1,)}
@@ -35,7 +38,8 @@ def near_pairs(rows: DataFrame, text: str) -> DataFrame:
     their `distance`.
     """
     texts = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-    pairs = _candidates(texts.select("_id", F.col(text).alias("rest")))
+    met = _candidates(texts.select("_id", F.col(text).alias("rest")))
+    pairs = spread(met, *met.columns).distinct()
     for side in ("left", "right"):
         by_id = texts.select("_id", F.struct(*rows.columns)).toDF(f"{side}_id", side)
         pairs = lookup_join(pairs, by_id, f"{side}_id")
@@ -52,48 +56,51 @@ def near_pairs(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of ids that meet in a bucket.
+    """Pairs of ids, with repeats, that meet in a bucket and are near in what it leaves open.
 
     A text is `filed` once as it is, and seeks once for each length by which it may be `longer`
-    than a partner. `rest` is its part that the bucket does not fix yet.
+    than a partner. `rest` is its part that the bucket does not fix yet, and `width` is the length
+    of that part in the bucket's filed texts.
     """
     roles = [(True, 0), *[(False, longer) for longer in _SHIFTS]]
     role_rows = [F.struct(F.lit(f).alias("filed"), F.lit(n).alias("longer")) for f, n in roles]
     entries = texts.select("*", F.inline(F.array(*role_rows)))
     entries = entries.withColumn("width", F.length("rest") - F.col("longer"))
     entries = entries.withColumn("bucket", F.xxhash64("width")).where(F.col("width") >= 0)
+    filing_masks = _masks((0,))
+    seeking_masks = F.array(*[_masks(shifts) for shifts in _SHIFTS.values()])[F.col("longer")]
 
-    found = []
+    meetings = []
     while True:
         entries = spread(entries, "_id", "bucket")
-        filed = _masked(entries.where("filed"), _masks((0,)))
-        masks_by_length = F.array(*[_masks(shifts) for shifts in _SHIFTS.values()])
-        seeking = _masked(entries.where(~F.col("filed")), masks_by_length[F.col("longer")])
-
-        sizes = filed.where(F.col("width") > MAX_EDITS).groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > CROWDED).select("bucket"))
-        settled = lookup_join(filed, crowded, "bucket", "anti")
-        partners = materialize(settled.select("bucket", F.col("_id").alias("partner")))
-        found.append(lookup_join(seeking.select("bucket", "_id"), partners, "bucket"))
+        filed = _masked(entries.where("filed"), filing_masks)
+        seeking = _masked(entries.where(~F.col("filed")), seeking_masks)
+        crowded = materialize(_crowded_buckets(filed))
+        settled = lookup_join(filed, crowded, "bucket", "anti").select("bucket", "_id", "rest")
+        partners = materialize(settled.toDF("bucket", "partner", "partner_rest"))
+        meetings.append(lookup_join(seeking, partners, "bucket"))
         if crowded.isEmpty():
             break
-        entries = materialize(lookup_join(filed.union(seeking), crowded, "bucket", "semi"))
+        unsettled = lookup_join(filed.union(seeking), crowded, "bucket", "semi")
+        entries = _without_shared_ends(materialize(unsettled))
 
-    met = reduce(DataFrame.unionByName, found).where(F.col("_id") != F.col("partner"))
+    # Texts of equal length find each other both ways round, and one way is enough.
+    wanted = (F.col("longer") > 0) | (F.col("_id") < F.col("partner"))
+    near = F.levenshtein("rest", "partner_rest", MAX_EDITS) >= 0
+    met = reduce(DataFrame.unionByName, meetings).where(wanted & near)
     return met.select(
         F.least("_id", "partner").alias("left_id"), F.greatest("_id", "partner").alias("right_id")
-    ).distinct()
+    )
 
 
 def _masks(shifts: tuple[int, ...]) -> Column:
     """Every choice of two segments with each shift; neighbours have no middle to shift."""
-    return F.array(
-        *[
-            F.lit([first, second, shift])
-            for first, second in combinations(range(SEGMENTS), 2)
-            for shift in (shifts if second > first + 1 else (0,))
-        ]
-    )
+    masks = [
+        f"array({first}, {second}, {shift})"
+        for first, second in combinations(range(SEGMENTS), 2)
+        for shift in (shifts if second > first + 1 else (0,))
+    ]
+    return F.expr(f"array({', '.join(masks)})")
 
 
 def _masked(entries: DataFrame, masks: Column) -> DataFrame:
@@ -108,11 +115,41 @@ def _masked(entries: DataFrame, masks: Column) -> DataFrame:
         return rest.substr(start + 1, end - start)
 
     kept = [part(F.lit(0), a), part(b + shift, c + shift), part(d + longer, width + longer)]
-    return entries.withColumn("mask", F.explode(masks)).select(
-        "_id",
-        "filed",
-        "longer",
-        F.xxhash64("bucket", first, second, *kept).alias("bucket"),
-        F.concat(part(a, b + shift), part(c + shift, d + longer)).alias("rest"),
-        (b - a + d - c).alias("width"),
+    return (
+        entries.withColumn("mask", F.explode(masks))
+        .where((a <= b + shift) & (c + shift <= d + longer))
+        .select(
+            "_id",
+            "filed",
+            "longer",
+            F.xxhash64("bucket", first, second, *kept).alias("bucket"),
+            F.concat(part(a, b + shift), part(c + shift, d + longer)).alias("rest"),
+            (b - a + d - c).alias("width"),
+        )
+    )
+
+
+def _crowded_buckets(filed: DataFrame) -> DataFrame:
+    crowded = (F.count("*") > CROWDED_TEXTS) & (F.sum("width") > CROWDED_CHARACTERS)
+    buckets = filed.where(F.col("width") > MAX_EDITS).groupBy("bucket")
+    return buckets.agg(crowded.alias("crowded")).where("crowded").select("bucket")
+
+
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the start and end that all entries of a bucket share, which changes no distance.
+
+    Masking boilerplate tells no texts apart, and would only multiply the crowded buckets.
+    """
+
+    def shared_start(text: Column) -> Column:
+        first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
+        agrees = F.zip_with(first, last, lambda x, y: x.eqNullSafe(y))
+        return (F.array_position(F.array_append(agrees, False), False) - 1).cast("int")
+
+    rest, start = F.col("rest"), F.col("start")
+    ends = entries.groupBy("bucket").agg(
+        shared_start(rest).alias("start"), shared_start(F.reverse(rest)).alias("end")
     )
+    width = F.greatest(F.col("width") - start - F.col("end"), F.lit(0))
+    cut = {"rest": rest.substr(start + 1, width + F.col("longer")), "width": width}
+    return lookup_join(entries, materialize(ends), "bucket").withColumns(cut).drop("start", "end")

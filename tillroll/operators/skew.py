@@ -35,9 +35,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     The salt is the partition that a row comes from. Unlike a random number, it is the same when a
     lost task runs again, and unlike a hash, it also separates identical rows.
     """
+    # The hints keep Spark from broadcasting `rows`, whose size it underrates after an explode.
     hot = _hot_keys(rows, keys)
     if hot.isEmpty():
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
@@ -46,8 +47,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     salted = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    copied = with_salt_count(lookup).withColumn("_salt", every_salt)
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    copied = with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
+    return salted.drop("_salts").join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -38,7 +38,7 @@ def customer_lines(lines: DataFrame) -> DataFrame:
 
 
 # What each total reads, so that a CSV scan need not parse anything else.
-INPUT_COLUMNS = {
+_INPUT_COLUMNS = {
     country_revenue: ("country", "quantity", "unit_price"),
     product_units: ("description", "units"),
     customer_lines: ("customer_id",),
@@ -50,7 +50,7 @@ RANKED_TOTALS = {"products": product_units, "customers": customer_lines}
 
 def total_from_text(total: Total, raw: DataFrame) -> DataFrame:
     """Compute one of the three totals straight from raw CSV lines."""
-    return total(parse_lines(raw, INPUT_COLUMNS[total]))
+    return total(parse_lines(raw, _INPUT_COLUMNS[total]))
 
 
 def labelled(totals: DataFrame) -> DataFrame:

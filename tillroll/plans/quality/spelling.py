@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import normal_spelling
 from tillroll.operators.edit_distance import near_pairs
+from tillroll.operators.outcomes import REPORT_KEYS
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 
-REPORT_KEYS = ("country", "description", "customer_id")
-
 
 def spelling_variants(lines: DataFrame) -> DataFrame:
     """The report keys that share their normal form with another, and the commonest of each form.
@@ -18,7 +17,7 @@ def spelling_variants(lines: DataFrame) -> DataFrame:
     Customer IDs also lose a final `.0`, which they get from passing through a spreadsheet.
     """
     spellings = (
-        lines.unpivot([], REPORT_KEYS, "column_name", "spelling")
+        lines.unpivot([], list(REPORT_KEYS.values()), "column_name", "spelling")
         .where(F.col("spelling").isNotNull())
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("line_count"))

@@ -1,46 +1,16 @@
 """What the reports leave out: rejected lines, their reasons, and lines without a customer."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_if
 from tillroll.functions.text import has_text
-from tillroll.operators import parsing
 from tillroll.operators.counters import with_zero_rows
+from tillroll.operators.outcomes import REPORT_KEYS, line_outcomes
 from tillroll.schemas import PLACE_COLUMNS
 from tillroll.sources.tables import read_table, write_table
 from tillroll.workspace import new_folder
 
-REPORT_KEYS = {"sales": "country", "products": "description", "customers": "customer_id"}
-
-
-def _rejection_reasons() -> dict[str, Column]:
-    """Per report, the first reason for which it drops a line; null if it counts the line."""
-    unreadable = F.when(parsing.is_header(), "header").when(parsing.is_short(), "short")
-    return {
-        "sales": unreadable.when(F.isnull("quantity"), "bad_quantity")
-        .when(F.isnull("unit_price"), "bad_price")
-        .when(~has_text("country"), "blank_key"),
-        "products": unreadable.when(F.isnull("units"), "bad_quantity")
-        .when(~has_text("description"), "blank_key")
-        .when(F.col("units") <= 0, "not_positive"),
-        "customers": unreadable.when(~has_text("customer_id"), "blank_key"),
-    }
-
-
-def line_outcomes(raw: DataFrame) -> DataFrame:
-    """One row per raw line and `report`, with the line's `key` and the `reason` it is dropped."""
-    outcomes = [
-        F.struct(
-            F.lit(report).alias("report"),
-            F.col(REPORT_KEYS[report]).alias("key"),
-            reason.alias("reason"),
-        )
-        for report, reason in _rejection_reasons().items()
-    ]
-    typed = parsing.type_fields(parsing.split_quoted_fields(raw))
-    return typed.select(*raw.columns, F.inline(F.array(*outcomes)))
-
 
 def summarize_run(raw: DataFrame) -> DataFrame:
     """Per report, the lines read, the lines rejected and the distinct keys, in one pass."""
@@ -73,11 +43,9 @@ def quarantine_rejected_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store every line that a report drops, with its place and the reason, for correction."""
-    rejected = (
-        line_outcomes(read_table(spark, data_dir, "invoice_csv"))
-        .where(F.col("reason").isNotNull())
-        .select(*PLACE_COLUMNS, "report", "reason", "line_text")
-    )
+    delivered = read_table(spark, data_dir, "invoice_csv")
+    outcomes = line_outcomes(delivered, keep=[*PLACE_COLUMNS, "line_text"])
+    rejected = outcomes.where(F.isnotnull("reason")).drop("key")
     output = output or new_folder(spark, "rejected-lines")
     return write_table(rejected, output, partition_by=["report"]).drop("line_text")
 

@@ -14,7 +14,8 @@ from tillroll.functions.numbers import money
 from tillroll.functions.text import single_cell
 from tillroll.operators import totals
 from tillroll.operators.ordering import with_position
-from tillroll.sources.invoice_csv import read_invoice_csv, read_text_lines, unpack_deliveries
+from tillroll.operators.outcomes import all_totals
+from tillroll.sources.invoice_csv import read_text_lines, unpack_deliveries
 from tillroll.sources.tsv import write_report, write_single_report
 from tillroll.workspace import materialize, new_folder
 
@@ -91,18 +92,18 @@ def run_reports(
     """
     check_report_names(names)
     reports = {name: REPORTS[name] for name in names}
-    columns = [name for report in reports.values() for name in totals.INPUT_COLUMNS[report.total]]
+    shared_totals = cache(lambda: all_totals(read_text_lines(spark, csv_path)))
 
-    @cache
-    def lines() -> DataFrame:
-        typed = read_invoice_csv(spark, csv_path, columns)
-        return materialize(typed) if len(reports) > 1 else typed
+    def per_key(total: totals.Total) -> DataFrame:
+        if len(reports) > 1:
+            return shared_totals()[total]
+        return totals.total_from_text(total, read_text_lines(spark, csv_path))
 
     def run(name: str, report: Report) -> ReportRun:
         folder = f"{output}/{name}"
         try:
             folders.require_absent(spark, folder)
-            return ReportRun(name, folder, rows=report.publish(report.total(lines()), folder))
+            return ReportRun(name, folder, rows=report.publish(per_key(report.total), folder))
         except (OSError, PySparkException, Py4JJavaError) as error:
             return ReportRun(name, folder, error=error)
 

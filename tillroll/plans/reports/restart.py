@@ -6,13 +6,14 @@ a restart redoes half-written output without removing anything and never touches
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import folders
-from tillroll.operators.totals import RANKED_TOTALS, largest_first, total_from_text
+from tillroll.operators.outcomes import all_totals
+from tillroll.operators.totals import RANKED_TOTALS, largest_first
 from tillroll.sources import tsv
 from tillroll.sources.invoice_csv import read_text_lines, unpack_deliveries
 from tillroll.workspace import new_folder
@@ -20,9 +21,10 @@ from tillroll.workspace import new_folder
 
 def save_totals(spark: SparkSession, csv_path: str, output: str) -> dict[str, str]:
     """Return the folder of each report's complete totals; the CSV is read only if it has none."""
+    totals = cache(lambda: all_totals(read_text_lines(spark, csv_path)))
 
     def write_totals(report: str, folder: str) -> None:
-        per_key = total_from_text(RANKED_TOTALS[report], read_text_lines(spark, csv_path))
+        per_key = totals()[RANKED_TOTALS[report]]
         tsv.write_report(per_key, folder, per_key.columns[:1])
 
     return {

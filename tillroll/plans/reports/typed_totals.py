@@ -9,9 +9,6 @@ from tillroll.sources.tables import read_table
 from tillroll.sources.tsv import read_numbered_lines, write_report
 from tillroll.workspace import materialize, new_folder
 
-# Spark numbers part files with five digits; beyond that, name order is no longer report order.
-_MOST_FILES = 100_000
-
 
 def save_in_key_order(per_key: DataFrame, output: str) -> DataFrame:
     """Save `(key, total)` rows for later ranking and return them with their exact keys."""
@@ -43,6 +40,5 @@ def write_report_tsv(spark: SparkSession, data_dir: str, output: str | None = No
     """Publish the product ranking as several files in one overall order, and read them back."""
     units = totals.product_units(read_table(spark, data_dir, "invoice_lines"))
     output = output or new_folder(spark, "product-ranking")
-    files = min(max(task_count(units), 2), _MOST_FILES)
-    write_report(units, output, totals.largest_first(units), files)
+    write_report(units, output, totals.largest_first(units), files=max(task_count(units), 2))
     return read_numbered_lines(spark, output)

@@ -17,6 +17,9 @@ from tillroll.workspace import is_smaller_than, write_scratch
 # One file is written by one task, so only a report stored in less than this gets a single file.
 SINGLE_FILE_BYTES = 512 << 20
 
+# Spark numbers part files with five digits; beyond that, name order is no longer report order.
+_MOST_FILES = 100_000
+
 
 def write_report(
     rows: DataFrame,
@@ -33,7 +36,10 @@ def write_report(
     folders.require_absent(rows.sparkSession, path)
     key, value = [name for name in rows.columns if name not in folders_by][:2]
     order = [*folders_by, *order]
-    ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
+    if files is None:
+        ranges = rows.repartitionByRange(*order)
+    else:
+        ranges = rows.repartitionByRange(min(files, _MOST_FILES), *order)
     line = F.concat_ws("\t", single_cell(key), F.col(value).cast("string"))
     (
         ranges.sortWithinPartitions(*order)
