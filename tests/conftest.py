@@ -1,7 +1,9 @@
 """The Spark session and the data that the tests share."""
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -54,6 +56,49 @@ def empty_tables(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def tables(small_tables, medium_tables, awkward_tables, empty_tables) -> dict[str, str]:
+    """The folders of source tables by their kind, for tests that run on several."""
+    return {
+        "small": small_tables,
+        "medium": medium_tables,
+        "awkward": awkward_tables,
+        "empty": empty_tables,
+    }
+
+
+@pytest.fixture(scope="module")
+def concurrent_runs(request, tmp_path_factory) -> dict[pytest.Item, Future]:
+    """Run a module's `concurrent` tests side by side; on small data one leaves most cores idle.
+
+    Such tests change no settings and take only parameters, `tmp_path` and shared fixtures.
+    """
+
+    def argument(test: pytest.Function, name: str) -> object:
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp(test.originalname)
+        return request.getfixturevalue(name)
+
+    runs = {}
+    with ThreadPoolExecutor(6) as pool:
+        for test in request.session.items:
+            if test.module is request.module and request.fixturename in test.fixturenames:
+                names = inspect.signature(test.function).parameters
+                runs[test] = pool.submit(test.function, *[argument(test, name) for name in names])
+    return runs
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report a `concurrent` test's own outcome instead of running it a second time."""
+    if "concurrent_runs" not in pyfuncitem.funcargs:
+        return None
+    pyfuncitem.funcargs["concurrent_runs"][pyfuncitem].result()
+    return True
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Take the paths meant for large data: many slices, and salted joins instead of broadcasts."""

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from tillroll.schemas import SOURCE_TABLES
 from tillroll.specs import sql_for, with_shared_views
 
+concurrent = pytest.mark.usefixtures("concurrent_runs")
+
 _PLAIN_LINE = {
     "invoice_no": "1",
     "stock_code": "A",

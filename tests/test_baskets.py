@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, line
+from tests.helpers import assert_same_rows, concurrent, frame, line
 from tillroll.operators import cooccurrence, graphs
 from tillroll.plans.baskets import affinity, network
 from tillroll.workspace import materialize
@@ -56,6 +56,7 @@ def test_tiled_and_held_back_baskets_count_exactly(lines, monkeypatch, tile_side
     assert_same_rows(affinity.product_pairs(lines, min_shared), expected)
 
 
+@concurrent
 def test_rules_come_from_frequent_sets_of_any_size(lines):
     counts = sum((counted_sets(size) for size in range(1, 7)), Counter())
     frequent = [codes for codes, count in counts.items() if count >= 10 and len(codes) > 1]
@@ -104,6 +105,7 @@ def test_communities_follow_the_votes(lines, monkeypatch, min_overlap, steps):
     assert_same_rows(network.find_ranges(lines, min_overlap, steps), expected)
 
 
+@concurrent
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = random.Random(6).sample(range(1000), 160)
     chain, star, ring = nodes[:100], nodes[100:150], nodes[150:]

@@ -7,41 +7,40 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, line, query, rows_of
+from tests.helpers import assert_same_rows, concurrent, frame, line, query, rows_of
 from tillroll.operators import minhash
 from tillroll.plans.estimates import lookalikes, sampling, sketches
 
 
-@pytest.fixture(params=["awkward_tables", "medium_tables"])
-def tables(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-def test_distinct_counts_are_within_five_percent(spark, tables):
+@concurrent
+@pytest.mark.parametrize("kind", ["awkward", "medium"])
+def test_distinct_counts_are_within_five_percent(spark, tables, kind):
     exact = query(
-        tables,
+        tables[kind],
         """SELECT coalesce(country, ''), coalesce(strftime(month_start, '%Y-%m'), 'all'),
                   count(DISTINCT nullif(customer_id, '')), count(DISTINCT nullif(description, '')),
                   count(DISTINCT nullif(invoice_no, ''))
            FROM sale_lines WHERE country <> '' AND sold_at IS NOT NULL
            GROUP BY CUBE (country, month_start)""",
     )
-    estimated = rows_of(sketches.approx_distinct_keys(spark, tables))
+    estimated = rows_of(sketches.approx_distinct_keys(spark, tables[kind]))
     for estimate, truth in zip(sorted(estimated), sorted(exact), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
-def test_quantiles_are_within_half_a_percentile(spark, tables):
+@concurrent
+@pytest.mark.parametrize("kind", ["awkward", "medium"])
+def test_quantiles_are_within_half_a_percentile(spark, tables, kind):
     orders = query(
-        tables,
+        tables[kind],
         """SELECT country, list(value ORDER BY value) FROM (
                SELECT country, round(sum(amount), 4) AS value FROM sale_lines
                WHERE invoice_no <> '' AND country <> '' AND quantity > 0 AND amount IS NOT NULL
                GROUP BY country, invoice_no)
            GROUP BY country""",
     )
-    quantiles = rows_of(sketches.approx_invoice_quantiles(spark, tables))
+    quantiles = rows_of(sketches.approx_invoice_quantiles(spark, tables[kind]))
     assert len(quantiles) == 5 * len(orders)
     for country, percentile, count, value in quantiles:
         values = dict(orders)[country]
@@ -57,19 +56,22 @@ def test_no_best_seller_is_lost_when_all_counters_collide(spark, monkeypatch):
     assert_same_rows(sketches.heavy_sellers(lines, 0.1), [("BIG", 70, 100), ("EDGE", 10, 100)])
 
 
-def test_sampled_revenue_is_within_four_standard_errors(spark, tables):
+@concurrent
+@pytest.mark.parametrize("kind", ["awkward", "medium"])
+def test_sampled_revenue_is_within_four_standard_errors(spark, tables, kind):
     exact = query(
-        tables,
+        tables[kind],
         """SELECT country, count(*), sum(amount), coalesce(stddev_samp(amount), 0) FROM sale_lines
            WHERE country <> '' AND amount IS NOT NULL GROUP BY country""",
     )
-    estimated = sorted(rows_of(sampling.sampled_sales_estimate(spark, tables)))
+    estimated = sorted(rows_of(sampling.sampled_sales_estimate(spark, tables[kind])))
     for estimate, (country, n, revenue, spread) in zip(estimated, sorted(exact), strict=True):
         m = min(n, 2000)
         assert estimate[:3] == (country, n, m)
         assert abs(estimate[3] - revenue) <= 4 * spread * math.sqrt(n * (n - m) / m) + 1e-4
 
 
+@concurrent
 def test_a_sample_depends_on_the_seed_alone_and_draws_copies_one_by_one(spark):
     copies = [line(units=1)] * 500 + [line(units=2 + i) for i in range(500)]
     lines = frame(spark, copies, "invoice_lines").withColumn("id", F.monotonically_increasing_id())
@@ -83,6 +85,7 @@ def test_a_sample_depends_on_the_seed_alone_and_draws_copies_one_by_one(spark):
     assert sample == draw(lines.repartition(3), seed=1) != draw(lines, seed=2)
 
 
+@concurrent
 def test_similar_customers_are_exact_and_nearly_all_found(spark):
     chance = random.Random(7)
     ranges = {"edge a": set(range(900, 924)), "edge b": set(range(906, 930))}
@@ -104,6 +107,7 @@ def test_similar_customers_are_exact_and_nearly_all_found(spark):
     assert len(found) == len(set(found) & qualifying) >= 0.95 * len(qualifying) > 50
 
 
+@concurrent
 @pytest.mark.parametrize("set_count", [0, 1000, 10**9])
 def test_band_layout_keeps_the_miss_rate_at_any_size(set_count):
     bands, width = minhash.band_layout(set_count, 0.6)

@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 from pyspark.sql import Column
 
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, concurrent, frame
 from tillroll.functions import dates, numbers, text
 
+pytestmark = concurrent
+
 NAN, INF = float("nan"), float("inf")
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, line, query, rows_of
+from tests.helpers import assert_same_rows, concurrent, frame, line, query, rows_of
 from tillroll.models import (
     anomalies,
     categories,
@@ -23,6 +23,8 @@ from tillroll.models import (
 from tillroll.operators.admission import dated
 from tillroll.sources.tables import read_table
 
+pytestmark = concurrent
+
 OCTOBER = date(2023, 10, 1)
 
 NEXT_QUARTER = """
@@ -117,9 +119,9 @@ def test_return_scores_separate_what_came_back(spark, medium_tables):
     assert area_under_curve(scored.return_score, scored.returned) >= 0.6
 
 
-@pytest.mark.parametrize("tables", ["awkward_tables", "medium_tables"])
-def test_offers_are_new_complete_and_as_good_as_best_sellers(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("kind", ["awkward", "medium"])
+def test_offers_are_new_complete_and_as_good_as_best_sellers(spark, tables, kind):
+    data_dir = tables[kind]
     bought = "SELECT customer_id, stock_code, sale_date FROM purchase_lines WHERE stock_code <> ''"
     history, later, offers = defaultdict(set), defaultdict(set), defaultdict(dict)
     for customer, code, day in query(data_dir, bought):

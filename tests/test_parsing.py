@@ -5,9 +5,11 @@ from itertools import product
 import pytest
 
 from tests.awkward import HEADER
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, concurrent, frame, rows_of
 from tillroll.operators import outcomes, parsing, totals
 
+pytestmark = concurrent
+
 # Per case: the lines, then revenue per country, the product ranking and the customer ranking.
 CASES = {
     "returns reduce revenue and count as activity": (

@@ -1,5 +1,6 @@
 """The core reports from files to files: by name, from the command line, and after a stop."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,14 @@ def test_command_line_publishes_one_ordered_file_per_report(spark, csv_path, out
     assert capsys.readouterr().out.count("published") == 3
 
 
+def test_line_order_files_and_compression_change_no_report(spark, tmp_path, output):
+    (tmp_path / "a.csv").write_bytes("\n".join(reversed(LINES[3:])).encode())
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join(LINES[:3]).encode()))
+    (tmp_path / "c.csv").write_bytes(b"")
+    runs = publishing.run_reports(spark, list(publishing.REPORTS), f"{tmp_path}/?.*", str(output))
+    assert [report_text(run.folder) for run in runs] == [SALES, PRODUCTS, CUSTOMERS]
+
+
 @pytest.mark.parametrize("names", [[], ["salespercountry", "bestsellers"]])
 def test_a_missing_or_unknown_name_is_refused(spark, csv_path, output, capsys, names):
     with pytest.raises(ValueError, match="salespercountry, mostsoldproducts, mostactivecustomers"):

@@ -5,9 +5,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, line, query
+from tests.helpers import assert_same_rows, concurrent, frame, line, query
 from tillroll.plans.returns import matching
 
+pytestmark = concurrent
+
 MINUTES = """
 SELECT customer_id, stock_code, sold_at,
        CAST(sum(greatest(units, 0)) AS BIGINT), CAST(-sum(least(units, 0)) AS BIGINT)
@@ -18,9 +20,9 @@ ORDER BY sold_at
 """
 
 
-@pytest.mark.parametrize("tables", ["awkward_tables", "medium_tables"])
-def test_returns_take_from_the_oldest_lots(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("kind", ["awkward", "medium"])
+def test_returns_take_from_the_oldest_lots(spark, tables, kind):
+    data_dir = tables[kind]
     queues, expected = defaultdict(deque), []
     for *account, at, bought, owed in query(data_dir, MINUTES):
         lots = queues[tuple(account)]

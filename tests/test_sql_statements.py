@@ -1,44 +1,29 @@
 """Every job that has an SQL statement returns what DuckDB computes from that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import tillroll
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, concurrent
 from tillroll.jobs import all_jobs
 from tillroll.specs import sql_for
 
+pytestmark = concurrent
+
 STATED_JOBS = [job for job in all_jobs().values() if sql_for(job)]
 OTHER_JOBS = [job for job in all_jobs().values() if not sql_for(job)]
 
 
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """The selected cases, run several at a time: on small tables one job leaves most cores idle."""
-
-    def run(job, data_dir):
-        return job(spark, data_dir).toArrow()
-
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
-    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
-    folders = {tables: request.getfixturevalue(tables) for _, tables in cases}
-    with ThreadPoolExecutor(6) as pool:
-        yield {(job, tables): pool.submit(run, job, folders[tables]) for job, tables in cases}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["awkward_tables", "small_tables", "empty_tables"])
+@pytest.mark.parametrize("kind", ["awkward", "small", "empty"])
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_returns_what_its_statement_says(results, request, job, tables):
-    assert_matches_sql(results[job, tables].result(), job, request.getfixturevalue(tables))
+def test_job_returns_what_its_statement_says(spark, tables, job, kind):
+    assert_matches_sql(job(spark, tables[kind]), job, tables[kind])
 
 
-@pytest.mark.parametrize("tables", ["empty_tables"])
 @pytest.mark.parametrize("job", OTHER_JOBS)
-def test_job_without_a_statement_makes_nothing_of_nothing(results, job, tables):
-    assert results[job, tables].result().num_rows == 0
+def test_job_without_a_statement_makes_nothing_of_nothing(spark, empty_tables, job):
+    assert job(spark, empty_tables).toArrow().num_rows == 0
 
 
 def test_every_statement_belongs_to_a_job():

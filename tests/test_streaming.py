@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_same_rows, query
+from tests.helpers import assert_matches_sql, assert_same_rows, concurrent, query
 from tillroll.plans.ingestion import loading
 from tillroll.sources.store import Store
 from tillroll.sources.tables import stream_table
@@ -39,6 +39,7 @@ def forget_last_batch(output: Path) -> None:
         (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@concurrent
 @pytest.mark.parametrize("job", SOURCES)
 def test_stops_and_a_replayed_batch_change_nothing(spark, awkward_tables, tmp_path, job):
     data_dir, output = tmp_path / "data", tmp_path / "output"
@@ -64,6 +65,7 @@ def test_a_running_stream_publishes_after_each_batch(spark, awkward_tables, tmp_
     assert_matches_sql(store.read(revenue.SALES), revenue.stream_sales_per_country, str(data_dir))
 
 
+@concurrent
 def test_short_lines_are_quarantined_unchanged(spark, awkward_tables, tmp_path):
     ingest.stream_ingest_csv(spark, awkward_tables, str(tmp_path))
     short = "SELECT file_id, line_no, line_text FROM csv_lines WHERE NOT (is_header OR is_record)"
@@ -71,6 +73,7 @@ def test_short_lines_are_quarantined_unchanged(spark, awkward_tables, tmp_path):
     assert_same_rows(quarantined, query(awkward_tables, short))
 
 
+@concurrent
 def test_undated_and_too_late_lines_are_set_aside(spark, awkward_tables, tmp_path):
     ingest.stream_drop_repeated_lines(spark, awkward_tables, str(tmp_path))
     refused = """SELECT invoice_no, invoice_date, if(sold_at IS NULL, 'undated', 'too_late')
@@ -82,6 +85,7 @@ def test_undated_and_too_late_lines_are_set_aside(spark, awkward_tables, tmp_pat
     assert_same_rows(aside, query(awkward_tables, refused))
 
 
+@concurrent
 def test_late_lines_go_to_a_table_of_their_own(spark, awkward_tables, tmp_path):
     revenue.stream_hourly_revenue(spark, awkward_tables, str(tmp_path))
     late = """SELECT * EXCLUDE (sold_at, sale_date, month_start, amount) FROM sale_lines

@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, line, rows_of, snapshot
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    concurrent,
+    frame,
+    line,
+    rows_of,
+    snapshot,
+)
 from tillroll.plans.ingestion import deliveries, loading
 from tillroll.plans.maintenance import all_time_totals, restatements
 from tillroll.plans.reports import audit
@@ -13,6 +21,7 @@ from tillroll.sources.tables import read_table
 from tillroll.sources.tsv import parse_totals
 
 
+@concurrent
 def test_each_file_is_loaded_once(spark, awkward_tables, tmp_path):
     delivered = read_table(spark, awkward_tables, "invoice_csv")
     store = Store(spark, str(tmp_path))
@@ -28,6 +37,7 @@ def test_each_file_is_loaded_once(spark, awkward_tables, tmp_path):
     assert store.read(loading.QUARANTINE).exceptAll(delivered.drop("delivered_at")).isEmpty()
 
 
+@concurrent
 def test_rejected_lines_are_kept_unchanged_in_a_folder_per_report(spark, awkward_tables, tmp_path):
     audit.quarantine_rejected_lines(spark, awkward_tables, str(tmp_path / "rejected"))
     delivered = set(rows_of(read_table(spark, awkward_tables, "invoice_csv").drop("delivered_at")))
@@ -42,6 +52,7 @@ def test_redeliveries_are_found_when_files_span_tasks(spark, awkward_tables, as_
     assert_same_rows(deliveries.redelivered_files(spark, awkward_tables), whole + broken_off)
 
 
+@concurrent
 def test_totals_do_not_depend_on_batches_or_their_repetition(spark, awkward_tables, tmp_path):
     store = Store(spark, str(tmp_path))
     saved = parse_totals(read_table(spark, awkward_tables, "totals_tsv"))
@@ -54,6 +65,7 @@ def test_totals_do_not_depend_on_batches_or_their_repetition(spark, awkward_tabl
     assert_matches_sql(totals, all_time_totals.merge_saved_totals, awkward_tables)
 
 
+@concurrent
 def test_revisions_may_come_in_any_order_and_again(spark, awkward_tables, tmp_path):
     store = Store(spark, str(tmp_path))
     restated = read_table(spark, awkward_tables, "restated_lines")
@@ -65,6 +77,7 @@ def test_revisions_may_come_in_any_order_and_again(spark, awkward_tables, tmp_pa
     assert_matches_sql(current, restatements.upsert_restated_invoices, awkward_tables)
 
 
+@concurrent
 def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     months = [line(invoice_no=str(m), invoice_date=f"{m}/5/2023 9:00", units=m) for m in (1, 2, 3)]
     moved = line(invoice_no="2", invoice_date="3/6/2023 9:00", units=5, revision=1, voided=False)

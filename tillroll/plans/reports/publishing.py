@@ -16,7 +16,7 @@ from tillroll.operators import totals
 from tillroll.operators.ordering import with_position
 from tillroll.operators.outcomes import all_totals
 from tillroll.sources.invoice_csv import read_text_lines, unpack_deliveries
-from tillroll.sources.tsv import write_report, write_single_report
+from tillroll.sources.tsv import write_single_report
 from tillroll.workspace import materialize, new_folder
 
 
@@ -37,7 +37,7 @@ def publish_ranking(per_key: DataFrame, output: str) -> DataFrame:
     totals_folder = f"{output.rstrip('/')}_totals"
     folders.require_absent(per_key.sparkSession, totals_folder, output)
     per_key = materialize(per_key)
-    write_report(per_key, totals_folder, per_key.columns[:1])
+    write_single_report(per_key, totals_folder, per_key.columns[:1])
     labelled = totals.labelled(per_key)
     write_single_report(labelled, output, totals.largest_first(labelled))
     return labelled

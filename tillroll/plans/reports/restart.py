@@ -25,7 +25,7 @@ def save_totals(spark: SparkSession, csv_path: str, output: str) -> dict[str, st
 
     def write_totals(report: str, folder: str) -> None:
         per_key = totals()[RANKED_TOTALS[report]]
-        tsv.write_report(per_key, folder, per_key.columns[:1])
+        tsv.write_single_report(per_key, folder, per_key.columns[:1])
 
     return {
         report: _finish_stage(spark, f"{output}/{report}/totals", partial(write_totals, report))

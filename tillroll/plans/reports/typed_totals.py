@@ -6,7 +6,7 @@ from tillroll import folders
 from tillroll.operators import totals
 from tillroll.operators.skew import task_count
 from tillroll.sources.tables import read_table
-from tillroll.sources.tsv import read_numbered_lines, write_report
+from tillroll.sources.tsv import read_numbered_lines, write_report, write_single_report
 from tillroll.workspace import materialize, new_folder
 
 
@@ -14,7 +14,7 @@ def save_in_key_order(per_key: DataFrame, output: str) -> DataFrame:
     """Save `(key, total)` rows for later ranking and return them with their exact keys."""
     folders.require_absent(per_key.sparkSession, output)
     per_key = materialize(per_key)
-    write_report(per_key, output, per_key.columns[:1])
+    write_single_report(per_key, output, per_key.columns[:1])
     return per_key
 
 

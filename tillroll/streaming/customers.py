@@ -59,47 +59,52 @@ def read_sessions(store: Store) -> DataFrame:
 
 
 def _changed_sessions(store: Store, activity: DataFrame) -> dict[Table, DataFrame]:
-    """Merge a batch's minutes with the customers' stored sessions; a late one may join two.
+    """Merge a batch with its customers' stored sessions; a late line may join two of them.
 
-    A customer's window holds at most one row per minute, however many lines they have.
+    The batch is first merged day by day. That spreads a busy customer over many tasks, and leaves
+    at most 47 pieces per day to be joined across midnights and with what is stored.
     """
-    minutes = materialize(
-        dated_sums(activity, "customer_id", units=F.greatest("units", F.lit(0)))
-        .groupBy("customer_id", F.col("sold_at").alias("session_start"))
-        .agg(
-            F.max("sold_at").alias("session_end"),
-            F.sum("lines").alias("line_count"),
-            F.sum("units").alias("units_sold"),
-        )
+    minutes = dated_sums(activity, "customer_id", units_sold=F.greatest("units", F.lit(0))).select(
+        "customer_id",
+        "sale_date",
+        F.col("sold_at").alias("session_start"),
+        F.col("sold_at").alias("session_end"),
+        F.col("lines").alias("line_count"),
+        "units_sold",
+        F.lit(True).alias("is_new"),
     )
-    stored = read_sessions(store)
+    day = ["customer_id", "sale_date"]
+    new = materialize(_merged(_with_start(minutes, day), day).drop("sale_date"))
+
+    stored = read_sessions(store).withColumn("is_new", F.lit(False))
     if not store.is_empty():
-        customers = materialize(minutes.select("customer_id").distinct())
+        customers = materialize(new.select("customer_id").distinct())
         stored = lookup_join(stored, customers, "customer_id", "semi")
+    pieces = _with_start(new.unionByName(stored), ["customer_id"])
+    changed = _merged(pieces, ["customer_id"]).where("is_new")
+    absorbed = pieces.where(~F.col("is_new") & (F.col("start") != F.col("session_start")))
+    rows = changed.withColumn("superseded", F.lit(False)).unionByName(
+        absorbed.drop("start").withColumn("superseded", F.lit(True))
+    )
+    return {_SESSIONS: rows}
+
 
-    in_time = Window.partitionBy("customer_id").orderBy("session_start", "is_new")
+def _with_start(pieces: DataFrame, within: list[str]) -> DataFrame:
+    """Add the `start` of the session that each piece of activity belongs to."""
+    in_time = Window.partitionBy(*within).orderBy("session_start")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (seconds_between(reached, "session_start") > SESSION_GAP)
-    pieces = (
-        minutes.withColumn("is_new", F.lit(True))
-        .unionByName(stored.withColumn("is_new", F.lit(False)))
-        .withColumn("start", F.when(opens, F.col("session_start")))
-        .withColumn("start", F.max("start").over(in_time))
-    )
-    changed = (
-        pieces.groupBy("customer_id", F.col("start").alias("session_start"))
-        .agg(
-            F.max("session_end").alias("session_end"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("units_sold").alias("units_sold"),
-            F.bool_or("is_new").alias("is_new"),
-        )
-        .where("is_new")
-        .withColumn("superseded", F.lit(False))
+    openings = pieces.withColumn("start", F.when(opens, F.col("session_start")))
+    return openings.withColumn("start", F.max("start").over(in_time))
+
+
+def _merged(pieces: DataFrame, within: list[str]) -> DataFrame:
+    return pieces.groupBy(*within, F.col("start").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("units_sold").alias("units_sold"),
+        F.bool_or("is_new").alias("is_new"),
     )
-    absorbed = pieces.where(~F.col("is_new") & (F.col("start") != F.col("session_start")))
-    absorbed = absorbed.select(*_SESSIONS.key, F.lit(True).alias("superseded"))
-    return {_SESSIONS: changed.unionByName(absorbed, allowMissingColumns=True)}
 
 
 def stream_customer_activity(
