@@ -94,6 +94,8 @@ def test_similar_customers_are_exact_and_nearly_all_found(spark):
         stocked = chance.sample(range(300), 40)
         for branch in range(4):
             ranges[f"{shop}-{branch}"] = set(chance.sample(stocked, chance.randint(25, 36)))
+    for copied in ("edge a", "edge b", "0-0"):
+        ranges |= {f"{prefix} {copied}": ranges[copied] for prefix in ("!", "twin of", "~")}
     rows = [line(customer_id=c, stock_code=str(n)) for c in ranges for n in ranges[c]]
     guests = [line(customer_id=c, stock_code=str(n)) for c in ("", None) for n in ranges["edge a"]]
 

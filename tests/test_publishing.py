@@ -124,6 +124,7 @@ def test_a_restart_needs_no_csv_and_a_finished_run_changes_nothing(spark, csv_pa
 
     finished = snapshot(output)
     assert restart.finish_rankings(spark, csv_path, str(output)) == rankings
+    assert restart.restart_rankings_after_stop(spark, "no tables", str(output)).count() == 6
     assert snapshot(output) == finished
 
 
@@ -131,5 +132,7 @@ def test_a_restart_redoes_half_written_output(spark, csv_path, output):
     for stage in ("products/totals", "customers/ranking"):
         (output / stage / "attempt-1").mkdir(parents=True)
         (output / stage / "attempt-1" / "part-00000.txt").write_text("HALF\t99\n")
+    with pytest.raises(FileNotFoundError, match="products, customers"):
+        restart.rank_totals(spark, str(output))
     rankings = restart.finish_rankings(spark, csv_path, str(output))
     assert [report_text(folder) for folder in rankings.values()] == [PRODUCTS, CUSTOMERS]

@@ -1,6 +1,6 @@
 """Loads, merges and corrections give the same tables however they are batched or repeated."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
@@ -12,6 +12,7 @@ from tests.helpers import (
     line,
     rows_of,
     snapshot,
+    write_source,
 )
 from tillroll.plans.ingestion import deliveries, loading
 from tillroll.plans.maintenance import all_time_totals, restatements
@@ -65,6 +66,26 @@ def test_totals_do_not_depend_on_batches_or_their_repetition(spark, awkward_tabl
     assert_matches_sql(totals, all_time_totals.merge_saved_totals, awkward_tables)
 
 
+@concurrent
+def test_a_later_run_merges_only_the_lines_received_since(spark, tmp_path):
+    write_source(tmp_path, "totals_tsv", [("products", date(2021, 1, 1), "MUG\t10")])
+    lines = [line(units=day, received_at=datetime(2023, 1, day, tzinfo=UTC)) for day in (1, 2)]
+    for arrived, added in [(1, 1), (2, 3), (2, 3)]:
+        data_dir = write_source(tmp_path, "invoice_lines", lines[:arrived])
+        totals = all_time_totals.merge_saved_totals(spark, data_dir, f"{tmp_path}/totals")
+        product = ("products", "MUG", 10, added, 10 + added)
+        assert_same_rows(totals, [product, ("customers", "7", 0, arrived, arrived)])
+
+
+@concurrent
+def test_saved_totals_may_pass_64_bits_on_the_way(spark, tmp_path):
+    most = 2**63 - 1
+    texts = [f"FITS\t{most}", "FITS\t5", "FITS\t-6", f"TOO MUCH\t{most}", "TOO MUCH\t1"]
+    write_source(tmp_path, "totals_tsv", [("products", date(2021, 1, 1), text) for text in texts])
+    totals = all_time_totals.merge_saved_totals(spark, write_source(tmp_path, "invoice_lines", []))
+    assert_same_rows(totals.select("key", "total"), [("FITS", most - 1), ("TOO MUCH", None)])
+
+
 @concurrent
 def test_revisions_may_come_in_any_order_and_again(spark, awkward_tables, tmp_path):
     store = Store(spark, str(tmp_path))

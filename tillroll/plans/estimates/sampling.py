@@ -42,6 +42,7 @@ def sampled_sales_estimate(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = 2000, seed: int = 0
 ) -> DataFrame:
     """Store a weighted sample of lines per country and estimate the revenue report from it."""
+    # Lines have no ID, but their place in the table's files tells even exact copies apart.
     place = F.struct("_metadata.file_name", "_metadata.row_index", "received_at")
     sample = sample_countries(read_table(spark, data_dir, "invoice_lines"), place, size, seed)
     return estimate_revenue(write_table(sample, output or new_folder(spark, "sales-sample")))

@@ -1,6 +1,5 @@
 """All-time product and customer totals: those of earlier runs plus the lines that came since."""
 
-from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,8 @@ from tillroll.workspace import new_folder
 # Saved totals may each fill 64 bits, so their sums are kept wider.
 _WIDE = "decimal(38, 0)"
 
+_UP_TO = "received-up-to-"
+
 TOTALS = Table(
     "totals",
     f"report string, key string, saved_total {_WIDE}, added_total bigint",
@@ -52,6 +53,23 @@ def merge_lines(store: Store, lines: DataFrame, batch: str) -> None:
     store.commit({TOTALS: merged}, batch)
 
 
+def merge_arrivals(store: Store, lines: DataFrame) -> None:
+    """Merge the lines received since the last call, a backlog in one batch per year.
+
+    A batch is named for its latest arrival, so the store itself knows where to go on.
+    """
+    received = F.col("received_at")
+
+    def waiting() -> DataFrame:
+        ends = [int(b.removeprefix(_UP_TO)) for b in store.batches() if b.startswith(_UP_TO)]
+        return lines.where(received > F.timestamp_micros(F.lit(max(ends)))) if ends else lines
+
+    years = waiting().groupBy(F.year(utc_day(received))).agg(F.unix_micros(F.max(received)))
+    for _, end in sorted(years.collect()):
+        batch = waiting().where(received <= F.timestamp_micros(F.lit(end)))
+        merge_lines(store, batch, f"{_UP_TO}{end}")
+
+
 def current_totals(store: Store) -> DataFrame:
     """The stored totals and their sum; a figure that does not fit 64 bits is null."""
     return store.read(TOTALS).select(
@@ -63,11 +81,8 @@ def current_totals(store: Store) -> DataFrame:
 
 
 def merge_saved_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the all-time totals from the saved runs and the lines, a year of arrivals at a time."""
-    store = Store.create(spark, output or new_folder(spark, "all-time-totals"))
+    """Keep all-time totals current by merging new lines into the totals of earlier runs."""
+    store = Store(spark, output or new_folder(spark, "all-time-totals"))
     start_totals(store, parse_totals(read_table(spark, data_dir, "totals_tsv")))
-    lines = read_table(spark, data_dir, "invoice_lines")
-    for (year,) in sorted(lines.select(F.year(utc_day("received_at"))).distinct().collect()):
-        first, last = datetime.min.replace(year, tzinfo=UTC), datetime.max.replace(year, tzinfo=UTC)
-        merge_lines(store, lines.where(F.col("received_at").between(first, last)), f"year-{year}")
+    merge_arrivals(store, read_table(spark, data_dir, "invoice_lines"))
     return current_totals(store)

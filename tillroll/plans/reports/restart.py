@@ -5,8 +5,8 @@ at a stage writes a new `attempt-<n>` folder, and only an attempt that reached i
 a restart redoes half-written output without removing anything and never touches a complete one.
 """
 
-from collections.abc import Callable
-from functools import cache, partial, reduce
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,55 +19,63 @@ from tillroll.sources.invoice_csv import read_text_lines, unpack_deliveries
 from tillroll.workspace import new_folder
 
 
-def save_totals(spark: SparkSession, csv_path: str, output: str) -> dict[str, str]:
-    """Return the folder of each report's complete totals; the CSV is read only if it has none."""
-    totals = cache(lambda: all_totals(read_text_lines(spark, csv_path)))
-
-    def write_totals(report: str, folder: str) -> None:
-        per_key = totals()[RANKED_TOTALS[report]]
+def save_totals(spark: SparkSession, csv_path: str, output: str) -> None:
+    """Save the totals of each report that has no complete ones; only that reads the CSV."""
+    missing = _without_totals(spark, output)
+    totals = all_totals(read_text_lines(spark, csv_path)) if missing else {}
+    for report in missing:
+        per_key = totals[RANKED_TOTALS[report]]
+        folder = _next_attempt(spark, f"{output}/{report}/totals")
         tsv.write_single_report(per_key, folder, per_key.columns[:1])
 
-    return {
-        report: _finish_stage(spark, f"{output}/{report}/totals", partial(write_totals, report))
-        for report in RANKED_TOTALS
-    }
+
+def rank_totals(spark: SparkSession, output: str) -> dict[str, str]:
+    """Rank the saved totals that have no complete ranking, and return each ranking's folder."""
+    if missing := _without_totals(spark, output):
+        raise FileNotFoundError(f"{output} has no complete totals for {', '.join(missing)}")
+    rankings = {}
+    for report in RANKED_TOTALS:
+        stage = f"{output}/{report}/ranking"
+        if not _complete_attempt(spark, stage):
+            saved = tsv.read_totals(spark, _complete_attempt(spark, f"{output}/{report}/totals"))
+            tsv.write_single_report(saved, _next_attempt(spark, stage), largest_first(saved))
+        rankings[report] = _complete_attempt(spark, stage)
+    return rankings
 
 
 def finish_rankings(spark: SparkSession, csv_path: str, output: str) -> dict[str, str]:
-    """Do whatever earlier runs left undone and return the folder of each complete ranking."""
+    """Do whatever earlier runs left undone, and return the folder of each complete ranking."""
+    save_totals(spark, csv_path, output)
+    return rank_totals(spark, output)
 
-    def write_ranking(totals_folder: str, folder: str) -> None:
-        saved = tsv.read_totals(spark, totals_folder)
-        tsv.write_single_report(saved, folder, largest_first(saved))
 
-    return {
-        report: _finish_stage(spark, f"{output}/{report}/ranking", partial(write_ranking, saved))
-        for report, saved in save_totals(spark, csv_path, output).items()
-    }
+def _without_totals(spark: SparkSession, output: str) -> list[str]:
+    stages = {report: f"{output}/{report}/totals" for report in RANKED_TOTALS}
+    return [report for report, stage in stages.items() if not _complete_attempt(spark, stage)]
 
 
-def _finish_stage(spark: SparkSession, stage: str, write: Callable[[str], None]) -> str:
-    attempts = [name for name in folders.list_names(spark, stage) if name.startswith("attempt-")]
-    for name in attempts:
-        if tsv.is_complete(spark, f"{stage}/{name}"):
-            return f"{stage}/{name}"
-    latest = max((int(name.removeprefix("attempt-")) for name in attempts), default=0)
-    folder = f"{stage}/attempt-{latest + 1}"
-    write(folder)
-    return folder
+def _complete_attempt(spark: SparkSession, stage: str) -> str | None:
+    attempts = (f"{stage}/{name}" for name in folders.list_names(spark, stage))
+    return next((folder for folder in attempts if tsv.is_complete(spark, folder)), None)
+
+
+def _next_attempt(spark: SparkSession, stage: str) -> str:
+    attempts = (f"{stage}/attempt-{number}" for number in count(1))
+    return next(folder for folder in attempts if not folders.exists(spark, folder))
 
 
 def restart_rankings_after_stop(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stop after the totals, finish both rankings from them, and list the published lines."""
-    csv_path = unpack_deliveries(spark, data_dir)
     output = output or new_folder(spark, "rankings")
-    save_totals(spark, csv_path, output)
+    if _without_totals(spark, output):
+        save_totals(spark, unpack_deliveries(spark, data_dir), output)
+    # Like a run that starts anew, the second stage knows nothing but what it finds in `output`.
     published = [
         tsv.parse_totals(tsv.read_numbered_lines(spark, folder)).select(
             F.lit(report).alias("report"), "position", F.col("key").alias("label"), "total"
         )
-        for report, folder in finish_rankings(spark, csv_path, output).items()
+        for report, folder in rank_totals(spark, output).items()
     ]
     return reduce(DataFrame.unionByName, published)

@@ -42,6 +42,7 @@ def summarize_invoices(lines: DataFrame) -> DataFrame:
         (disagree("customer_id") | disagree("country")).alias("conflicting"),
     )
     products = F.count_distinct(text_or_null("stock_code")).alias("product_count")
+    # Both sides already lie partitioned by invoice, so a merge join moves nothing.
     summary = invoices.join(lines.groupBy("invoice_no").agg(products).hint("merge"), "invoice_no")
     return summary.select("invoice_no", "line_count", "product_count", *invoices.columns[2:])
 

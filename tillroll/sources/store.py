@@ -62,19 +62,17 @@ class Store:
         self._markers = f"{root}/_commits"
         self._known: list[_Commit] = []
 
-    @classmethod
-    def create(cls, spark: SparkSession, root: str) -> "Store":
-        """A store at a path that must not exist yet."""
-        folders.require_absent(spark, root)
-        return cls(spark, root)
-
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
         return not self._commits()
 
+    def batches(self) -> list[str]:
+        """The names of the committed batches, oldest first."""
+        return [commit.batch for commit in self._commits()]
+
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has been committed."""
-        return any(commit.batch == batch for commit in self._commits())
+        return batch in self.batches()
 
     def commit(self, changes: Mapping[Table, DataFrame], batch: str = "") -> None:
         """Write one batch, which must give rows, if only none, for each of the store's tables."""
