@@ -21,6 +21,13 @@ def test_a_job_publishes_and_saves_its_rows_where_it_is_told(spark, awkward_tabl
     assert_matches_sql(spark.read.parquet(result), lines_per_customer, awkward_tables)
 
 
+def test_a_job_says_where_it_published_and_shows_its_rows(spark, awkward_tables, capsys):
+    jobs.main(["lines_per_customer", "--data", awkward_tables], spark)
+    first, *shown = capsys.readouterr().out.splitlines()
+    assert part_files(first.removeprefix("lines_per_customer: published in "))
+    assert "purchase_count" in shown[1]
+
+
 @pytest.mark.parametrize(
     "command", ["no_such_job --data in", "top_products", "top_products --data in --output out"]
 )

@@ -39,3 +39,16 @@ def test_only_stored_rows_have_a_known_size(spark):
     assert workspace.is_smaller_than(stored, 1 << 20)
     assert not workspace.is_smaller_than(stored, 10)
     assert not workspace.is_smaller_than(spark.range(5), 1 << 20)
+
+
+def test_a_failed_write_leaves_no_scratch_behind(spark):
+    started = []
+
+    def fail_halfway(folder: str) -> None:
+        started.append(Path(folder))
+        started[0].mkdir()
+        raise OSError("disk full")
+
+    with pytest.raises(OSError, match="disk full"), workspace.scratch_scope(spark):
+        workspace.write_scratch(spark, fail_halfway)
+    assert not started[0].exists()

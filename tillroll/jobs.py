@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import models, plans, streaming
 from tillroll.session import build_session
 from tillroll.sources.tables import write_table
+from tillroll.workspace import new_folder
 
 Job = Callable[..., DataFrame]
 
@@ -57,11 +58,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if not options.data:
         parser.error("--data is required")
     job = jobs[options.name]
-    if options.output and "output" not in inspect.signature(job).parameters:
+    publishes = "output" in inspect.signature(job).parameters
+    if options.output and not publishes:
         parser.error(f"{options.name} publishes nothing itself; use --result to keep its rows")
 
-    publishing = {"output": options.output} if options.output else {}
-    rows = job(spark or build_session(options.name), options.data, **publishing)
+    spark = spark or build_session(options.name)
+    if publishes:
+        output = options.output or new_folder(spark, options.name)
+        rows = job(spark, options.data, output=output)
+        print(f"{options.name}: published in {output}")
+    else:
+        rows = job(spark, options.data)
     if options.result:
         write_table(rows, options.result)
     else:

@@ -92,14 +92,26 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest commit; later commits do not change the returned frame."""
-        commits = self._commits()
+        commits = self._in_use(table)
         if not commits:
             return empty_table(self.spark, table.schema)
         rows = self._latest(table, commits) if table.key else self._scan(table, commits)
         return rows.select(*table.columns)
 
+    def superseded_folders(self, table: Table) -> list[str]:
+        """The versions that no new reader needs, for whoever decides how long to keep them."""
+        commits = self._in_use(table)
+        oldest = commits[0].version if commits else 0
+        return [f"{self.root}/{table.name}/version={version}" for version in range(oldest)]
+
+    def _in_use(self, table: Table) -> list[_Commit]:
+        """All commits or, for a keyed table, those from its latest full snapshot on."""
+        commits = self._commits()
+        snapshot = (len(commits) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        return commits[snapshot:] if table.key else commits
+
     def _latest(self, table: Table, commits: Sequence[_Commit]) -> DataFrame:
-        snapshot, *later = commits[commits[-1].version // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
+        snapshot, *later = commits
         rows = self._scan(table, [snapshot])
         if not later:
             return rows

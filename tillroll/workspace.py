@@ -40,13 +40,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
     """Let `write` fill a new folder that is removed with the application or `scratch_scope`."""
     folder = new_folder(spark, "scratch")
-    write(folder)
     scope = _scoped_scratch.get()
-    if scope is None:
-        file_system, path = folders.locate(spark, folder)
-        file_system.deleteOnExit(path)
-    else:
-        scope.append(folder)
+    try:
+        write(folder)
+    finally:
+        if scope is None:
+            file_system, path = folders.locate(spark, folder)
+            file_system.deleteOnExit(path)
+        else:
+            scope.append(folder)
     return folder
 
 
