@@ -25,18 +25,25 @@ def _movements_with_returns(lines: DataFrame) -> DataFrame:
 def latest_purchases(lines: DataFrame) -> DataFrame:
     """Each return with the latest purchase not after it; nulls if there is none.
 
-    Ties go to the greatest invoice number, then the greatest price.
+    Ties go to the greatest invoice number, then the greatest price. Each month of an account is
+    searched by itself, and falls back on the last purchase of the months before it.
     """
+    month = [*ACCOUNT, "month_start"]
     moves = _movements_with_returns(lines)
-    moves = materialize(moves.select(*ACCOUNT, "units", "sold_at", "invoice_no", "unit_price"))
+    moves = materialize(moves.select(*month, "units", "sold_at", "invoice_no", "unit_price"))
     is_return = F.col("units") < 0
-    purchase = F.when(~is_return, F.struct("sold_at", "invoice_no", "unit_price"))
-    so_far = Window.partitionBy(*ACCOUNT).orderBy("sold_at")
+    latest = F.max(F.when(~is_return, F.struct("sold_at", "invoice_no", "unit_price")))
+    minutes = moves.groupBy(*month, "sold_at").agg(
+        latest.alias("latest"), F.bool_or(is_return).alias("has_return")
+    )
+    by_month = Window.partitionBy(*ACCOUNT).orderBy("month_start")
+    earlier = F.max(latest).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    this_month = F.max("latest").over(Window.partitionBy(*month).orderBy("sold_at"))
     matches = materialize(
-        moves.groupBy(*ACCOUNT, "sold_at")
-        .agg(F.max(purchase).alias("purchase"), F.bool_or(is_return).alias("has_return"))
-        .withColumn("purchase", F.max("purchase").over(so_far))
+        minutes.withColumn("latest", this_month)
         .where("has_return")
+        .join(moves.groupBy(*month).agg(earlier.alias("earlier")), month)
+        .select(*ACCOUNT, "sold_at", F.coalesce("latest", "earlier").alias("purchase"))
     )
     matched = lookup_join(moves.where(is_return), matches, [*ACCOUNT, "sold_at"], "left")
     return matched.select(

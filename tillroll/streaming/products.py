@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import DAY, seconds_between
+from tillroll.functions.dates import DAY, seconds_between, utc_day
 from tillroll.operators.admission import dated, movements, sold
 from tillroll.operators.skew import lookup_join, spread
 from tillroll.sources.store import Store, Table
@@ -86,11 +86,14 @@ def _new_quick_returns(store: Store, batch: DataFrame) -> dict[Table, DataFrame]
     is_return = F.col("units") < 0
     returned = materialize(nearby.where(is_return).select(*deal).distinct())
 
-    # Without copies, a deal's window holds at most two rows per minute.
-    so_far = Window.partitionBy(*deal).orderBy("sold_at")
+    # A purchase can serve returns of its own day and the next, so each day is matched by itself.
+    day = utc_day("sold_at")
+    days_served = F.when(is_return, F.array(day)).otherwise(F.array(day, F.date_add(day, 1)))
+    so_far = Window.partitionBy(*deal, "day").orderBy("sold_at")
     flagged = (
         lookup_join(nearby, returned, deal, "semi")
         .distinct()
+        .withColumn("day", F.explode(days_served))
         .withColumn("purchased_at", F.max(F.when(~is_return, F.col("sold_at"))).over(so_far))
         .where(is_return & (seconds_between("purchased_at", "sold_at") <= DAY))
         .withColumnsRenamed({"sold_at": "returned_at", "size": "units_returned"})
