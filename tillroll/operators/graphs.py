@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import lookup_join, spread
-from tillroll.workspace import materialize
+from tillroll.workspace import Passes, materialize
 
 EDGES_PER_SALT = 100_000
 
@@ -61,20 +61,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.where(F.col("a") != F.col("b"))
     links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    passes = Passes(edges.sparkSession)
+    links = passes.keep(links.distinct())
     while True:
-        links = materialize(links.distinct())
-        parents = _smallest_neighbours(links)
-        onward = lookup_join(links, parents.toDF("low", "parent", "forked"), "low", "left")
-        chains = onward.where(F.col("parent").isNotNull()).select("high")
-        if chains.union(parents.where("forked").select("high")).isEmpty():
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-
-        # Large star: link to the smallest neighbour of one's smaller neighbour.
-        links = onward.select("high", F.coalesce("parent", "low").alias("low"))
-        # Small star: hand all one's smaller neighbours to the smallest of them.
-        child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-        links = lookup_join(links, _smallest_neighbours(links), "high")
-        links = links.select(child.alias("high"), F.col("parent").alias("low"))
+        with passes.next():
+            parents = _smallest_neighbours(links)
+            onward = lookup_join(links, parents.toDF("low", "parent", "forked"), "low", "left")
+            chains = onward.where(F.col("parent").isNotNull()).select("high")
+            if chains.union(parents.where("forked").select("high")).isEmpty():
+                return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+            # Large star: link to the smallest neighbour of one's smaller neighbour.
+            moved = materialize(onward.select("high", F.coalesce("parent", "low").alias("low")))
+            # Small star: hand all one's smaller neighbours to the smallest of them.
+            child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
+            handed = lookup_join(moved, _smallest_neighbours(moved), "high")
+            handed = handed.select(child.alias("high"), F.col("parent").alias("low"))
+            links = passes.keep(handed.distinct())
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
@@ -109,13 +112,15 @@ def _propagate(
     place = ["node"] if nodes.where(salts > 1).isEmpty() else ["node", "salt"]
     arcs = lookup_join(arcs, nodes, "node").withColumn("salt", F.pmod(F.xxhash64("target"), salts))
     placed = spread(arcs.select(*place, "target", "weight", "strength"), *place).persist()
+    passes = Passes(arcs.sparkSession)
     try:
         values = nodes.select("node", "degree", start)
         for step in range(1, steps + 1):
             copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             values = gather(placed.join(copies.hint("shuffle_hash"), place))
             if step % _STEPS_PER_SAVE == 0 or step == steps:
-                values = materialize(values)
+                with passes.next():
+                    values = passes.keep(values)
         return values
     finally:
         placed.unpersist()

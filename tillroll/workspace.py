@@ -39,8 +39,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
     """Let `write` fill a new folder that is removed with the application or `scratch_scope`."""
+    return _write_owned(spark, write, _scoped_scratch.get())
+
+
+def _write_owned(spark: SparkSession, write: Callable[[str], None], scope: list[str] | None) -> str:
     folder = new_folder(spark, "scratch")
-    scope = _scoped_scratch.get()
     try:
         write(folder)
     finally:
@@ -52,6 +55,12 @@ def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
     return folder
 
 
+def _remove_scratch(spark: SparkSession, made_here: list[str]) -> None:
+    for folder in made_here:
+        file_system, path = folders.locate(spark, folder)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end, as long-running jobs must.
@@ -64,9 +73,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scoped_scratch.reset(token)
-        for folder in made_here:
-            file_system, path = folders.locate(spark, folder)
-            file_system.delete(path, True)
+        _remove_scratch(spark, made_here)
+
+
+class Passes:
+    """Scratch space for a loop in which each pass needs only the results of the one before it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._outer_scope = _scoped_scratch.get()
+        self._kept: list[str] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """One pass. Its scratch goes at its end, as do the earlier results if it kept new ones."""
+        earlier = len(self._kept)
+        with scratch_scope(self._spark):
+            yield
+        if len(self._kept) > earlier:
+            _remove_scratch(self._spark, self._kept[:earlier])
+            del self._kept[:earlier]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for a result that outlives the current pass."""
+        folder = _write_owned(self._spark, rows.write.parquet, self._outer_scope)
+        self._kept.append(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
