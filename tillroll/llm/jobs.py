@@ -15,6 +15,8 @@ from tillroll.llm.mixing import plan_mix
 from tillroll.llm.quality import classify_quality
 from tillroll.llm.secret_scan import BASE_RULES, scan_secrets
 from tillroll.llm.simhash import near_duplicates
+from tillroll.llm.substring_dedup import remove_repeated_words
+from tillroll.llm.suffix_dedup import remove_repeated_bytes
 from tillroll.llm.warc import assemble_captures, read_records, write_archives
 from tillroll.operators.skew import lookup_join
 from tillroll.workspace import materialize, write_scratch
@@ -33,6 +35,26 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents")).drop(*ROW_KEY)
 
 
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words that each document loses to runs of 50 that an earlier one has too."""
+    cleaned = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", _units_removed(), digest)
+
+
+def repeated_byte_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bytes that each document loses to strings of 50 that an earlier one has too."""
+    cleaned = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
+    spans = F.size("removed").cast("long").alias("n_spans")
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", _units_removed(), spans, digest)
+
+
+def _units_removed() -> Column:
+    total = F.aggregate("removed", F.lit(0), lambda sum_, span: sum_ + span["stop"] - span["start"])
+    return total.cast("long").alias("n_removed")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that quote a benchmark item, even with some words replaced."""
     docs = read_corpus_table(spark, data_dir, "documents")
