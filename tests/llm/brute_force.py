@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -143,3 +144,27 @@ def targets(sizes: dict, weights: dict, budget: float, max_epochs: int) -> dict:
         found |= full or shares
         left -= sum(full.values())
     return found
+
+
+def quoted(text: str | None, benchmark: list[tuple]) -> set:
+    """The items that agree with the text in 11 of 13 positions, or wholly if they are shorter."""
+
+    def tokens(text: str | None) -> list[str]:
+        return re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+
+    places = defaultdict(list)
+    for place, token in enumerate(tokens(text)):
+        places[token].append(place)
+    found = set()
+    for item_id, item in ((item_id, tokens(item)) for item_id, item in benchmark):
+        needed, diagonals = min(len(item), 11), defaultdict(list)
+        for at, token in enumerate(item if len(item) >= 6 else []):
+            for place in places.get(token, []):
+                diagonals[place - at].append(at)
+        if any(b - a < 13 for own in diagonals.values() for a, b in zip(own, own[needed - 1 :])):
+            found.add(item_id)
+    return found
+
+
+def is_held_out(doc_id: int | None) -> bool:
+    return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 3 == 1

@@ -2,12 +2,18 @@
 
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.helpers import frame
+from tests.helpers import frame, rows_of
 
-DOCUMENTS = "doc_id long, text string, source string"
+SCHEMAS = {
+    "documents": "doc_id long, text string, source string",
+    "pages": "page_id long, url string, html string",
+    "labels": "doc_id long, quality int",
+    "benchmark": "item_id long, text string",
+}
 
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -71,10 +77,37 @@ def odd_documents() -> list[tuple]:
     return [(doc_id, text, sources[(doc_id or 0) % 6]) for doc_id, text in rows]
 
 
+def odd_pages() -> list[tuple]:
+    """Equal payloads on both sides of 100 bytes, nulls, repeated rows, and one very long page."""
+    page = f"<article><p>{prose(1, 40)}</p></article>"
+    htmls = [page, page, "é" * 50, "é" * 50, "x" * 99, "x" * 99, None, "", "\0\r\n\r\nWARC/1.1\r\n"]
+    rows = [(20 - i, f"https://example.org/{i}", html) for i, html in enumerate(htmls)]
+    rows += [(1, "line\r\nbreak", page), (1, "line\r\nbreak", page), (None, None, page)]
+    return [*rows, (2, "", f"<p>{prose(2, 50)}" * 3000)]
+
+
+def odd_tables() -> dict[str, list[tuple]]:
+    """The rows of all four tables."""
+    labels = [(3, 1), (3, 1), (8, 1), (17, 0), (18, 0), (9, 0), (9, 1), (30, None), (None, 0)]
+    benchmark = [(1, prose(2, 30)), (1, prose(2, 30)), (None, prose(4, 20)), (2, None), (3, "one")]
+    return {
+        "documents": odd_documents(),
+        "pages": odd_pages(),
+        "labels": [*labels, *[(doc_id, 1) for doc_id in range(31, 60)]],
+        "benchmark": benchmark,
+    }
+
+
+def stored_rows(data_dir: str, table: str) -> list[tuple]:
+    """The rows of a stored table, with the columns in `SCHEMAS`."""
+    names = [column.split()[0] for column in SCHEMAS[table].split(", ")]
+    return rows_of(pq.read_table(f"{data_dir}/{table}.parquet", columns=names))
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """The rows over a few partitions, with extra columns whose names clash with working ones."""
     padded = [(*row, "web")[:3] for row in rows]
-    docs = frame(spark, padded, DOCUMENTS).repartition(3)
+    docs = frame(spark, padded, SCHEMAS["documents"]).repartition(3)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
 
 

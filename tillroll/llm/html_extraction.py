@@ -6,11 +6,13 @@ the path from there to the body is the threshold that further parts of the artic
 Sun et al., "DOM Based Content Extraction via Text Density" (2011).
 
 Density cannot tell a long reader comment or cookie notice from a paragraph, so elements that the
-page itself marks as something else count as having no text.
+page itself marks as something else count as having no text. Unmarked text that is denser than the
+article is still taken for it.
 """
 
 import math
 import re
+from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
@@ -35,11 +37,13 @@ _ASIDE_WORDS = frozenset(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
-_NAME_WORD = re.compile(r"[a-z]+")
+# A name such as `has-sidebar` says what an element contains, not what it is.
+_NAME_WORD = re.compile(r"(?:has|no|with|without)[-_]\S*|[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _CONTAINER_TAGS = _ARTICLE_TAGS | {"body", "center", "div", "form", "section", "td"}
+_BOX_TAGS = frozenset({"div", "ol", "section", "table", "ul"})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def _marked_aside(page: Page) -> list[bool]:
     """Whether each element is, or lies in, one that is marked as no part of the article.
 
     A mark does not count on a wrapper around the page's main element or first article, such as a
-    page-wide form or `class="with-sidebar"`. An article's own header keeps only its headings.
+    page-wide form. An article's own header keeps only its headings.
     """
     wrappers = set(_path_to_body(page, _declared_content(page)))
     aside, muted, in_article = ([False] * len(page.tags) for _ in range(3))
@@ -156,22 +160,8 @@ def _densities(page: Page, aside: list[bool]) -> list[float]:
 
 
 def _content(page: Page, density: list[float]) -> list[bool]:
-    """Whether each element lies in a subtree that is selected as content."""
-    size = len(page.tags)
-    child_sum, holds_blocks = [0.0] * size, [False] * size
-    for element in range(size - 1, 0, -1):
-        parent = page.parents[element]
-        child_sum[parent] += density[element]
-        if density[element] and (page.tags[element] in BLOCK_TAGS or holds_blocks[element]):
-            holds_blocks[parent] = True
-    # Text that lies directly in a container counts like a child, and a container of nothing but
-    # text is a paragraph, which belongs with its neighbours.
-    for element in {element for element, _, text in page.texts if not text.isspace()}:
-        child_sum[element] += density[element]
-    score = [
-        total if tag in _CONTAINER_TAGS and (has_blocks or tag in _ARTICLE_TAGS) else 0.0
-        for total, tag, has_blocks in zip(child_sum, page.tags, holds_blocks)
-    ]
+    """Whether each element lies in a selected subtree, and in no box of nothing but links."""
+    size, score = len(page.tags), _density_sums(page, density)
     best_below = list(range(size))
     for element in range(size - 1, 0, -1):
         parent = page.parents[element]
@@ -190,10 +180,32 @@ def _content(page: Page, density: list[float]) -> list[bool]:
             if reached[element] and (score[best_below[element]] or not element):
                 chosen[best_below[element]] = True
     for element in range(1, size):
-        chosen[element] |= chosen[page.parents[element]]
+        is_menu = page.tags[element] in _BOX_TAGS and not density[element]
+        chosen[element] |= chosen[page.parents[element]] and not is_menu
     return chosen
 
 
+def _density_sums(page: Page, density: list[float]) -> list[float]:
+    """Each container's sum of child densities, where text directly in it counts like a child.
+
+    One that holds a single line is a paragraph, which belongs with its neighbours, and gets zero.
+    """
+    size = len(page.tags)
+    child_sum, holds_blocks = [0.0] * size, [False] * size
+    lines = {(element, block) for element, block, text in page.texts if not text.isspace()}
+    for element, count in Counter(element for element, _ in lines).items():
+        child_sum[element], holds_blocks[element] = count * density[element], count > 1
+    for element in range(size - 1, 0, -1):
+        parent = page.parents[element]
+        child_sum[parent] += density[element]
+        if density[element] and (page.tags[element] in BLOCK_TAGS or holds_blocks[element]):
+            holds_blocks[parent] = True
+    return [
+        total if tag in _CONTAINER_TAGS and (has_blocks or tag in _ARTICLE_TAGS) else 0.0
+        for total, tag, has_blocks in zip(child_sum, page.tags, holds_blocks)
+    ]
+
+
 def _whole_article(page: Page, path: list[int], score: list[float]) -> int:
     """The article element that the best subtree stands for, or 0 if the page marks none.
 
