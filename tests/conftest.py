@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
-from tests.helpers import write_source
-from tillroll.operators import skew
+from tests.helpers import large_data_paths, write_source
 from tillroll.schemas import SOURCE_TABLES
 from tillroll.session import build_session
 
@@ -33,14 +32,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +67,7 @@ def tables(small_tables, medium_tables, awkward_tables, empty_tables) -> dict[st
     return {
         "small": small_tables,
         "medium": medium_tables,
+        "large": _sample_tables("sf0.1"),
         "awkward": awkward_tables,
         "empty": empty_tables,
     }
@@ -100,17 +106,6 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Take the paths meant for large data: many slices, and salted joins instead of broadcasts."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield

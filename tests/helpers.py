@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.operators import skew
 from tillroll.schemas import SOURCE_TABLES
 from tillroll.specs import sql_for, with_shared_views
 
@@ -33,6 +34,28 @@ _PLAIN_LINE = {
 }
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession, more: Mapping[str, str] = {}) -> Iterator[None]:
+    """Take the paths meant for large data: many slices, and salted joins instead of broadcasts."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        **more,
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "BROADCAST_BYTES", 0)
+        patch.setattr(skew, "ROWS_PER_SALT", 3)
+        patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def line(**changes) -> dict:
     """A typed line that is ordinary except for `changes`. The quantity follows the units."""
     values = {**_PLAIN_LINE, **changes}

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, concurrent, frame, line
-from tillroll.operators import cooccurrence, graphs
+from tests.helpers import assert_same_rows, concurrent, frame, line, rows_of
+from tillroll.operators import cooccurrence, graphs, tiles
 from tillroll.plans.baskets import affinity, network
 from tillroll.workspace import materialize
 
@@ -46,7 +47,7 @@ def lines(spark):
 
 @pytest.mark.parametrize(("tile_side", "min_shared"), [(128, 5), (3, 5), (3, 1)])
 def test_tiled_and_held_back_baskets_count_exactly(lines, monkeypatch, tile_side, min_shared):
-    monkeypatch.setattr(cooccurrence, "TILE_SIDE", tile_side)
+    monkeypatch.setattr(tiles, "TILE_SIDE", tile_side)
     singles = counted_sets(1)
     expected = [
         (a, b, shared, singles[a,], singles[b,], shared * len(BASKETS) / singles[a,] / singles[b,])
@@ -56,8 +57,55 @@ def test_tiled_and_held_back_baskets_count_exactly(lines, monkeypatch, tile_side
     assert_same_rows(affinity.product_pairs(lines, min_shared), expected)
 
 
-@concurrent
-def test_rules_come_from_frequent_sets_of_any_size(lines):
+def test_pairs_are_formed_once_also_when_lookups_are_salted(spark, lines, monkeypatch, as_if_large):
+    visits = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            visits.add(batch.num_rows)
+            yield batch
+
+    def counted_pairs(cut):
+        pairs = tiles.unordered_pairs(cut)
+        return pairs.mapInArrow(count_rows, pairs.schema)
+
+    monkeypatch.setattr(cooccurrence, "unordered_pairs", counted_pairs)
+    assert affinity.product_pairs(lines, min_shared=1).count() == len(counted_sets(2))
+    assert visits.value == counted_sets(2).total()
+
+
+def test_a_group_with_every_item_is_spread_over_tasks(spark):
+    members = materialize(spark.range(1000).toDF("member").withColumn("owner", F.lit("everything")))
+    cut = tiles.cut_tiles(members, ["owner"], tiles.large_groups(members, ["owner"]))
+    per_task = tiles.unordered_pairs(cut).groupBy(F.spark_partition_id().alias("task")).count()
+    counts = [count for _, count in rows_of(per_task)]
+    assert sum(counts) == 1000 * 999 / 2 and max(counts) < sum(counts) / 3
+
+
+def test_tiled_sequences_equal_trying_every_one(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SIDE", 2)
+    chance = random.Random(4)
+    histories = [
+        sorted({(chance.randint(1, 6), chance.choice(CODES[:7])) for _ in range(size)})
+        for size in [40, *chance.choices(range(1, 12), k=40)]
+    ]
+    followers = Counter()
+    for history in histories:
+        steps = [some for length in (2, 3) for some in combinations(history, length)]
+        rising = [some for some in steps if len(dict(some)) == len(some)]
+        followers.update({">".join(code for _, code in some) for some in rising})
+    rows = [
+        line(customer_id=str(customer), stock_code=code, invoice_date=f"1/{day}/2023 9:00")
+        for customer, history in enumerate(histories)
+        for day, code in history
+    ]
+    expected = [(codes, codes.count(">") + 1, n) for codes, n in followers.items() if n >= 3]
+    assert_same_rows(affinity.mine_sequences(frame(spark, rows, "invoice_lines"), 3), expected)
+
+
+@pytest.mark.parametrize("tile_side", [128, 3])
+def test_rules_come_from_frequent_sets_of_any_size(lines, monkeypatch, tile_side):
+    monkeypatch.setattr(tiles, "TILE_SIDE", tile_side)
     counts = sum((counted_sets(size) for size in range(1, 7)), Counter())
     frequent = [codes for codes, count in counts.items() if count >= 10 and len(codes) > 1]
     assert 4 <= max(map(len, frequent)) < 6

@@ -34,6 +34,18 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     assert inside and not any(file.exists() for file in inside)
 
 
+def test_a_pass_is_removed_once_the_next_is_stored(spark):
+    passes = workspace.Passes(spark)
+    first = passes.keep(spark.range(5))
+    with passes.next():
+        in_between = workspace.materialize(first.limit(4))
+        second = passes.keep(in_between.limit(3))
+    with passes.next():
+        assert second.count() == 3
+    assert not any(file.exists() for file in files_of(first) + files_of(in_between))
+    assert second.count() == 3
+
+
 def test_only_stored_rows_have_a_known_size(spark):
     stored = workspace.materialize(spark.range(5))
     assert workspace.is_smaller_than(stored, 1 << 20)

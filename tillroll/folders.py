@@ -41,9 +41,3 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all. Fails if it exists."""
     file_system, hadoop_path = locate(spark, path)
     file_system.create(hadoop_path, False).close()
-
-
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, hadoop_path = locate(spark, path)
-    return file_system.getFileStatus(hadoop_path).getLen()

@@ -1,67 +1,47 @@
 """Frequent item sets and association rules, by pattern growth on DataFrames.
 
-Sets grow one item per pass. A basket is carried along only as the frequent sets it holds, each
-with the `tail` of later items that could still extend it, and equal rows are merged. MLlib's
-FP-growth is not used because it builds, in one task, a tree as deep as the largest basket.
+Sets grow one item per pass. For each frequent set that a basket holds, its last item is a member of
+the group with that basket and the set's other items, its prefix. Two members of a group make a
+candidate one item longer, so a pass visits the pairs within groups, in tiles. MLlib's FP-growth is
+not used because it builds, in one task, a tree as deep as the largest basket.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import computed_once
-from tillroll.operators.skew import lookup_join, spread
-from tillroll.workspace import materialize
+from tillroll.operators.skew import lookup_join
+from tillroll.operators.tiles import cut_tiles, large_groups, unordered_pairs
+from tillroll.workspace import Passes, materialize
 
+_GROUP = ["basket", "prefix"]
 
-def frequent_itemsets(items: DataFrame, min_baskets: int) -> DataFrame:
-    """Every sorted `itemset` in at least `min_baskets` of stored distinct `(basket, item)` rows.
 
-    Only frequent items enter an array. If `min_baskets` is a share s of the baskets, there are at
-    most (mean basket size) / s of them, however large one basket is.
-    """
+def frequent_itemsets(items: DataFrame, min_baskets: int) -> DataFrame:
+    """Every sorted `itemset` in at least `min_baskets` of stored distinct `(basket, item)` rows."""
     counts = items.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(counts.where(F.col("baskets") >= min_baskets))
-    levels = [singles.select(F.array("item").alias("itemset"), "baskets")]
-    growing = (
-        spread(lookup_join(items, singles.select("item"), "item", "semi"), "basket")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .select(F.slice("tail", 1, 0).alias("itemset"), "tail", F.lit(1).alias("baskets"))
+    found = singles.select(F.array("item").alias("itemset"), "baskets")
+    members = lookup_join(items, singles.select("item"), "item", "semi").select(
+        "basket", F.slice(F.array("item"), 1, 0).alias("prefix"), F.col("item").alias("member")
     )
+    candidate, passes, has_large = ["prefix", "low", "high"], Passes(items.sparkSession), True
     while True:
-        branches = _branches(growing)
-        extensions = materialize(
-            branches.select("itemset", "baskets", F.explode("tail").alias("item"))
-            .groupBy("itemset", "item")
-            .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-            .groupBy("itemset")
-            .agg(F.collect_list(F.struct("item", "baskets")).alias("next"))
-        )
-        if extensions.isEmpty():
-            return materialize(reduce(DataFrame.unionByName, levels))
-        extended = extensions.select("itemset", F.inline("next"))
-        longer = F.array_append("itemset", F.col("item"))
-        levels.append(extended.select(longer.alias("itemset"), "baskets"))
-        growing = materialize(
-            lookup_join(branches, extensions, "itemset")
-            .withColumn("tail", computed_once(F.array_intersect("tail", "next.item")))
-            .where(F.size("tail") > 1)
-            .groupBy("itemset", "tail")
-            .agg(F.sum("baskets").alias("baskets"))
+        with passes.next():
+            # Groups only shrink, so once none is large, none will be.
+            large = large_groups(members, _GROUP) if has_large else None
+            has_large = has_large and not large.isEmpty()
+            tiles = cut_tiles(members, _GROUP, large)
+            tiles = passes.keep(tiles.where(~F.col("diagonal") | (F.size("rows") > 1)))
+        pairs = unordered_pairs(tiles)
+        counts = pairs.groupBy(*candidate).agg(F.count("*").alias("baskets"))
+        frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
+        if frequent.isEmpty():
+            return materialize(found)
+        found = found.union(frequent.select(F.concat("prefix", F.array("low", "high")), "baskets"))
+        members = lookup_join(pairs, frequent.select(*candidate), candidate, "semi").select(
+            "basket", F.array_append("prefix", F.col("low")), "high"
         )
-
-
-def _branches(growing: DataFrame) -> DataFrame:
-    """Add each item of a tail to the set in turn, leaving it the items after that one."""
-    steps = growing.select("*", F.posexplode("tail").alias("i", "item"))
-    return steps.where(F.col("i") + 1 < F.size("tail")).select(
-        F.array_append("itemset", F.col("item")).alias("itemset"),
-        F.slice("tail", F.col("i") + 2, F.size("tail")).alias("tail"),
-        "baskets",
-    )
+        members = members.toDF(*_GROUP, "member")
 
 
 def association_rules(itemsets: DataFrame, all_baskets: int, min_confidence: float) -> DataFrame:

@@ -1,35 +1,39 @@
 """Sequences of two or three items that many owners go through on strictly increasing days.
 
-An owner follows a > b if their first a comes before their last b, and a > b > c if some b lies
-between their first a and their last c. So one row per owner and item is all that is needed, however
-many events an owner has.
+An owner follows a > b if their first a comes before their last b, so one row per owner and item is
+all that is needed, however many events an owner has. They follow a > b > c if they follow b > c in
+the days after their first a. Both are questions about the pairs within a group, which are visited
+in tiles and counted before the shuffle.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import computed_once
 from tillroll.operators.counters import required_count
-from tillroll.operators.skew import lookup_join, spread
+from tillroll.operators.skew import lookup_join
+from tillroll.operators.tiles import both_ways, cut_tiles, large_groups
 from tillroll.workspace import materialize
 
 
 def frequent_sequences(events: DataFrame, min_owners: int, min_share: float) -> DataFrame:
-    """Each frequent `sequence` in `(owner, item, day)` rows, with the `owners` that follow it.
-
-    Only frequent items are gathered per owner: at most (mean items per owner) / `min_share`.
-    """
+    """Each frequent `sequence` in `(owner, item, day)` rows, with the `owners` that follow it."""
     days = F.sort_array(F.collect_set("day")).alias("days")
     histories = materialize(events.groupBy("owner", "item").agg(days))
     needed = required_count(histories.select("owner").distinct().count(), min_owners, min_share)
 
     common = histories.groupBy("item").count().where(F.col("count") >= needed)
     items = materialize(common.select("item", F.monotonically_increasing_id().alias("id")))
-    spans = lookup_join(histories, items, "item").select(
-        "owner", "id", "days", F.array_min("days").alias("first"), F.array_max("days").alias("last")
-    )
-    pairs = materialize(_followed_pairs(spans).where(F.col("owners") >= needed))
-    triples = _followed_triples(spans, pairs.select("a", "b")).where(F.col("owners") >= needed)
+    span = F.struct("id", F.array_min("days").alias("first"), F.array_max("days").alias("last"))
+    spans = lookup_join(histories, items, "item").select("owner", span.alias("member"), "days")
+    spans = materialize(spans)
+
+    def frequent(steps: DataFrame, *sequence: str) -> DataFrame:
+        counts = steps.groupBy(*sequence).agg(F.count("*").alias("owners"))
+        return materialize(counts.where(F.col("owners") >= needed))
+
+    steps = _steps(spans, ["owner"], "a", "b")
+    pairs = frequent(steps, "a", "b")
+    triples = frequent(_steps(_sequels(steps, pairs, spans), ["owner", "a"], "b", "c"), *"abc")
 
     found = pairs.unionByName(triples, allowMissingColumns=True)
     for step in ("a", "b", "c"):
@@ -38,43 +42,24 @@ def frequent_sequences(events: DataFrame, min_owners: int, min_share: float) ->
     return found.select(sequence.alias("sequence"), "owners")
 
 
-def _followed_pairs(spans: DataFrame) -> DataFrame:
-    """Count a > b in the task that holds an owner's frequent items; only counts are shuffled."""
-    per_owner = spread(spans, "owner").groupBy("owner")
+def _steps(spans: DataFrame, group: list[str], earlier: str, later: str) -> DataFrame:
+    """The ids in a group whose `later` one outlasts the first day, `since`, of the `earlier`."""
     return (
-        per_owner.agg(F.collect_list(F.struct("id", "first", "last")).alias("spans"))
-        .withColumn("earlier", F.explode("spans"))
-        .withColumn("later", F.explode("spans"))
-        .where(F.col("earlier.first") < F.col("later.last"))
-        .groupBy(F.col("earlier.id").alias("a"), F.col("later.id").alias("b"))
-        .agg(F.count("*").alias("owners"))
+        both_ways(cut_tiles(spans, group, large_groups(spans, group)))
+        .withColumn("y", F.explode("columns"))
+        .where(F.col("x.first") < F.col("y.last"))
+        .select(*group, "x.id", "y.id", "x.first")
+        .toDF(*group, earlier, later, "since")
     )
 
 
-def _followed_triples(spans: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Count a > b > c only where a > b, b > c and a > c are all frequent."""
-    successors = materialize(pairs.groupBy("a").agg(F.collect_list("b").alias("after_a")))
-    with_first = lookup_join(pairs, successors, "a")
-    with_both = lookup_join(with_first, successors.toDF("b", "after_b"), "b")
-    continuations = materialize(
-        with_both.select("a", "b", F.array_intersect("after_a", "after_b").alias("endings"))
-        .where(F.size("endings") > 0)
-        .groupBy("a")
-        .agg(F.collect_list(F.struct("b", "endings")).alias("continuations"))
-    )
+def _sequels(steps: DataFrame, pairs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per owner and a, the spans after their first a of the items that frequently follow a.
 
-    starts = lookup_join(spans.select("owner", F.col("id").alias("a"), "first"), continuations, "a")
-    middles = spans.select("owner", F.col("id").alias("b"), "days")
-    ends = spans.select("owner", F.col("id").alias("c"), "last")
-    earliest_middle = F.array_min(F.filter("days", lambda day: day > F.col("first")))
-    return (
-        starts.select("owner", "a", "first", F.inline("continuations"))
-        .join(middles, ["owner", "b"])
-        .withColumn("reached", computed_once(earliest_middle))
-        .where(F.col("reached").isNotNull())
-        .select("owner", "a", "b", "reached", F.explode("endings").alias("c"))
-        .join(ends, ["owner", "c"])
-        .where(F.col("reached") < F.col("last"))
-        .groupBy("a", "b", "c")
-        .agg(F.count("*").alias("owners"))
-    )
+    Only these can be the second or the third item of a frequent sequence that starts with a.
+    """
+    followed = lookup_join(steps, pairs.select("a", "b"), ["a", "b"], "semi")
+    with_days = lookup_join(followed, spans.withColumn("b", F.col("member.id")), ["owner", "b"])
+    reached = F.array_min(F.filter("days", lambda day: day > F.col("since")))
+    member = F.col("member").withField("first", reached).alias("member")
+    return materialize(with_days.select("owner", "a", member))

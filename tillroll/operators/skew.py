@@ -1,5 +1,6 @@
 """Joins and partitioning that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ SAMPLE_FRACTION = 0.001
 
 _SMALL_TASK_BYTES = 8 << 20
 
+# The steps of a plan that cost no more than reading its rows.
+_SCAN_STEPS = {"Project", "Filter", "Union", "Relation", "LocalRelation", "Range"}
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -34,7 +38,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     The salt is the partition that a row comes from. Unlike a random number, it is the same when a
     lost task runs again, and unlike a hash, it also separates identical rows.
+
+    Finding the hot keys reads `rows` once more, so any that are more than a scan are stored first.
     """
+    rows = rows if _is_scan(rows) else materialize(rows)
     # The hints keep Spark from broadcasting `rows`, whose size it underrates after an explode.
     hot = _hot_keys(rows, keys)
     if hot.isEmpty():
@@ -51,6 +58,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.drop("_salts").join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _is_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _SCAN_STEPS
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys worth splitting, judged by a sample, and the number of salts for each.
 
@@ -74,6 +86,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def rebalance(rows: DataFrame, key: str | None) -> DataFrame:
+    """Partition for writing a folder per `key`: few files for each, and several for a large one.
+
+    Spark would give little data to one task, which then creates all the folders one by one.
+    """
+    if key is None:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if is_smaller_than(rows, cores * _SMALL_TASK_BYTES):
+        return rows.repartition(cores, key)
+    return rows.hint("rebalance", key)
+
+
 def task_count(rows: DataFrame) -> int:
     """The session's shuffle partitions, or just one task per core if `rows` reads little."""
     spark = rows.sparkSession

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,10 +108,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def is_smaller_than(stored: DataFrame, limit_bytes: int) -> bool:
     """Whether `stored` reads files that take less than `limit_bytes` together."""
-    files = stored.inputFiles()
-    size = 0
-    for file in files:
-        size += folders.file_size(stored.sparkSession, unquote(file))
-        if size >= limit_bytes:
-            return False
-    return bool(files)
+    return 0 < stored_bytes(stored) < limit_bytes
+
+
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files that `stored` reads, which Spark knows from listing them."""
+    leaves = stored._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    files = (scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation")
+    return sum(relation.sizeInBytes() for relation in files)
