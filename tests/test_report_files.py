@@ -1,14 +1,14 @@
 """Writing and reading tab-separated reports."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import HEADER
 from tests.helpers import assert_same_rows, frame, line, part_files, report_text, write_source
-from tillroll.plans.reports import saved_runs, typed_totals
+from tillroll.plans.reports import publishing, saved_runs, typed_totals
 from tillroll.sources import tsv
-from tillroll.workspace import materialize
 
 TOTALS = "key string, total bigint"
 MANY = [(f"key {i}", i * 7919 % 101) for i in range(2000)]
@@ -48,13 +48,28 @@ def test_several_files_keep_one_order_even_when_read_in_small_blocks(spark, tmp_
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_a_report_too_large_for_one_task_is_split(spark, tmp_path, monkeypatch, as_if_large):
-    monkeypatch.setattr(tsv, "SINGLE_FILE_BYTES", 100)
+def test_a_ranking_of_any_size_is_one_file_beside_its_totals_in_parts(spark, tmp_path, as_if_large):
     folder = str(tmp_path / "ranking")
-    stored = materialize(frame(spark, MANY, TOTALS))
-    tsv.write_single_report(stored, folder, [F.desc("total"), "key"])
-    assert len(part_files(folder)) > 1
+    ranking = publishing.publish_ranking(frame(spark, MANY, TOTALS), folder)
+    assert len(part_files(folder)) == 1 < len(part_files(f"{folder}_totals"))
     assert report_text(folder).splitlines() == RANKED
+    assert report_text(f"{folder}_totals").splitlines() == sorted(RANKED)
+    lines = ranking.select("position", F.concat_ws("\t", "key", "total"))
+    assert_same_rows(lines, enumerate(RANKED, start=1))
+
+
+def test_the_caller_may_ask_for_several_files(spark, tmp_path):
+    folder = str(tmp_path / "ranking")
+    publishing.publish_ranking(frame(spark, MANY, TOTALS), folder, files=3)
+    assert len(part_files(folder)) == 3 and report_text(folder).splitlines() == RANKED
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_byte_order_mark_in_a_stored_line_is_text_wherever_it_lies(spark, tmp_path, order):
+    texts = ["\ufeff" + HEADER, "1,A,MUG,1,1/5/2024 9:00,1,7,Northland"][::order]
+    rows = [(1, number, datetime(2024, 1, 5, tzinfo=UTC), t) for number, t in enumerate(texts)]
+    ranking = publishing.most_active_customers(spark, write_source(tmp_path, "invoice_csv", rows))
+    assert_same_rows(ranking, [(1, "7", 1), (2, "CustomerID", 1)])
 
 
 def test_each_saved_run_gets_its_own_ordered_ranking(spark, tmp_path, as_if_large):

@@ -21,6 +21,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("reports", nargs="*", metavar="REPORT", help="one or more reports to run")
     parser.add_argument("--input", help="a CSV file, a folder of them, or a glob pattern")
     parser.add_argument("--output", help="where each report gets a new folder with its name")
+    parser.add_argument("--files", type=int, default=1, help="ordered files per report (default 1)")
     return parser
 
 
@@ -34,8 +35,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(str(error))
     if not (options.input and options.output):
         parser.error("--input and --output are required")
+    if options.files < 1:
+        parser.error("--files must be at least 1")
 
-    runs = run_reports(spark or build_session(), options.reports, options.input, options.output)
+    spark = spark or build_session()
+    runs = run_reports(spark, options.reports, options.input, options.output, options.files)
     for run in runs:
         if run.succeeded:
             print(f"{run.name}: published in {run.folder}")

@@ -40,6 +40,16 @@ def single_cell(text: ColumnOrName) -> Column:
     return F.translate(text, "\t\r\n", "   ")
 
 
+def never_first_in_file(line: ColumnOrName) -> Column:
+    """Put an empty line before one that starts with U+FEFF.
+
+    Readers drop that character at the very start of a file, so such a line would otherwise read
+    differently depending on where it happens to be written.
+    """
+    line = as_column(line)
+    return F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+
+
 def normal_spelling(text: ColumnOrName) -> Column:
     """Even out quotes, Unicode composition, case and spacing, so that variants become equal."""
 

@@ -11,12 +11,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
+from tillroll.operators.skew import lookup_join
 from tillroll.workspace import materialize
 
 _SLICE = "_slice"
+_PLACE = "_place"
 _ROWS = "_rows"
 
 
+def numbered(
+    rows: DataFrame, order: Sequence[ColumnOrName], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's `position` in its group, from 1, with a single sort.
+
+    The slices are stored sorted, so the result is only a scan, however often it is used.
+    """
+    order = [*groups, *order]
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    sliced = materialize(ranges.withColumns(places))
+    if not groups and _slice_count(sliced) == 1:
+        return sliced.select(*rows.columns, (F.col(_PLACE) + 1).alias("position"))
+
+    earlier = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)) - F.col(_PLACE) + 1
+    per_slice = sliced.groupBy(_SLICE, *groups)
+    starts = per_slice.agg(F.min(_PLACE).alias(_PLACE), F.count("*").alias(_ROWS))
+    shifts = materialize(starts.select(_SLICE, *groups, shift.alias("_shift")))
+    position = (F.col(_PLACE) + F.col("_shift")).alias("position")
+    return lookup_join(sliced, shifts, [_SLICE, *groups]).select(*rows.columns, position)
+
+
 def with_position(
     rows: DataFrame,
     order: Sequence[ColumnOrName],

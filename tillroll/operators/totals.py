@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.admission import drop_blank_keys, drop_malformed_numbers, line_revenue, sold
-from tillroll.operators.ordering import with_position
+from tillroll.operators.ordering import numbered
 from tillroll.operators.parsing import parse_lines, trim_fields
 
 Total = Callable[[DataFrame], DataFrame]
@@ -70,7 +70,7 @@ def largest_first(totals: DataFrame) -> list[Column]:
 
 def ranking(totals: DataFrame) -> DataFrame:
     """Number `(key, total)` rows from 1, largest first, in a leading column `position`."""
-    return with_position(totals, largest_first(totals)).select("position", *totals.columns)
+    return numbered(totals, largest_first(totals)).select("position", *totals.columns)
 
 
 def head_of_ranking(totals: DataFrame, size: int) -> DataFrame:
@@ -78,6 +78,6 @@ def head_of_ranking(totals: DataFrame, size: int) -> DataFrame:
     key, total = totals.columns
     head = totals.orderBy(*largest_first(totals)).limit(size)
     entries = F.sort_array(F.collect_list(F.struct(-F.col(total), key, total)))
-    numbered = head.agg(entries.alias("entries")).select(F.posexplode("entries").alias("i", "row"))
+    listed = head.agg(entries.alias("entries")).select(F.posexplode("entries").alias("i", "row"))
     rank = (F.col("i") + 1).cast("bigint").alias("rank")
-    return numbered.select(rank, f"row.{key}", f"row.{total}")
+    return listed.select(rank, f"row.{key}", f"row.{total}")

@@ -10,37 +10,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import folders
+from tillroll.functions.columns import ColumnOrName
 from tillroll.functions.numbers import money
 from tillroll.functions.text import single_cell
 from tillroll.operators import totals
-from tillroll.operators.ordering import with_position
+from tillroll.operators.ordering import numbered
 from tillroll.operators.outcomes import all_totals
 from tillroll.sources.invoice_csv import read_text_lines, unpack_deliveries
-from tillroll.sources.tsv import write_single_report
+from tillroll.sources.tsv import write_report
 from tillroll.workspace import materialize, new_folder
 
 
-def publish_by_key(per_key: DataFrame, output: str) -> DataFrame:
-    """Publish `(key, total)` rows unrounded, in key order, and return them."""
+def publish_by_key(per_key: DataFrame, output: str, files: int | None = 1) -> DataFrame:
+    """Publish `(key, total)` rows unrounded, in key order, and return them with a `position`."""
     folders.require_absent(per_key.sparkSession, output)
     key, total = per_key.columns[:2]
-    per_key = materialize(per_key.select(key, total))
-    write_single_report(per_key, output, [key])
-    return per_key
+    return _publish(per_key.select(key, total), output, [key], files)
 
 
-def publish_ranking(per_key: DataFrame, output: str) -> DataFrame:
+def publish_ranking(per_key: DataFrame, output: str, files: int | None = 1) -> DataFrame:
     """Save `(key, total)` rows in `<output>_totals`, publish their ranking and return its rows.
 
-    No ranking appears if the totals fail, and nothing is written if either folder exists.
+    The totals are ordered parts. No ranking appears if they fail, and nothing is written if either
+    folder exists.
     """
     totals_folder = f"{output.rstrip('/')}_totals"
     folders.require_absent(per_key.sparkSession, totals_folder, output)
     per_key = materialize(per_key)
-    write_single_report(per_key, totals_folder, per_key.columns[:1])
+    write_report(per_key, totals_folder, per_key.columns[:1])
     labelled = totals.labelled(per_key)
-    write_single_report(labelled, output, totals.largest_first(labelled))
-    return labelled
+    return _publish(labelled, output, totals.largest_first(labelled), files)
+
+
+def _publish(
+    rows: DataFrame, output: str, order: Sequence[ColumnOrName], files: int | None
+) -> DataFrame:
+    """Sort once, in parallel. The task that writes a file only lines rows up by their number."""
+    lines = numbered(rows, order)
+    write_report(lines, output, ["position"], files)
+    return lines.select("position", *rows.columns)
 
 
 @dataclass(frozen=True)
@@ -49,7 +57,7 @@ class Report:
 
     purpose: str
     total: totals.Total
-    publish: Callable[[DataFrame, str], DataFrame]
+    publish: Callable[..., DataFrame]
 
 
 # The command names are fixed: schedules and scripts call the reports by them.
@@ -62,7 +70,7 @@ REPORTS = {
 
 @dataclass(frozen=True)
 class ReportRun:
-    """How one report went: its `(key, total)` rows if it succeeded, else the `error`."""
+    """How one report went: its `(position, key, total)` rows if it succeeded, else the `error`."""
 
     name: str
     folder: str
@@ -84,11 +92,12 @@ def check_report_names(names: Sequence[str]) -> None:
 
 
 def run_reports(
-    spark: SparkSession, names: Sequence[str], csv_path: str, output: str
+    spark: SparkSession, names: Sequence[str], csv_path: str, output: str, files: int | None = 1
 ) -> list[ReportRun]:
     """Publish the named reports in `<output>/<name>`. One that fails does not stop the others.
 
-    Several reports share one pass over the text, which is most of their work.
+    A report is one file whatever its size, unless `files` asks for more or, as None, leaves their
+    number to Spark. Several reports share one pass over the text, which is most of their work.
     """
     check_report_names(names)
     reports = {name: REPORTS[name] for name in names}
@@ -103,7 +112,7 @@ def run_reports(
         folder = f"{output}/{name}"
         try:
             folders.require_absent(spark, folder)
-            return ReportRun(name, folder, rows=report.publish(per_key(report.total), folder))
+            return ReportRun(name, folder, report.publish(per_key(report.total), folder, files))
         except (OSError, PySparkException, Py4JJavaError) as error:
             return ReportRun(name, folder, error=error)
 
@@ -122,19 +131,19 @@ def _publish_delivered(
 def sales_per_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish net revenue per country from the delivered CSV files."""
     revenue = _publish_delivered(spark, data_dir, "salespercountry", output)
-    return revenue.withColumn("revenue", money("revenue")).orderBy("country")
+    return revenue.select("country", money("revenue").alias("revenue"))
 
 
 def most_sold_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the full ranking of products by gross units from the delivered CSV files."""
-    return totals.ranking(_publish_delivered(spark, data_dir, "mostsoldproducts", output))
+    return _publish_delivered(spark, data_dir, "mostsoldproducts", output)
 
 
 def most_active_customers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the full ranking of known customers by lines from the delivered CSV files."""
-    return totals.ranking(_publish_delivered(spark, data_dir, "mostactivecustomers", output))
+    return _publish_delivered(spark, data_dir, "mostactivecustomers", output)
 
 
 def run_reports_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -144,10 +153,8 @@ def run_reports_by_name(spark: SparkSession, data_dir: str, output: str | None =
     for run in run_reports(spark, list(REPORTS), csv_path, output or new_folder(spark, "reports")):
         if not run.succeeded:
             raise run.error
-        rows = run.rows.toDF("key", "total").withColumn("report", F.lit(run.name))
-        is_ranking = REPORTS[run.name].publish is publish_ranking
-        published.append(rows.withColumn("ranked_by", F.col("total") if is_ranking else F.lit(0)))
-    lines = reduce(DataFrame.unionByName, published)
-    return with_position(lines, [F.desc("ranked_by"), "key"], groups=["report"]).select(
+        rows = run.rows.toDF("position", "key", "total")
+        published.append(rows.withColumn("report", F.lit(run.name)))
+    return reduce(DataFrame.unionByName, published).select(
         "report", "position", single_cell("key").alias("label"), money("total").alias("total")
     )

@@ -26,7 +26,7 @@ def save_totals(spark: SparkSession, csv_path: str, output: str) -> None:
     for report in missing:
         per_key = totals[RANKED_TOTALS[report]]
         folder = _next_attempt(spark, f"{output}/{report}/totals")
-        tsv.write_single_report(per_key, folder, per_key.columns[:1])
+        tsv.write_report(per_key, folder, per_key.columns[:1])
 
 
 def rank_totals(spark: SparkSession, output: str) -> dict[str, str]:
@@ -38,7 +38,7 @@ def rank_totals(spark: SparkSession, output: str) -> dict[str, str]:
         stage = f"{output}/{report}/ranking"
         if not _complete_attempt(spark, stage):
             saved = tsv.read_totals(spark, _complete_attempt(spark, f"{output}/{report}/totals"))
-            tsv.write_single_report(saved, _next_attempt(spark, stage), largest_first(saved))
+            tsv.write_report(saved, _next_attempt(spark, stage), largest_first(saved))
         rankings[report] = _complete_attempt(spark, stage)
     return rankings
 

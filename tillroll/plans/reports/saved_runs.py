@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import folders
-from tillroll.operators.ordering import with_position, with_rank
+from tillroll.operators.ordering import numbered, with_rank
 from tillroll.operators.skew import lookup_join
 from tillroll.sources import tsv
 from tillroll.sources.tables import read_table
@@ -18,8 +18,8 @@ def publish_run_rankings(saved: DataFrame, output: str) -> DataFrame:
     folders.require_absent(saved.sparkSession, output)
     # The source partition tells identical lines apart, so that a flood of them can be split.
     lines = saved.withColumn("source", F.spark_partition_id())
-    ranked = with_position(lines, [F.desc("total"), "key", "source"], groups=RUN)
-    ranked = materialize(ranked.select(*RUN, "key", "total", "position"))
+    ranked = numbered(lines, [F.desc("total"), "key", "source"], groups=RUN)
+    ranked = ranked.select(*RUN, "key", "total", "position")
     tsv.write_report(ranked, output, ["position"], folders_by=RUN)
     return ranked.select(*RUN, "position", "key", "total")
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.text import never_first_in_file
 from tillroll.operators.parsing import parse_lines
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.tables import read_table
@@ -25,4 +26,4 @@ def read_invoice_csv(
 def unpack_deliveries(spark: SparkSession, data_dir: str) -> str:
     """Write the lines archived in `invoice_csv` out as text files and return their folder."""
     delivered = read_table(spark, data_dir, "invoice_csv")
-    return write_scratch(spark, delivered.select("line_text").write.text)
+    return write_scratch(spark, delivered.select(never_first_in_file("line_text")).write.text)

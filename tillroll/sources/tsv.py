@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from tillroll import folders
 from tillroll.functions.columns import ColumnOrName, computed_once
 from tillroll.functions.numbers import parse_integer
-from tillroll.functions.text import single_cell, trimmed
-from tillroll.operators.ordering import with_position
+from tillroll.functions.text import never_first_in_file, single_cell, trimmed
+from tillroll.operators.ordering import numbered
 from tillroll.schemas import SOURCE_TABLES
 from tillroll.sources.tables import empty_table, read_table
-from tillroll.workspace import is_smaller_than, write_scratch
-
-# One file is written by one task, so only a report stored in less than this gets a single file.
-SINGLE_FILE_BYTES = 512 << 20
+from tillroll.workspace import write_scratch
 
 # Spark numbers part files with five digits; beyond that, name order is no longer report order.
 _MOST_FILES = 100_000
@@ -30,8 +27,9 @@ def write_report(
 ) -> None:
     """Write a key and a value column as text files whose name order is `order`.
 
-    Spark chooses the number of files unless `files` is given. `folders_by` names further columns,
-    whose values each get a report of their own. Fails if `path` exists, leaving it untouched.
+    Spark chooses the number of files unless `files` is given; each is written by one task.
+    `folders_by` names further columns, whose values each get a report of their own. Fails if `path`
+    exists, leaving it untouched.
     """
     folders.require_absent(rows.sparkSession, path)
     key, value = [name for name in rows.columns if name not in folders_by][:2]
@@ -50,11 +48,6 @@ def write_report(
     )
 
 
-def write_single_report(stored: DataFrame, path: str, order: Sequence[ColumnOrName]) -> None:
-    """Write stored totals as one file, or as ordered parts if they are too large for one task."""
-    write_report(stored, path, order, 1 if is_smaller_than(stored, SINGLE_FILE_BYTES) else None)
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the report at `path` was written to its end."""
     return folders.exists(spark, f"{path}/_SUCCESS")
@@ -68,7 +61,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    return with_position(lines, ["file", "block", "read_order"]).select("position", "line_text")
+    return numbered(lines, ["file", "block", "read_order"]).select("position", "line_text")
 
 
 def parse_totals(lines: DataFrame) -> DataFrame:
@@ -104,4 +97,5 @@ def read_saved_runs(spark: SparkSession, path: str) -> DataFrame:
 def unpack_saved_runs(spark: SparkSession, data_dir: str) -> str:
     """Write the lines archived in `totals_tsv` out as text files, a folder for each run."""
     saved = read_table(spark, data_dir, "totals_tsv")
+    saved = saved.withColumn("line_text", never_first_in_file("line_text"))
     return write_scratch(spark, saved.write.partitionBy("report", "period_start").text)
