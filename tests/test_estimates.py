@@ -5,7 +5,6 @@ import random
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, concurrent, frame, line, query, rows_of
 from tillroll.operators import minhash
@@ -72,17 +71,20 @@ def test_sampled_revenue_is_within_four_standard_errors(spark, tables, kind):
 
 
 @concurrent
-def test_a_sample_depends_on_the_seed_alone_and_draws_copies_one_by_one(spark):
+def test_a_sample_depends_on_the_seed_alone_and_draws_copies_one_by_one(spark, tmp_path):
     copies = [line(units=1)] * 500 + [line(units=2 + i) for i in range(500)]
-    lines = frame(spark, copies, "invoice_lines").withColumn("id", F.monotonically_increasing_id())
 
-    def draw(rows, seed):
-        drawn = sampling.sample_countries(rows, F.col("id"), 100, seed)
-        return sorted(rows_of(drawn.select("units")))
+    def draw(name: str, rows: list[dict], files: int, seed: int) -> list[tuple]:
+        table = frame(spark, rows, "invoice_lines").repartition(files)
+        table.write.parquet(f"{tmp_path}/{name}/invoice_lines.parquet")
+        output = f"{tmp_path}/{name}/sample"
+        sampling.sampled_sales_estimate(spark, f"{tmp_path}/{name}", output, size=100, seed=seed)
+        return sorted(rows_of(spark.read.parquet(output).select("units")))
 
-    sample = draw(lines, seed=1)
+    sample = draw("first", copies, files=1, seed=1)
     assert len(sample) == 100 and 30 < sample.count((1,)) < 70
-    assert sample == draw(lines.repartition(3), seed=1) != draw(lines, seed=2)
+    assert sample == draw("rewritten", copies[::-1], files=3, seed=1)
+    assert sample != draw("reseeded", copies, files=1, seed=2)
 
 
 @concurrent

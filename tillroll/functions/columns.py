@@ -23,3 +23,8 @@ def computed_once(value: Column) -> Column:
 def sum_if(condition: Column, value: ColumnOrName) -> Column:
     """Sum `value` over the rows that meet `condition`; 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+
+
+def content_hash(*values: ColumnOrName) -> Column:
+    """A 64-bit hash that, unlike Spark's own, also depends on which of the values are null."""
+    return F.xxhash64(*values, *map(F.isnull, values))

@@ -1,8 +1,9 @@
 """A small weighted sample of lines per country, for quick exploration."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import content_hash
 from tillroll.functions.numbers import money
 from tillroll.operators.admission import country_amounts
 from tillroll.operators.skew import lookup_join
@@ -11,23 +12,30 @@ from tillroll.sources.tables import read_table, write_table
 from tillroll.workspace import materialize, new_folder
 
 
-def sample_countries(lines: DataFrame, identity: Column, size: int, seed: int) -> DataFrame:
+def sample_countries(lines: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw `size` lines per country, or all it has, each equally likely and with its `weight`.
 
-    A line's ticket is a hash of `seed` and `identity`, which must tell even copies apart, and the
-    lowest tickets win. So the draw depends neither on partitioning nor on tasks that run again.
+    A line's ticket is a hash of `seed`, its content and its number among its exact copies, and the
+    lowest tickets win. So the same rows give the same sample, however they are ordered or stored.
     """
-    ticket = F.xxhash64(F.lit(seed), identity) / 2.0**64 + 0.5
-    amounts = country_amounts(lines.withColumn("ticket", ticket))
-    counts = materialize(amounts.groupBy("country").agg(F.count("*").alias("line_count")))
+    amounts = country_amounts(lines).select(*LINE_COLUMNS, "amount")
+    amounts = amounts.withColumn("content", content_hash(*LINE_COLUMNS))
+    line = ["country", "content"]
+    contents = materialize(amounts.groupBy(*line).agg(F.count("*").alias("copies")))
+    counts = materialize(contents.groupBy("country").agg(F.sum("copies").alias("line_count")))
     # Only a short list is sorted. The chance that it holds under `size` lines is below e^-50.
-    short_list = lookup_join(amounts, counts, "country").where(
-        F.col("ticket") * F.col("line_count") <= 2 * size + 100
+    short_list = (
+        lookup_join(contents, counts, "country")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("ticket", F.xxhash64(F.lit(seed), "content", "copy"))
+        .where((F.col("ticket") / 2.0**64 + 0.5) * F.col("line_count") <= 2 * size + 100)
     )
     draw = F.row_number().over(Window.partitionBy("country").orderBy("ticket"))
+    drawn = materialize(short_list.withColumn("draw", draw).where(F.col("draw") <= size))
     weight = F.col("line_count") / F.least("line_count", F.lit(size))
-    drawn = short_list.withColumn("draw", draw).where(F.col("draw") <= size)
-    return drawn.select(*LINE_COLUMNS, "amount", "line_count", weight.alias("weight"))
+    sample = lookup_join(amounts, drawn.select(*line), line, "semi").dropDuplicates(line)
+    sample = sample.join(drawn, line)
+    return sample.select(*LINE_COLUMNS, "amount", "line_count", weight.alias("weight"))
 
 
 def estimate_revenue(sample: DataFrame) -> DataFrame:
@@ -42,7 +50,5 @@ def sampled_sales_estimate(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = 2000, seed: int = 0
 ) -> DataFrame:
     """Store a weighted sample of lines per country and estimate the revenue report from it."""
-    # Lines have no ID, but their place in the table's files tells even exact copies apart.
-    place = F.struct("_metadata.file_name", "_metadata.row_index", "received_at")
-    sample = sample_countries(read_table(spark, data_dir, "invoice_lines"), place, size, seed)
+    sample = sample_countries(read_table(spark, data_dir, "invoice_lines"), size, seed)
     return estimate_revenue(write_table(sample, output or new_folder(spark, "sales-sample")))
