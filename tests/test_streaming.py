@@ -1,12 +1,15 @@
 """Streams give their stated results whatever the batch boundaries, stops and arrival order."""
 
+import re
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_same_rows, concurrent, query
+from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, concurrent, line, query
 from tillroll.plans.ingestion import loading
+from tillroll.schemas import SOURCE_TABLES
 from tillroll.sources.store import Store
 from tillroll.sources.tables import stream_table
 from tillroll.streaming import customers, ingest, products, revenue
@@ -50,8 +53,61 @@ def test_stops_and_a_replayed_batch_change_nothing(spark, awkward_tables, tmp_pa
             forget_last_batch(output)
 
 
+def arrive(data_dir: Path, name: str, times: list[datetime], **changes) -> str:
+    """Add a file with a line for each time, received at once."""
+    lines = [line(invoice_date=f"{t:%m/%d/%Y %H:%M}", received_at=t, **changes) for t in times]
+    folder = data_dir / "invoice_lines.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(lines, SOURCE_TABLES["invoice_lines"]), folder / f"{name}.parquet")
+    return str(data_dir)
+
+
+@pytest.fixture(scope="module")
+def files_read():
+    """The files of every frame that any store hands out."""
+    files, read = [], Store.read
+
+    def watched(*arguments, **options):
+        rows = read(*arguments, **options)
+        files.extend(rows.inputFiles())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "read", watched)
+        yield files
+
+
+@concurrent
+@pytest.mark.parametrize(
+    ("start", "reach"),
+    [
+        (ingest.start_dropping_copies, range(1)),
+        (products.start_quick_returns, range(-1, 2)),
+        (products.start_best_sellers, range(-6, 7)),
+        (customers.start_sessions, range(-2, 2)),
+    ],
+)
+def test_a_day_reads_only_the_days_in_its_reach(spark, tmp_path, files_read, start, reach):
+    year = [datetime(2023, 1, 1, 9, tzinfo=UTC) + timedelta(days) for days in range(365)]
+    output = f"{tmp_path}/output"
+    for name, times in [("year", year), ("day", [year[165]])]:
+        lines = stream_table(spark, arrive(tmp_path, name, times), "invoice_lines")
+        start(lines, output).awaitTermination()
+    days = set(re.findall(r"=(2023-..-..)/", " ".join(f for f in files_read if output in f)))
+    assert days == {str(date(2023, 6, 15) + timedelta(offset)) for offset in reach}
+
+
+@concurrent
+def test_a_session_that_grows_beyond_a_day_is_still_found(spark, tmp_path):
+    start, output = datetime(2023, 1, 1, 20, tzinfo=UTC), f"{tmp_path}/output"
+    times = [start + timedelta(minutes=30 * step) for step in range(250)]
+    for name, batch in enumerate([times[1:40], times[40:249], times[249:], times[:1]]):
+        sessions = customers.stream_customer_sessions(spark, arrive(tmp_path, name, batch), output)
+        assert_matches_sql(sessions, customers.stream_customer_sessions, str(tmp_path))
+
+
 def test_a_running_stream_publishes_after_each_batch(spark, awkward_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillroll.sources.store.SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr("tillroll.sources.store.MERGE_EVERY", 2)
     data_dir, store = tmp_path / "data", Store(spark, str(tmp_path / "output"))
     for third in range(3):
         deliver(awkward_tables, "invoice_csv", data_dir, third)

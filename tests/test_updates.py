@@ -10,12 +10,13 @@ from tests.helpers import (
     concurrent,
     frame,
     line,
+    plan_of,
     rows_of,
     snapshot,
     write_source,
 )
 from tillroll.plans.ingestion import deliveries, loading
-from tillroll.plans.maintenance import all_time_totals, restatements
+from tillroll.plans.maintenance import all_time_totals, compaction, restatements
 from tillroll.plans.reports import audit
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_table
@@ -77,6 +78,24 @@ def test_a_later_run_merges_only_the_lines_received_since(spark, tmp_path):
         assert_same_rows(totals, [product, ("customers", "7", 0, arrived, arrived)])
 
 
+@concurrent
+def test_a_later_run_counts_lines_whatever_time_they_are_stamped_with(spark, tmp_path):
+    write_source(tmp_path, "totals_tsv", [("products", date(2021, 1, 1), "MUG\t10")])
+    earlier = line(units=7, received_at=datetime(2022, 6, 1, tzinfo=UTC))
+    lines = [line(units=1), line(units=5), earlier]
+    corrected = [line(units=2, customer_id="8")]
+    runs = [
+        (lines[:1], [("MUG", 11), ("7", 1)]),
+        (lines, [("MUG", 23), ("7", 3)]),
+        (corrected, [("MUG", 19), ("7", 1), ("8", 1)]),
+        (lines, [("MUG", 23), ("7", 3)]),
+    ]
+    for table, expected in runs:
+        data_dir = write_source(tmp_path, "invoice_lines", table)
+        totals = all_time_totals.merge_saved_totals(spark, data_dir, f"{tmp_path}/totals")
+        assert_same_rows(totals.select("key", "total"), expected)
+
+
 @concurrent
 def test_saved_totals_may_pass_64_bits_on_the_way(spark, tmp_path):
     most = 2**63 - 1
@@ -116,3 +135,58 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     refreshed = snapshot(tmp_path)
     assert_same_rows(restatements.refresh_monthly_revenue(store, lines, restated), affected)
     assert snapshot(tmp_path) == refreshed
+
+
+@concurrent
+def test_a_refresh_totals_only_the_restated_invoices(spark, tmp_path):
+    mistyped = line(invoice_no="2", quantity=5e18)
+    restated = frame(spark, [line(invoice_no="2", revision=1, voided=False)], "restated_lines")
+    store = Store(spark, str(tmp_path))
+    everything = frame(spark, [line(unit_price=0.25), mistyped], "invoice_lines")
+    restatements.refresh_monthly_revenue(store, everything, restated.limit(0))
+    only_restated = everything.where("invoice_no = 2")
+    affected = restatements.refresh_monthly_revenue(store, only_restated, restated)
+    assert_same_rows(affected, [("Northland", date(2023, 1, 1), 1, 1, 5e18, 1.25)])
+
+
+@concurrent
+def test_a_refresh_notices_that_the_lines_have_changed(spark, tmp_path):
+    write_source(tmp_path, "restated_lines", [line(units=3, revision=1, voided=False)])
+    for others in (0, 2):
+        lines = [line()] + [line(invoice_no="2")] * others
+        data_dir = write_source(tmp_path, "invoice_lines", lines)
+        affected = restatements.refresh_restated_revenue(spark, data_dir, f"{tmp_path}/report")
+        assert [row[-2:] for row in rows_of(affected)] == [(1 + others, 3 + others)]
+
+
+@concurrent
+def test_a_corrected_invoice_rewrites_only_its_own_part(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    lines = [line(invoice_no=str(number)) for number in range(400)]
+    restatements.store_lines(store, frame(spark, lines, "invoice_lines"))
+    for number in range(20):
+        before = set(restatements.current_lines(store).inputFiles())
+        revision = line(invoice_no=str(number), units=2, revision=1, voided=False)
+        restatements.apply_restatements(store, frame(spark, [revision], "restated_lines"))
+        assert len(before - set(restatements.current_lines(store).inputFiles())) == 1
+    current = restatements.current_lines(store)
+    assert "Exchange" not in plan_of(current)
+    expected = [(str(number), 2 if number < 20 else 1) for number in range(400)]
+    assert_same_rows(current.select("invoice_no", "units"), expected)
+
+
+@concurrent
+def test_compaction_keeps_every_row_and_can_be_repeated(spark, tmp_path):
+    arrivals = [datetime(2023, 1, 1 + i % 10, tzinfo=UTC) for i in range(5000)]
+    rows = [line(description=str(i % 999), received_at=t) for i, t in enumerate(arrivals)]
+    rows += [line(invoice_date=None, unit_price=float("nan"), country=None)] * 2
+    lines, store = frame(spark, rows, "invoice_lines"), Store(spark, str(tmp_path))
+    compaction.store_by_arrival_day(store, lines)
+    january = list(tmp_path.rglob("invoice_month=2023-01/part-*"))
+    target = sum(file.stat().st_size for file in january) // 3 + 1
+
+    assert len(january) == 10 and compaction.compact(store, compaction.INVOICE_TABLE, target) == 1
+    assert len(store.read(compaction.INVOICE_TABLE, ["2023-01"]).inputFiles()) in (2, 3)
+    for rewritten in (1, 0):
+        assert compaction.compact(store, compaction.INVOICE_TABLE) == rewritten
+        assert_same_rows(store.read(compaction.INVOICE_TABLE).drop("invoice_month"), rows_of(lines))

@@ -41,6 +41,15 @@ def finite_amount() -> Column:
     return F.when(is_finite(amount), amount)
 
 
+def magnitude(amount: ColumnOrName) -> Column:
+    """Class finite amounts by size: 0 below 256, then one class for each further factor of 256.
+
+    Sums from which amounts will be subtracted again are kept per class. Taking out a bar code that
+    was typed as a quantity then leaves no rounding error in the ordinary amounts.
+    """
+    return F.floor(F.log2(F.greatest(F.abs(amount), F.lit(1.0))) / 8).cast("int")
+
+
 def money(amount: ColumnOrName) -> Column:
     """Round away the noise that depends on the order in which doubles were added."""
     return F.round(amount, MONEY_PLACES)

@@ -1,6 +1,6 @@
 """Loading CSV deliveries into a typed table, so that reports need not parse text again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_time, month_label, utc_day
@@ -15,17 +15,22 @@ from tillroll.workspace import materialize, new_folder
 NO_MONTH = "none"
 
 LINES = Table(
-    "lines", f"{LINE_PLACE}, {TYPED_LINE}, invoice_month string", partition_by=("invoice_month",)
+    "lines", f"{LINE_PLACE}, {TYPED_LINE}, invoice_month string", partition_by="invoice_month"
 )
 QUARANTINE = Table("quarantine", f"{LINE_PLACE}, line_text string")
 LOADED_FILES = Table("loaded_files", "file_id bigint, delivered_at timestamp, line_count bigint")
 
 
+def invoice_month() -> Column:
+    """The month of a valid invoice date as `yyyy-MM`, or else `NO_MONTH`."""
+    return F.coalesce(month_label(utc_day(invoice_time("invoice_date"))), F.lit(NO_MONTH))
+
+
 def sort_out(delivered: DataFrame) -> dict[Table, DataFrame]:
     """Divide delivered lines into typed lines and short ones; headers go to neither."""
-    month = F.coalesce(month_label(utc_day(invoice_time("invoice_date"))), F.lit(NO_MONTH))
     typed = parse_lines(delivered, [*PLACE_COLUMNS, *LINE_COLUMNS])
-    return {LINES: typed.withColumn("invoice_month", month), QUARANTINE: short_lines(delivered)}
+    typed = typed.withColumn("invoice_month", invoice_month())
+    return {LINES: typed, QUARANTINE: short_lines(delivered)}
 
 
 def load_deliveries(store: Store, delivered: DataFrame) -> int:

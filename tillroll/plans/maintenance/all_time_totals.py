@@ -1,27 +1,34 @@
 """All-time product and customer totals: those of earlier runs plus the lines that came since."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import content_hash
 from tillroll.functions.dates import utc_day
-from tillroll.operators.totals import RANKED_TOTALS, labelled
+from tillroll.functions.text import trimmed
+from tillroll.operators.admission import drop_blank_keys
+from tillroll.operators.skew import lookup_join
+from tillroll.operators.totals import RANKED_TOTALS
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import read_table
 from tillroll.sources.tsv import parse_totals
-from tillroll.workspace import new_folder
+from tillroll.workspace import materialize, new_folder, scratch_scope
 
 # Saved totals may each fill 64 bits, so their sums are kept wider.
 _WIDE = "decimal(38, 0)"
 
-_UP_TO = "received-up-to-"
-
 TOTALS = Table(
     "totals",
     f"report string, key string, saved_total {_WIDE}, added_total bigint",
     key=("report", "key"),
 )
+_DAYS = Table("arrival_days", f"day date, lines bigint, checksum {_WIDE}", key=("day",))
+_ADDED = Table(
+    "added_per_day",
+    "day date, report string, key string, added bigint, month date",
+    key=("day",),
+    partition_by="month",
+)
 
 
 def start_totals(store: Store, saved: DataFrame) -> None:
@@ -38,45 +45,65 @@ def start_totals(store: Store, saved: DataFrame) -> None:
 
 def merge_lines(store: Store, lines: DataFrame, batch: str) -> None:
     """Add a named batch of lines, writing only the keys it changes. A known name is skipped."""
-    if store.has(batch):
-        return
-    per_report = [
-        labelled(total(lines)).toDF("key", "new").withColumn("report", F.lit(report))
-        for report, total in RANKED_TOTALS.items()
-    ]
-    new = reduce(DataFrame.union, per_report).groupBy(*TOTALS.key).agg(F.sum("new").alias("new"))
-    merged = new.join(store.read(TOTALS), list(TOTALS.key), "left").select(
-        *TOTALS.key,
-        F.coalesce("saved_total", F.lit(0).cast(_WIDE)).alias("saved_total"),
-        (F.coalesce("added_total", F.lit(0)) + F.col("new")).alias("added_total"),
-    )
-    store.commit({TOTALS: merged}, batch)
+    if not store.has(batch):
+        store.commit({TOTALS: _added_to_totals(store, _contributions(lines))}, batch)
 
 
 def merge_arrivals(store: Store, lines: DataFrame) -> None:
-    """Merge the lines received since the last call, a backlog in one batch per year.
+    """Merge whatever has changed in the table `lines` since the last call, a year per batch.
 
-    A batch is named for its latest arrival, so the store itself knows where to go on.
+    Each arrival day is remembered with its row count, a checksum and what it added. A day whose
+    lines differ is totalled again and replaces its earlier self, so a line counts whatever time it
+    is stamped with. A day that has left the table keeps what it added.
     """
-    received = F.col("received_at")
+    lines = lines.withColumn("day", utc_day("received_at"))
+    checksum = F.sum(content_hash("description", "units", "customer_id").cast(_WIDE))
+    days = lines.groupBy("day").agg(F.count("*").alias("lines"), checksum.alias("checksum"))
+    changed = materialize(days.join(store.read(_DAYS), _DAYS.columns, "anti"))
+    month = F.trunc("day", "month").alias("month")
+    waiting = changed.groupBy(F.year("day")).agg(F.collect_set(month.cast("string")))
+    for year, months in sorted(waiting.collect()):
+        with scratch_scope(store.spark):
+            due = changed.where(F.year("day") == year)
+            new = _contributions(lookup_join(lines, due.select("day"), "day", "semi"), "day")
+            old = store.read(_ADDED, months, due.select("day")).withColumnRenamed("added", "before")
+            both = new.unionByName(old, allowMissingColumns=True).groupBy("day", *TOTALS.key)
+            sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("added", "before")]
+            added = materialize(both.agg(*sums).select("*", month))
+            growth = added.withColumn("added", F.col("added") - F.col("before"))
+            store.commit({TOTALS: _added_to_totals(store, growth), _ADDED: added, _DAYS: due})
+
+
+def _contributions(lines: DataFrame, *keep: str) -> DataFrame:
+    """What each line has `added` to a `key` of each `report`."""
+
+    def entry(report: str, key: str, added: Column) -> Column:
+        columns = F.lit(report).alias("report"), trimmed(key).alias("key"), added.alias("added")
+        return F.struct(*columns)
+
+    entries = F.array(
+        entry("products", "description", F.col("units")),
+        entry("customers", "customer_id", F.lit(1)),
+    )
+    return drop_blank_keys(lines.select(*keep, F.inline(entries)), "key").where(F.col("added") > 0)
 
-    def waiting() -> DataFrame:
-        ends = [int(b.removeprefix(_UP_TO)) for b in store.batches() if b.startswith(_UP_TO)]
-        return lines.where(received > F.timestamp_micros(F.lit(max(ends)))) if ends else lines
 
-    years = waiting().groupBy(F.year(utc_day(received))).agg(F.unix_micros(F.max(received)))
-    for _, end in sorted(years.collect()):
-        batch = waiting().where(received <= F.timestamp_micros(F.lit(end)))
-        merge_lines(store, batch, f"{_UP_TO}{end}")
+def _added_to_totals(store: Store, contributions: DataFrame) -> DataFrame:
+    """The rows of `TOTALS` that change. `saved_total` is null for a key that no run saved."""
+    new = contributions.groupBy(*TOTALS.key).agg(F.sum("added").alias("new"))
+    merged = new.where(F.col("new") != 0).join(store.read(TOTALS), list(TOTALS.key), "left")
+    return merged.withColumn("added_total", F.coalesce("added_total", F.lit(0)) + F.col("new"))
 
 
 def current_totals(store: Store) -> DataFrame:
     """The stored totals and their sum; a figure that does not fit 64 bits is null."""
-    return store.read(TOTALS).select(
+    totals = store.read(TOTALS).where(F.isnotnull("saved_total") | (F.col("added_total") > 0))
+    saved = F.coalesce("saved_total", F.lit(0))
+    return totals.select(
         *TOTALS.key,
-        F.col("saved_total").try_cast("bigint").alias("saved_total"),
+        saved.try_cast("bigint").alias("saved_total"),
         "added_total",
-        (F.col("saved_total") + F.col("added_total")).try_cast("bigint").alias("total"),
+        (saved + F.col("added_total")).try_cast("bigint").alias("total"),
     )
 
 

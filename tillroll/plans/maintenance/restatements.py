@@ -4,21 +4,32 @@ A revision gives all lines of its invoice anew, or voids the invoice. The highes
 whenever it arrived.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_if
-from tillroll.functions.numbers import money_sum
+from tillroll.functions.numbers import magnitude, money_sum
 from tillroll.operators.admission import country_amounts, dated_sums
 from tillroll.operators.skew import lookup_join
 from tillroll.schemas import LINE_COLUMNS, TYPED_LINE
 from tillroll.sources.store import Store, Table
-from tillroll.sources.tables import read_table
-from tillroll.workspace import materialize, new_folder
+from tillroll.sources.tables import edition_of, read_table
+from tillroll.workspace import materialize, new_folder, stored_bytes
+
+# Invoices are hashed into parts of about this size, and a correction rewrites only its own part.
+PART_BYTES = 128 << 20
+_FEWEST_PARTS = 32
+_PARTS = "parts-"
 
 # `revision` is null on original lines. A voided invoice keeps one row, so that an older revision
 # that arrives afterwards cannot bring it back.
-LINES = Table("lines", f"{TYPED_LINE}, revision int, voided boolean", key=("invoice_no",))
+LINES = Table(
+    "lines",
+    f"{TYPED_LINE}, revision int, voided boolean, part int",
+    key=("invoice_no",),
+    partition_by="part",
+    rewrite=True,
+)
 
 # `corrections` is a checksum of the revisions in a figure. Unlike a large sum of doubles, it comes
 # out the same on every run, so it can tell which figures need to be replaced.
@@ -26,17 +37,21 @@ _CHECKSUM = "decimal(38, 0)"
 MONTHLY_REVENUE = Table(
     "monthly_revenue",
     f"country string, line_count bigint, revenue double, corrections {_CHECKSUM}, month_start date",
-    key=("month_start",),
-    partition_by=("month_start",),
+    partition_by="month_start",
+)
+_ORIGINAL_SUMS = Table(
+    "original_sums", "country string, month_start date, magnitude int, lines bigint, amount double"
 )
+_EDITION = "edition-"
 
 _CELL = ["country", "month_start"]
 
 
-def latest_revisions(restated: DataFrame) -> DataFrame:
+def latest_revisions(restated: DataFrame, *within: str) -> DataFrame:
     """Per restated invoice, its highest `revision` and whether any row of that is `voided`."""
     latest = F.max(F.struct("revision", "voided")).alias("latest")
-    return restated.groupBy("invoice_no").agg(latest).select("invoice_no", "latest.*")
+    keys = ["invoice_no", *within]
+    return restated.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 def _lines_of(revisions: DataFrame, restated: DataFrame) -> DataFrame:
@@ -45,27 +60,35 @@ def _lines_of(revisions: DataFrame, restated: DataFrame) -> DataFrame:
     return lookup_join(restated, standing, standing.columns, "semi")
 
 
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("invoice_no"), F.lit(parts)).cast("int")
+
+
 def store_lines(store: Store, lines: DataFrame) -> None:
-    """Begin an empty store with the original invoice lines."""
+    """Begin an empty store with the original invoice lines. Their size sets the number of parts."""
     if store.is_empty():
-        original = {"revision": F.lit(None).cast("int"), "voided": F.lit(False)}
-        store.commit({LINES: lines.withColumns(original)})
+        parts = max(stored_bytes(lines) // PART_BYTES, _FEWEST_PARTS)
+        added = {"revision": F.lit(None).cast("int"), "voided": F.lit(False), "part": _part(parts)}
+        store.commit({LINES: lines.withColumns(added)}, f"{_PARTS}{parts}")
 
 
 def apply_restatements(store: Store, restated: DataFrame) -> int:
     """Replace, insert and delete whole invoices in one commit, and return how many changed.
 
     Revisions no newer than the stored one are ignored, so batches may repeat or come in any order.
+    Only the parts of the restated invoices are read, and only those that change are written.
     """
+    part = _part(int(store.batches()[0].removeprefix(_PARTS)))
+    revisions = materialize(latest_revisions(restated))
+    parts = [number for (number,) in revisions.select(part).distinct().collect()]
     applied = (
-        store.read(LINES)
+        store.read(LINES, parts)
         .where(F.col("revision").isNotNull())
         .groupBy("invoice_no")
         .agg(F.max("revision").alias("applied"))
     )
     newer = materialize(
-        latest_revisions(restated)
-        .join(applied, "invoice_no", "left")
+        revisions.join(applied, "invoice_no", "left")
         .where(F.isnull("applied") | (F.col("revision") > F.col("applied")))
         .drop("applied")
     )
@@ -73,7 +96,7 @@ def apply_restatements(store: Store, restated: DataFrame) -> int:
     if changed:
         voids = newer.where("voided")
         rows = _lines_of(newer, restated).unionByName(voids, allowMissingColumns=True)
-        store.commit({LINES: rows})
+        store.commit({LINES: rows.withColumn("part", part)})
     return changed
 
 
@@ -83,58 +106,78 @@ def current_lines(store: Store) -> DataFrame:
     return standing.select(*LINE_COLUMNS, F.coalesce("revision", F.lit(0)).alias("revision"))
 
 
-def restatement_effects(lines: DataFrame, restated: DataFrame) -> DataFrame:
-    """Per country and month, the lines kept, removed and added, and revenue before and after."""
+def refresh_monthly_revenue(
+    store: Store, lines: DataFrame, restated: DataFrame, edition: str = ""
+) -> DataFrame:
+    """Bring the stored report in line with all restatements, and return the affected figures.
+
+    All of `lines` is totalled only once for each `edition` of it. From then on, a figure is its
+    stored original less the lines of the restated invoices, plus those of their revisions.
+    """
+    editions = [batch for batch in store.batches() if batch.startswith(_EDITION)]
+    if editions[-1:] != [_EDITION + edition]:
+        original = materialize(_sums(lines.withColumn("change", F.lit("original"))))
+        uncorrected = _report(store, _effects(original.withColumn("corrections", F.lit(0))))
+        tables = {_ORIGINAL_SUMS: original, MONTHLY_REVENUE: uncorrected}
+        store.commit(tables, _EDITION + edition, replace_parts=True)
+
     revisions = materialize(latest_revisions(restated))
-    marks = revisions.select("invoice_no", "revision", F.lit("removed").alias("change"))
-    old = lookup_join(lines.select(*LINE_COLUMNS), marks, "invoice_no", "left")
-    new = _lines_of(revisions, restated).withColumn("change", F.lit("added")).select(*old.columns)
-    counted = country_amounts(old.fillna({"change": "kept"}).unionByName(new))
-    change = F.col("change")
-    checksum = F.when(change != "kept", F.xxhash64("invoice_no", "revision")).otherwise(0)
+    removed = lookup_join(lines, revisions, "invoice_no").withColumn("change", F.lit("removed"))
+    added = _lines_of(revisions, restated).withColumn("change", F.lit("added"))
+    checksum = F.xxhash64("invoice_no", "revision").cast(_CHECKSUM)
+    changes = _sums(removed.unionByName(added), corrections=checksum)
+    original = store.read(_ORIGINAL_SUMS).withColumn("change", F.lit("original"))
+    effects = materialize(_effects(changes.unionByName(original, allowMissingColumns=True)))
+
+    report = _report(store, effects)
+    months = materialize(report.where("differs").select("month_start").distinct())
+    if not months.isEmpty():
+        changed = lookup_join(report, months, "month_start", "semi")
+        store.commit({MONTHLY_REVENUE: changed}, replace_parts=True)
+    affected = effects.where(F.col("removed_lines") + F.col("added_lines") > 0)
+    return affected.drop("line_count", "corrections")
+
+
+def _sums(lines: DataFrame, **values: Column) -> DataFrame:
+    """The counted `lines` and their `amount` per country, month, `change` and `magnitude`."""
+    counted = country_amounts(lines).withColumn("magnitude", magnitude("amount"))
+    per_date = dated_sums(counted, "country", "change", "magnitude", amount="amount", **values)
+    sums = [F.sum(name).alias(name) for name in ("lines", "amount", *values)]
+    return per_date.groupBy(*_CELL, "change", "magnitude").agg(*sums)
+
+
+def _effects(sums: DataFrame) -> DataFrame:
+    """Per country and month, the lines removed and added, and the revenue before and after."""
+    per_change = [
+        sum_if(F.col("change") == change, value).alias(f"{change}_{value}")
+        for change in ("original", "removed", "added")
+        for value in ("lines", "amount")
+    ]
+    corrections = F.coalesce(F.sum("corrections"), F.lit(0)).cast(_CHECKSUM).alias("corrections")
+    kept_lines = F.col("original_lines") - F.col("removed_lines")
+    kept = F.when(kept_lines > 0, F.col("original_amount") - F.col("removed_amount")).otherwise(0)
     return (
-        dated_sums(counted, "country", "change", amount="amount", checksum=checksum.cast(_CHECKSUM))
+        sums.groupBy(*_CELL, "magnitude")
+        .agg(*per_change, corrections)
         .groupBy(*_CELL)
         .agg(
-            sum_if(change == "kept", "lines").alias("kept_lines"),
-            sum_if(change == "removed", "lines").alias("removed_lines"),
-            sum_if(change == "added", "lines").alias("added_lines"),
-            money_sum(F.when(change != "added", F.col("amount"))).alias("revenue_before"),
-            money_sum(F.when(change != "removed", F.col("amount"))).alias("revenue_after"),
-            F.sum("checksum").alias("corrections"),
+            F.sum("removed_lines").alias("removed_lines"),
+            F.sum("added_lines").alias("added_lines"),
+            money_sum("original_amount").alias("revenue_before"),
+            money_sum(kept + F.col("added_amount")).alias("revenue_after"),
+            F.sum(kept_lines + F.col("added_lines")).alias("line_count"),
+            corrections,
         )
     )
 
 
-def refresh_monthly_revenue(store: Store, lines: DataFrame, restated: DataFrame) -> DataFrame:
-    """Bring the stored report in line with all restatements, and return the affected figures.
-
-    An empty store first gets the report as it was before any restatement.
-    """
-    effects = materialize(restatement_effects(lines, restated))
-
-    def report(changed_lines: str, revenue: str) -> DataFrame:
-        line_count = (F.col("kept_lines") + F.col(changed_lines)).alias("line_count")
-        return effects.select(*_CELL, line_count, F.col(revenue).alias("revenue"), "corrections")
-
-    if store.is_empty():
-        original = report("removed_lines", "revenue_before").where(F.col("line_count") > 0)
-        uncorrected = F.lit(0).cast(_CHECKSUM)
-        store.commit({MONTHLY_REVENUE: original.withColumn("corrections", uncorrected)})
-    _replace_affected_months(store, report("added_lines", "revenue_after"))
-    affected = effects.where(F.col("removed_lines") + F.col("added_lines") > 0)
-    return affected.drop("kept_lines", "corrections")
-
-
-def _replace_affected_months(store: Store, report: DataFrame) -> None:
-    """Rewrite the months whose lines or corrections changed. A figure without lines becomes 0."""
+def _report(store: Store, effects: DataFrame) -> DataFrame:
+    """The report after `effects`, and where it `differs`. A figure that lost its lines is 0."""
     stored = store.read(MONTHLY_REVENUE).select(*_CELL, "line_count", "corrections")
     stored = stored.toDF(*_CELL, "had_lines", "had_corrections")
-    cells = report.join(stored, _CELL, "full").fillna(0)
-    changed = F.struct("line_count", "corrections") != F.struct("had_lines", "had_corrections")
-    months = materialize(cells.where(changed).select("month_start").distinct())
-    if not months.isEmpty():
-        store.commit({MONTHLY_REVENUE: lookup_join(cells, months, "month_start", "semi")})
+    cells = effects.withColumnRenamed("revenue_after", "revenue").join(stored, _CELL, "full")
+    differs = F.struct("line_count", "corrections") != F.struct("had_lines", "had_corrections")
+    return cells.fillna(0).withColumn("differs", differs)
 
 
 def upsert_restated_invoices(
@@ -151,8 +194,7 @@ def refresh_restated_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Correct the stored monthly revenue report and show which figures are affected."""
-    return refresh_monthly_revenue(
-        Store(spark, output or new_folder(spark, "monthly-revenue")),
-        read_table(spark, data_dir, "invoice_lines"),
-        read_table(spark, data_dir, "restated_lines"),
-    )
+    store = Store(spark, output or new_folder(spark, "monthly-revenue"))
+    lines = read_table(spark, data_dir, "invoice_lines")
+    restated = read_table(spark, data_dir, "restated_lines")
+    return refresh_monthly_revenue(store, lines, restated, edition_of(lines))

@@ -2,15 +2,19 @@
 
 Each batch is written to new folders and then made visible by one empty marker file:
 
-    <root>/<table>/version=3/attempt=<id>/...parquet
+    <root>/<table>/version=3/attempt=<id>/<column>=<part>/...parquet
     <root>/_commits/00000003-<id>-<batch name>
 
 A stopped batch leaves no marker, so readers never see it and it can simply be run again. Nothing
 is overwritten, renamed or removed. A store takes one writer at a time.
+
+Each part of a table has its own stack of folders. A batch may merge the top of a stack into one
+folder, `attempt=<id>-<level>`, which stands for all folders of lower levels directly below it.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -20,26 +24,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import folders
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import lookup_join, rebalance
 from tillroll.sources.tables import empty_table
 from tillroll.workspace import materialize
 
-# Keyed tables are written in full this often, which bounds the changes that a reader must apply.
-SNAPSHOT_EVERY = 16
+# This many folders of one level become one of the next. So both the folders that a reader opens
+# and the times that a row is rewritten grow only with the logarithm of the number of batches.
+MERGE_EVERY = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table in a store.
+    """A table in a store, divided into parts by the column `partition_by`.
 
     Without `key`, every batch appends. With it, a batch replaces all rows of the keys it holds
-    and leaves the other keys alone; only the first batch may hold null keys.
+    and leaves the other keys alone. A key must stay in its part, and only a part's first batch may
+    hold null keys. With `rewrite`, a batch writes its parts anew, so that reading is a plain scan.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
+    rewrite: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -53,6 +60,12 @@ class _Commit(NamedTuple):
     batch: str
 
 
+class _Layer(NamedTuple):
+    part: str
+    level: int
+    folder: str
+
+
 class Store:
     """A folder of tables that every batch changes together."""
 
@@ -61,6 +74,7 @@ class Store:
         self.root = root
         self._markers = f"{root}/_commits"
         self._known: list[_Commit] = []
+        self._listed: dict[str, list[_Layer]] = {}
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed yet."""
@@ -74,58 +88,114 @@ class Store:
         """Whether a batch of this name has been committed."""
         return batch in self.batches()
 
-    def commit(self, changes: Mapping[Table, DataFrame], batch: str = "") -> None:
-        """Write one batch, which must give rows, if only none, for each of the store's tables."""
+    def commit(
+        self, changes: Mapping[Table, DataFrame], batch: str = "", replace_parts: bool = False
+    ) -> None:
+        """Write one batch of rows for some of the store's tables.
+
+        With `replace_parts`, the rows are the whole new content of the parts that they lie in, and
+        each of their partitions becomes files of its own.
+        """
         commit = _Commit(len(self._commits()), uuid.uuid4().hex, batch)
         for table, rows in changes.items():
-            rows = rows.select(*table.columns)
-            if table.key and commit.version > 0 and commit.version % SNAPSHOT_EVERY == 0:
-                rows = materialize(rows)
-                keys = materialize(rows.select(*table.key).distinct())
-                rows = lookup_join(self.read(table), keys, table.key, "anti").unionByName(rows)
-            rows.write.partitionBy(*table.partition_by).parquet(self._folder(table, commit))
+            stacks, folder = self._stacks(table), self._folder(table, commit)
+            if replace_parts:
+                _write(rows, table, f"{folder}-{_level_above(stacks.values())}")
+            else:
+                _write(rebalance(rows.select(*table.columns), table.partition_by), table, folder)
+                self._merge(table, folder, stacks)
         if len(self._commits()) != commit.version:
             raise RuntimeError(f"Another writer changed {self.root} while this batch was written")
         marker = f"{commit.version:08d}-{commit.attempt}-{quote(batch, safe='')}"
         folders.create_marker(self.spark, f"{self._markers}/{marker}")
         self._known = [*self._known, commit]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the latest commit; later commits do not change the returned frame."""
-        commits = self._in_use(table)
-        if not commits:
-            return empty_table(self.spark, table.schema)
-        rows = self._latest(table, commits) if table.key else self._scan(table, commits)
-        return rows.select(*table.columns)
+    def read(
+        self, table: Table, parts: Collection | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as of the latest commit; later commits do not change the returned frame.
+
+        Given the values of some `parts`, no other folder is opened. Given the stored distinct rows
+        `among`, only rows that equal one of them in its columns are kept, before any shuffle.
+        """
+        stacks = self._stacks(table)
+        names = stacks if parts is None else {f"{table.partition_by}={part}" for part in parts}
+        return self._resolve(table, [stacks[name] for name in names if name in stacks], among)
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """The versions that no new reader needs, for whoever decides how long to keep them."""
-        commits = self._in_use(table)
-        oldest = commits[0].version if commits else 0
-        return [f"{self.root}/{table.name}/version={version}" for version in range(oldest)]
-
-    def _in_use(self, table: Table) -> list[_Commit]:
-        """All commits or, for a keyed table, those from its latest full snapshot on."""
-        commits = self._commits()
-        snapshot = (len(commits) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-        return commits[snapshot:] if table.key else commits
-
-    def _latest(self, table: Table, commits: Sequence[_Commit]) -> DataFrame:
-        snapshot, *later = commits
-        rows = self._scan(table, [snapshot])
-        if not later:
-            return rows
-        changes = self._scan(table, later)
-        newest = materialize(changes.groupBy(*table.key).agg(F.max("version").alias("version")))
-        unchanged = lookup_join(rows, newest.select(*table.key), table.key, "anti")
-        return unchanged.unionByName(lookup_join(changes, newest, newest.columns, "semi"))
-
-    def _scan(self, table: Table, commits: Sequence[_Commit]) -> DataFrame:
-        return (
-            self.spark.read.schema(f"{table.schema}, version int, attempt string")
-            .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*[self._folder(table, commit) for commit in commits])
-        )
+        """The folders that no new reader needs, for whoever decides how long to keep them."""
+        in_use = {layer for stack in self._stacks(table).values() for layer in stack}
+        return [layer.folder for layer in self._history(table) if layer not in in_use]
+
+    def _merge(self, table: Table, folder: str, stacks: Mapping[str, list[_Layer]]) -> None:
+        """Merge the new layers in `folder` with those below them, where that is due."""
+        due = defaultdict(list)
+        for new in self._layers(table, folder, level=0) if stacks else []:
+            stack, level, depth = [*stacks.get(new.part, []), new], 0, 1
+            while sum(layer.level == level for layer in stack[:-depth]) >= MERGE_EVERY - 1:
+                level += 1
+                depth = sum(layer.level < level for layer in stack)
+            if table.rewrite:
+                level, depth = _level_above(stacks.values()), len(stack)
+            if depth > 1:
+                due[level].append(stack[-depth:])
+        for level, tops in due.items():
+            merged = rebalance(self._resolve(table, tops), table.partition_by)
+            _write(merged, table, f"{folder}-{level}")
+
+    def _resolve(
+        self, table: Table, stacks: Sequence[list[_Layer]], among: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(layers: Iterable[_Layer]) -> DataFrame:
+            schema = f"{table.schema}, version int, attempt string"
+            if not (paths := [layer.folder for layer in layers]):
+                return empty_table(self.spark, schema)
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
+            rows = reader.parquet(*paths)
+            return rows if among is None else lookup_join(rows, among, among.columns, "semi")
+
+        changed = [stack for stack in stacks if table.key and len(stack) > 1]
+        plain = (stack for stack in stacks if not table.key or len(stack) == 1)
+        rows = scan(layer for stack in plain for layer in stack)
+        if changed:
+            later = scan(layer for stack in changed for layer in stack[1:])
+            newest = materialize(later.groupBy(*table.key).agg(F.max("version").alias("version")))
+            first = scan(stack[0] for stack in changed)
+            rows = rows.unionByName(lookup_join(first, newest.drop("version"), table.key, "anti"))
+            rows = rows.unionByName(lookup_join(later, newest, newest.columns, "semi"))
+        return rows.select(*table.columns)
+
+    def _stacks(self, table: Table) -> dict[str, list[_Layer]]:
+        """Each part's layers in use, oldest first."""
+        stacks: dict[str, list[_Layer]] = {}
+        for layer in self._history(table):
+            stack = stacks.setdefault(layer.part, [])
+            while stack and stack[-1].level < layer.level:
+                stack.pop()
+            stack.append(layer)
+        return stacks
+
+    def _history(self, table: Table) -> list[_Layer]:
+        """All committed layers. A commit never changes, so its folders are listed only once."""
+        history = []
+        for commit in self._commits():
+            folder = self._folder(table, commit)
+            if folder not in self._listed:
+                version, _, attempt = folder.rpartition("/")
+                self._listed[folder] = [
+                    layer
+                    for name in folders.list_names(self.spark, version)
+                    if name.startswith(attempt)
+                    for layer in self._layers(table, f"{version}/{name}", name.partition("-")[2])
+                ]
+            history += self._listed[folder]
+        return history
+
+    def _layers(self, table: Table, folder: str, level: int | str) -> list[_Layer]:
+        parts = [""]
+        if table.partition_by:
+            parts = [name for name in folders.list_names(self.spark, folder) if "=" in name]
+        return [_Layer(part, int(level or 0), f"{folder}/{part}") for part in parts]
 
     def _folder(self, table: Table, commit: _Commit) -> str:
         return f"{self.root}/{table.name}/version={commit.version}/attempt={commit.attempt}"
@@ -135,3 +205,11 @@ class Store:
             parts = (name.split("-", 2) for name in folders.list_names(self.spark, self._markers))
             self._known = [_Commit(int(n), attempt, unquote(batch)) for n, attempt, batch in parts]
         return self._known
+
+
+def _level_above(stacks: Iterable[list[_Layer]]) -> int:
+    return 1 + max((stack[0].level for stack in stacks), default=0)
+
+
+def _write(rows: DataFrame, table: Table, folder: str) -> None:
+    rows.select(*table.columns).write.parquet(folder, partitionBy=table.partition_by)

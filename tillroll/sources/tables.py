@@ -17,6 +17,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def edition_of(table: DataFrame) -> str:
+    """A name for a table as it was read, which changes with the name, size or time of any file."""
+    traits = ("file_path", "file_size", "file_modification_time")
+    stamp = F.xxhash64(*[f"_metadata.{trait}" for trait in traits])
+    return str(table.select(stamp.alias("stamp")).distinct().agg(F.bit_xor("stamp")).first()[0])
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:

@@ -5,5 +5,6 @@ Each has a `start_...` function that takes a stream and an output folder, and a
 on the same folder, a job goes on where it stopped, without losing or repeating a line.
 
 Lines may arrive weeks late and all of them count, so no job sets a watermark. Running totals live
-in Spark's state store; history that grows with the lines lives in tables divided by month.
+in Spark's state store; history that grows with the lines lives in tables divided by day, of which a
+batch reads only the days in its reach, and keeps only the rows of its own keys.
 """

@@ -1,16 +1,15 @@
 """Customer activity and buying sessions kept current from a stream."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import MINUTE, seconds_between
+from tillroll.functions.dates import DAY, MINUTE, seconds_between, utc_day
 from tillroll.functions.text import has_text
 from tillroll.operators.admission import dated_sums, drop_blank_keys, with_sale_time
-from tillroll.operators.skew import lookup_join
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import stream_table
-from tillroll.streaming.sinks import commit_batches, upsert_batches
+from tillroll.streaming.sinks import commit_batches, history_around, upsert_batches
 from tillroll.workspace import materialize, new_folder
 
 SESSION_GAP = 30 * MINUTE
@@ -21,11 +20,15 @@ CUSTOMERS = Table(
     "last_country string",
     key=("customer_id",),
 )
+# A session lies in the part of the day on which it starts. The rare one that lasts over a day could
+# reach any later day from there, and lies in a part that every batch reads.
+_LONG_SESSIONS = "long"
 _SESSIONS = Table(
     "sessions",
     "customer_id string, session_start timestamp, session_end timestamp, line_count bigint, "
-    "units_sold bigint, superseded boolean",
-    key=("customer_id", "session_start"),
+    "units_sold bigint, superseded boolean, day string",
+    key=("customer_id", "session_start", "day"),
+    partition_by="day",
 )
 
 
@@ -55,7 +58,11 @@ def start_sessions(lines: DataFrame, output: str, interval: str | None = None) -
 
 def read_sessions(store: Store) -> DataFrame:
     """The current sessions, also those that a further line could still extend."""
-    return store.read(_SESSIONS).where(~F.col("superseded")).drop("superseded")
+    return _standing(store.read(_SESSIONS))
+
+
+def _standing(sessions: DataFrame) -> DataFrame:
+    return sessions.where(~F.col("superseded")).drop("superseded", "day")
 
 
 def _changed_sessions(store: Store, activity: DataFrame) -> dict[Table, DataFrame]:
@@ -74,19 +81,30 @@ def _changed_sessions(store: Store, activity: DataFrame) -> dict[Table, DataFram
         F.lit(True).alias("is_new"),
     )
     day = ["customer_id", "sale_date"]
-    new = materialize(_merged(_with_start(minutes, day), day).drop("sale_date"))
+    new = materialize(_merged(_with_start(minutes, day), day))
 
-    stored = read_sessions(store).withColumn("is_new", F.lit(False))
+    stored = history_around(store, _SESSIONS, new, ["customer_id"], before=2, after=1)
     if not store.is_empty():
         customers = materialize(new.select("customer_id").distinct())
-        stored = lookup_join(stored, customers, "customer_id", "semi")
-    pieces = _with_start(new.unionByName(stored), ["customer_id"])
+        stored = materialize(stored.union(store.read(_SESSIONS, [_LONG_SESSIONS], customers)))
+    stored = _standing(stored).withColumn("is_new", F.lit(False))
+    pieces = _with_start(new.drop("sale_date").unionByName(stored), ["customer_id"])
+
+    whole = Window.partitionBy("customer_id", "start")
+    part, new_part = _part("session_start", "session_end"), _part("start", "end")
+    moved = (F.col("start") != F.col("session_start")) | (part != new_part)
+    ended = pieces.withColumn("end", F.max("session_end").over(whole))
+    gone = ended.where(~F.col("is_new") & moved)
     changed = _merged(pieces, ["customer_id"]).where("is_new")
-    absorbed = pieces.where(~F.col("is_new") & (F.col("start") != F.col("session_start")))
     rows = changed.withColumn("superseded", F.lit(False)).unionByName(
-        absorbed.drop("start").withColumn("superseded", F.lit(True))
+        gone.drop("start", "end").withColumn("superseded", F.lit(True))
     )
-    return {_SESSIONS: rows}
+    return {_SESSIONS: rows.withColumn("day", part)}
+
+
+def _part(start: str, end: str) -> Column:
+    is_long = seconds_between(start, end) > DAY
+    return F.when(is_long, _LONG_SESSIONS).otherwise(utc_day(start).cast("string"))
 
 
 def _with_start(pieces: DataFrame, within: list[str]) -> DataFrame:

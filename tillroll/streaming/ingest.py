@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.columns import content_hash
 from tillroll.functions.dates import DAY, seconds_between
 from tillroll.operators.admission import with_sale_time
 from tillroll.plans.ingestion import loading
@@ -11,14 +12,18 @@ from tillroll.schemas import LINE_COLUMNS, TYPED_LINE
 from tillroll.sources.store import Store, Table
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.sinks import commit_batches, history_around
-from tillroll.workspace import new_folder
+from tillroll.workspace import materialize, new_folder
 
 # A line that arrives later than this after its own date is set aside for a person to look at.
 ACCEPTED_DELAY = 30 * DAY
 
-DISTINCT_LINES = Table("lines", f"{TYPED_LINE}, month_start date", partition_by=("month_start",))
+DISTINCT_LINES = Table(
+    "lines", f"{TYPED_LINE}, line_hash bigint, sale_date date", partition_by="sale_date"
+)
 SET_ASIDE = Table("set_aside", f"{TYPED_LINE}, received_at timestamp, reason string")
 
+_NUMBERS = ("quantity", "unit_price")
+
 
 def start_csv_ingestion(
     delivered: DataFrame, output: str, interval: str | None = None
@@ -38,10 +43,21 @@ def _first_copies(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
     too_late = seconds_between("sold_at", "received_at") > ACCEPTED_DELAY
     reason = F.when(F.isnull("sold_at"), "undated").when(too_late, "too_late")
     judged = with_sale_time(batch).withColumn("reason", reason)
-    accepted = judged.where(F.isnull("reason"))
-    # Copies share their date, so an earlier copy can only lie in the same month.
-    passed_on = history_around(store, DISTINCT_LINES, accepted, days=0)
-    new = accepted.select(*DISTINCT_LINES.columns).distinct().subtract(passed_on)
+    judged = materialize(judged.withColumn("line_hash", content_hash(*LINE_COLUMNS)))
+    accepted = judged.where(F.isnull("reason")).select(*DISTINCT_LINES.columns)
+    # Copies share their date, so an earlier copy can only lie in the same day.
+    passed_on = history_around(store, DISTINCT_LINES, accepted, ["line_hash"], before=0, after=0)
+    # Grouping turns -0.0 into 0.0, so the numbers are taken from one of the copies.
+    new = (
+        accepted.unionByName(passed_on.withColumn("passed", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*DISTINCT_LINES.columns)
+        .agg(
+            F.count("passed").alias("passed"),
+            *[F.first(name).alias(f"given_{name}") for name in _NUMBERS],
+        )
+        .where(F.col("passed") == 0)
+        .withColumns({name: F.col(f"given_{name}") for name in _NUMBERS})
+    )
     return {DISTINCT_LINES: new, SET_ASIDE: judged.where(F.isnotnull("reason"))}
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import DAY, seconds_between, utc_day
+from tillroll.functions.dates import DAY, seconds_between
 from tillroll.operators.admission import dated, movements, sold
 from tillroll.operators.skew import lookup_join, spread
 from tillroll.sources.store import Store, Table
@@ -16,9 +16,7 @@ WINDOW_DAYS = 7
 LIST_SIZE = 5
 
 DAILY_UNITS = Table(
-    "daily_units",
-    "sale_date date, description string, units bigint, month_start date",
-    partition_by=("month_start",),
+    "daily_units", "description string, units bigint, sale_date date", partition_by="sale_date"
 )
 BEST_SELLERS = Table(
     "best_sellers",
@@ -28,8 +26,9 @@ BEST_SELLERS = Table(
 
 MOVEMENTS = Table(
     "movements",
-    "customer_id string, stock_code string, units int, sold_at timestamp, month_start date",
-    partition_by=("month_start",),
+    "customer_id string, stock_code string, size bigint, is_return boolean, sold_at timestamp, "
+    "sale_date date",
+    partition_by="sale_date",
 )
 QUICK_RETURNS = Table(
     "quick_returns",
@@ -38,6 +37,8 @@ QUICK_RETURNS = Table(
     key=("customer_id", "stock_code", "returned_at", "units_returned"),
 )
 
+_DEAL = ["customer_id", "stock_code", "size"]
+
 
 def start_best_sellers(
     lines: DataFrame, output: str, interval: str | None = None
@@ -48,24 +49,37 @@ def start_best_sellers(
 
 
 def _changed_lists(store: Store, sales: DataFrame) -> dict[Table, DataFrame]:
-    """Units are stored and shuffled per day, a seventh of what windows would take."""
-    per_day = sales.groupBy("month_start", "sale_date", "description")
+    """Units are stored and shuffled per day, a seventh of what windows would take.
+
+    They only ever grow, so a new list holds nothing but products of the old list and of the batch.
+    """
+    per_day = sales.groupBy("sale_date", "description")
     new = materialize(per_day.agg(F.sum("units").alias("units")))
     starts = F.sequence(F.date_sub("sale_date", WINDOW_DAYS - 1), "sale_date")
     window_start = F.explode(starts).alias("window_start")
     changed = materialize(new.select("sale_date").distinct().select(window_start).distinct())
 
-    days = history_around(store, DAILY_UNITS, new, WINDOW_DAYS - 1).unionByName(new)
-    in_windows = spread(days, "description").select("*", window_start)
-    largest_first = Window.partitionBy("window_start").orderBy(F.desc("units_sold"), "description")
-    lists = (
-        lookup_join(in_windows, changed, "window_start", "semi")
+    reach = WINDOW_DAYS - 1
+    days = history_around(store, DAILY_UNITS, new, ["description"], reach, reach).unionByName(new)
+    sums = (
+        spread(days, "description")
+        .select("*", window_start)
         .groupBy("window_start", "description")
         .agg(F.sum("units").alias("units_sold"))
-        .withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") <= LIST_SIZE)
-        .withColumn("rank", F.col("rank").cast("bigint"))
     )
+    largest_first = Window.partitionBy("window_start").orderBy(F.desc("units_sold"), "description")
+
+    def best(rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("rank", F.row_number().over(largest_first))
+        return ranked.where(F.col("rank") <= LIST_SIZE)
+
+    contenders = (
+        lookup_join(best(sums), changed, "window_start", "semi")
+        .unionByName(store.read(BEST_SELLERS, among=changed))
+        .groupBy("window_start", "description")
+        .agg(F.max("units_sold").alias("units_sold"))
+    )
+    lists = best(contenders).withColumn("rank", F.col("rank").cast("bigint"))
     return {DAILY_UNITS: new, BEST_SELLERS: lists}
 
 
@@ -73,33 +87,39 @@ def start_quick_returns(
     lines: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `QUICK_RETURNS` current: returns of exactly what was bought in the day before."""
-    moves = movements(lines).select(*MOVEMENTS.columns, "sale_date")
+    sized = {"size": F.abs(F.col("units").cast("bigint")), "is_return": F.col("units") < 0}
+    moves = movements(lines).withColumns(sized).select(*MOVEMENTS.columns)
     return commit_batches(moves, output, _new_quick_returns, interval)
 
 
 def _new_quick_returns(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
-    """Either side may come first, so a batch is matched with the stored days around it."""
+    """Either side may come first, so a batch is matched with its deals in the days around it.
+
+    A return is written only if it is new itself, or if the purchase that now serves it is.
+    """
     new = materialize(batch)
-    nearby = history_around(store, MOVEMENTS, new, days=1).unionByName(new.drop("sale_date"))
-    nearby = nearby.withColumn("size", F.abs(F.col("units").cast("bigint")))
-    deal = ["customer_id", "stock_code", "size"]
-    is_return = F.col("units") < 0
-    returned = materialize(nearby.where(is_return).select(*deal).distinct())
+    stored = history_around(store, MOVEMENTS, new, _DEAL, before=1, after=1)
+    nearby = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    nearby = nearby if store.is_empty() else materialize(nearby)
+    is_return = F.col("is_return")
+    returned = materialize(nearby.where(is_return).select(*_DEAL).distinct())
 
     # A purchase can serve returns of its own day and the next, so each day is matched by itself.
-    day = utc_day("sold_at")
+    day = F.col("sale_date")
     days_served = F.when(is_return, F.array(day)).otherwise(F.array(day, F.date_add(day, 1)))
-    so_far = Window.partitionBy(*deal, "day").orderBy("sold_at")
+    so_far = Window.partitionBy(*_DEAL, "day").orderBy("sold_at")
     flagged = (
-        lookup_join(nearby, returned, deal, "semi")
-        .distinct()
+        lookup_join(nearby, returned, _DEAL, "semi")
+        .groupBy(*MOVEMENTS.columns)
+        .agg(F.bool_or("is_new").alias("is_new"))
         .withColumn("day", F.explode(days_served))
-        .withColumn("purchased_at", F.max(F.when(~is_return, F.col("sold_at"))).over(so_far))
-        .where(is_return & (seconds_between("purchased_at", "sold_at") <= DAY))
+        .withColumn("bought", F.max(F.when(~is_return, F.struct("sold_at", "is_new"))).over(so_far))
+        .where(is_return & (F.col("is_new") | F.col("bought.is_new")))
+        .where(seconds_between("bought.sold_at", "sold_at") <= DAY)
+        .withColumn("purchased_at", F.col("bought.sold_at"))
         .withColumnsRenamed({"sold_at": "returned_at", "size": "units_returned"})
-        .select(*QUICK_RETURNS.columns)
     )
-    return {MOVEMENTS: new, QUICK_RETURNS: flagged.subtract(store.read(QUICK_RETURNS))}
+    return {MOVEMENTS: new, QUICK_RETURNS: flagged}
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """Exactly-once delivery of a stream's batches to a store."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.sources.store import Store, Table
-from tillroll.workspace import scratch_scope
+from tillroll.workspace import materialize, scratch_scope
 
 BatchChanges = Callable[[Store, DataFrame], Mapping[Table, DataFrame]]
 
@@ -47,15 +47,16 @@ def upsert_batches(
     return commit_batches(totals, output, lambda _, changed: {table: changed}, interval)
 
 
-def history_around(store: Store, table: Table, batch: DataFrame, days: int) -> DataFrame:
-    """The rows of a table divided by month that may lie within `days` of a day in `batch`.
+def history_around(
+    store: Store, table: Table, batch: DataFrame, keys: Sequence[str], before: int, after: int
+) -> DataFrame:
+    """The stored rows with the `keys` of a row in `batch`, from the days around its `sale_date`s.
 
-    A batch so reads only the few months it touches, however long the history is.
+    `table` must be divided by day. The cost follows the batch, however long the history is.
     """
-    history = store.read(table)
     if store.is_empty():
-        return history
-    reach = F.sequence(F.date_sub("sale_date", days), F.date_add("sale_date", days))
+        return store.read(table)
+    reach = F.sequence(F.date_sub("sale_date", before), F.date_add("sale_date", after))
     nearby = batch.select("sale_date").distinct().select(F.explode(reach).alias("day"))
-    months = [month for (month,) in nearby.select(F.trunc("day", "month")).distinct().collect()]
-    return history.where(F.col("month_start").isin(months))
+    days = [day for (day,) in nearby.select(F.col("day").cast("string")).distinct().collect()]
+    return store.read(table, days, among=materialize(batch.select(*keys).distinct()))
