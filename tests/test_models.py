@@ -119,7 +119,7 @@ def test_return_scores_separate_what_came_back(spark, medium_tables):
     assert area_under_curve(scored.return_score, scored.returned) >= 0.6
 
 
-@pytest.mark.parametrize("kind", ["awkward", "medium"])
+@pytest.mark.parametrize("kind", ["awkward", "medium", "large"])
 def test_offers_are_new_complete_and_as_good_as_best_sellers(spark, tables, kind):
     data_dir = tables[kind]
     bought = "SELECT customer_id, stock_code, sale_date FROM purchase_lines WHERE stock_code <> ''"
@@ -139,7 +139,8 @@ def test_offers_are_new_complete_and_as_good_as_best_sellers(spark, tables, kind
         assert sorted(offers[customer].values()) == list(range(1, len(new[:10]) + 1))
         hits += len(later[customer] & offers[customer].keys())
         baseline_hits += len(later[customer] & set(new[:10]))
-    assert hits >= baseline_hits
+    assert (len(history) >= 2000) == (kind == "large")
+    assert hits >= baseline_hits * (1.1 if kind == "large" else 1)
 
 
 @pytest.mark.parametrize(
@@ -209,6 +210,45 @@ def test_categories_follow_the_kind_that_sells_together_and_not_the_colour(spark
     ]
     lines = frame(spark, [*rows, line(stock_code="nameless", description=None)], "invoice_lines")
     expected = [(f"{kind} {n}", kind, 4 - n, n / 6) for kind in kinds for n in (1, 2, 3)]
-    result = categories.categorize_products(lines, categories=3)
+    result = categories.categorize_products(lines)
     placed = result.select("stock_code", "category_name", "rank_in_category", "category_share")
     assert_same_rows(placed, [*expected, ("nameless", "OTHER", 1, 1.0)])
+
+
+def word(kind: str, number: int) -> str:
+    return kind + str(number).translate(str.maketrans("0123456789", "ABCDEFGHIJ"))
+
+
+def test_planted_kinds_are_found_without_their_number_on_any_partitions(spark):
+    chance, rows, designs = random.Random(9), [], []
+    layouts = ["{c} {b} {m} {k}", "{b} {k} {c}", "{m} {k} {b} {c}", "BOX OF 4 {b} {k}, {c}"]
+    for number in range(270):
+        kind = word("KIND", number % 45)
+        kind = f"{word('USE', number % 45)} DISH" if number % 45 < 4 else kind
+        parts = {"k": kind, "b": word("BRAND", number), "m": word("MATERIAL", chance.randrange(8))}
+        layout, colours = chance.choice(layouts), chance.sample(range(20), chance.randint(2, 6))
+        designs.append([(kind, layout.format(c=word("COLOUR", c), **parts)) for c in colours])
+    for invoice in range(1500):
+        for design in chance.sample(designs, 3):
+            for kind, name in chance.sample(design, chance.randint(1, 2)):
+                product = {"stock_code": f"{kind}/{name}", "description": name}
+                rows.append(line(invoice_no=str(invoice), **product))
+
+    lines = frame(spark, rows, "invoice_lines")
+    placed = rows_of(categories.categorize_products(lines))
+    assert np.mean([row[0].startswith(f"{row[3]}/") for row in placed]) >= 0.98
+    assert len({row[2] for row in placed}) == 45
+    assert_same_rows(categories.categorize_products(lines.repartition(5, "invoice_no")), placed)
+
+
+def test_no_shared_word_is_too_rare_to_name_a_category(spark):
+    names = {str(number): word("KIND", number // 2) for number in range(10_000)}
+    rows = [line(invoice_no=code, stock_code=code, description=names[code]) for code in names]
+    placed = categories.categorize_products(frame(spark, rows, "invoice_lines"))
+    assert placed.where("category_name = description").count() == 10_000
+
+
+def test_invoices_of_hundreds_of_lines_are_reviewed_but_few_others(spark, tables):
+    scored = anomalies.unusual_invoices(spark, tables["large"]).toArrow().to_pandas()
+    longest = scored[scored.line_count >= 700]
+    assert len(longest) and longest.needs_review.all() and scored.needs_review.mean() < 0.01

@@ -13,11 +13,14 @@ from tillroll.workspace import materialize
 # The traits of an invoice, named as they are given in `main_reason`.
 TRAITS = ("size", "value", "price", "quantity", "product_mix")
 
+# One in 10,000 invoices with five normal traits scores above this root of a chi-square quantile.
+REVIEW_ABOVE = 25.745**0.5
+
 # Added to every variance, so that a trait that hardly varies cannot dominate the score.
 _VARIANCE_FLOOR = 0.01
 
 
-def score_invoices(lines: DataFrame, review_above: float = 6.0) -> DataFrame:
+def score_invoices(lines: DataFrame, review_above: float = REVIEW_ABOVE) -> DataFrame:
     """Per invoice, how far it lies from the normal one, mainly why, and whether to review it.
 
     The score is the Mahalanobis distance under the traits' means and covariances. It reads like a

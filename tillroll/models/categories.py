@@ -1,15 +1,23 @@
-"""Product categories, learned from the words in descriptions and from joint purchases."""
+"""Kinds of goods, learned from the words in descriptions and from joint purchases.
+
+A name mixes the kind with a colour, a material and the name of a design. Three things tell them
+apart, without a word list and without knowing how many kinds there are:
+
+* The colours of one design sell together, so a colour is not `steady` within baskets.
+* A design's name belongs to one design, whereas a kind or a material is `general` to several.
+* Of the general words in a name, the kind usually comes last: it is the `head`.
+
+All of these are counts per word, so the vocabulary may have any size, and the result does not
+depend on how the lines are partitioned.
+"""
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.models.fitting import with_cluster
 from tillroll.operators.admission import sold
-from tillroll.operators.ordering import with_position
+from tillroll.operators.ordering import numbered, with_position
 from tillroll.operators.skew import lookup_join
-from tillroll.plans.baskets.network import product_links
+from tillroll.plans.baskets.affinity import basket_items
 from tillroll.plans.products.catalogue import usual_names
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
@@ -17,39 +25,35 @@ from tillroll.workspace import materialize
 UNCATEGORIZED = -1
 UNCATEGORIZED_NAME = "OTHER"
 
-_VOCABULARY_SIZE = 4096
-_MIN_OVERLAP = 0.05
-# A word goes into a category's name if it is nearly as common there as the commonest one.
-_NAMING_SHARE = 0.8
+# A word starts as if it had been of average steadiness in this many purchases.
+_PRIOR_PURCHASES = 5
+# What holds for this share of a word's products is taken to be a trait of the word.
+_USUALLY = 0.75
 
 
-def categorize_products(lines: DataFrame, categories: int = 40) -> DataFrame:
+def categorize_products(lines: DataFrame) -> DataFrame:
     """Every product sold, with its category and its rank and share of units within it.
 
-    Products are clustered by the words in their names. Joint purchases tell which words matter:
-    what sells together tends to share its kind, but not its colour. A product without any word
-    that others have goes to the category `UNCATEGORIZED`.
+    Categories are numbered in the order of their names. A product without any word that others
+    have goes to the category `UNCATEGORIZED`.
     """
     sales = sold(lines, "stock_code")
-    words = F.regexp_extract_all(F.upper("description"), F.lit(r"[\p{L}\p{M}]{3,}"), 0)
-    products = materialize(
-        sales.groupBy("stock_code")
-        .agg(F.sum("units").alias("units_sold"))
-        .join(usual_names(sales), "stock_code", "left")
-        .withColumn("words", F.array_distinct(words))
-    )
-    worded = products.select("stock_code", "words")
-    weights = _word_weights(worded, product_links(lines, _MIN_OVERLAP))
-    members = materialize(_clusters(worded, weights, categories))
-    named = lookup_join(members.drop("words"), materialize(_cluster_names(members)), "cluster")
-
-    placed = products.drop("words").join(named, "stock_code", "left")
-    placed = placed.fillna({"cluster": UNCATEGORIZED, "category_name": UNCATEGORIZED_NAME})
+    units = sales.groupBy("stock_code").agg(F.sum("units").alias("units_sold"))
+    products = materialize(units.join(usual_names(sales), "stock_code", "left"))
+    words = _shared_words(products)
+    words = lookup_join(words, _steadiness(words, basket_items(lines)), "word", "left")
+    kinds = materialize(_kinds(materialize(_with_designs(words.fillna({"steady": True})))))
+
+    numbers = numbered(kinds.select("category_name").distinct(), ["category_name"])
+    numbers = materialize(numbers.toDF("category_name", "category"))
+    kinds = lookup_join(kinds, numbers, "category_name")
+    placed = products.join(kinds, "stock_code", "left")
+    placed = placed.fillna({"category": UNCATEGORIZED, "category_name": UNCATEGORIZED_NAME})
     best_first = [F.desc("units_sold"), "stock_code"]
-    return with_position(placed, best_first, groups=["cluster"], cumulate=["units_sold"]).select(
+    return with_position(placed, best_first, groups=["category"], cumulate=["units_sold"]).select(
         "stock_code",
         "description",
-        F.col("cluster").alias("category"),
+        "category",
         "category_name",
         "units_sold",
         F.col("position").alias("rank_in_category"),
@@ -57,59 +61,75 @@ def categorize_products(lines: DataFrame, categories: int = 40) -> DataFrame:
     )
 
 
-def _word_weights(products: DataFrame, links: DataFrame) -> dict[str, float]:
-    """The commonest words, each with how often a product's companions share it with the product."""
-    for side in ("a", "b"):
-        links = lookup_join(links, products.toDF(side, f"words_{side}"), side)
-    word = F.col("word")
-    on_both = F.array_contains("words_a", word) & F.array_contains("words_b", word)
-    cohesion = (
-        links.withColumn("word", F.explode(F.concat("words_a", "words_b")))
-        .groupBy("word")
-        .agg(((F.count_if(on_both) + 1) / (F.count("*") + 2)).alias("weight"))
-    )
-    vocabulary = (
-        products.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") > 1)
-        .join(cohesion, "word", "left")
-        .orderBy(F.desc("count"), "word")
-        .limit(_VOCABULARY_SIZE)
-    )
-    return dict(vocabulary.select("word", F.coalesce("weight", F.lit(0.5))).collect())
-
-
-def _clusters(products: DataFrame, weights: dict[str, float], count: int) -> DataFrame:
-    """The products that have a word of the vocabulary, with their `cluster`."""
-    if not weights:
-        return products.withColumn("cluster", F.lit(UNCATEGORIZED)).limit(0)
-    vocabulary = F.split(F.lit(" ".join(weights)), " ")
-    known = products.where(F.arrays_overlap("words", vocabulary))
-    counter = CountVectorizerModel.from_vocabulary(list(weights), "words", "counts")
-    weigher = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features"
-    )
-    return with_cluster(weigher.transform(counter.transform(known)).drop("counts"), count, "cosine")
+def _shared_words(products: DataFrame) -> DataFrame:
+    """Each `word` that several products have, with its `place` in the name of each."""
+    found = F.regexp_extract_all(F.upper("description"), F.lit(r"[\p{L}\p{M}]{3,}"), 0)
+    each_word = F.posexplode(F.array_distinct(found)).alias("place", "word")
+    words = products.select("stock_code", each_word)
+    shared = materialize(words.groupBy("word").count().where(F.col("count") > 1))
+    return materialize(lookup_join(words, shared, "word", "semi"))
 
 
-def _cluster_names(members: DataFrame) -> DataFrame:
-    """Name each cluster by its dominant words, in the order in which they are usually written."""
-    words = (
-        members.select("cluster", F.posexplode("words").alias("place", "word"))
-        .groupBy("cluster", "word")
-        .agg(F.count("*").alias("count"), F.avg("place").alias("place"))
+def _steadiness(words: DataFrame, items: DataFrame) -> DataFrame:
+    """Whether a word's basket-mates share it, beyond chance, at least a third as often as is usual.
+
+    The share follows from how many of a basket's products have the word, so no pairs are formed.
+    """
+    sizes = items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    sizes = materialize(sizes)
+    bought = lookup_join(items, words.select("stock_code", "word").toDF("item", "word"), "item")
+    per_basket = lookup_join(bought.groupBy("basket", "word").count(), sizes, "basket")
+    # Decimals add up to the same in any order.
+    sharing = F.col("count") * (F.col("count") - 1) / (F.col("size") - 1)
+    per_word = per_basket.groupBy("word").agg(
+        F.sum(sharing.cast("decimal(24, 6)")).alias("sharing"), F.sum("count").alias("purchases")
     )
-    commonest_first = Window.partitionBy("cluster").orderBy(F.desc("count"), "word")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return (
-        words.withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= 3)
-        .withColumn("most", F.max("count").over(commonest_first))
-        .where(F.col("count") >= _NAMING_SHARE * F.col("most"))
-        .groupBy("cluster")
-        .agg(F.array_join(in_order, " ").alias("category_name"))
+    chance = F.col("purchases") / (sizes.agg(F.sum("size")).first()[0] or 1)
+    excess = (F.col("sharing") - chance * F.col("purchases")).cast("decimal(24, 6)")
+    per_word = materialize(per_word.withColumn("excess", excess))
+    mean = F.sum(F.greatest("excess", F.lit(0))) / F.sum("purchases")
+    usual = float(per_word.agg(mean).first()[0] or 0)
+    own = (F.col("excess") + _PRIOR_PURCHASES * usual) / (F.col("purchases") + _PRIOR_PURCHASES)
+    return per_word.select("word", (own >= usual / 3).alias("steady"))
+
+
+def _with_designs(words: DataFrame) -> DataFrame:
+    """Add the `design`, which products with the same steady words share, and the word `before`."""
+    name = Window.partitionBy("stock_code")
+    design = F.bit_xor(F.when(F.col("steady"), F.xxhash64("word"))).over(name)
+    before = F.lag("word").over(name.orderBy("place"))
+    return words.withColumns({"design": design, "before": before})
+
+
+def _kinds(words: DataFrame) -> DataFrame:
+    """Each product's `category_name`: its head, or failing that its last steady word.
+
+    The word before it belongs to the name if it hardly occurs anywhere else, as in SOAP DISH, and
+    is either general itself or part of most names with this head.
+    """
+    per_design = words.groupBy("word", "steady", "design").count()
+    general = F.col("steady") & (F.max("count") < _USUALLY * F.sum("count"))
+    traits = per_design.groupBy("word", "steady").agg(
+        general.alias("general"), F.sum("count").alias("products")
     )
+    traits = materialize(traits.drop("steady"))
+
+    is_last = F.col("place") == F.max("place").over(Window.partitionBy("stock_code"))
+    ends = lookup_join(words, traits.where("general"), "word", "semi").withColumn("last", is_last)
+    heads = ends.groupBy("word").agg((F.count_if("last") > F.count("*") / 2).alias("head"))
+    marked = lookup_join(words, materialize(heads), "word", "left").fillna({"head": False})
+    best = F.max(F.struct("head", "steady", "place", "word", "before")).alias("best")
+    chosen = marked.groupBy("stock_code").agg(best).select("stock_code", "best.word", "best.before")
+    chosen = materialize(chosen)
+
+    phrases = lookup_join(chosen.groupBy("word", "before").count(), traits.drop("general"), "word")
+    phrases = lookup_join(phrases, traits.toDF("before", "general", "with_before"), "before")
+    bound = F.col("count") >= _USUALLY * F.col("with_before")
+    telling = F.col("general") | (F.col("count") >= _USUALLY * F.col("products"))
+    phrase = F.concat_ws(" ", "before", "word").alias("phrase")
+    phrases = materialize(phrases.where(bound & telling).select("word", "before", phrase))
+    named = lookup_join(chosen, phrases, ["word", "before"], "left")
+    return named.select("stock_code", F.coalesce("phrase", "word").alias("category_name"))
 
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:

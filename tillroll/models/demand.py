@@ -16,23 +16,25 @@ HORIZON_WEEKS = 4
 ACTIVE_WEEKS = 12
 YEAR_WEEKS = 52
 
-# The weeks, counted from the cutoff, at which a forecast is made: now, and nine times to learn.
-_ORIGINS = [-HORIZON_WEEKS * i for i in range(10)]
 
-
-def forecast_demand(lines: DataFrame, cutoff: date) -> DataFrame:
+def forecast_demand(
+    lines: DataFrame, cutoff: date, outlier_factor: float | None = 20.0
+) -> DataFrame:
     """Forecast and actual units for the four weeks from `cutoff`, per recently sold product.
 
     Most products sell too rarely for a model of their own. So one regression over all of them
-    learns how to blend a product's recent levels with its sales at this time last year.
+    learns how to blend a product's recent levels with its sales at this time last year. It learns
+    from a forecast made every four weeks throughout the history.
+
+    While learning, a week counts as at most `outlier_factor` times the product's level, taken as
+    five units higher, so that a bar code typed as a quantity teaches nothing. None turns that off.
     """
     cases = materialize(_forecast_cases(lines, cutoff))
     level = F.col("quarter_level")
     blend = fit_linear_model(
         cases.where(F.col("origin") < 0),
         features=[F.col("month_level"), level, F.col("year_level"), F.col("season_level")],
-        # A bar code typed as a quantity must not teach the model anything.
-        label=F.least("demand", 20 * (level + 5)),
+        label=F.least("demand", (level + 5) * outlier_factor),
         family="gaussian",
         fallback=level,
         # Sales scatter more the higher they are.
@@ -72,9 +74,11 @@ def _forecast_cases(lines: DataFrame, cutoff: date) -> DataFrame:
         )
         for ahead in range(HORIZON_WEEKS)
     ]
+    first_origin = F.col("week") - F.pmod("week", F.lit(HORIZON_WEEKS))
+    origins = F.sequence(first_origin, F.col("week") + YEAR_WEEKS + 3, F.lit(HORIZON_WEEKS))
     return (
-        weeks.withColumn("origin", F.explode(F.lit(_ORIGINS)))
-        .where(offset.between(-YEAR_WEEKS - 3, HORIZON_WEEKS - 1))
+        weeks.withColumn("origin", F.explode(origins))
+        .where(F.col("origin") <= 0)
         .groupBy("stock_code", "origin")
         .agg(
             F.bool_or(offset.between(-ACTIVE_WEEKS, -1)).alias("active"),

@@ -50,9 +50,8 @@ def _snapshots(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return snapshots.where(F.col("days_back") > 0), snapshots.where(F.col("days_back") == 0)
 
 
-def _features() -> list[Column]:
-    # Tenure stops at two years, or one line from a reset clock would stretch it over decades.
-    tenure = F.least("tenure", F.lit(2 * YEAR_DAYS))
+def _features(max_tenure_days: int | None) -> list[Column]:
+    tenure = F.least("tenure", F.lit(max_tenure_days))
     missed_visits = F.col("recency") * F.col("visits") / (tenure + 30)
     same_season = F.col("days_back") % YEAR_DAYS == 0
     return [
@@ -66,25 +65,36 @@ def _features() -> list[Column]:
     ]
 
 
-def predict_churn(lines: DataFrame, cutoff: date) -> DataFrame:
-    """The probability, by logistic regression, of no purchase in the quarter, and the outcome."""
+def predict_churn(
+    lines: DataFrame, cutoff: date, max_tenure_days: int | None = 2 * YEAR_DAYS
+) -> DataFrame:
+    """The probability, by logistic regression, of no purchase in the quarter, and the outcome.
+
+    Tenure counts up to `max_tenure_days`, or one line from a reset clock would stretch it over
+    decades. None takes it as it is.
+    """
     earlier, current = _snapshots(lines, cutoff)
     churned = F.col("next_visits") == 0
-    score = fit_linear_model(earlier, _features(), churned, "binomial", fallback=F.lit(0.5))
+    features = _features(max_tenure_days)
+    score = fit_linear_model(earlier, features, churned, "binomial", fallback=F.lit(0.5))
     return current.select("customer_id", score.alias("churn_score"), churned.alias("churned"))
 
 
-def predict_spend(lines: DataFrame, cutoff: date) -> DataFrame:
+def predict_spend(
+    lines: DataFrame, cutoff: date, max_tenure_days: int | None = 2 * YEAR_DAYS
+) -> DataFrame:
     """Expected and actual spend in the quarter.
 
     A Poisson regression predicts the purchase days, and each is worth the customer's own average.
     Learning spend directly would let the largest customer decide the model for all the others.
+    `max_tenure_days` is as in `predict_churn`.
     """
     earlier, current = _snapshots(lines, cutoff)
+    features = _features(max_tenure_days)
     visits = fit_linear_model(
-        earlier, _features(), F.col("next_visits"), "poisson", fallback=F.col("latest_visits")
+        earlier, features, F.col("next_visits"), "poisson", fallback=F.col("latest_visits")
     )
-    spend = F.least(visits, F.lit(QUARTER_DAYS)) * F.col("past_spend") / F.col("visits")
+    spend = visits * F.col("past_spend") / F.col("visits")
     return current.select(
         "customer_id", spend.alias("predicted_spend"), money("next_spend").alias("actual_spend")
     )

@@ -1,95 +1,127 @@
-"""Products to offer each customer, learned from what sells together.
+"""Products to offer each customer, learned from everyone's purchases by implicit ALS.
 
-This is item-to-item collaborative filtering: the model is each product's closest companions. The
-work per customer therefore grows with their own history and not with the catalogue.
+The best offers are found exactly without scoring all customers against all products. Each customer
+goes down the list of products by popularity, and stops once nothing further down can beat the
+offers that they have, as in Fagin's threshold algorithm.
 """
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.admission import purchases
-from tillroll.operators.cooccurrence import pair_counts
-from tillroll.operators.skew import lookup_join, spread
+from tillroll.operators.ordering import numbered
+from tillroll.operators.skew import lookup_join, spread, task_count
 from tillroll.operators.totals import ranking
-from tillroll.plans.baskets.affinity import basket_items
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import empty_table, read_table
 from tillroll.workspace import materialize
 
 DEFAULT_CUTOFF = date(2023, 10, 1)
 
-_COMPANIONS = 10
-_MIN_SHARED_BASKETS = 3
-# Added to a product's baskets, so that a few chance meetings do not look like a rule.
-_PRIOR_BASKETS = 10
-_POPULARITY_WEIGHT = 0.5
-_POSITIONS_PER_ROW = 1000
+_FACTORS = 16
+_ITERATIONS = 6
+_RIDGE = 0.2
+_POPULARITY_WEIGHT = 0.25
+
+# A row scores this many products. The first pass takes two rows, and each pass goes 8 times as far.
+_POSITIONS_PER_ROW = 256
+_DEEPENING = 8
 
 
 def recommend_products(lines: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """For each customer before `cutoff`, the best `offers` products that they had not bought.
 
-    A product's score is the sum, over the customer's own products, of the chance that it comes in
-    a basket with that one, plus a little for the share of all customers who buy it.
+    A product's score is the customer's learned liking for it, plus a little for the share of all
+    customers who buy it. Of equal scores, the more popular product comes first.
     """
     history = purchases(lines, "stock_code").where(F.col("sale_date") < cutoff)
-    history = materialize(history.select("customer_id", "invoice_no", "stock_code", "units"))
-    # Stored in order, a customer's suggestions arise in one place and merge before the shuffle.
-    owned = history.select("customer_id", "stock_code").distinct()
-    owned = materialize(owned.orderBy("customer_id", "stock_code"))
-    range_sizes = materialize(owned.groupBy("customer_id").count())
-    popular = materialize(ranking(owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))))
-
-    suggested = lookup_join(owned, _companions(history), "stock_code").select(
-        "customer_id", F.col("companion").alias("stock_code"), "affinity"
-    )
-    candidates = (
-        suggested.unionByName(_popular_choices(range_sizes, popular, offers), True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), True)
-        .groupBy("customer_id", "stock_code")
-        .agg(F.sum("affinity").alias("affinity"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
-    reach = F.col("buyers") / max(range_sizes.count(), 1)
-    # Rounding lets equal scores tie, whatever the order in which their terms were added.
-    score = F.round(F.coalesce("affinity", F.lit(0.0)) + _POPULARITY_WEIGHT * reach, 9)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "position")
-    return (
-        lookup_join(candidates, popular, "stock_code")
-        .withColumn("score", score)
-        .select("customer_id", F.row_number().over(best_first).alias("rank"), "stock_code")
-        .where(F.col("rank") <= offers)
+    bought = materialize(history.groupBy("customer_id", "stock_code").count())
+    if bought.isEmpty():
+        return empty_table(lines.sparkSession, "customer_id string, rank int, stock_code string")
+    customers = numbered(bought.select("customer_id").distinct(), ["customer_id"])
+    customers = materialize(customers.toDF("customer_id", "customer"))
+    products = materialize(ranking(bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))))
+    owned = lookup_join(lookup_join(bought, customers, "customer_id"), products, "stock_code")
+    owned = materialize(owned.select("customer", "position", F.log1p("count").alias("rating")))
+
+    tastes, traits = _factorize(owned)
+    bonus = (_POPULARITY_WEIGHT * F.col("buyers") / customers.count()).alias("bonus")
+    traits = materialize(traits.join(products, "position").select("position", "traits", bonus))
+    best = _best_offers(materialize(tastes), traits, owned.drop("rating"), offers)
+    named = lookup_join(lookup_join(best, customers, "customer"), products, "position")
+    return named.select("customer_id", "rank", "stock_code")
+
+
+def _factorize(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's `tastes` and each product's `traits`, whose dot product is the liking."""
+    blocks = task_count(owned)
+    learner = ALS(
+        userCol="customer",
+        itemCol="position",
+        implicitPrefs=True,
+        rank=_FACTORS,
+        maxIter=_ITERATIONS,
+        regParam=_RIDGE,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        checkpointInterval=-1,
+        seed=1,
     )
-
-
-def _companions(history: DataFrame) -> DataFrame:
-    """Per product, the ones likeliest to be in a basket with it, and that `affinity`."""
-    pairs = pair_counts(basket_items(history), _MIN_SHARED_BASKETS)
-    directions = [
-        F.struct(
-            F.col(f"item_{own}").alias("stock_code"),
-            F.col(f"item_{other}").alias("companion"),
-            (F.col("shared") / (F.col(f"count_{own}") + _PRIOR_BASKETS)).alias("affinity"),
-        )
-        for own, other in [("a", "b"), ("b", "a")]
-    ]
-    closest_first = Window.partitionBy("stock_code").orderBy(F.desc("affinity"), "companion")
-    return materialize(
-        pairs.select(F.inline(F.array(*directions)))
-        .withColumn("closeness", F.row_number().over(closest_first))
-        .where(F.col("closeness") <= _COMPANIONS)
-    )
-
-
-def _popular_choices(range_sizes: DataFrame, popular: DataFrame, offers: int) -> DataFrame:
-    """The n + `offers` most popular products for a customer with n, so that enough are new."""
-    last = F.col("count") + offers
-    starts = F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_ROW))
-    stretches = spread(range_sizes.withColumn("start", F.explode(starts)), "customer_id", "start")
-    positions = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, last))
-    choices = stretches.select("customer_id", F.explode(positions).alias("position"))
-    return lookup_join(choices, popular, "position").select("customer_id", "stock_code")
+    model = learner.fit(owned)
+    tastes = model.userFactors.toDF("customer", "tastes")
+    return tastes, model.itemFactors.toDF("position", "traits")
+
+
+def _best_offers(tastes: DataFrame, traits: DataFrame, owned: DataFrame, offers: int) -> DataFrame:
+    """Each customer's best `offers` positions that they do not own, with their `rank`."""
+    best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "position")
+    found, searched, depth, catalogue = [], 0, 2 * _POSITIONS_PER_ROW, traits.count()
+
+    def best(scores: DataFrame) -> DataFrame:
+        ranked = scores.withColumn("rank", F.row_number().over(best_first))
+        return materialize(ranked.where(F.col("rank") <= offers))
+
+    while searched < catalogue and not tastes.isEmpty():
+        scores = _scores(tastes, traits, owned, searched + 1, min(depth, catalogue))
+        found = [best(reduce(DataFrame.union, [known.drop("rank") for known in found], scores))]
+        searched, depth = depth, depth * _DEEPENING
+        rest = traits.where(F.col("position") > searched)
+        longest, bonus = rest.agg(F.max(F.sqrt(_dot("traits", "traits"))), F.max("bonus")).first()
+        at_best = _points(F.sqrt(_dot("tastes", "tastes")) * longest + bonus)
+        last = found[0].where(F.col("rank") == offers).select("customer", "score")
+        still_open = F.isnull("score") | (F.col("score") < at_best)
+        tastes = tastes.join(last, "customer", "left").where(still_open).drop("score")
+    return found[0]
+
+
+def _scores(
+    tastes: DataFrame, traits: DataFrame, owned: DataFrame, first: int, last: int
+) -> DataFrame:
+    """The `score` of each position from `first` to `last` that a customer does not own."""
+    starts = F.sequence(F.lit(first), F.lit(last), F.lit(_POSITIONS_PER_ROW)).cast("array<bigint>")
+    start = F.col("position") - (F.col("position") - first) % _POSITIONS_PER_ROW
+    in_reach = owned.where(F.col("position").between(first, last))
+    per_row = in_reach.groupBy("customer", start.alias("start"))
+    held = per_row.agg(F.collect_list("position").alias("held"))
+    rows = tastes.withColumn("start", F.explode(starts)).join(held, ["customer", "start"], "left")
+    stretch = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, F.lit(last)))
+    new = F.explode(F.array_except(stretch, F.coalesce("held", F.array()))).alias("position")
+    pairs = spread(materialize(rows), "customer", "start").select("customer", "tastes", new)
+    score = _points(_dot("tastes", "traits") + F.col("bonus")).alias("score")
+    listed = materialize(traits.where(F.col("position").between(first, last)))
+    return lookup_join(pairs, listed, "position").select("customer", "position", score)
+
+
+def _points(score: Column) -> Column:
+    """Whole points let equal scores tie, whatever the order in which their terms were added."""
+    return F.rint(score * 100_000)
+
+
+def _dot(left: str, right: str) -> Column:
+    return sum(F.col(left)[i].cast("double") * F.col(right)[i] for i in range(_FACTORS))
 
 
 def product_recommendations(
