@@ -1,8 +1,8 @@
 """Joins and partitioning that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ SAMPLE_FRACTION = 0.001
 _SMALL_TASK_BYTES = 8 << 20
 
 # The steps of a plan that cost no more than reading its rows.
-_SCAN_STEPS = {"Project", "Filter", "Union", "Relation", "LocalRelation", "Range"}
+_SCAN_STEPS = {"Project", "Filter", "Union", "LogicalRelation", "LocalRelation", "Range"}
 
 
 def lookup_join(
@@ -41,7 +41,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Finding the hot keys reads `rows` once more, so any that are more than a scan are stored first.
     """
-    rows = rows if _is_scan(rows) else materialize(rows)
+    if not _is_scan(rows._jdf.queryExecution().optimizedPlan()):
+        rows = materialize(rows)
     # The hints keep Spark from broadcasting `rows`, whose size it underrates after an explode.
     hot = _hot_keys(rows, keys)
     if hot.isEmpty():
@@ -58,9 +59,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.drop("_salts").join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_scan(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().optimizedPlan().toString()
-    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _SCAN_STEPS
+def _is_scan(plan: JavaObject) -> bool:
+    below = plan.children()
+    steps = (below.apply(index) for index in range(below.size()))
+    return plan.nodeName() in _SCAN_STEPS and all(map(_is_scan, steps))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
