@@ -20,7 +20,7 @@ def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 @pytest.fixture(scope="session")
 def corpora(small_tables, tmp_path_factory) -> dict[str, str]:
-    """The folders by their kind. The odd and empty tables have extra columns with clashing names."""
+    """The folders by kind. The odd and empty tables have extra columns with clashing names."""
     return {
         "small": small_tables,
         "odd": _write(tmp_path_factory.mktemp("odd-corpus"), odd_tables()),

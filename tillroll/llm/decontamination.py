@@ -184,7 +184,8 @@ def _contexts(words: Words, texts: np.ndarray, starts: np.ndarray, reach: int) -
     lengths = words.stops[used] - words.starts[used]
     word, offset = expand(lengths)
     buffers = np.append(0, np.cumsum(lengths)), words.data[words.starts[used][word] + offset]
-    tokens = pa.Array.from_buffers(pa.large_binary(), len(used), [None, *map(pa.py_buffer, buffers)])
+    buffers = [None, *map(pa.py_buffer, buffers)]
+    tokens = pa.Array.from_buffers(pa.large_binary(), len(used), buffers)
     taken = tokens.cast(pa.binary()).take(pa.array(index.ravel(), mask=~inside.ravel()))
     return pa.ListArray.from_arrays(np.arange(len(starts) + 1) * (2 * reach + 1), taken)
 

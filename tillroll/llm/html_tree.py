@@ -9,7 +9,9 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 
 # Tags by how HTML treats them.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 RAW_TEXT_TAGS = frozenset("script style textarea title iframe noembed noframes noscript".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADING_TAGS | frozenset(
@@ -109,7 +111,7 @@ def read_attributes(attributes: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    """Decode character references. Eight digits are enough to tell that a number is no character."""
+    """Decode character references. Eight digits suffice to tell that a number is no character."""
     if "&#" in text:
         text = _OVERLONG_NUMBER.sub(r"&#0\1", text)
     return html.unescape(text)

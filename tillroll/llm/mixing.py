@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import Columns, byte_set, map_texts, split_words, sum_between
-from tillroll.llm.documents import ROW_KEY, given_id, keyed_rows, number_repeats, row_key, text_bytes
+from tillroll.llm.documents import (
+    ROW_KEY,
+    given_id,
+    keyed_rows,
+    number_repeats,
+    row_key,
+    text_bytes,
+)
 from tillroll.operators.ordering import with_position
 from tillroll.operators.skew import lookup_join
 from tillroll.workspace import materialize
@@ -100,7 +107,7 @@ def mix_sources(
         rows = lookup_join(rows, repeated, keys, "anti").unionByName(stand_ins)
     epoch = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("epoch")
     mixed = lookup_join(rows, taken, keys).select("row", epoch)
-    return mixed.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
+    return mixed.withColumn("row", F.col("row").withField("epoch", F.col("epoch"))).select("row.*")
 
 
 def _source_key(source: Column) -> Column:

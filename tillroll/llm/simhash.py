@@ -115,7 +115,8 @@ def close_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
     if not 0 <= max_distance < _SEGMENTS:
         raise ValueError(f"The distance must be from 0 to {_SEGMENTS - 1} bits")
     masks = grid_masks(distinct.count(), max_distance)
-    cells = F.transform(F.lit(masks), lambda mask: F.xxhash64(mask, mask.bitwiseAND(F.col("point"))))
+    point = F.col("point")
+    cells = F.transform(F.lit(masks), lambda mask: F.xxhash64(mask, mask.bitwiseAND(point)))
     points = distinct.select("bits", embed(F.col("bits")).alias("point"))
     tiles = _tiles(points.withColumn("cell", F.explode(cells)))
 

@@ -61,7 +61,8 @@ def compact_paths(walks: DataFrame) -> DataFrame:
         ways_in.withColumn("begins", F.lit(True)), ["into", "out_of"], "full"
     )
     loose = through.where(F.col("ends").isNull() | F.col("begins").isNull())
-    ends = loose.groupBy(F.when(F.col("ends"), F.col("into")).otherwise(F.col("out_of")).alias("label"))
+    edge = F.when(F.col("ends"), F.col("into")).otherwise(F.col("out_of"))
+    ends = loose.groupBy(edge.alias("label"))
     ends = materialize(ends.agg(F.max("begins").alias("begins"), F.max("ends").alias("ends")))
 
     stop = F.when(F.col("ends"), F.col("stop")).otherwise(F.lead("stop").over(along))

@@ -68,7 +68,8 @@ def enhanced_suffix_array(
     rank = _ranks(data, starts, ends, text, min_length)
     order = np.argsort(rank)
     common = _common_lengths(data, starts, ends, np.append(-1, order)[rank], min_length)
-    return SuffixArray(*(part[order] for part in (text, starts - bounds[text], left[starts], common)))
+    columns = text, starts - bounds[text], left[starts], common
+    return SuffixArray(*(column[order] for column in columns))
 
 
 def maximal_intervals(array: SuffixArray, docs: np.ndarray, min_length: int) -> Iterator[Interval]:

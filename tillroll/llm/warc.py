@@ -138,7 +138,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     place = F.concat_ws("#", "file", "position")
     records = records.where(F.col("record_type").isin(*_CAPTURE_TYPES, "request", "metadata"))
-    records = _once_each(materialize(records.withColumn("record_id", F.coalesce("record_id", place))))
+    records = records.withColumn("record_id", F.coalesce("record_id", place))
+    records = _once_each(materialize(records))
     whole = F.struct("file", "position", *records.drop("file", "position").columns)
     is_response = F.col("record_type").isin(*_CAPTURE_TYPES)
     responses, others = records.where(is_response), records.where(~is_response)
@@ -189,7 +190,8 @@ def _memberships(records: DataFrame, is_response: Column) -> DataFrame:
     """`(record_id, capture_id)` for the requests and metadata that are tied to a response."""
     links = records.select("record_id", "record_type", F.explode("concurrent_to").alias("named"))
     response_ids = records.where(is_response).select(F.col("record_id").alias("named"))
-    naming = links.where(~is_response).join(response_ids.withColumn("found", F.lit(1)), "named", "left")
+    found = response_ids.withColumn("found", F.lit(True))
+    naming = links.where(~is_response).join(found, "named", "left")
     direct = naming.where(F.col("found").isNotNull()).select("record_id", "named")
     direct = direct.union(links.where(is_response).select("named", "record_id"))
     indirect = naming.where(F.col("found").isNull() & (F.col("record_type") == "metadata"))
