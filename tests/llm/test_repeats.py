@@ -23,7 +23,7 @@ REMOVERS = [
 
 def assert_like_brute_force(spark, remove, expect, rows, window):
     found = [
-        (doc_id, size, sum(span["stop"] - span["start"] for span in spans), brute_force.sha256(text))
+        (doc_id, size, sum(s["stop"] - s["start"] for s in spans), brute_force.sha256(text))
         for doc_id, size, spans, text in rows_of(remove(documents(spark, rows), window))
     ]
     assert_same_rows(found, [(*row[:3], row[-1]) for row in expect(rows, window)])
@@ -48,6 +48,7 @@ def test_frequent_text_is_divided_without_changing_the_result(
     spark, as_if_large, monkeypatch, remove, expect
 ):
     monkeypatch.setattr(anchors, "BUCKET_ANCHORS", 500)
+    monkeypatch.setattr(anchors, "SAMPLE_FRACTION", 0.3)
     monkeypatch.setattr(passages, "SHARD_BYTES", 8000)
     shared = prose(7, 120)
     rows = [(i, f"{prose(i % 30, 4)} {shared} {prose(i % 20, 4)}") for i in range(50)]
@@ -90,7 +91,9 @@ def test_the_corpus_is_shuffled_once(spark, small_tables):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("ab", max_size=25).map(str.encode), min_size=1, max_size=4), st.integers(1, 5))
+@given(
+    st.lists(st.text("ab", max_size=25).map(str.encode), min_size=1, max_size=4), st.integers(1, 5)
+)
 def test_the_stack_scan_finds_every_maximal_repeat_with_all_occurrences(texts, min_length):
     array = enhanced_suffix_array(texts, [DIVERSE] * len(texts), min_length)
     places = list(zip(array.text.tolist(), array.offset.tolist()))

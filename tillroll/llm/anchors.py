@@ -3,6 +3,7 @@
 The anchor of a window is the smallest hash among the k-mers in it, its minimizer. Equal windows
 have equal anchors, and a dozen consecutive windows share one, so a window whose anchor occurs in
 no other document is unique and needs no further look. Equal hashes only ever add candidates.
+Common k-mers are chosen last, so that a window that merely touches boilerplate counts as unique.
 
 Anchors outnumber documents by far, so they cross the shuffle as packed arrays, in buckets whose
 number grows with the corpus. A document is known by its `entry`, a hash of its id and text.
@@ -23,6 +24,7 @@ from tillroll.llm.batches import (
     GOLDEN,
     Columns,
     arrow_schema,
+    expand,
     flat_bytes,
     flat_map_texts,
     mix,
@@ -39,6 +41,17 @@ MAX_FREQUENT = 1 << 20
 _SAMPLED_PER_BUCKET = 256
 _FREQUENT_IN_SAMPLE = 8
 
+# Common k-mers are those in several texts of a sample, marked in a table of 4 MB. The sample
+# only saves work: any order of k-mers finds all equal windows.
+SAMPLE_FRACTION = 1 / 64
+_SAMPLED_KMERS = 1 << 22
+_COMMON_IN_SAMPLE = 3
+_TABLE_BITS = 22
+_CHOSEN_LAST = np.uint64(0xFFFF << 48)
+
+# The stretches with one source's label are cut to hold about this many units together.
+_UNITS_PER_LABEL = 1 << 18
+
 _TYPES = {"entry": "i8", "start": "i4", "windows": "i4", "anchor": "i4", "label": "i8"}
 _FOUND = ("entry", "start", "windows", "anchor")
 _SHARED = ("entry", "start", "windows", "label")
@@ -91,33 +104,38 @@ def shared_anchors(texts: DataFrame, units: Units, window: int, by_source: bool)
     """The windows of `entries` whose anchor occurs in another entry too.
 
     A row has an `entry`, the windows from `start` up to `stop`, and a `label` that is the same for
-    equal windows. The label names the anchor or, `by_source`, the smallest entry that has it, which
-    puts a copied passage into a single row.
+    equal windows. The label names the anchor or, `by_source`, where it lies in the smallest entry
+    that has it, which puts a copied passage into few rows.
     """
     spark = texts.sparkSession
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    expected = total_bytes / units.typical_bytes * 2 / (window - _kmer_length(window) + 2)
+    size = (texts.agg(F.sum(F.length("text"))).first()[0] or 1) / units.typical_bytes
+    expected = size * 2 / (window - _kmer_length(window) + 2)
     most = BUCKET_ANCHORS
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(16 * expected / most))
     buckets = max(math.ceil(expected / most), busy, 1)
-    frequent = _frequent_anchors(texts if expected > most else texts.limit(0), units, window)
+    sample = texts.sample(fraction=min(_SAMPLED_KMERS / size, SAMPLE_FRACTION), seed=0)
+    common = _common_kmers(sample, units, window)
+
+    def anchors_of(piece: pa.RecordBatch) -> Arrays:
+        return _anchors(piece, units, window, common.value)
+
+    frequent = _frequent_anchors(texts if expected > most else texts.limit(0), anchors_of)
 
     def find_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_anchors(piece, units, window) for piece in once_per_entry(pieces(batches)))
-        for anchors in _gathered(found, most // 2):
+        for anchors in _gathered(map(anchors_of, once_per_entry(pieces(batches))), most // 2):
             is_frequent, _ = _look_up(frequent.value, anchors["anchor"])
             place = np.where(is_frequent, anchors["entry"], anchors["place"])
             yield _packed(anchors, _FOUND, place % buckets)
 
     def keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, anchors in _unpacked(batches, _FOUND):
-            smallest, largest = _entry_range(anchors)
-            is_frequent, source = _look_up(frequent.value, anchors["anchor"])
+            is_shared, source = _sources(anchors)
+            is_frequent, sampled_source = _look_up(frequent.value, anchors["anchor"])
             if by_source:
-                anchors["label"] = np.where(is_frequent, source, smallest)
+                anchors["label"] = np.where(is_frequent, sampled_source, source)
             else:
                 anchors["label"] = np.where(is_frequent, -1, bucket) * 2**32 + anchors["anchor"]
-            shared = np.flatnonzero(is_frequent | (smallest < largest))
+            shared = np.flatnonzero(is_frequent | is_shared)
             anchors = {name: anchors[name][shared] for name in _SHARED}
             yield _packed(anchors, _SHARED, anchors["entry"] % buckets)
 
@@ -158,10 +176,11 @@ def _doublings(length: int) -> Iterator[tuple[int, int]]:
         covered += step
 
 
-def _anchors(piece: pa.RecordBatch, units: Units, window: int) -> Arrays:
+def _anchors(piece: pa.RecordBatch, units: Units, window: int, common: np.ndarray) -> Arrays:
     """Each run of windows with one anchor, whose hash is divided into `anchor` and `place`."""
     values, bounds = units.hashes(piece["text"])
     smallest = gram_hashes(values, _kmer_length(window))
+    smallest[common.take((smallest >> (64 - _TABLE_BITS)).view(np.int64))] |= _CHOSEN_LAST
     for _, step in _doublings(window - _kmer_length(window) + 1):
         smallest = np.minimum(smallest[:-step], smallest[step:])
     is_first = np.diff(smallest, prepend=smallest[:1]) != 0
@@ -181,18 +200,34 @@ def _anchors(piece: pa.RecordBatch, units: Units, window: int) -> Arrays:
     }
 
 
-def _frequent_anchors(texts: DataFrame, units: Units, window: int) -> Broadcast:
+def _common_kmers(sample: DataFrame, units: Units, window: int) -> Broadcast:
+    """A table that marks, by the top bits of their hashes, the k-mers that many texts have."""
+
+    def distinct_kmers(piece: pa.RecordBatch) -> Columns:
+        values, bounds = units.hashes(piece["text"])
+        kmers = (gram_hashes(values, _kmer_length(window)) >> 32).view(np.int64)
+        keys = np.sort(expand(np.diff(bounds))[0][: len(kmers)] << 32 | kmers)
+        return {"kmer": keys[np.diff(keys, prepend=-1) > 0].astype(np.int32)}
+
+    table = np.zeros(1 << _TABLE_BITS, bool)
+    sampled = flat_map_texts(sample.select("text"), distinct_kmers, "kmer int")
+    counts = sampled.groupBy("kmer").count()
+    common = counts.where(F.col("count") >= _COMMON_IN_SAMPLE).orderBy(F.desc("count"))
+    kmers = common.limit(len(table) // 8).toArrow()["kmer"].to_numpy()
+    table[kmers.view(np.uint32) >> (32 - _TABLE_BITS)] = True
+    return sample.sparkSession.sparkContext.broadcast(table)
+
+
+def _frequent_anchors(
+    texts: DataFrame, anchors_of: Callable[[pa.RecordBatch], Arrays]
+) -> Broadcast:
     """The anchors that would fill a good part of a bucket, each with an entry that has it.
 
     They need no bucket of their own to be recognised as shared, so they are spread over all.
     """
-
-    def sample_anchors(piece: pa.RecordBatch) -> Columns:
-        return _anchors(piece, units, window)
-
     sample = texts.sample(fraction=min(_SAMPLED_PER_BUCKET / BUCKET_ANCHORS, 1.0), seed=0)
     table = (
-        flat_map_texts(sample, sample_anchors, "anchor int, entry long")
+        flat_map_texts(sample, anchors_of, "anchor int, entry long")
         .groupBy("anchor")
         .agg(F.count("*").alias("times"), F.min("entry").alias("entry"))
         .where(F.col("times") >= _FREQUENT_IN_SAMPLE)
@@ -265,13 +300,22 @@ def _unpacked(
         yield bucket, _concatenated(parts)
 
 
-def _entry_range(anchors: Arrays) -> list[np.ndarray]:
-    """For each row, the smallest and the largest entry with the same anchor."""
+def _sources(anchors: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, whether another entry has its anchor too, and a name for the anchor's source.
+
+    The source is a section of the smallest such entry. The more copies, the shorter the section.
+    """
     order, firsts = _grouped(anchors["anchor"])
+    copies = np.diff(firsts, append=len(order))
     group = np.empty(len(order), np.int32)
-    group[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
-    ordered = anchors["entry"][order]
-    return [pick.reduceat(ordered, firsts)[group] for pick in (np.minimum, np.maximum)]
+    group[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), copies)
+    smallest = np.minimum.reduceat(anchors["entry"][order], firsts)
+    elsewhere = anchors["entry"] != smallest[group]
+    start = np.minimum.reduceat(np.where(elsewhere, 2**31 - 1, anchors["start"])[order], firsts)
+    # Steps of eight keep the anchors of one passage, whose copies differ a little, on one scale.
+    scale = np.maximum(np.log2(_UNITS_PER_LABEL / copies) // 3 * 3, 0).astype(np.int32)
+    smallest += (start >> scale).astype(np.int64) << 6 | scale
+    return np.logical_or.reduceat(elsewhere[order], firsts)[group], smallest[group]
 
 
 def _runs(anchors: Arrays) -> Arrays:
