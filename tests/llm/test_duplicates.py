@@ -45,7 +45,7 @@ def test_one_of_several_rows_with_the_smallest_id_stays(spark, drop):
 
 @pytest.mark.parametrize("points", [0, 10**6, 10**10])
 def test_any_three_changed_segments_leave_one_grid_untouched(points):
-    masks = simhash.grid_masks(points, 3)
+    masks = simhash.grid_masks(simhash.axis_groups(points, 3), 3)
     for segments in combinations(range(32), 3):
         changed = sum(3 << 2 * segment for segment in segments)
         assert any(not mask & changed for mask in masks)
@@ -65,9 +65,17 @@ def test_the_embedding_measures_the_manhattan_distance_of_bit_counts(spark):
     assert rows_of(rows.select(distance)) == expected
 
 
+@concurrent
+def test_a_dense_crowd_gives_links_in_proportion_to_its_size(spark):
+    crowd = materialize(spark.range(1024).toDF("bits"))
+    links = materialize(simhash.close_pairs(crowd))
+    assert links.count() <= 1024 * len(simhash.grid_masks(simhash.axis_groups(1024, 3), 3))
+    assert_same_rows(connected_components(links), [(bits, 0) for bits in range(1, 1024)])
+
+
 @pytest.mark.parametrize("distance", [1, 3])
-def test_crowded_cells_are_tiled_and_lose_no_link(spark, as_if_large, monkeypatch, distance):
-    monkeypatch.setattr(simhash, "BLOCK_POINTS", 8)
+def test_crowded_cells_are_refined_and_lose_no_link(spark, as_if_large, monkeypatch, distance):
+    monkeypatch.setattr(simhash, "CROWDED_POINTS", 12)
     draw = random.Random(2)
     values = set()
     for centre in (draw.getrandbits(64) for _ in range(8)):

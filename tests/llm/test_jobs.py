@@ -35,6 +35,8 @@ def test_each_stage_drops_what_its_operator_rejects(spark, corpora, kind):
     assert_same_rows(clean, [row for row in unlike if not brute_force.quoted(row[1], benchmark)])
     mixed = Counter(rows_of(docs.select("doc_id", "text")))
     assert mixed.keys() <= set(clean) and set(mixed.values()) == ({1, 2} if given else set())
+    if kind == "small":
+        assert_same_rows(corpus_pipeline.run(spark, data_dir), rows_of(docs))
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,9 @@ Close points are found by a grid range join. The axes are divided into groups, a
 `d` steps apart differ in at most `d` groups. There is one grid for each choice of `d` groups, with
 cells that are endless along those groups and one step wide along the rest, so close points always
 share a cell. Within a cell, pairs that pass the Manhattan bound are verified bit by bit.
+
+A crowd of near copies could fill one cell. Its points go to finer grids instead, whose segments are
+single bits and whose cells have room for only so many fingerprints, so the work stays linear.
 """
 
 import math
@@ -23,15 +26,16 @@ from xxhash import xxh64_intdigest
 from tillroll.llm.batches import Columns, map_texts
 from tillroll.llm.documents import ROW_KEY, given_id, keep_documents, keyed_texts, number_repeats
 from tillroll.operators.graphs import connected_components
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import lookup_join, spread
 from tillroll.workspace import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-# A cell with more points is cut into blocks of this size, and a task compares two blocks.
-BLOCK_POINTS = 256
+# The finer grids leave four bits open per step of distance, so at three steps no cell is crowded.
+CROWDED_POINTS = 4096
+_FINE_GROUPS = 16
 
 # Segments have two bits. Longer ones would put far more unrelated fingerprints into one cell.
 _SEGMENTS = 32
@@ -112,20 +116,23 @@ def close_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
     Links that others imply are left out, so a crowd of near copies gives about as many links as it
     has members, not their square.
     """
-    if not 0 <= max_distance < _SEGMENTS:
-        raise ValueError(f"The distance must be from 0 to {_SEGMENTS - 1} bits")
-    masks = grid_masks(distinct.count(), max_distance)
-    point = F.col("point")
-    cells = F.transform(F.lit(masks), lambda mask: F.xxhash64(mask, mask.bitwiseAND(point)))
+    if not 0 <= max_distance < _FINE_GROUPS:
+        raise ValueError(f"The distance must be from 0 to {_FINE_GROUPS - 1} bits")
     points = distinct.select("bits", embed(F.col("bits")).alias("point"))
-    tiles = _tiles(points.withColumn("cell", F.explode(cells)))
-
-    def link_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_tiles(batches):
+    groups = axis_groups(distinct.count(), max_distance)
+    placed = _in_cells(points, "point", grid_masks(groups, max_distance))
+    crowded = materialize(placed.groupBy("cell").count().where(F.col("count") > CROWDED_POINTS))
+    if not crowded.isEmpty():
+        crowd = materialize(lookup_join(placed, crowded, "cell", "semi").drop("cell").distinct())
+        finer = _in_cells(spread(crowd, "bits"), "bits", grid_masks(_FINE_GROUPS, max_distance))
+        placed = lookup_join(placed, crowded, "cell", "anti").unionByName(finer)
+
+    def link_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
             yield pa.record_batch(_spanning_links(table, max_distance), names=["a", "b"])
 
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "bits")
-    return ordered.mapInArrow(link_tiles, "a long, b long")
+    ordered = placed.repartition("cell").sortWithinPartitions("cell", "bits")
+    return ordered.mapInArrow(link_cells, "a long, b long")
 
 
 def embed(bits: Column) -> Column:
@@ -134,45 +141,40 @@ def embed(bits: Column) -> Column:
     return low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
-def grid_masks(points: int, max_distance: int) -> list[int]:
-    """For each grid, the bits of a point that select its cell, as a signed 64-bit number.
+def axis_groups(points: int, max_distance: int) -> int:
+    """The number of axis groups that makes the least work for so many points.
 
-    Every number of axis groups finds all close pairs. More groups mean more grids with emptier
-    cells, and the number is chosen that makes the least work for so many points.
+    Every number finds all close pairs. More groups mean more grids with emptier cells.
     """
 
     def work(groups: int) -> float:
         cellmates = points * _SAME_COUNT_CHANCE ** (_SEGMENTS * (1 - max_distance / groups))
         return math.comb(groups, max_distance) * (_COMPARISONS_PER_ROW + cellmates)
 
-    groups = min(range(max_distance + 1, _SEGMENTS + 1), key=work)
+    return min(range(max_distance + 1, _SEGMENTS + 1), key=work)
+
+
+def grid_masks(groups: int, max_distance: int) -> list[int]:
+    """For each grid, the bits of a point that select its cell, as a signed 64-bit number."""
     group_bits = [sum(3 << 2 * axis for axis in range(g, _SEGMENTS, groups)) for g in range(groups)]
     masks = [sum(narrow) for narrow in combinations(group_bits, groups - max_distance)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(points: DataFrame) -> DataFrame:
-    """Replace `cell` with `tile`: a whole cell, or two blocks of a crowded one."""
-    blocks = F.ceil(F.count("*") / BLOCK_POINTS).alias("blocks")
-    crowded = materialize(points.groupBy("cell").agg(blocks).where(F.col("blocks") > 2))
-    if crowded.isEmpty():
-        return points.withColumnRenamed("cell", "tile")
-    own = F.pmod(F.xxhash64("bits"), F.col("blocks"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
-    paired = lookup_join(points, crowded, "cell", "left").withColumn(
-        "other", F.explode_outer(others)
-    )
-    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select("bits", "point", tile.alias("tile"))
+def _in_cells(points: DataFrame, coordinates: str, masks: list[int]) -> DataFrame:
+    """Each point once per grid, with its `cell`."""
+    place = F.col(coordinates)
+    cells = F.transform(F.lit(masks), lambda mask: F.xxhash64(mask, mask.bitwiseAND(place)))
+    return points.withColumn("cell", F.explode(cells))
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by tile, so that no tile is divided."""
+def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by cell, so that no cell is divided."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-        tile = table["tile"].to_numpy()
-        last = np.searchsorted(tile, tile[-1])
+        cell = table["cell"].to_numpy()
+        last = np.searchsorted(cell, cell[-1])
         yield table.slice(0, last)
         held = table.slice(last)
     if held:
@@ -180,14 +182,14 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _spanning_links(table: pa.Table, max_distance: int) -> list[np.ndarray]:
-    """Compare the points within each tile, and link each to the first that it is connected with."""
-    tile = table["tile"].to_numpy()
+    """Compare the points within each cell, and link each to the first that it is connected with."""
+    cell = table["cell"].to_numpy()
     bits, point = (table[name].to_numpy().view(np.uint64) for name in ("bits", "point"))
-    rows = left = np.arange(len(tile))
+    rows = left = np.arange(len(cell))
     verified = [np.empty((2, 0), np.int64)]
     for step in count(1):
-        left = left[left + step < len(tile)]
-        left = left[tile[left] == tile[left + step]]
+        left = left[left + step < len(cell)]
+        left = left[cell[left] == cell[left + step]]
         if not len(left):
             break
         near = left[np.bitwise_count(point[left] ^ point[left + step]) <= max_distance]
