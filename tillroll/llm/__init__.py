@@ -5,6 +5,8 @@ column unless they say so. Unless one says otherwise:
 
 - a null text is an empty text, and a null `doc_id` counts as larger than every other;
 - every input row gets a result row, even if it repeats another row or shares its `doc_id`;
+- texts are read whole, however long, and ties go to the smallest id;
+- other columns may have any name, and functions that filter rows pass them on unchanged;
 - an empty table gives an empty result with the usual columns.
 
 `tillroll.llm.jobs` applies each operator to a stored table.
