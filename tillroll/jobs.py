@@ -4,7 +4,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,16 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(module.name)).items():
-                if _is_job(member) and member.__module__ == module.name:
-                    jobs[name] = member
+            jobs |= jobs_in(importlib.import_module(module.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    found = {name: member for name, member in vars(module).items() if _is_job(member)}
+    return {name: job for name, job in found.items() if job.__module__ == module.__name__}
+
+
 def _is_job(member: object) -> bool:
     return (
         inspect.isfunction(member)
@@ -36,7 +41,7 @@ def _is_job(member: object) -> bool:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillroll.jobs", description=__doc__)
+    parser = argparse.ArgumentParser(description="Run a job by name. Without a name, list them.")
     parser.add_argument("name", nargs="?", metavar="NAME", help="the job to run")
     parser.add_argument("--data", help="the folder that holds the source tables")
     parser.add_argument("--output", help="where a job that publishes files or tables puts them")
@@ -44,9 +49,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """List the jobs with their purposes, or run one."""
-    parser, jobs = _parser(), all_jobs()
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+) -> None:
+    """List the `jobs`, by default `all_jobs`, with their purposes, or run one."""
+    parser, jobs = _parser(), jobs or all_jobs()
     options = parser.parse_args(argv)
     if options.name is None:
         for name, job in jobs.items():
