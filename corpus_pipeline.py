@@ -19,7 +19,7 @@ from tillroll.workspace import Passes
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted on the labelled rows rejects. Without labels, all rows stay."""
-    return drop_low_quality(docs, training_labels(spark, sf_dir))
+    return drop_low_quality(docs, training_labels(read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

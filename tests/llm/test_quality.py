@@ -54,7 +54,8 @@ def test_both_classes_are_recognised_on_held_out_labels(spark, medium_tables):
 
 @concurrent
 def test_held_out_labels_are_never_learned(spark, medium_tables):
-    learned = {doc_id for doc_id, *_ in rows_of(jobs.training_labels(spark, medium_tables))}
+    labels = spark.read.parquet(f"{medium_tables}/labels.parquet")
+    learned = {doc_id for doc_id, *_ in rows_of(jobs.training_labels(labels))}
     labelled = dict(stored_rows(medium_tables, "labels"))
     assert learned == {doc_id for doc_id in labelled if not brute_force.is_held_out(doc_id)}
 

@@ -80,6 +80,11 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     kept = lookup_join(rows, affected, ROW_KEY, "anti")
     repeated = affected.where("some")
     if not repeated.isEmpty():
-        first = F.min_by("row", F.to_json("row")).alias("row")
-        kept = kept.union(lookup_join(rows, repeated, ROW_KEY, "semi").groupBy(ROW_KEY).agg(first))
+        kept = kept.unionByName(one_row_each(rows, repeated, ROW_KEY))
     return kept.select("row.*")
+
+
+def one_row_each(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the `keyed_rows` with the `keys` of each stored `wanted` row, the one that comes first."""
+    first = F.min_by("row", F.to_json("row")).alias("row")
+    return lookup_join(rows, wanted, keys, "semi").groupBy(*keys).agg(first)

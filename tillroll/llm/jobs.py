@@ -101,15 +101,15 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_labels(labels: DataFrame) -> DataFrame:
     """The labels that a model may learn from."""
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    return labels.where(~is_held_out(F.col("doc_id")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality with a model that has not seen the held-out labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    scores = classify_quality(docs, training_labels(spark, data_dir))
+    scores = classify_quality(docs, training_labels(read_corpus_table(spark, data_dir, "labels")))
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     return scores.select("doc_id", held_out, "score", "predicted")
 

@@ -19,6 +19,7 @@ from tillroll.llm.documents import (
     given_id,
     keyed_rows,
     number_repeats,
+    one_row_each,
     row_key,
     text_bytes,
 )
@@ -102,8 +103,7 @@ def mix_sources(
 
     rows = keyed_rows(docs).withColumn("source_key", _source_key(F.col("row.source")))
     if not repeated.isEmpty():
-        first = F.min_by("row", F.to_json("row")).alias("row")
-        stand_ins = lookup_join(rows, repeated, keys, "semi").groupBy(keys).agg(first)
+        stand_ins = one_row_each(rows, repeated, keys)
         rows = lookup_join(rows, repeated, keys, "anti").unionByName(stand_ins)
     epoch = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("epoch")
     mixed = lookup_join(rows, taken, keys).select("row", epoch)
