@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of
+from tillroll.operators import skew
 from tillroll.operators.skew import lookup_join
 from tillroll.workspace import materialize
 
@@ -35,3 +36,10 @@ def test_identical_rows_are_spread_over_tasks(rows, lookup, as_if_large):
 def test_a_small_lookup_is_broadcast_without_shuffling_the_rows(rows, lookup):
     plan = plan_of(lookup_join(rows, lookup, "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, rows, monkeypatch):
+    monkeypatch.setattr(skew, "UNPACKED_BYTES", 500_000)
+    wordy = materialize(spark.range(2, 1000).toDF("key").withColumn("name", F.lit("x" * 1000)))
+    assert "BroadcastHashJoin" not in plan_of(lookup_join(rows, wordy, "key"))
+    assert "BroadcastHashJoin" in plan_of(lookup_join(rows, wordy.drop("name"), "key"))

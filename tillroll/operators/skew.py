@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tillroll.session import shuffle_partitions
 from tillroll.workspace import is_smaller_than, materialize
 
+# A lookup is broadcast only within both limits: as it is stored, and with its values written out.
 BROADCAST_BYTES = 8 << 20
+UNPACKED_BYTES = 64 << 20
+
 ROWS_PER_SALT = 200_000
 SAMPLE_FRACTION = 0.001
 
@@ -28,11 +31,19 @@ def lookup_join(
     their size bounds its own. A small one is broadcast; a larger one is joined with salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_smaller_than(lookup, BROADCAST_BYTES):
+    if is_smaller_than(lookup, BROADCAST_BYTES) and _unpacks_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
 
+def _unpacks_small(lookup: DataFrame) -> bool:
+    """Repetitive texts and lists take far more room in memory. Only tiny files go unmeasured."""
+    if is_smaller_than(lookup, UNPACKED_BYTES // 1000):
+        return True
+    written_out = F.octet_length(F.struct("*").cast("string"))
+    return (lookup.agg(F.sum(written_out)).first()[0] or 0) < UNPACKED_BYTES
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each hot key of `rows` over several tasks, and copy its lookup rows to all of them.
 
