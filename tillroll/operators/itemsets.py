@@ -14,6 +14,7 @@ from tillroll.operators.tiles import cut_tiles, large_groups, unordered_pairs
 from tillroll.workspace import Passes, materialize
 
 _GROUP = ["basket", "prefix"]
+_CANDIDATE = ["prefix", "low", "high"]
 
 
 def frequent_itemsets(items: DataFrame, min_baskets: int) -> DataFrame:
@@ -24,24 +25,27 @@ def frequent_itemsets(items: DataFrame, min_baskets: int) -> DataFrame:
     members = lookup_join(items, singles.select("item"), "item", "semi").select(
         "basket", F.slice(F.array("item"), 1, 0).alias("prefix"), F.col("item").alias("member")
     )
-    candidate, passes, has_large = ["prefix", "low", "high"], Passes(items.sparkSession), True
+    passes, large = Passes(items.sparkSession), large_groups(members, _GROUP)
+    tiles = passes.keep(_tiles_with_pairs(members, large))
+    has_large = not large.isEmpty()
     while True:
-        with passes.next():
-            # Groups only shrink, so once none is large, none will be.
-            large = large_groups(members, _GROUP) if has_large else None
-            has_large = has_large and not large.isEmpty()
-            tiles = cut_tiles(members, _GROUP, large)
-            tiles = passes.keep(tiles.where(~F.col("diagonal") | (F.size("rows") > 1)))
-        pairs = unordered_pairs(tiles)
-        counts = pairs.groupBy(*candidate).agg(F.count("*").alias("baskets"))
+        counts = unordered_pairs(tiles).groupBy(*_CANDIDATE).agg(F.count("*").alias("baskets"))
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
         if frequent.isEmpty():
             return materialize(found)
         found = found.union(frequent.select(F.concat("prefix", F.array("low", "high")), "baskets"))
-        members = lookup_join(pairs, frequent.select(*candidate), candidate, "semi").select(
-            "basket", F.array_append("prefix", F.col("low")), "high"
-        )
-        members = members.toDF(*_GROUP, "member")
+        with passes.next():
+            held = lookup_join(unordered_pairs(tiles), frequent, _CANDIDATE, "semi")
+            members = held.select("basket", F.array_append("prefix", F.col("low")), "high")
+            members = members.toDF(*_GROUP, "member")
+            # Groups only shrink, so once none is large, none will be.
+            large = large_groups(members, _GROUP) if has_large else None
+            has_large = has_large and not large.isEmpty()
+            tiles = passes.keep(_tiles_with_pairs(members, large))
+
+
+def _tiles_with_pairs(members: DataFrame, large: DataFrame | None) -> DataFrame:
+    return cut_tiles(members, _GROUP, large).where(~F.col("diagonal") | (F.size("rows") > 1))
 
 
 def association_rules(itemsets: DataFrame, all_baskets: int, min_confidence: float) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day
-from tillroll.operators.ordering import numbered, with_position
+from tillroll.operators.ordering import with_position
 from tillroll.operators.skew import lookup_join
 from tillroll.plans.ingestion.loading import invoice_month
 from tillroll.schemas import SOURCE_TABLES
@@ -13,6 +13,7 @@ from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, new_folder
 
 TARGET_FILE_BYTES = 128 << 20
+_LINES_PER_FILE = 5_000_000
 
 INVOICE_TABLE = Table(
     "lines", f"{SOURCE_TABLES['invoice_lines']}, invoice_month string", partition_by="invoice_month"
@@ -20,15 +21,13 @@ INVOICE_TABLE = Table(
 
 
 def store_by_arrival_day(store: Store, lines: DataFrame) -> None:
-    """Begin an empty store with `lines`, each arrival day of a month in a file of its own."""
+    """Begin an empty store with `lines`, each arrival day of a month in files of its own."""
     if not store.is_empty():
         return
-    file = ["invoice_month", "arrival_day"]
-    lines = lines.withColumns(dict(zip(file, [invoice_month(), utc_day("received_at")])))
-    files = materialize(numbered(lines.select(*file).distinct(), file))
-    placed = lookup_join(lines, files, file)
-    per_file = placed.repartitionById(max(files.count(), 1), (F.col("position") - 1).cast("int"))
-    store.commit({INVOICE_TABLE: per_file}, replace_parts=True)
+    days = {"invoice_month": invoice_month(), "arrival_day": utc_day("received_at")}
+    lines = lines.withColumns({**days, "place": F.spark_partition_id()})
+    sizes = lines.groupBy(*days).agg(F.ceil(F.count("*") / _LINES_PER_FILE).alias("wanted"))
+    store.commit({INVOICE_TABLE: _partition_per_file(lines, sizes)}, replace_parts=True)
 
 
 def compact(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -37,20 +36,26 @@ def compact(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -
     All parts change in one commit, so a stopped run changes nothing and a repeated one finds
     nothing to do. Returns the number of parts that were rewritten.
     """
-    part = table.partition_by
-    wanted = F.ceil(F.col("bytes") / target_bytes).alias("wanted")
-    sizes = _files_per_part(store, table).select(part, "files", wanted)
-    due = with_position(sizes.where(F.col("files") > F.col("wanted")), [part], cumulate=["wanted"])
-    due = materialize(due.select(part, "wanted", "running_wanted"))
-    files = dict(due.select(F.col(part).cast("string"), "wanted").collect())
-    if files:
+    wanted = F.ceil(F.col("bytes") / target_bytes)
+    sizes = _files_per_part(store, table).withColumn("wanted", wanted)
+    due = materialize(sizes.where(F.col("files") > F.col("wanted")).drop("files", "bytes"))
+    parts = [part for part, _ in due.collect()]
+    if parts:
         # A row's place in its old file picks its new one, which also spreads identical rows.
         place = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 8))
-        rows = lookup_join(store.read(table, files).withColumn("place", place), due, part)
-        new_file = F.col("running_wanted") - 1 - F.pmod("place", "wanted")
-        per_file = rows.repartitionById(sum(files.values()), new_file.cast("int"))
-        store.commit({table: per_file}, replace_parts=True)
-    return len(files)
+        rows = store.read(table, parts).withColumn("place", place)
+        store.commit({table: _partition_per_file(rows, due)}, replace_parts=True)
+    return len(parts)
+
+
+def _partition_per_file(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Give each key in `sizes` its `wanted` partitions, and deal its rows out by their `place`."""
+    keys = sizes.drop("wanted").columns
+    ends = with_position(sizes, keys, cumulate=["wanted"])
+    ends = materialize(ends.select(*sizes.columns, "running_wanted"))
+    file = F.col("running_wanted") - 1 - F.pmod("place", "wanted")
+    files = ends.agg(F.sum("wanted")).first()[0] or 1
+    return lookup_join(rows, ends, keys).repartitionById(files, file.cast("int"))
 
 
 def _files_per_part(store: Store, table: Table) -> DataFrame:

@@ -78,6 +78,8 @@ def apply_restatements(store: Store, restated: DataFrame) -> int:
     Revisions no newer than the stored one are ignored, so batches may repeat or come in any order.
     Only the parts of the restated invoices are read, and only those that change are written.
     """
+    if store.is_empty():
+        raise ValueError(f"Store the original lines in {store.root} before correcting them")
     part = _part(int(store.batches()[0].removeprefix(_PARTS)))
     revisions = materialize(latest_revisions(restated))
     parts = [number for (number,) in revisions.select(part).distinct().collect()]
