@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.helpers import assert_same_rows, concurrent, frame, plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_documents, prose
-from tillroll.llm import anchors, passages
+from tillroll.llm import anchors, packed_shuffle, passages
 from tillroll.llm.substring_dedup import compact_paths, remove_repeated_words
 from tillroll.llm.suffix_array import DIVERSE, enhanced_suffix_array, maximal_intervals
 from tillroll.llm.suffix_dedup import maximal_repeats, remove_repeated_bytes
@@ -48,6 +48,7 @@ def test_frequent_text_is_divided_without_changing_the_result(
     spark, as_if_large, monkeypatch, remove, expect
 ):
     monkeypatch.setattr(anchors, "BUCKET_ANCHORS", 500)
+    monkeypatch.setattr(packed_shuffle, "FAN_OUT", 2)
     monkeypatch.setattr(anchors, "SAMPLE_FRACTION", 0.3)
     monkeypatch.setattr(passages, "SHARD_BYTES", 8000)
     shared = prose(7, 120)

@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import (
     GOLDEN,
     Columns,
-    arrow_schema,
     expand,
     flat_bytes,
     flat_map_texts,
@@ -33,6 +31,7 @@ from tillroll.llm.batches import (
     word_hashes,
 )
 from tillroll.llm.documents import ranked_id, text_bytes
+from tillroll.llm.packed_shuffle import PACKED, Arrays, Batches, Packing, grouped
 
 BUCKET_ANCHORS = 1 << 21
 
@@ -52,11 +51,7 @@ _CHOSEN_LAST = np.uint64(0xFFFF << 48)
 # The stretches with one source's label are cut to hold about this many units together.
 _UNITS_PER_LABEL = 1 << 18
 
-_TYPES = {"entry": "i8", "start": "i4", "windows": "i4", "anchor": "i4", "label": "i8"}
-_FOUND = ("entry", "start", "windows", "anchor")
-_SHARED = ("entry", "start", "windows", "label")
-
-Arrays = dict[str, np.ndarray]
+_PLACE_TYPES = {"bucket": "i4", "entry": "i8", "start": "i4", "windows": "i4"}
 
 
 class Units(NamedTuple):
@@ -121,35 +116,32 @@ def shared_anchors(texts: DataFrame, units: Units, window: int, by_source: bool)
 
     frequent = _frequent_anchors(texts if expected > most else texts.limit(0), anchors_of)
 
-    def find_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for anchors in _gathered(map(anchors_of, once_per_entry(pieces(batches))), most // 2):
-            is_frequent, _ = _look_up(frequent.value, anchors["anchor"])
-            place = np.where(is_frequent, anchors["entry"], anchors["place"])
-            yield _packed(anchors, _FOUND, place % buckets)
-
-    def keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, anchors in _unpacked(batches, _FOUND):
-            is_shared, source = _sources(anchors)
-            is_frequent, sampled_source = _look_up(frequent.value, anchors["anchor"])
-            if by_source:
-                anchors["label"] = np.where(is_frequent, sampled_source, source)
-            else:
-                anchors["label"] = np.where(is_frequent, -1, bucket) * 2**32 + anchors["anchor"]
-            shared = np.flatnonzero(is_frequent | is_shared)
-            anchors = {name: anchors[name][shared] for name in _SHARED}
-            yield _packed(anchors, _SHARED, anchors["entry"] % buckets)
-
-    schema = "entry long, start int, stop int, label long"
-    wanted = arrow_schema(schema)
-
-    def join_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, anchors in _unpacked(batches, _SHARED):
-            yield pa.RecordBatch.from_pydict(_runs(anchors), wanted)
-
-    packed = "bucket int, packed binary"
-    found = texts.select("entry", "text").mapInArrow(find_anchors, packed)
-    shared = found.repartitionById(buckets, F.col("bucket")).mapInArrow(keep_shared, packed)
-    return shared.repartitionById(buckets, F.col("bucket")).mapInArrow(join_runs, schema)
+    by_anchor = Packing({**_PLACE_TYPES, "anchor": "i4"}, buckets, most // 2)
+    by_entry = Packing({**_PLACE_TYPES, "label": "i8"}, buckets, most // 2)
+
+    def with_bucket(anchors: Arrays) -> Arrays:
+        is_frequent, _ = _look_up(frequent.value, anchors["anchor"])
+        anchors["bucket"] = np.where(is_frequent, anchors["entry"], anchors.pop("place")) % buckets
+        return anchors
+
+    def find_anchors(batches: Batches) -> Batches:
+        return by_anchor.pack(map(with_bucket, map(anchors_of, once_per_entry(pieces(batches)))))
+
+    def keep_shared(anchors: Arrays) -> Batches:
+        is_shared, source = _sources(anchors)
+        is_frequent, sampled_source = _look_up(frequent.value, anchors["anchor"])
+        if by_source:
+            anchors["label"] = np.where(is_frequent, sampled_source, source)
+        else:
+            bucket = np.where(is_frequent, -1, anchors["bucket"]).astype(np.int64)
+            anchors["label"] = (bucket << 32) + anchors["anchor"]
+        rows = np.flatnonzero(is_frequent | is_shared)
+        shared = {name: column[rows] for name, column in anchors.items()}
+        return by_entry.pack([{**shared, "bucket": shared["entry"] % buckets}])
+
+    found = texts.select("entry", "text").mapInArrow(find_anchors, PACKED)
+    shared = by_anchor.map_buckets(found, keep_shared, PACKED)
+    return by_entry.map_buckets(shared, _joined_runs, "entry long, start int, stop int, label long")
 
 
 def once_per_entry(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,63 +241,12 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple:
     return known[at] == keys, values[at]
 
 
-def _gathered(parts: Iterable[Arrays], rows: int) -> Iterator[Arrays]:
-    """The same rows in parts of about `rows`."""
-    held, count = [], 0
-    for part in parts:
-        held.append(part)
-        count += len(part["entry"])
-        if count >= rows:
-            yield _concatenated(held)
-            held, count = [], 0
-    if count:
-        yield _concatenated(held)
-
-
-def _concatenated(parts: list[Arrays]) -> Arrays:
-    return {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
-
-
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A stable order of 32-bit `keys`, and where each distinct key starts in it."""
-    ordered = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
-    return ordered & 0xFFFFFFFF, np.flatnonzero(np.diff(ordered >> 32, prepend=2**32))
-
-
-def _packed(arrays: Arrays, names: Sequence[str], bucket: np.ndarray) -> pa.RecordBatch:
-    order, firsts = _grouped(bucket)
-    compressor = zstandard.ZstdCompressor(level=1)
-    packed = [
-        b"".join(compressor.compress(arrays[name][rows].astype(_TYPES[name])) for name in names)
-        for rows in np.split(order, firsts)[1:]
-    ]
-    columns = [bucket[order[firsts]].astype(np.int32), pa.array(packed, pa.binary())]
-    return pa.record_batch(columns, names=["bucket", "packed"])
-
-
-def _unpacked(
-    batches: Iterable[pa.RecordBatch], names: Sequence[str]
-) -> Iterator[tuple[int, Arrays]]:
-    """The number and the content of a task's bucket, unless it is empty."""
-    parts, decompressor = [], zstandard.ZstdDecompressor()
-    for batch in batches:
-        bucket = batch["bucket"][0].as_py()
-        for packed in batch["packed"].to_pylist():
-            parts.append({})
-            for name in names:
-                frame = decompressor.decompressobj()
-                parts[-1][name] = np.frombuffer(frame.decompress(packed), _TYPES[name])
-                packed = frame.unused_data
-    if parts:
-        yield bucket, _concatenated(parts)
-
-
 def _sources(anchors: Arrays) -> tuple[np.ndarray, np.ndarray]:
     """For each row, whether another entry has its anchor too, and a name for the anchor's source.
 
     The source is a section of the smallest such entry. The more copies, the shorter the section.
     """
-    order, firsts = _grouped(anchors["anchor"])
+    order, firsts = grouped(anchors["anchor"])
     copies = np.diff(firsts, append=len(order))
     group = np.empty(len(order), np.int32)
     group[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), copies)
@@ -318,11 +259,12 @@ def _sources(anchors: Arrays) -> tuple[np.ndarray, np.ndarray]:
     return np.logical_or.reduceat(elsewhere[order], firsts)[group], smallest[group]
 
 
-def _runs(anchors: Arrays) -> Arrays:
+def _joined_runs(anchors: Arrays) -> Batches:
     """Join the rows of an entry that follow each other directly and have the same label."""
     order = np.lexsort([anchors["start"], anchors["entry"]])
-    entry, start, windows, label = (anchors[name][order] for name in _SHARED)
-    stop = start + windows
+    entry, start, label = (anchors[name][order] for name in ("entry", "start", "label"))
+    stop = start + anchors["windows"][order]
     goes_on = (entry[1:] == entry[:-1]) & (start[1:] <= stop[:-1]) & (label[1:] == label[:-1])
     first, last = np.append(True, ~goes_on), np.append(~goes_on, True)
-    return {"entry": entry[first], "start": start[first], "stop": stop[last], "label": label[first]}
+    columns = [entry[first], start[first], stop[last], label[first]]
+    yield pa.record_batch(columns, names=["entry", "start", "stop", "label"])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.anchors import Units, once_per_entry
 from tillroll.llm.batches import Columns, arrow_schema, flat_map_texts, gaps, merge_ranges, pieces
 from tillroll.llm.documents import given_id
+from tillroll.llm.packed_shuffle import Batches, map_groups
 from tillroll.operators.skew import lookup_join
 from tillroll.workspace import materialize
 
@@ -68,18 +69,18 @@ def map_shards(
             passage = units.join(sequence[start : stop + window - 1])
             yield label, doc, entry, start, stop, divided, before, passage, shard
 
-    def cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_passages(batches: Batches) -> Batches:
         for piece in once_per_entry(pieces(batches)):
             cut = (passage for row in _tuples(piece) for passage in passages_of(*row))
             yield from _batches(cut, passage_schema)
 
-    def compare_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if passages := sorted(Passage(*row) for batch in batches for row in _tuples(batch)):
-            yield from _batches(compare(passages), result_schema)
+    def compare_shard(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in _tuples(batch.select(Passage._fields)))
+        return _batches(compare(sorted(map(Passage._make, rows))), result_schema)
 
     fetched = texts.join(placed.groupBy("entry").agg(wanted).hint("shuffle_hash"), "entry")
-    sharded = fetched.mapInArrow(cut_passages, _PASSAGES).repartitionById(shards, F.col("shard"))
-    return sharded.drop("shard").mapInArrow(compare_shard, schema)
+    passages = fetched.mapInArrow(cut_passages, _PASSAGES)
+    return map_groups(passages, "shard", shards, compare_shard, schema)
 
 
 def remove_repeats(
