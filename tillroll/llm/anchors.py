@@ -33,7 +33,7 @@ from tillroll.llm.batches import (
 from tillroll.llm.documents import ranked_id, text_bytes
 from tillroll.llm.packed_shuffle import PACKED, Arrays, Batches, Packing, grouped
 
-BUCKET_ANCHORS = 1 << 21
+BUCKET_ANCHORS = 1_300_000
 
 # The table of anchors too frequent for one bucket has at most this many rows, or 12 MB.
 MAX_FREQUENT = 1 << 20

@@ -60,7 +60,7 @@ def enhanced_suffix_array(
     """
     data = b"".join(texts)
     bounds = np.cumsum([0, *map(len, texts)])
-    left = np.append(0, np.frombuffer(data, np.uint8)).astype(np.uint16)
+    left = np.append(np.uint16(0), np.frombuffer(data, np.uint8))
     left[bounds[:-1]] = lefts
     starts = _repeat_starts(data, bounds, left, min_length)
     text = np.searchsorted(bounds, starts, side="right") - 1
@@ -122,12 +122,13 @@ def _repeat_starts(data: bytes, bounds: np.ndarray, left: np.ndarray, length: in
 
     ordered = keys[fits]
     ordered.sort()
-    change = ordered[1:] ^ ordered[:-1]
-    differs = (change > 0) | (ordered[1:].astype(np.uint16) & DIVERSE > 0)
-    diverse = ordered[1:][(change < 1 << _LEFT_BITS) & differs]
     table_bits = len(data).bit_length() + 1
     is_diverse = np.zeros(1 << table_bits, bool)
-    is_diverse[diverse >> (64 - table_bits)] = True
+    for at in range(0, len(ordered), PIECE_BYTES):
+        some = ordered[at : at + PIECE_BYTES + 1]
+        change = some[1:] ^ some[:-1]
+        differs = (change < 1 << _LEFT_BITS) & ((change > 0) | (some[1:] & DIVERSE > 0))
+        is_diverse[some[1:][differs] >> (64 - table_bits)] = True
     keys >>= 64 - table_bits
     return np.flatnonzero(fits & is_diverse[keys.view(np.int64)])
 
