@@ -24,19 +24,21 @@ LONG_REPLIES = "".join(f"<p>{prose(i, 200)}</p>" for i in range(5, 9))
         STORY,
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav>{STORY}<footer>{prose(4, 50)}</footer>",
         f"<div>{LINKS}</div><div>Buy now</div><div>{STORY}</div><div>Map {LINKS}</div>",
+        f"<div><p>{prose(4, 15)}</p></div><div>{LINKS}</div><div>{STORY}</div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=x>Imprint</a></table>",
         f"<main><article>{STORY}</article><section id='comments'>{LONG_REPLIES}</section></main>",
         f"<main><article>{STORY}</article><div><p>{prose(5, 70)}<p>{prose(6, 70)}</div></main>",
         f"<article>{STORY}<aside>{prose(4, 90)}</aside><form><p>Your name</form></article>",
         f"<form><div class='with-sidebar'><article>{STORY}</article></div></form>",
         f"<div class='page has-sidebar'><div>{STORY}</div><div class=sidebar>{LINKS}</div></div>",
+        f"<form><div id=sidebar-layout><div>{STORY}</div><div id=menu>{LINKS}</div></div></form>",
         f"<div class=cookie-notice><p>{prose(4, 300)}</p></div><div>{STORY}<p hidden>no</p></div>",
         "<div>" + "".join(f"<div>{block}</div>" for block in BLOCKS) + f"</div><div>{LINKS}</div>",
         f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{LINKS}</div>",
         "<article><header><h1>{}</h1><p>By A. N. Other</header><section><p>{}<p>{}</section>"
         "<section><p>{}</section><ul><li>{}</ul></article>".format(*BLOCKS),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_only_the_article_is_left(page):
     assert main_text(page).split("\n") == BLOCKS

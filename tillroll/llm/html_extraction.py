@@ -37,14 +37,17 @@ _ASIDE_WORDS = frozenset(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
-# A name such as `has-sidebar` says what an element contains, not what it is.
-_NAME_WORD = re.compile(r"(?:has|no|with|without)[-_]\S*|[a-z]+")
+# A name such as `has-sidebar` or `tag-social` says what an element contains, not what it is.
+_NAME_WORD = re.compile(r"(?:category|has|no|tag|with|without)[-_]\S*|[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _CONTAINER_TAGS = _ARTICLE_TAGS | {"body", "center", "div", "form", "section", "td"}
 _BOX_TAGS = frozenset({"div", "ol", "section", "table", "ul"})
 
+# A further part of the article has at least this share of the largest density sum.
+_SMALLEST_PART = 0.25
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row of `pages` (`page_id`, `url`, `html`): `page_id`, `url`, `text` and its `n_chars`.
@@ -75,10 +78,10 @@ def main_text(source: str) -> str:
 def _marked_aside(page: Page) -> list[bool]:
     """Whether each element is, or lies in, one that is marked as no part of the article.
 
-    A mark does not count on a wrapper around the page's main element or first article, such as a
-    page-wide form. An article's own header keeps only its headings.
+    A mark does not count on a wrapper, such as a page-wide form. An article's own header keeps only
+    its headings.
     """
-    wrappers = set(_path_to_body(page, _declared_content(page)))
+    wrappers = {*_path_to_body(page, _declared_content(page)), *_around_most_text(page)}
     aside, muted, in_article = ([False] * len(page.tags) for _ in range(3))
     for element in range(1, len(page.tags)):
         tag, parent = page.tags[element], page.parents[element]
@@ -94,16 +97,27 @@ def _marked_aside(page: Page) -> list[bool]:
 
 def _declared_content(page: Page) -> int:
     """The first top heading in an article, or else the main element, or else the body."""
-    in_article = [False] * len(page.tags)
+    in_article, beside = [False] * len(page.tags), [False] * len(page.tags)
     for element, (tag, parent) in enumerate(zip(page.tags, page.parents)):
         in_article[element] = in_article[parent] or tag == "article"
-        if tag == "h1" and in_article[element]:
-            path = _path_to_body(page, element)
-            if not {"aside", "footer", "nav"}.intersection(page.tags[above] for above in path):
-                return element
+        beside[element] = beside[parent] or tag in ("aside", "footer", "nav")
+        if tag == "h1" and in_article[element] and not beside[element]:
+            return element
     return page.tags.index("main") if "main" in page.tags else 0
 
 
+def _around_most_text(page: Page) -> list[int]:
+    """The elements that hold both the last top heading and over half of the page's text."""
+    chars = [0] * len(page.tags)
+    for element, _, text in page.texts:
+        chars[element] += len(text.strip())
+    for element in range(len(chars) - 1, 0, -1):
+        chars[page.parents[element]] += chars[element]
+    heading = max((element for element, tag in enumerate(page.tags) if tag == "h1"), default=0)
+    around = (e for e in _path_to_body(page, heading) if page.tags[e] in _CONTAINER_TAGS)
+    return [element for element in around if 2 * (chars[element] - chars[heading]) > chars[0]]
+
+
 def _is_marked(tag: str, attributes: str) -> bool:
     if tag in _ASIDE_TAGS:
         return True
@@ -174,10 +188,10 @@ def _content(page: Page, density: list[float]) -> list[bool]:
         chosen[article] = True
     else:
         threshold = min(density[element] for element in path)
-        reached = [True] * size
+        reached, least = [True] * size, _SMALLEST_PART * score[path[0]]
         for element in range(size):
             reached[element] = reached[page.parents[element]] and density[element] >= threshold
-            if reached[element] and (score[best_below[element]] or not element):
+            if reached[element] and (score[best_below[element]] > least or not element):
                 chosen[best_below[element]] = True
     for element in range(1, size):
         is_menu = page.tags[element] in _BOX_TAGS and not density[element]
