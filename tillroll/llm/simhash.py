@@ -58,16 +58,8 @@ def near_duplicates(
     has the fingerprint zero, which links like any other.
     """
     rows = materialize(fingerprints(docs, shingle_words))
-    first = F.min("first").alias("first")
-    classes = materialize(rows.withColumn("first", F.struct(*ROW_KEY)).groupBy("bits").agg(first))
-    roots = connected_components(close_pairs(classes.select("bits"), max_distance))
-    members = roots.toDF("bits", "root").union(roots.select("root", "root").distinct())
-    members = materialize(classes.join(members, "bits"))
-    firsts = materialize(members.groupBy("root").agg(first))
-    linked = lookup_join(members.drop("first"), firsts, "root").select("bits", "first")
-    leaders = materialize(classes.union(linked).groupBy("bits").agg(first))
-
-    placed = lookup_join(rows, leaders, "bits")
+    placed = lookup_join(rows, _group_leaders(rows, max_distance), "bits", "left")
+    placed = placed.withColumn("first", F.coalesce("first", F.struct(*ROW_KEY)))
     return number_repeats(placed, placed.columns).select(
         given_id("doc").alias("doc_id"),
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
@@ -84,6 +76,22 @@ def drop_near_duplicates(
     return keep_documents(docs, near_duplicates(docs, shingle_words, max_distance))
 
 
+def _group_leaders(rows: DataFrame, max_distance: int) -> DataFrame:
+    """For the `bits` of each row that is not alone in its group, the key of the `first` one."""
+    first = F.min("first").alias("first")
+    per_class = rows.withColumn("first", F.struct(*ROW_KEY)).groupBy("bits")
+    classes = materialize(per_class.agg(first, F.count("*").alias("rows")))
+    roots = connected_components(close_pairs(classes.select("bits"), max_distance))
+    linked = roots.toDF("bits", "root").union(roots.select("root", "root").distinct())
+    members = materialize(
+        classes.join(linked, "bits", "left")
+        .where(F.isnotnull("root") | (F.col("rows") > 1))
+        .select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    )
+    firsts = materialize(members.groupBy("root").agg(first))
+    return materialize(lookup_join(members.drop("first"), firsts, "root").drop("root"))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Each row's `ROW_KEY` and fingerprint `bits`.
 
