@@ -45,6 +45,7 @@ def large_data_paths(spark: SparkSession, more: Mapping[str, str] = {}) -> Itera
     before = {name: spark.conf.get(name) for name in settings}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "BROADCAST_BYTES", 0)
+        patch.setattr(skew, "ONE_RANGE_BYTES", 0)
         patch.setattr(skew, "ROWS_PER_SALT", 3)
         patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
         for name, value in settings.items():
@@ -80,6 +81,14 @@ def write_source(data_dir: Path, name: str, rows: Iterable[dict | Sequence]) ->
     return str(data_dir)
 
 
+def deliver(source_dir: str, table: str, data_dir: Path, third: int) -> None:
+    """Add one third of a table, whose rows are in no order, as a new file."""
+    rows = pq.read_table(f"{source_dir}/{table}.parquet")
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.take(list(range(third, len(rows), 3))), folder / f"{third}.parquet")
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -7,7 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, concurrent, line, query
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    concurrent,
+    deliver,
+    line,
+    query,
+)
 from tillroll.plans.ingestion import loading
 from tillroll.schemas import SOURCE_TABLES
 from tillroll.sources.store import Store
@@ -26,14 +34,6 @@ SOURCES = {
 }
 
 
-def deliver(source_dir: str, table: str, data_dir: Path, third: int) -> None:
-    """Add one third of a table, whose rows are in no order, as a new file."""
-    rows = pq.read_table(f"{source_dir}/{table}.parquet")
-    folder = data_dir / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows.take(list(range(third, len(rows), 3))), folder / f"{third}.parquet")
-
-
 def forget_last_batch(output: Path) -> None:
     """Leave the checkpoints as a crash between a batch's output and its record would."""
     for commits in output.glob("_*checkpoint/commits"):

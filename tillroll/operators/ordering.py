@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import in_ranges, lookup_join
 from tillroll.workspace import materialize
 
 _SLICE = "_slice"
@@ -27,7 +27,7 @@ def numbered(
     The slices are stored sorted, so the result is only a scan, however often it is used.
     """
     order = [*groups, *order]
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = in_ranges(rows, order).sortWithinPartitions(*order)
     places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
     sliced = materialize(ranges.withColumns(places))
     if not groups and _slice_count(sliced) == 1:
@@ -105,7 +105,7 @@ def with_ranks(rows: DataFrame, key: str, **measures: Column) -> DataFrame:
 
 def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Store the rows with their slice, because Spark samples new borders on every evaluation."""
-    ranges = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    ranges = in_ranges(rows, order).withColumn(_SLICE, F.spark_partition_id())
     return materialize(ranges).withColumn(_ROWS, F.lit(1))
 
 

@@ -6,6 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ColumnOrName
 from tillroll.session import shuffle_partitions
 from tillroll.workspace import is_smaller_than, materialize
 
@@ -16,6 +17,7 @@ UNPACKED_BYTES = 64 << 20
 ROWS_PER_SALT = 200_000
 SAMPLE_FRACTION = 0.001
 
+ONE_RANGE_BYTES = 2 << 20
 _SMALL_TASK_BYTES = 8 << 20
 
 # The steps of a plan that cost no more than reading its rows.
@@ -52,8 +54,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Finding the hot keys reads `rows` once more, so any that are more than a scan are stored first.
     """
-    if not _is_scan(rows._jdf.queryExecution().optimizedPlan()):
-        rows = materialize(rows)
+    rows = rows if _is_scan(rows) else materialize(rows)
     # The hints keep Spark from broadcasting `rows`, whose size it underrates after an explode.
     hot = _hot_keys(rows, keys)
     if hot.isEmpty():
@@ -70,10 +71,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.drop("_salts").join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_scan(plan: JavaObject) -> bool:
-    below = plan.children()
-    steps = (below.apply(index) for index in range(below.size()))
-    return plan.nodeName() in _SCAN_STEPS and all(map(_is_scan, steps))
+def _is_scan(rows: DataFrame) -> bool:
+    def only_scans(plan: JavaObject) -> bool:
+        below = plan.children()
+        steps = (below.apply(index) for index in range(below.size()))
+        return plan.nodeName() in _SCAN_STEPS and all(map(only_scans, steps))
+
+    return only_scans(rows._jdf.queryExecution().analyzed())
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,6 +103,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def in_ranges(
+    rows: DataFrame, order: Sequence[ColumnOrName], count: int | None = None
+) -> DataFrame:
+    """Partition into `count` consecutive ranges of `order`, or into as many as the size calls for.
+
+    A scan that makes a single range needs neither a sample nor a shuffle.
+    """
+    is_single = count == 1 if count else is_smaller_than(rows, ONE_RANGE_BYTES)
+    if is_single and _is_scan(rows):
+        return rows.coalesce(1)
+    return rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+
+
 def rebalance(rows: DataFrame, key: str | None) -> DataFrame:
     """Partition for writing a folder per `key`: few files for each, and several for a large one.
 

@@ -25,7 +25,7 @@ def publish_by_key(per_key: DataFrame, output: str, files: int | None = 1) -> Da
     """Publish `(key, total)` rows unrounded, in key order, and return them with a `position`."""
     folders.require_absent(per_key.sparkSession, output)
     key, total = per_key.columns[:2]
-    return _publish(per_key.select(key, total), output, [key], files)
+    return _publish(materialize(per_key.select(key, total)), output, [key], files)
 
 
 def publish_ranking(per_key: DataFrame, output: str, files: int | None = 1) -> DataFrame:

@@ -10,6 +10,7 @@ from tillroll.functions.columns import ColumnOrName, computed_once
 from tillroll.functions.numbers import parse_integer
 from tillroll.functions.text import never_first_in_file, single_cell, trimmed
 from tillroll.operators.ordering import numbered
+from tillroll.operators.skew import in_ranges
 from tillroll.schemas import SOURCE_TABLES
 from tillroll.sources.tables import empty_table, read_table
 from tillroll.workspace import write_scratch
@@ -34,10 +35,7 @@ def write_report(
     folders.require_absent(rows.sparkSession, path)
     key, value = [name for name in rows.columns if name not in folders_by][:2]
     order = [*folders_by, *order]
-    if files is None:
-        ranges = rows.repartitionByRange(*order)
-    else:
-        ranges = rows.repartitionByRange(min(files, _MOST_FILES), *order)
+    ranges = in_ranges(rows, order, files and min(files, _MOST_FILES))
     line = F.concat_ws("\t", single_cell(key), F.col(value).cast("string"))
     (
         ranges.sortWithinPartitions(*order)
