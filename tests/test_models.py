@@ -143,6 +143,30 @@ def test_offers_are_new_complete_and_as_good_as_best_sellers(spark, tables, kind
     assert hits >= baseline_hits * (1.1 if kind == "large" else 1)
 
 
+def test_the_search_for_offers_equals_scoring_every_product(spark):
+    draw = np.random.default_rng(3)
+    tastes = draw.normal(size=(20, 16))
+    traits = draw.normal(size=(5000, 16)) / np.arange(1, 5001)[:, None] ** 0.5
+    traits[4500] *= 20
+    owned = [(0, position) for position in range(1, 4997)] + [(c, c) for c in range(1, 20)]
+    scores = np.rint(tastes @ traits.T * 100_000)
+    scores[tuple((np.array(owned) - [0, 1]).T)] = -np.inf
+    expected = [
+        (customer, int(index) + 1, rank)
+        for customer, row in enumerate(scores)
+        for rank, index in enumerate(np.argsort(-row, kind="stable")[:10], start=1)
+        if row[index] > -np.inf
+    ]
+    products = [(index + 1, vector, 0.0) for index, vector in enumerate(traits.tolist())]
+    found = recommendations.best_offers(
+        frame(spark, enumerate(tastes.tolist()), "customer long, tastes array<double>"),
+        frame(spark, products, "position long, traits array<double>, bonus double"),
+        frame(spark, owned, "customer long, position long"),
+        offers=10,
+    )
+    assert_same_rows(found.drop("score"), expected)
+
+
 @pytest.mark.parametrize(
     "predict",
     [

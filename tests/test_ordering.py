@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame
 from tillroll.operators.medians import middle_values
-from tillroll.operators.ordering import with_position, with_rank, with_ranks
+from tillroll.operators.ordering import numbered, with_position, with_rank, with_ranks
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -26,6 +26,13 @@ def team_of(row):
     return [other for other in ROWS if other[1] == row[1]]
 
 
+@pytest.mark.parametrize("groups", [[], ["team"]])
+def test_numbers_run_on_from_slice_to_slice(spark, groups):
+    found = numbered(frame(spark, ROWS, SCHEMA), [F.desc("id")], groups)
+    peers = team_of if groups else lambda row: ROWS
+    assert_same_rows(found, [(*row, sum(peer >= row for peer in peers(row))) for row in ROWS])
+
+
 @pytest.mark.parametrize("groups", [[], ["team"]])
 def test_positions_and_running_totals(spark, groups):
     result = with_position(frame(spark, ROWS, SCHEMA), [F.desc("score"), "id"], groups, ["score"])

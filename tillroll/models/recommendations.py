@@ -50,7 +50,7 @@ def recommend_products(lines: DataFrame, cutoff: date, offers: int = 10) -> Data
     tastes, traits = _factorize(owned)
     bonus = (_POPULARITY_WEIGHT * F.col("buyers") / customers.count()).alias("bonus")
     traits = materialize(traits.join(products, "position").select("position", "traits", bonus))
-    best = _best_offers(materialize(tastes), traits, owned.drop("rating"), offers)
+    best = best_offers(materialize(tastes), traits, owned.drop("rating"), offers)
     named = lookup_join(lookup_join(best, customers, "customer"), products, "position")
     return named.select("customer_id", "rank", "stock_code")
 
@@ -75,7 +75,7 @@ def _factorize(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tastes, model.itemFactors.toDF("position", "traits")
 
 
-def _best_offers(tastes: DataFrame, traits: DataFrame, owned: DataFrame, offers: int) -> DataFrame:
+def best_offers(tastes: DataFrame, traits: DataFrame, owned: DataFrame, offers: int) -> DataFrame:
     """Each customer's best `offers` positions that they do not own, with their `rank`."""
     best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "position")
     found, searched, depth, catalogue = [], 0, 2 * _POSITIONS_PER_ROW, traits.count()

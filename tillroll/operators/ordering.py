@@ -24,14 +24,16 @@ def numbered(
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1, with a single sort.
 
-    The slices are stored sorted, so the result is only a scan, however often it is used.
+    The slices are stored sorted, so using the result never sorts them again.
     """
     order = [*groups, *order]
     ranges = in_ranges(rows, order).sortWithinPartitions(*order)
     places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
     sliced = materialize(ranges.withColumns(places))
-    if not groups and _slice_count(sliced) == 1:
-        return sliced.select(*rows.columns, (F.col(_PLACE) + 1).alias("position"))
+    if _slice_count(sliced) == 1:
+        first = F.min(_PLACE).over(Window.partitionBy(*groups)) if groups else 0
+        columns = [*rows.columns, (F.col(_PLACE) - first + 1).alias("position")]
+        return materialize(sliced.coalesce(1).select(columns)) if groups else sliced.select(columns)
 
     earlier = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)) - F.col(_PLACE) + 1
