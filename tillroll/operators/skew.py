@@ -33,11 +33,16 @@ def lookup_join(
     their size bounds its own. A small one is broadcast; a larger one is joined with salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_smaller_than(lookup, BROADCAST_BYTES) and _unpacks_small(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the stored `lookup` is measured to be small enough for every executor to hold."""
+    return is_smaller_than(lookup, BROADCAST_BYTES) and _unpacks_small(lookup)
+
+
 def _unpacks_small(lookup: DataFrame) -> bool:
     """Repetitive texts and lists take far more room in memory. Only tiny files go unmeasured."""
     if is_smaller_than(lookup, UNPACKED_BYTES // 1000):
