@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import lookup_join
+from tillroll.llm.sieve import sieved_join
 from tillroll.workspace import materialize
 
 ROW_KEY = ["doc", "text_key"]
@@ -65,7 +65,7 @@ def number_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `ROW_KEY` is not in `dropped`."""
     keys = materialize(dropped.select(ROW_KEY).distinct())
-    return lookup_join(keyed_rows(docs), keys, ROW_KEY, "anti").select("row.*")
+    return sieved_join(keyed_rows(docs), keys, ROW_KEY, "anti").select("row.*")
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     some, every = F.bool_or("kept").alias("some"), F.bool_and("kept").alias("every")
     affected = materialize(verdicts.groupBy(ROW_KEY).agg(some, every).where(~F.col("every")))
     rows = keyed_rows(docs)
-    kept = lookup_join(rows, affected, ROW_KEY, "anti")
+    kept = sieved_join(rows, affected, ROW_KEY, "anti")
     repeated = affected.where("some")
     if not repeated.isEmpty():
         kept = kept.unionByName(one_row_each(rows, repeated, ROW_KEY))
@@ -87,4 +87,4 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def one_row_each(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of the `keyed_rows` with the `keys` of each stored `wanted` row, the one that comes first."""
     first = F.min_by("row", F.to_json("row")).alias("row")
-    return lookup_join(rows, wanted, keys, "semi").groupBy(*keys).agg(first)
+    return sieved_join(rows, wanted, keys, "semi").groupBy(*keys).agg(first)

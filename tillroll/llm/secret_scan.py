@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import Columns, flat_map_texts, gaps, merge_ranges
 from tillroll.llm.documents import text_or_empty
+from tillroll.llm.sieve import sieved_join
 from tillroll.llm.trigram_index import (
     EVERYTHING,
     build_index,
@@ -21,7 +22,6 @@ from tillroll.llm.trigram_index import (
     trigram_query,
     trigrams_of,
 )
-from tillroll.operators.skew import lookup_join
 from tillroll.workspace import materialize
 
 
@@ -87,7 +87,7 @@ def scan_secrets(
     if indexed:
         asked = set().union(*map(trigrams_of, indexed.values()))
         index = materialize(build_index(texts.drop("doc_id"), asked))
-        texts = lookup_join(texts, materialize(search_index(index, indexed)), "entry", "left")
+        texts = sieved_join(texts, materialize(search_index(index, indexed)), "entry", "left")
     else:
         texts = texts.withColumn("names", F.lit(None).cast("array<string>"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillroll import folders
 from tillroll.llm.batches import Columns, arrow_schema, flat_map_texts
 from tillroll.llm.documents import given_id, ranked_id, text_bytes
+from tillroll.llm.sieve import sieved_join
 from tillroll.llm.warc_format import Record, decode_records, encode_record, split_http
 from tillroll.operators.skew import lookup_join
 from tillroll.workspace import materialize
@@ -74,16 +75,16 @@ def write_archives(
     repeated = counts.where(F.col("copies") > 1)
     if not repeated.isEmpty():
         numbered = (
-            lookup_join(rows, repeated, ["digest", "row"])
+            sieved_join(rows, repeated, ["digest", "row"])
             .distinct()
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         )
-        single = lookup_join(captures, repeated, ["digest", "row"], "anti")
+        single = sieved_join(captures, repeated, ["digest", "row"], "anti")
         captures = single.unionByName(numbered.drop("copies"))
 
     is_later = (F.col("first") != F.col("row")) | (F.col("copy") > 1)
     original = F.when(is_later & (F.length("text") >= min_revisit_bytes), F.col("first"))
-    captures = lookup_join(captures, shared, "digest", "left").select(
+    captures = sieved_join(captures, shared, "digest", "left").select(
         "page", "url", "copy", "digest", "text", original.alias("original"), *_request_parts()
     )
 
