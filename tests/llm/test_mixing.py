@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, concurrent, rows_of
+from tests.helpers import assert_same_rows, concurrent, plan_of, rows_of
 from tests.llm.corpus import documents, odd_documents
 from tillroll.llm.mixing import mix_sources, plan_mix
+from tillroll.workspace import materialize
 
 
 @concurrent
@@ -43,6 +44,28 @@ def test_the_mix_holds_each_row_as_often_as_it_is_taken(spark):
     assert_same_rows(mixed.select("doc_id", "epoch"), [(i, e) for i in (1, 1, 2) for e in (1, 2)])
 
 
+@concurrent
+@pytest.mark.parametrize("quality", [None, "weight"])
+@pytest.mark.parametrize("odd_rows", [[], odd_documents()], ids=["plain", "odd"])
+def test_the_mix_is_what_the_plan_says(spark, quality, odd_rows):
+    rows = [(100 + i, "a 1 " * (i % 700), ["hot", "hot", "web", None][i % 4]) for i in range(900)]
+    weights = F.lit([9.0, 1.0, 0.0, float("nan"), None]).cast("array<double>")
+    docs = documents(spark, rows + odd_rows)
+    docs = docs.withColumn("weight", F.get(weights, F.pmod("doc_id", F.lit(5)).cast("int")))
+    settings = {"weights": (3, 1, 2), "budget": 1.1, "max_epochs": 2, "quality": quality, "seed": 7}
+    plan = rows_of(plan_mix(docs, **settings).select("doc_id", "source", "copies"))
+    assert {copies for *_, copies in plan} == {0, 1, 2}
+    expected = [(i, source, epoch + 1) for i, source, copies in plan for epoch in range(copies)]
+    assert_same_rows(mix_sources(docs, **settings).select("doc_id", "source", "epoch"), expected)
+
+
+@concurrent
+def test_writing_the_mix_shuffles_no_text(spark):
+    docs = materialize(documents(spark, [(i, "a b c") for i in range(100)]))
+    plan = plan_of(mix_sources(docs, [1], budget=0.5))
+    assert "hashpartitioning" not in plan and plan.count(") ArrowEvalPython") == 1
+
+
 @concurrent
 @pytest.mark.parametrize("weights", [[], [1, -1]])
 def test_weights_that_mean_nothing_are_refused(spark, weights):

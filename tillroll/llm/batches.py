@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,19 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Columns], schema: s
     return flat_map_texts(rows, with_others, f"{others.toDDL()}, {schema}")
 
 
+def of_text(text: Column, compute: Callable[[pa.Array], Columns], schema: str) -> Column:
+    """Like `map_texts`, but as a struct column, so that the rest of a wide row stays in Spark."""
+    wanted = arrow_schema(schema)
+
+    def run(texts: pa.Array) -> pa.Array:
+        cut = pieces([pa.record_batch({"text": texts})])
+        found = [pa.RecordBatch.from_pydict(compute(piece["text"]), wanted) for piece in cut]
+        return pa.concat_batches(found).to_struct_array()
+
+    run.__name__ = compute.__name__
+    return F.arrow_udf(run, schema)(text)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of `texts` in a row, and the offsets where each text starts and the last ends."""
     texts = texts.cast(pa.large_binary())

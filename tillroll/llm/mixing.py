@@ -3,6 +3,9 @@
 Each source gets a target number of words. It is first taken in as many complete epochs as fit.
 The rest is a weighted sample without replacement: every document draws an exponential key, divided
 by its quality weight, and documents are taken in key order until their sizes add up to the rest.
+
+Only keys and sizes are sorted. A key follows from its row alone, so the last key that a source
+takes is all that a task needs to know to write its share of the mix, and no text is shuffled.
 """
 
 import string
@@ -13,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Columns, byte_set, map_texts, split_words, sum_between
+from tillroll.llm.batches import Columns, byte_set, map_texts, of_text, split_words, sum_between
 from tillroll.llm.documents import (
     ROW_KEY,
     given_id,
-    keyed_rows,
     number_repeats,
     one_row_each,
     row_key,
     text_bytes,
 )
+from tillroll.llm.sieve import sieved_join
 from tillroll.operators.ordering import with_position
 from tillroll.operators.skew import lookup_join
 from tillroll.workspace import materialize
@@ -32,6 +35,7 @@ Weights = Sequence[float] | Mapping[str | None, float]
 _LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
 _WORD_ENDINGS = _LETTERS + b".,;:?"
 _UNIFORM_BITS = 52
+_WORD_COUNTS = "size long, plain_share double"
 
 
 def plan_mix(
@@ -55,28 +59,13 @@ def plan_mix(
     whole, so a source misses its target by at most half a document. Empty ones are never taken.
     The result depends only on the rows and `seed`, not on their order or partitioning.
     """
-    rows = materialize(_measured(docs, quality))
-    targets = materialize(_targets(rows, weights, budget, max_epochs))
-
-    drawn = F.xxhash64(F.lit(seed), *ROW_KEY, "repeat")
-    uniform = (F.shiftrightunsigned(drawn, 64 - _UNIFORM_BITS) + 0.5) / 2.0**_UNIFORM_BITS
-    usable = (F.col("quality") > 0) & ~F.isnan("quality")
-    key = F.when(usable, -F.log(uniform) / F.col("quality")).otherwise(float("inf"))
-    keyed = rows.withColumns({"key": key, "drawn": drawn})
-    queue = with_position(keyed, ["key", "drawn"], ["source_key"], cumulate=["size"])
-    queue = materialize(queue.select(*ROW_KEY, "source_key", "size", "running_size"))
-
-    epochs = F.floor(F.try_divide("target", "source_size"))
-    rest = F.col("target") - epochs * F.col("source_size")
-    once_more = F.col("running_size") - F.col("size") / 2 <= rest
-    copies = F.when(F.col("size") > 0, epochs + once_more.cast("long")).otherwise(0)
-    return lookup_join(queue, targets, "source_key").select(
+    return _planned(docs, weights, budget, max_epochs, quality, seed).select(
         given_id("doc").alias("doc_id"),
         "size",
         "source_size",
         "target",
-        (copies * F.col("size")).alias("taken"),
-        copies.alias("copies"),
+        (F.col("copies") * F.col("size")).alias("taken"),
+        "copies",
         _source(F.col("source_key")).alias("source"),
         *ROW_KEY,
     )
@@ -95,19 +84,68 @@ def mix_sources(
     The copies are numbered from 1 in `epoch`, which replaces any column of that name.
     """
     keys = [*ROW_KEY, "source_key"]
-    plan = plan_mix(docs, weights, budget, max_epochs, quality, seed)
-    plan = plan.withColumn("source_key", _source_key(F.col("source")))
-    # Repeated rows cannot be told apart, so one of them stands for all their copies.
+    plan = _planned(docs, weights, budget, max_epochs, quality, seed)
+    rows = docs.select(*_described(quality), F.struct("*").alias("row"))
     repeated = materialize(plan.groupBy(keys).count().where(F.col("count") > 1))
-    taken = materialize(plan.where(F.col("copies") > 0).select(*keys, "copies"))
+    if repeated.isEmpty():
+        taken = _drawn_again(rows, plan, quality, seed)
+    else:
+        # Repeated rows cannot be told apart, so one of them stands for all their copies.
+        copies = materialize(lookup_join(plan, repeated, keys, "semi").select(*keys, "copies"))
+        stand_ins = lookup_join(one_row_each(rows, repeated, keys), copies, keys)
+        taken = _drawn_again(sieved_join(rows, repeated, keys, "anti"), plan, quality, seed)
+        taken = taken.unionByName(stand_ins.select("row", "copies"))
+
+    times = F.array_repeat(F.lit(None), F.col("copies").cast("int"))
+    mixed = taken.select("row", F.posexplode(times))
+    numbered = F.col("row").withField("epoch", F.col("pos") + 1)
+    return mixed.withColumn("row", numbered).select("row.*")
+
+
+def _planned(
+    docs: DataFrame,
+    weights: Weights,
+    budget: float,
+    max_epochs: int,
+    quality: str | None,
+    seed: int,
+) -> DataFrame:
+    """Each row's `turn` in its source, the source's complete `epochs`, and the row's `copies`."""
+    rows = materialize(_measured(docs, quality))
+    targets = materialize(_targets(rows, weights, budget, max_epochs))
+    drawn = rows.withColumn("turn", _turn(seed))
+    queue = with_position(drawn, ["turn.key", "turn.drawn"], ["source_key"], cumulate=["size"])
+    queue = materialize(queue.select(*ROW_KEY, "source_key", "turn", "size", "running_size"))
+
+    epochs = F.floor(F.try_divide("target", "source_size"))
+    rest = F.col("target") - F.col("epochs") * F.col("source_size")
+    once_more = F.col("running_size") - F.col("size") / 2 <= rest
+    plan = lookup_join(queue, targets, "source_key").withColumn("epochs", epochs)
+    return plan.withColumn("copies", _copies(once_more))
+
+
+def _drawn_again(rows: DataFrame, plan: DataFrame, quality: str | None, seed: int) -> DataFrame:
+    """Each `row`, none of them repeated, with the `copies` that `plan` has for it."""
+    last_turn = F.max(F.when(F.col("copies") > F.col("epochs"), F.col("turn"))).alias("last_turn")
+    sources = materialize(plan.groupBy("source_key", "epochs").agg(last_turn))
+    counts = of_text(text_bytes("row.text"), _count_words, _WORD_COUNTS)
+    rows = _with_default_quality(rows.withColumn("counts", counts).select("*", "counts.*"), quality)
+    rows = lookup_join(rows.withColumn("repeat", F.lit(1).cast("long")), sources, "source_key")
+    once_more = F.coalesce(_turn(seed) <= F.col("last_turn"), F.lit(False))
+    return rows.select("row", _copies(once_more).alias("copies"))
+
 
-    rows = keyed_rows(docs).withColumn("source_key", _source_key(F.col("row.source")))
-    if not repeated.isEmpty():
-        stand_ins = one_row_each(rows, repeated, keys)
-        rows = lookup_join(rows, repeated, keys, "anti").unionByName(stand_ins)
-    epoch = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("epoch")
-    mixed = lookup_join(rows, taken, keys).select("row", epoch)
-    return mixed.withColumn("row", F.col("row").withField("epoch", F.col("epoch"))).select("row.*")
+def _turn(seed: int) -> Column:
+    """A row's exponential `key`, and the hash that it was `drawn` from, which settles ties."""
+    drawn = F.xxhash64(F.lit(seed), *ROW_KEY, "repeat")
+    uniform = (F.shiftrightunsigned(drawn, 64 - _UNIFORM_BITS) + 0.5) / 2.0**_UNIFORM_BITS
+    usable = (F.col("quality") > 0) & ~F.isnan("quality")
+    key = F.when(usable, -F.log(uniform) / F.col("quality")).otherwise(float("inf"))
+    return F.struct(key.alias("key"), drawn.alias("drawn"))
+
+
+def _copies(once_more: Column) -> Column:
+    return F.when(F.col("size") > 0, F.col("epochs") + once_more.cast("long")).otherwise(0)
 
 
 def _source_key(source: Column) -> Column:
@@ -119,17 +157,23 @@ def _source(source_key: Column) -> Column:
     return F.when(source_key != "1", F.substr(source_key, F.lit(2)))
 
 
+def _described(quality: str | None) -> list[Column]:
+    """A document's `ROW_KEY`, `source_key` and given `quality`."""
+    given = (F.col(quality) if quality else F.lit(None)).cast("double").alias("quality")
+    return [*row_key(), _source_key(F.col("source")).alias("source_key"), given]
+
+
 def _measured(docs: DataFrame, quality: str | None) -> DataFrame:
     """Each row's `ROW_KEY`, `repeat`, `source_key`, `size` and `quality`."""
-    given = (F.col(quality) if quality else F.lit(None)).cast("double").alias("quality")
-    source_key = _source_key(F.col("source")).alias("source_key")
-    texts = docs.select(*row_key(), source_key, given, text_bytes())
-    rows = map_texts(texts, _count_words, "size long, plain_share double")
-    if not quality:
-        rows = rows.withColumn("quality", F.col("plain_share"))
+    rows = map_texts(docs.select(*_described(quality), text_bytes()), _count_words, _WORD_COUNTS)
+    rows = _with_default_quality(rows, quality)
     return number_repeats(rows, [*ROW_KEY, "source_key", "size", "quality"])
 
 
+def _with_default_quality(rows: DataFrame, quality: str | None) -> DataFrame:
+    return rows if quality else rows.withColumn("quality", F.col("plain_share"))
+
+
 def _count_words(texts: pa.Array) -> Columns:
     words = split_words(texts)
     plain = byte_set(_LETTERS)[words.data[words.starts]]
