@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.admission import sold
 from tillroll.operators.ordering import numbered, with_position
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import aggregate_within, lookup_join
 from tillroll.plans.baskets.affinity import basket_items
 from tillroll.plans.products.catalogue import usual_names
 from tillroll.sources.tables import read_table
@@ -29,6 +29,8 @@ UNCATEGORIZED_NAME = "OTHER"
 _PRIOR_PURCHASES = 5
 # What holds for this share of a word's products is taken to be a trait of the word.
 _USUALLY = 0.75
+# Stands for a word that every product has, and so counts all purchases.
+_ANY_WORD = "*"
 
 
 def categorize_products(lines: DataFrame) -> DataFrame:
@@ -74,25 +76,37 @@ def _steadiness(words: DataFrame, items: DataFrame) -> DataFrame:
     """Whether a word's basket-mates share it, beyond chance, at least a third as often as is usual.
 
     The share follows from how many of a basket's products have the word, so no pairs are formed.
+    A purchase travels to its basket as one row, and only there is it split into its words.
     """
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sizes = materialize(sizes)
-    bought = lookup_join(items, words.select("stock_code", "word").toDF("item", "word"), "item")
-    per_basket = lookup_join(bought.groupBy("basket", "word").count(), sizes, "basket")
+    name = F.concat_ws(" ", F.collect_list("word")).alias("name")
+    names = materialize(words.groupBy(F.col("stock_code").alias("item")).agg(name))
+    bought = lookup_join(items, names, "item", "left").select("basket", "name")
+    words_per_name = max(words.count() / (names.count() or 1), 1)
+    per_basket = aggregate_within(bought, ["basket"], _word_counts, items, words_per_name)
     # Decimals add up to the same in any order.
     sharing = F.col("count") * (F.col("count") - 1) / (F.col("size") - 1)
     per_word = per_basket.groupBy("word").agg(
         F.sum(sharing.cast("decimal(24, 6)")).alias("sharing"), F.sum("count").alias("purchases")
     )
-    chance = F.col("purchases") / (sizes.agg(F.sum("size")).first()[0] or 1)
+    per_word = materialize(per_word)
+    every_purchase = per_word.where(F.col("word") == _ANY_WORD).agg(F.sum("purchases"))
+    chance = F.col("purchases") / (every_purchase.first()[0] or 1)
     excess = (F.col("sharing") - chance * F.col("purchases")).cast("decimal(24, 6)")
-    per_word = materialize(per_word.withColumn("excess", excess))
+    per_word = per_word.where(F.col("word") != _ANY_WORD).withColumn("excess", excess)
     mean = F.sum(F.greatest("excess", F.lit(0))) / F.sum("purchases")
     usual = float(per_word.agg(mean).first()[0] or 0)
     own = (F.col("excess") + _PRIOR_PURCHASES * usual) / (F.col("purchases") + _PRIOR_PURCHASES)
     return per_word.select("word", (own >= usual / 3).alias("steady"))
 
 
+def _word_counts(bought: DataFrame) -> DataFrame:
+    """Per basket of several products, its `size` and the `count` of those with each `word`."""
+    sized = bought.withColumn("size", F.count("*").over(Window.partitionBy("basket")))
+    each_word = F.explode(F.split(F.concat_ws(" ", F.lit(_ANY_WORD), "name"), " "))
+    words = sized.where(F.col("size") > 1).withColumn("word", each_word)
+    return words.groupBy("basket", "size", "word").count()
+
+
 def _with_designs(words: DataFrame) -> DataFrame:
     """Add the `design`, which products with the same steady words share, and the word `before`."""
     name = Window.partitionBy("stock_code")

@@ -1,9 +1,10 @@
 """Joins and partitioning that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
@@ -17,6 +18,9 @@ UNPACKED_BYTES = 64 << 20
 ROWS_PER_SALT = 200_000
 SAMPLE_FRACTION = 0.001
 
+# About so many rows can be grouped by one task in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 ONE_RANGE_BYTES = 2 << 20
 _SMALL_TASK_BYTES = 8 << 20
 
@@ -57,23 +61,59 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     The salt is the partition that a row comes from. Unlike a random number, it is the same when a
     lost task runs again, and unlike a hash, it also separates identical rows.
 
-    Finding the hot keys reads `rows` once more, so any that are more than a scan are stored first.
+    Counting `rows` and finding the hot keys read them again, so any that are more than a scan are
+    stored first. If they are too many to sort in the session's partitions, the join takes more.
     """
     rows = rows if _is_scan(rows) else materialize(rows)
-    # The hints keep Spark from broadcasting `rows`, whose size it underrates after an explode.
-    hot = _hot_keys(rows, keys)
+    usual = shuffle_partitions(rows.sparkSession)
+    # Sorting a row takes about half the memory of grouping it.
+    tasks = max(usual, tasks_for(rows.sparkSession, rows.count() / 2))
+
+    def merge(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks > usual:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        # The hint keeps Spark from broadcasting `rows`, whose size it underrates after an explode.
+        return left.join(right.hint("merge"), on, how)
+
+    hot = _hot_keys(rows, keys, tasks, ROWS_PER_SALT)
     if hot.isEmpty():
-        return rows.join(lookup.hint("merge"), list(keys), how)
+        return merge(rows, lookup, list(keys))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
         salts = F.coalesce("_salts", F.lit(1)).alias("_salts")
-        return side.join(F.broadcast(hot), same_key, "left").select(*side.columns, salts)
+        return side.join(F.broadcast(hot), _is_hot(keys), "left").select(*side.columns, salts)
 
     salted = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copied = with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
-    return salted.drop("_salts").join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return merge(salted.drop("_salts"), copied, [*keys, "_salt"]).drop("_salt")
+
+
+def aggregate_within(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    like: DataFrame | None = None,
+    weight: float = 1.0,
+) -> DataFrame:
+    """Run `aggregate`, whose groupings all include `keys`, in tasks of bounded size.
+
+    This is for groups that are nearly as many as the rows. Spark would hold them all before each
+    shuffle, to little gain, and again after it in a fixed number of tasks. Here the rows are first
+    dealt out by key to as many tasks as their number calls for, and stay there. Only a key that
+    would overfill a task is left to Spark, which does reduce its rows before it moves them.
+
+    The rows are counted and sampled beforehand, or in their place a cheaper frame `like` them,
+    with the same keys. A row that is wide, or that `aggregate` multiplies, counts as `weight` rows.
+    """
+    like = rows if like is None else like
+    row_count = like.count()
+    tasks = tasks_for(rows.sparkSession, row_count * weight)
+    hot = _hot_keys(like, keys, tasks, ROWS_PER_TASK) if row_count > ROWS_PER_TASK else None
+    if hot is None or hot.isEmpty():
+        return aggregate(rows.repartition(tasks, *keys))
+    rare, frequent = (rows.join(F.broadcast(hot), _is_hot(keys), how) for how in ("anti", "semi"))
+    return aggregate(rare.repartition(tasks, *keys)).unionByName(aggregate(frequent))
 
 
 def _is_scan(rows: DataFrame) -> bool:
@@ -85,15 +125,14 @@ def _is_scan(rows: DataFrame) -> bool:
     return only_scans(rows._jdf.queryExecution().analyzed())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int, rows_per_salt: int) -> DataFrame:
     """The keys worth splitting, judged by a sample, and the number of salts for each.
 
-    There is at most one per shuffle partition; any further key holds less than a task's share.
+    There is at most one per task; any further key holds less than a task's share.
     A key may get a few salts per task, because hashing does not deal them out evenly.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
     sampled = rows.select(*keys).sample(fraction=SAMPLE_FRACTION, seed=0)
-    wanted = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT))
+    wanted = F.ceil(F.count("*") / (SAMPLE_FRACTION * rows_per_salt))
     return materialize(
         sampled.groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
         .agg(F.least(wanted, F.lit(4 * tasks)).cast("int").alias("_salts"))
@@ -103,6 +142,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _is_hot(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition for a step that multiplies rows, which Spark would size by its small input."""
     return rows.repartition(task_count(rows), *keys)
@@ -134,6 +177,12 @@ def rebalance(rows: DataFrame, key: str | None) -> DataFrame:
     return rows.hint("rebalance", key)
 
 
+def tasks_for(spark: SparkSession, row_count: float, rows_per_task: int | None = None) -> int:
+    """Enough tasks to keep the cores busy, and to give none more than `rows_per_task` rows."""
+    busy = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(busy, ceil(row_count / (rows_per_task or ROWS_PER_TASK)))
+
+
 def task_count(rows: DataFrame) -> int:
     """The session's shuffle partitions, or just one task per core if `rows` reads little."""
     spark = rows.sparkSession

@@ -8,6 +8,7 @@ from tillroll.operators.cooccurrence import pair_counts
 from tillroll.operators.counters import required_count
 from tillroll.operators.itemsets import association_rules, frequent_itemsets
 from tillroll.operators.sequences import frequent_sequences
+from tillroll.operators.skew import aggregate_within
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 
@@ -17,7 +18,8 @@ MIN_SHARED_BASKETS = 5
 def basket_items(lines: DataFrame) -> DataFrame:
     """The stored distinct `(basket, item)` rows: invoice number and stock code."""
     sales = sold(lines, "invoice_no", "stock_code").select("invoice_no", "stock_code")
-    return materialize(sales.distinct().toDF("basket", "item"))
+    items = aggregate_within(sales, ["invoice_no"], lambda rows: rows.distinct())
+    return materialize(items.toDF("basket", "item"))
 
 
 def product_pairs(lines: DataFrame, min_shared: int = MIN_SHARED_BASKETS) -> DataFrame:
