@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, line, rows_of, write_source
+from tests.helpers import assert_matches_sql, assert_same_rows, line, rows_of, write_source
 from tillroll.models import categories
 from tillroll.operators import skew
+from tillroll.streaming import ingest
 from tillroll.workspace import materialize
 
 
@@ -79,3 +80,18 @@ def test_categories_shuffle_purchases_and_not_their_words(spark, sales, monkeypa
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     assert_same_rows(categories.product_categories(spark, sales), expected)
     assert max(shuffles_by(plans, "basket")) == 700 * 2 / 50
+
+
+def test_a_stream_shuffles_its_lines_once_and_splits_large_days(spark, sales, monkeypatch, plans):
+    monkeypatch.setattr(ingest, "_LINES_PER_FILE", 50)
+    result = ingest.stream_drop_repeated_lines(spark, sales)
+    assert_matches_sql(result, ingest.stream_drop_repeated_lines, sales)
+    assert len(shuffles_by([plan for plan in plans if "line_hash#" in plan])) == 1
+    assert len(result.inputFiles()) >= 8
+
+
+def test_a_stream_passes_on_a_line_with_more_copies_than_fit_a_task(spark, sales, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    result = ingest.stream_drop_repeated_lines(spark, sales)
+    assert_matches_sql(result, ingest.stream_drop_repeated_lines, sales)

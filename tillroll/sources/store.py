@@ -40,6 +40,7 @@ class Table:
     Without `key`, every batch appends. With it, a batch replaces all rows of the keys it holds
     and leaves the other keys alone. A key must stay in its part, and only a part's first batch may
     hold null keys. With `rewrite`, a batch writes its parts anew, so that reading is a plain scan.
+    With `arranged`, batches come with each part's rows in few partitions, and need no shuffle.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     rewrite: bool = False
+    arranged: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -102,7 +104,9 @@ class Store:
             if replace_parts:
                 _write(rows, table, f"{folder}-{_level_above(stacks.values())}")
             else:
-                _write(rebalance(rows.select(*table.columns), table.partition_by), table, folder)
+                if not table.arranged:
+                    rows = rebalance(rows.select(*table.columns), table.partition_by)
+                _write(rows, table, folder)
                 self._merge(table, folder, stacks)
         if len(self._commits()) != commit.version:
             raise RuntimeError(f"Another writer changed {self.root} while this batch was written")

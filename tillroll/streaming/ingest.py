@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.columns import content_hash
 from tillroll.functions.dates import DAY, seconds_between
 from tillroll.operators.admission import with_sale_time
+from tillroll.operators.skew import aggregate_within, lookup_join
 from tillroll.plans.ingestion import loading
 from tillroll.schemas import LINE_COLUMNS, TYPED_LINE
 from tillroll.sources.store import Store, Table
@@ -18,11 +19,15 @@ from tillroll.workspace import materialize, new_folder
 ACCEPTED_DELAY = 30 * DAY
 
 DISTINCT_LINES = Table(
-    "lines", f"{TYPED_LINE}, line_hash bigint, sale_date date", partition_by="sale_date"
+    "lines",
+    f"{TYPED_LINE}, line_hash bigint, sale_date date",
+    partition_by="sale_date",
+    arranged=True,
 )
 SET_ASIDE = Table("set_aside", f"{TYPED_LINE}, received_at timestamp, reason string")
 
 _NUMBERS = ("quantity", "unit_price")
+_LINES_PER_FILE = 250_000
 
 
 def start_csv_ingestion(
@@ -43,14 +48,34 @@ def _first_copies(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
     too_late = seconds_between("sold_at", "received_at") > ACCEPTED_DELAY
     reason = F.when(F.isnull("sold_at"), "undated").when(too_late, "too_late")
     judged = with_sale_time(batch).withColumn("reason", reason)
-    judged = materialize(judged.withColumn("line_hash", content_hash(*LINE_COLUMNS)))
-    accepted = judged.where(F.isnull("reason")).select(*DISTINCT_LINES.columns)
+    judged = materialize(judged.select(*SET_ASIDE.columns, "sale_date"))
+    line_hash = content_hash(*LINE_COLUMNS).alias("line_hash")
+    accepted = judged.where(F.isnull("reason")).select(*LINE_COLUMNS, line_hash, "sale_date")
     # Copies share their date, so an earlier copy can only lie in the same day.
     passed_on = history_around(store, DISTINCT_LINES, accepted, ["line_hash"], before=0, after=0)
+    passed_on = passed_on.withColumn("passed", F.lit(True))
+    files = F.ceil(F.count("*") / _LINES_PER_FILE).alias("files")
+    days = materialize(accepted.groupBy("sale_date").agg(files))
+
+    # Copies also share their file, so one shuffle serves both finding them and writing the rest.
+    def with_file(lines: DataFrame) -> DataFrame:
+        file = F.pmod(F.xxhash64("invoice_no", "invoice_date"), "files")
+        return lookup_join(lines, days, "sale_date").withColumn("file", file)
+
+    lines = with_file(accepted.unionByName(passed_on, allowMissingColumns=True))
+    place = ["sale_date", "file"]
+    new = aggregate_within(lines, place, _not_passed_on, like=with_file(accepted), weight=2)
+    return {
+        DISTINCT_LINES: new.select("*", line_hash),
+        SET_ASIDE: judged.where(F.isnotnull("reason")),
+    }
+
+
+def _not_passed_on(lines: DataFrame) -> DataFrame:
+    """One line for each set of copies of which none has `passed`."""
     # Grouping turns -0.0 into 0.0, so the numbers are taken from one of the copies.
-    new = (
-        accepted.unionByName(passed_on.withColumn("passed", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*DISTINCT_LINES.columns)
+    return (
+        lines.groupBy("sale_date", "file", *LINE_COLUMNS)
         .agg(
             F.count("passed").alias("passed"),
             *[F.first(name).alias(f"given_{name}") for name in _NUMBERS],
@@ -58,7 +83,6 @@ def _first_copies(store: Store, batch: DataFrame) -> dict[Table, DataFrame]:
         .where(F.col("passed") == 0)
         .withColumns({name: F.col(f"given_{name}") for name in _NUMBERS})
     )
-    return {DISTINCT_LINES: new, SET_ASIDE: judged.where(F.isnotnull("reason"))}
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
