@@ -2,12 +2,13 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, line, rows_of, write_source
-from tillroll.models import categories
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, line, rows_of, write_source
+from tillroll.models import categories, recommendations
 from tillroll.operators import skew
 from tillroll.streaming import ingest
 from tillroll.workspace import materialize
@@ -95,3 +96,33 @@ def test_a_stream_passes_on_a_line_with_more_copies_than_fit_a_task(spark, sales
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     result = ingest.stream_drop_repeated_lines(spark, sales)
     assert_matches_sql(result, ingest.stream_drop_repeated_lines, sales)
+
+
+def test_only_the_best_offers_of_a_tile_leave_it_and_ties_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_TILE_PRODUCTS", 300)
+    draw = np.random.default_rng(1)
+    tastes, traits = (draw.integers(-1, 2, (count, 16)).astype(float) for count in (12, 1000))
+    scores = tastes @ traits.T
+    owned = [(customer, int(row.argmax()) + 1) for customer, row in enumerate(scores)]
+    expected = [
+        (customer, int(index) + 1, rank)
+        for customer, row in enumerate(scores)
+        for rank, index in enumerate(np.argsort(-row, kind="stable")[1:4], start=1)
+    ]
+    sent, score = [], recommendations._scores
+
+    def counted(*args):
+        rows = materialize(score(*args))
+        sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(recommendations, "_scores", counted)
+    products = [(index + 1, vector, 0.0) for index, vector in enumerate(traits.tolist())]
+    found = recommendations.best_offers(
+        frame(spark, enumerate(tastes.tolist()), "customer long, tastes array<double>"),
+        frame(spark, products, "position long, traits array<double>, bonus double"),
+        frame(spark, owned, "customer long, position long"),
+        offers=3,
+    )
+    assert_same_rows(found.drop("score"), expected)
+    assert sum(sent) <= 3 * len(expected)

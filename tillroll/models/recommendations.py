@@ -8,13 +8,16 @@ offers that they have, as in Fagin's threshold algorithm.
 from datetime import date
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.admission import purchases
 from tillroll.operators.ordering import numbered
-from tillroll.operators.skew import lookup_join, spread, task_count
+from tillroll.operators.skew import lookup_join, tasks_for
 from tillroll.operators.totals import ranking
 from tillroll.sources.tables import empty_table, read_table
 from tillroll.workspace import materialize
@@ -26,10 +29,21 @@ _ITERATIONS = 6
 _RIDGE = 0.2
 _POPULARITY_WEIGHT = 0.25
 
-# A row scores this many products. The first pass takes two rows, and each pass goes 8 times as far.
-_POSITIONS_PER_ROW = 256
+# Every iteration sends each vector to nearly every block, so blocks are as large as fits a task.
+_RATINGS_PER_BLOCK = 10_000_000
+
+# The first pass scores this many products, and each further one goes 8 times as far.
+_FIRST_DEPTH = 512
 _DEEPENING = 8
 
+# A task takes a tile of customers and products, and holds only a few of its scores at a time.
+_TILE_CUSTOMERS = 16_384
+_TILE_PRODUCTS = 32_768
+_SCORES_AT_ONCE = 1 << 18
+
+# Whole points let equal scores tie, whatever the order in which their terms were added.
+_POINTS = 100_000
+
 
 def recommend_products(lines: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """For each customer before `cutoff`, the best `offers` products that they had not bought.
@@ -57,7 +71,7 @@ def recommend_products(lines: DataFrame, cutoff: date, offers: int = 10) -> Data
 
 def _factorize(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each customer's `tastes` and each product's `traits`, whose dot product is the liking."""
-    blocks = task_count(owned)
+    blocks = tasks_for(owned.sparkSession, owned.count(), _RATINGS_PER_BLOCK)
     learner = ALS(
         userCol="customer",
         itemCol="position",
@@ -78,46 +92,88 @@ def _factorize(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
 def best_offers(tastes: DataFrame, traits: DataFrame, owned: DataFrame, offers: int) -> DataFrame:
     """Each customer's best `offers` positions that they do not own, with their `rank`."""
     best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "position")
-    found, searched, depth, catalogue = [], 0, 2 * _POSITIONS_PER_ROW, traits.count()
+    found, searched, depth, catalogue = [], 0, _FIRST_DEPTH, traits.count()
+    tastes = tastes.withColumn("to_beat", F.lit(None).cast("double"))
 
     def best(scores: DataFrame) -> DataFrame:
         ranked = scores.withColumn("rank", F.row_number().over(best_first))
         return materialize(ranked.where(F.col("rank") <= offers))
 
     while searched < catalogue and not tastes.isEmpty():
-        scores = _scores(tastes, traits, owned, searched + 1, min(depth, catalogue))
+        scores = _scores(tastes, traits, owned, searched + 1, min(depth, catalogue), offers)
         found = [best(reduce(DataFrame.union, [known.drop("rank") for known in found], scores))]
         searched, depth = depth, depth * _DEEPENING
         rest = traits.where(F.col("position") > searched)
         longest, bonus = rest.agg(F.max(F.sqrt(_dot("traits", "traits"))), F.max("bonus")).first()
-        at_best = _points(F.sqrt(_dot("tastes", "tastes")) * longest + bonus)
+        at_best = F.rint((F.sqrt(_dot("tastes", "tastes")) * longest + bonus) * _POINTS)
         last = found[0].where(F.col("rank") == offers).select("customer", "score")
         still_open = F.isnull("score") | (F.col("score") < at_best)
-        tastes = tastes.join(last, "customer", "left").where(still_open).drop("score")
+        tastes = tastes.join(last, "customer", "left").where(still_open)
+        tastes = materialize(tastes.select("customer", "tastes", F.col("score").alias("to_beat")))
     return found[0]
 
 
 def _scores(
-    tastes: DataFrame, traits: DataFrame, owned: DataFrame, first: int, last: int
+    tastes: DataFrame, traits: DataFrame, owned: DataFrame, first: int, last: int, offers: int
 ) -> DataFrame:
-    """The `score` of each position from `first` to `last` that a customer does not own."""
-    starts = F.sequence(F.lit(first), F.lit(last), F.lit(_POSITIONS_PER_ROW)).cast("array<bigint>")
-    start = F.col("position") - (F.col("position") - first) % _POSITIONS_PER_ROW
-    in_reach = owned.where(F.col("position").between(first, last))
-    per_row = in_reach.groupBy("customer", start.alias("start"))
-    held = per_row.agg(F.collect_list("position").alias("held"))
-    rows = tastes.withColumn("start", F.explode(starts)).join(held, ["customer", "start"], "left")
-    stretch = F.sequence("start", F.least(F.col("start") + _POSITIONS_PER_ROW - 1, F.lit(last)))
-    new = F.explode(F.array_except(stretch, F.coalesce("held", F.array()))).alias("position")
-    pairs = spread(materialize(rows), "customer", "start").select("customer", "tastes", new)
-    score = _points(_dot("tastes", "traits") + F.col("bonus")).alias("score")
-    listed = materialize(traits.where(F.col("position").between(first, last)))
-    return lookup_join(pairs, listed, "position").select("customer", "position", score)
-
-
-def _points(score: Column) -> Column:
-    """Whole points let equal scores tie, whatever the order in which their terms were added."""
-    return F.rint(score * 100_000)
+    """The `score` of the positions from `first` to `last` that can be among a customer's offers.
+
+    All are scored, but only a tile's best `offers` above the score `to_beat` leave its task.
+    """
+
+    def best_in_tile(customers: pa.Table, products: pa.Table) -> pa.Table:
+        def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+            return pc.list_flatten(vectors).to_numpy().astype(float).reshape(-1, _FACTORS)
+
+        products = products.sort_by("position")
+        positions, bonus = products["position"].to_numpy(), products["bonus"].to_numpy()
+        factors = matrix(products["traits"]).T
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        step = _SCORES_AT_ONCE // max(len(products), 1)
+        for start in range(0, len(customers) if len(products) else 0, step):
+            some = customers.slice(start, step)
+            numbers = some["customer"].to_numpy()
+            to_beat = some["to_beat"].fill_null(-np.inf).to_numpy()
+            scores = np.rint((matrix(some["tastes"]) @ factors + bonus) * _POINTS)
+            holders = pc.list_parent_indices(some["held"]).to_numpy()
+            held = np.searchsorted(positions, pc.list_flatten(some["held"]).to_numpy())
+            scores[holders, held] = -np.inf
+            for _ in range(offers):
+                # Of equal scores this takes the first, which is the more popular product.
+                best = np.arange(len(some)), scores.argmax(axis=1)
+                wins = scores[best] > to_beat
+                if not wins.any():
+                    break
+                found.append((numbers[wins], positions[best[1][wins]], scores[best][wins]))
+                scores[best] = -np.inf
+        return pa.table(list(map(np.concatenate, zip(*found))), ["customer", "position", "score"])
+
+    blocks = tasks_for(tastes.sparkSession, tastes.count(), _TILE_CUSTOMERS)
+    stretches = (last - first) // _TILE_PRODUCTS + 1
+    in_reach = F.col("position").between(first, last)
+    stretch = ((F.col("position") - first) / _TILE_PRODUCTS).cast("int").alias("stretch")
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def per_tile(rows: DataFrame, *columns: str) -> GroupedData:
+        tile = (F.col("block") * stretches + F.col("stretch")).cast("int").alias("tile")
+        tiled = rows.select(tile, *columns).repartitionById(blocks * stretches, F.col("tile"))
+        return tiled.groupBy("tile")
+
+    per_stretch = owned.where(in_reach).groupBy("customer", stretch)
+    held = per_stretch.agg(F.collect_list("position").alias("held"))
+    customers = (
+        tastes.withColumn("stretch", each(stretches))
+        .join(held, ["customer", "stretch"], "left")
+        .withColumn("block", F.pmod(F.xxhash64("customer"), F.lit(blocks)))
+    )
+    products = traits.where(in_reach).select("*", stretch, each(blocks).alias("block"))
+    return (
+        per_tile(customers, "customer", "tastes", "held", "to_beat")
+        .cogroup(per_tile(products, "position", "traits", "bonus"))
+        .applyInArrow(best_in_tile, "customer long, position long, score double")
+    )
 
 
 def _dot(left: str, right: str) -> Column:
