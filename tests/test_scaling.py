@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, line, rows_of, write_source
-from tillroll.models import categories, recommendations
+from tillroll.models import anomalies, categories, recommendations
 from tillroll.operators import skew
 from tillroll.streaming import ingest
 from tillroll.workspace import materialize
@@ -126,3 +126,14 @@ def test_only_the_best_offers_of_a_tile_leave_it_and_ties_keep_their_order(spark
     )
     assert_same_rows(found.drop("score"), expected)
     assert sum(sent) <= 3 * len(expected)
+
+
+def test_scoring_invoices_takes_more_tasks_for_more_lines(spark, sales, monkeypatch, plans):
+    expected = rows_of(anomalies.unusual_invoices(spark, sales))
+    plans.clear()
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    assert_same_rows(anomalies.unusual_invoices(spark, sales), expected)
+    assert max(shuffles_by(plans, "invoice_no")) == 20
+    assert max(shuffles_by(plans, "product")) == 10

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import finite_amount, is_positive_finite, money_sum
 from tillroll.operators.admission import drop_blank_keys
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import aggregate_within, lookup_join
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 
@@ -45,9 +45,6 @@ def _invoice_traits(lines: DataFrame) -> DataFrame:
     def magnitude(number: str) -> Column:
         return F.when(is_positive_finite(F.abs(number)), F.log(F.abs(number)))
 
-    def or_zero(value: Column) -> Column:
-        return F.coalesce(value, F.lit(0.0))
-
     measured = drop_blank_keys(lines, "invoice_no").select(
         "invoice_no",
         F.coalesce("stock_code", F.lit("")).alias("product"),
@@ -60,18 +57,22 @@ def _invoice_traits(lines: DataFrame) -> DataFrame:
         F.avg("log_quantity").alias("usual_quantity"),
         F.log(F.count("*")).alias("commonness"),
     )
-    return (
-        lookup_join(measured, materialize(norms), "product")
-        .groupBy("invoice_no")
-        .agg(
-            F.count("*").alias("line_count"),
-            money_sum("amount").alias("revenue"),
-            F.log(F.count("*")).alias("size"),
-            F.log1p(or_zero(F.sum(F.abs("amount")))).alias("value"),
-            or_zero(F.max(F.abs(F.col("log_price") - F.col("usual_price")))).alias("price"),
-            or_zero(F.max(F.col("log_quantity") - F.col("usual_quantity"))).alias("quantity"),
-            F.avg("commonness").alias("product_mix"),
-        )
+    compared = lookup_join(measured, materialize(norms), "product")
+    return aggregate_within(compared, ["invoice_no"], _traits_per_invoice, like=measured)
+
+
+def _traits_per_invoice(compared: DataFrame) -> DataFrame:
+    def or_zero(value: Column) -> Column:
+        return F.coalesce(value, F.lit(0.0))
+
+    return compared.groupBy("invoice_no").agg(
+        F.count("*").alias("line_count"),
+        money_sum("amount").alias("revenue"),
+        F.log(F.count("*")).alias("size"),
+        F.log1p(or_zero(F.sum(F.abs("amount")))).alias("value"),
+        or_zero(F.max(F.abs(F.col("log_price") - F.col("usual_price")))).alias("price"),
+        or_zero(F.max(F.col("log_quantity") - F.col("usual_quantity"))).alias("quantity"),
+        F.avg("commonness").alias("product_mix"),
     )
 
 
