@@ -164,3 +164,13 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     ]
     expected = [(n, min(part)) for part in (chain, star, ring) for n in part if n != min(part)]
     assert_same_rows(graphs.connected_components(frame(spark, edges, "a int, b int")), expected)
+
+
+@pytest.mark.parametrize(("tile_side", "min_shared"), [(128, 5), (3, 5), (3, 1)])
+def test_many_pairs_are_counted_without_a_row_for_each(lines, monkeypatch, tile_side, min_shared):
+    monkeypatch.setattr(tiles, "TILE_SIDE", tile_side)
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 100)
+    monkeypatch.delattr(cooccurrence, "unordered_pairs")
+    expected = [(*pair, shared) for pair, shared in counted_sets(2).items() if shared >= min_shared]
+    pairs = cooccurrence.pair_counts(affinity.basket_items(lines), min_shared)
+    assert_same_rows(pairs.select("item_a", "item_b", "shared"), expected)

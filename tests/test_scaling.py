@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, line, rows_of, write_source
 from tillroll.models import anomalies, categories, recommendations
-from tillroll.operators import skew
+from tillroll.operators import graphs, skew
 from tillroll.streaming import ingest
 from tillroll.workspace import materialize
 
@@ -137,3 +137,16 @@ def test_scoring_invoices_takes_more_tasks_for_more_lines(spark, sales, monkeypa
     assert_same_rows(anomalies.unusual_invoices(spark, sales), expected)
     assert max(shuffles_by(plans, "invoice_no")) == 20
     assert max(shuffles_by(plans, "product")) == 10
+
+
+def test_page_rank_leaves_the_cached_arcs_in_place(spark, plans):
+    ring = frame(spark, [(i, (i + 1) % 40, 1) for i in range(40)], "a long, b long, weight long")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 3)
+    try:
+        scores = graphs.page_rank(materialize(ring), steps=2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(scores, [(i, 2, 1 / 40) for i in range(40)])
+    assert "InMemoryTableScan" in plans[-1]
+    assert not re.search(r"Exchange hash.*\n(.*Filter.*\n)?.*InMemoryTableScan", plans[-1])

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins and aggregations. No node's neighbours are ever gathered.
+"""Graph algorithms as repeated joins and aggregations. A hub's neighbours are split over tasks.
 
 A graph is given as stored undirected edges `(a, b)`, each once, with a `weight` where needed.
 """
@@ -8,19 +8,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import lookup_join, spread
+from tillroll.operators.skew import aggregate_within, lookup_join, tasks_for
 from tillroll.workspace import Passes, materialize
 
 EDGES_PER_SALT = 100_000
 
+# In every step, each task sends a sum to each node that it reaches. So tasks are few and large.
+_ARCS_PER_TASK = 8_000_000
+
 # Node values are stored this often, which bounds both the plan and the work that a failure costs.
 _STEPS_PER_SAVE = 5
 
 
 def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     """`(node, degree, score)`: weighted PageRank after `steps` simultaneous steps."""
-    arcs = _both_ways(edges)
-    nodes = _nodes(arcs)
+    # The steps run on numbers, which are much quicker to join and group than names.
+    number = F.monotonically_increasing_id().alias("number")
+    named = materialize(_nodes(_both_ways(edges)).select("*", number))
+    for end in ("a", "b"):
+        edges = lookup_join(edges, named.select(F.col("node").alias(end), "number"), end)
+        edges = edges.withColumn(end, F.col("number")).drop("number")
+    arcs = _both_ways(materialize(edges))
+    nodes = named.select(F.col("number").alias("node"), "degree", "strength")
     node_count = max(nodes.count(), 1)
 
     def gather(messages: DataFrame) -> DataFrame:
@@ -29,7 +38,9 @@ def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
         per_node = messages.groupBy(F.col("target").alias("node"))
         return per_node.agg(F.count("*").alias("degree"), score.alias("score"))
 
-    return _propagate(arcs, nodes, F.lit(1 / node_count).alias("score"), gather, steps)
+    scores = _propagate(arcs, nodes, F.lit(1 / node_count).alias("score"), gather, steps)
+    scores = scores.select(F.col("node").alias("number"), "score")
+    return named.join(scores, "number").select("node", "degree", "score")
 
 
 def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
@@ -104,20 +115,40 @@ def _propagate(
 ) -> DataFrame:
     """Send each node's value along its arcs and `gather` the new values, `steps` times.
 
-    The arcs are partitioned once and stay in place, so that only node values move. A hub's arcs
-    are salted by its degree, and its value is copied to each salt. A graph without hubs needs no
-    salt, which leaves one shuffle per step.
+    The arcs are packed into a row per node, partitioned once and stay in place, so that only node
+    values move. A hub's arcs are salted by its degree, and its value is copied to each salt. A
+    graph without hubs needs no salt.
     """
     salts = F.ceil(F.col("degree") / EDGES_PER_SALT)
-    place = ["node"] if nodes.where(salts > 1).isEmpty() else ["node", "salt"]
-    arcs = lookup_join(arcs, nodes, "node").withColumn("salt", F.pmod(F.xxhash64("target"), salts))
-    placed = spread(arcs.select(*place, "target", "weight", "strength"), *place).persist()
+    hubs, place = nodes.where(salts > 1).select("node", "degree"), ["node"]
+    if not hubs.isEmpty():
+        salt = F.coalesce(F.pmod(F.xxhash64("target"), salts), F.lit(0))
+        arcs = lookup_join(arcs, materialize(hubs), "node", "left").withColumn("salt", salt)
+        place = ["node", "salt"]
+    arc_count = nodes.agg(F.sum("degree")).first()[0] or 0
+    tasks = tasks_for(arcs.sparkSession, arc_count, _ARCS_PER_TASK)
+
+    def pack(rows: DataFrame) -> DataFrame:
+        lists = rows.groupBy(*place).agg(F.collect_list(F.struct("target", "weight")).alias("arcs"))
+        return lists.select(*place, "arcs.target", "arcs.weight").toDF(*place, "targets", "weights")
+
+    def beside_arcs(per_node: DataFrame) -> DataFrame:
+        copies = per_node.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        copies = copies.select(*place, *per_node.drop("node", "degree").columns)
+        return copies.repartition(tasks, *place).hint("shuffle_hash")
+
+    packed = aggregate_within(arcs, place, pack).repartition(tasks, *place)
+    placed = packed.join(beside_arcs(nodes), place)
     passes = Passes(arcs.sparkSession)
     try:
+        # Spark would shuffle the arcs again if they were not cached yet, or if the values came in
+        # another number of partitions.
+        placed.persist().count()
         values = nodes.select("node", "degree", start)
         for step in range(1, steps + 1):
-            copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            values = gather(placed.join(copies.hint("shuffle_hash"), place))
+            sent = placed.join(beside_arcs(values), place)
+            sent = sent.select("*", F.posexplode("targets").alias("arc", "target"))
+            values = gather(sent.withColumn("weight", F.get("weights", "arc")))
             if step % _STEPS_PER_SAVE == 0 or step == steps:
                 with passes.next():
                     values = passes.keep(values)
