@@ -1,15 +1,21 @@
 """Tasks grow in number with the input rather than in size, and lines are not moved needlessly."""
 
 import re
+from datetime import UTC, datetime
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, line, rows_of, write_source
 from tillroll.models import anomalies, categories, recommendations
 from tillroll.operators import graphs, skew
+from tillroll.plans.maintenance import compaction
+from tillroll.sources.store import Store
+from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest
 from tillroll.workspace import materialize
 
@@ -150,3 +156,43 @@ def test_page_rank_leaves_the_cached_arcs_in_place(spark, plans):
     assert_same_rows(scores, [(i, 2, 1 / 40) for i in range(40)])
     assert "InMemoryTableScan" in plans[-1]
     assert not re.search(r"Exchange hash.*\n(.*Filter.*\n)?.*InMemoryTableScan", plans[-1])
+
+
+@pytest.fixture
+def daily_files(spark, tmp_path) -> Store:
+    """One month in twelve files of equal size, under a path that has to be escaped in a URI."""
+    rows = [line(received_at=datetime(2023, 1, 1 + i % 12, tzinfo=UTC)) for i in range(120)]
+    store = Store(spark, f"{tmp_path}/50% off")
+    lines = read_table(spark, write_source(tmp_path, "invoice_lines", rows), "invoice_lines")
+    compaction.store_by_arrival_day(store, lines)
+    return store
+
+
+def test_compaction_makes_even_files_without_shuffling_or_sorting(daily_files, tmp_path, plans):
+    target = sum(file.stat().st_size for file in tmp_path.rglob("part-*")) // 3 + 1
+    assert compaction.compact(daily_files, compaction.INVOICE_TABLE, target) == 1
+    copies = [plan for plan in plans if "stock_code#" in plan]
+    assert copies and not re.search("Exchange|Sort", "".join(copies))
+    per_file = daily_files.read(compaction.INVOICE_TABLE).groupBy("_metadata.file_path").count()
+    assert [count for _, count in rows_of(per_file)] == [40, 40, 40]
+
+
+def test_a_compaction_that_fails_on_one_file_changes_nothing(daily_files):
+    table = compaction.INVOICE_TABLE
+    before = sorted(daily_files.read(table).inputFiles())
+    files = [unquote(file) for file in before]
+    with pytest.raises(AnalysisException):
+        daily_files.merge_files(table, [files[:6], [f"{files[6]}.missing"]])
+    assert sorted(daily_files.read(table).inputFiles()) == before
+    assert compaction.compact(daily_files, table) == 1
+    assert daily_files.read(table).count() == 120
+
+
+def test_days_keep_their_own_files_across_several_shuffles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "_PARTITIONS_PER_SHUFFLE", 4)
+    rows = [line(received_at=datetime(2023, 1, 1 + i % 12, tzinfo=UTC)) for i in range(24)]
+    store = Store(spark, str(tmp_path))
+    compaction.store_by_arrival_day(store, frame(spark, rows, "invoice_lines"))
+    per_file = store.read(compaction.INVOICE_TABLE).groupBy("_metadata.file_path")
+    counts = rows_of(per_file.agg(F.count("*"), F.count_distinct("received_at")))
+    assert [row[1:] for row in counts] == [(2, 1)] * 12

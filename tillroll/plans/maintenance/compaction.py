@@ -1,6 +1,10 @@
 """Rewriting the many small files that daily appends leave in a table into few large ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from math import ceil
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day
@@ -15,6 +19,11 @@ from tillroll.workspace import materialize, new_folder
 TARGET_FILE_BYTES = 128 << 20
 _LINES_PER_FILE = 5_000_000
 
+# For a shuffle to more partitions than this, Spark buffers and spills each task's whole output.
+_PARTITIONS_PER_SHUFFLE = 200
+# Every shuffle scans the lines anew, so beyond this many they grow wider instead.
+_MOST_SHUFFLES = 8
+
 INVOICE_TABLE = Table(
     "lines", f"{SOURCE_TABLES['invoice_lines']}, invoice_month string", partition_by="invoice_month"
 )
@@ -24,10 +33,10 @@ def store_by_arrival_day(store: Store, lines: DataFrame) -> None:
     """Begin an empty store with `lines`, each arrival day of a month in files of its own."""
     if not store.is_empty():
         return
-    days = {"invoice_month": invoice_month(), "arrival_day": utc_day("received_at")}
-    lines = lines.withColumns({**days, "place": F.spark_partition_id()})
-    sizes = lines.groupBy(*days).agg(F.ceil(F.count("*") / _LINES_PER_FILE).alias("wanted"))
-    store.commit({INVOICE_TABLE: _partition_per_file(lines, sizes)}, replace_parts=True)
+    lines = lines.withColumns({"day": utc_day("received_at"), "place": F.spark_partition_id()})
+    sizes = lines.groupBy("day").agg(F.ceil(F.count("*") / _LINES_PER_FILE).alias("wanted"))
+    days = _partitions_per_day(lines, sizes).withColumn("invoice_month", invoice_month())
+    store.commit({INVOICE_TABLE: days}, replace_parts=True)
 
 
 def compact(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -36,36 +45,44 @@ def compact(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -
     All parts change in one commit, so a stopped run changes nothing and a repeated one finds
     nothing to do. Returns the number of parts that were rewritten.
     """
-    wanted = F.ceil(F.col("bytes") / target_bytes)
-    sizes = _files_per_part(store, table).withColumn("wanted", wanted)
-    due = materialize(sizes.where(F.col("files") > F.col("wanted")).drop("files", "bytes"))
-    parts = [part for part, _ in due.collect()]
-    if parts:
-        # A row's place in its old file picks its new one, which also spreads identical rows.
-        place = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 8))
-        rows = store.read(table, parts).withColumn("place", place)
-        store.commit({table: _partition_per_file(rows, due)}, replace_parts=True)
-    return len(parts)
-
-
-def _partition_per_file(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Give each key in `sizes` its `wanted` partitions, and deal its rows out by their `place`."""
-    keys = sizes.drop("wanted").columns
-    ends = with_position(sizes, keys, cumulate=["wanted"])
+    part = Window.partitionBy(table.partition_by)
+    total = F.sum("bytes").over(part)
+    wanted = F.ceil(total / target_bytes)
+    # A part's bytes are cut into equal stretches, and a file goes to the one that holds its middle.
+    middle = F.sum("bytes").over(part.orderBy("path")) - F.col("bytes") / 2
+    files = _files(store, table).withColumns(
+        {"due": F.count("*").over(part) > wanted, "group": F.floor(middle / total * wanted)}
+    )
+    per_group = files.where("due").groupBy(table.partition_by, "group")
+    groups = per_group.agg(F.collect_list("path").alias("paths")).collect()
+    if groups:
+        store.merge_files(table, [[unquote(path) for path in group.paths] for group in groups])
+    return len({group[table.partition_by] for group in groups})
+
+
+def _partitions_per_day(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Give each `day` in `sizes` its `wanted` partitions, and deal its lines out by `place`."""
+    ends = with_position(materialize(sizes), ["day"], cumulate=["wanted"])
     ends = materialize(ends.select(*sizes.columns, "running_wanted"))
-    file = F.col("running_wanted") - 1 - F.pmod("place", "wanted")
-    files = ends.agg(F.sum("wanted")).first()[0] or 1
-    return lookup_join(rows, ends, keys).repartitionById(files, file.cast("int"))
+    count = ends.agg(F.sum("wanted")).first()[0] or 1
+    number = (F.col("running_wanted") - 1 - F.pmod("place", "wanted")).cast("int")
+    dealt = lookup_join(lines, ends, "day").withColumn("number", number)
+    width = max(_PARTITIONS_PER_SHUFFLE, ceil(count / _MOST_SHUFFLES))
+
+    def shuffled(first: int) -> DataFrame:
+        stretch = dealt.where(F.col("number").between(first, first + width - 1))
+        return stretch.repartitionById(min(width, count - first), F.col("number") - first)
+
+    return reduce(DataFrame.union, map(shuffled, range(0, count, width)))
 
 
-def _files_per_part(store: Store, table: Table) -> DataFrame:
-    """The number of data `files` in each part, and their `bytes`."""
+def _files(store: Store, table: Table) -> DataFrame:
+    """Each data file's part, `path` and `bytes`."""
     rows = store.read(table)
     nothing = F.lit(None).cast("struct<file_path string, file_size bigint>")
     file = F.col("_metadata") if rows.inputFiles() else nothing
-    files = rows.select(table.partition_by, file["file_path"], file["file_size"].alias("bytes"))
-    per_part = files.distinct().groupBy(table.partition_by)
-    return per_part.agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+    traits = file["file_path"].alias("path"), file["file_size"].alias("bytes")
+    return rows.select(table.partition_by, *traits).distinct()
 
 
 def compact_invoice_table(
@@ -79,8 +96,7 @@ def compact_invoice_table(
     store_by_arrival_day(store, read_table(spark, data_dir, "invoice_lines"))
 
     def file_counts(name: str) -> DataFrame:
-        counts = _files_per_part(store, INVOICE_TABLE)
-        return counts.select("invoice_month", F.col("files").alias(name))
+        return _files(store, INVOICE_TABLE).groupBy("invoice_month").agg(F.count("*").alias(name))
 
     before = file_counts("files_before")
     compact(store, INVOICE_TABLE, target_bytes)

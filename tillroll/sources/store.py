@@ -10,15 +10,18 @@ is overwritten, renamed or removed. A store takes one writer at a time.
 
 Each part of a table has its own stack of folders. A batch may merge the top of a stack into one
 folder, `attempt=<id>-<level>`, which stands for all folders of lower levels directly below it.
+Files that are merged side by side each get such a folder, `attempt=<id>_<number>-<level>`.
 """
 
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -108,11 +111,38 @@ class Store:
                     rows = rebalance(rows.select(*table.columns), table.partition_by)
                 _write(rows, table, folder)
                 self._merge(table, folder, stacks)
-        if len(self._commits()) != commit.version:
-            raise RuntimeError(f"Another writer changed {self.root} while this batch was written")
-        marker = f"{commit.version:08d}-{commit.attempt}-{quote(batch, safe='')}"
-        folders.create_marker(self.spark, f"{self._markers}/{marker}")
-        self._known = [*self._known, commit]
+        self._publish(commit)
+
+    def merge_files(self, table: Table, groups: Iterable[Sequence[str]]) -> None:
+        """Make one file of each group of an append-only table's files, all in one batch.
+
+        A group lies within one part, and the groups of a part hold all its files. One task copies
+        each group's rows straight to the new file, so nothing is shuffled or sorted.
+        """
+        if table.key:
+            raise ValueError(f"The files of {table.name} cannot be merged, because it has a key")
+        commit = _Commit(len(self._commits()), uuid.uuid4().hex, "")
+        folder, level = self._folder(table, commit), _level_above(self._stacks(table).values())
+        fields = [f for f in StructType.fromDDL(table.schema) if f.name != table.partition_by]
+
+        def copy(files: Sequence[str], target: str) -> None:
+            rows = self.spark.read.schema(StructType(fields)).parquet(*files)
+            rows.coalesce(1).write.parquet(target)
+
+        copies, made = [], Counter()
+        pool = ThreadPoolExecutor(self.spark.sparkContext.defaultParallelism)
+        try:
+            for files in groups:
+                part = files[0].split("/")[-2] if table.partition_by else ""
+                made[part] += 1
+                target = f"{folder}_{made[part]}-{level}/{part}"
+                in_this_job = inheritable_thread_target(self.spark)(copy)
+                copies.append(pool.submit(in_this_job, files, target))
+            for copied in copies:
+                copied.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+        self._publish(commit)
 
     def read(
         self, table: Table, parts: Collection | None = None, among: DataFrame | None = None
@@ -131,6 +161,13 @@ class Store:
         in_use = {layer for stack in self._stacks(table).values() for layer in stack}
         return [layer.folder for layer in self._history(table) if layer not in in_use]
 
+    def _publish(self, commit: _Commit) -> None:
+        if len(self._commits()) != commit.version:
+            raise RuntimeError(f"Another writer changed {self.root} while this batch was written")
+        marker = f"{commit.version:08d}-{commit.attempt}-{quote(commit.batch, safe='')}"
+        folders.create_marker(self.spark, f"{self._markers}/{marker}")
+        self._known = [*self._known, commit]
+
     def _merge(self, table: Table, folder: str, stacks: Mapping[str, list[_Layer]]) -> None:
         """Merge the new layers in `folder` with those below them, where that is due."""
         due = defaultdict(list)
