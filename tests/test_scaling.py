@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, line, rows_of, write_source
-from tillroll.models import anomalies, categories, recommendations
+from tillroll.models import anomalies, categories, demand, recommendations
 from tillroll.operators import graphs, skew
 from tillroll.plans.maintenance import compaction
 from tillroll.sources.store import Store
@@ -196,3 +196,13 @@ def test_days_keep_their_own_files_across_several_shuffles(spark, tmp_path, monk
     per_file = store.read(compaction.INVOICE_TABLE).groupBy("_metadata.file_path")
     counts = rows_of(per_file.agg(F.count("*"), F.count_distinct("received_at")))
     assert [row[1:] for row in counts] == [(2, 1)] * 12
+
+
+def test_the_forecast_shuffles_once_to_more_tasks_for_more_lines(spark, sales, monkeypatch, plans):
+    expected = rows_of(demand.product_demand_forecast(spark, sales))
+    assert len(shuffles_by(plans, "stock_code")) == 1
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    found = rows_of(demand.product_demand_forecast(spark, sales))
+    assert sorted(found) == [(*r[:2], pytest.approx(r[2]), r[3]) for r in sorted(expected)]
+    assert max(shuffles_by(plans, "stock_code")) == 20

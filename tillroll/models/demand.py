@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import sum_if
 from tillroll.models.fitting import fit_linear_model
 from tillroll.operators.admission import dated, sold
+from tillroll.operators.skew import aggregate_within
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 
@@ -29,7 +30,9 @@ def forecast_demand(
     While learning, a week counts as at most `outlier_factor` times the product's level, taken as
     five units higher, so that a bar code typed as a quantity teaches nothing. None turns that off.
     """
-    cases = materialize(_forecast_cases(lines, cutoff))
+    sales = sold(lines, "stock_code")
+    cases = aggregate_within(sales, ["stock_code"], lambda rows: _forecast_cases(rows, cutoff))
+    cases = materialize(cases)
     level = F.col("quarter_level")
     blend = fit_linear_model(
         cases.where(F.col("origin") < 0),
@@ -48,14 +51,14 @@ def forecast_demand(
     )
 
 
-def _forecast_cases(lines: DataFrame, cutoff: date) -> DataFrame:
+def _forecast_cases(sales: DataFrame, cutoff: date) -> DataFrame:
     """Per product, origin and week `ahead`: the levels known at the origin and that week's sales.
 
     `demand` leaves out lines booked without a charge, which are stock corrections and till tests.
     """
     charged = F.isnull("unit_price") | (F.col("unit_price") > 0)
     weeks = (
-        dated(sold(lines, "stock_code"))
+        dated(sales)
         .withColumn("week", F.floor(F.datediff("sale_date", F.lit(cutoff)) / 7))
         .groupBy("stock_code", "week")
         .agg(F.sum("units").alias("units"), sum_if(charged, "units").alias("demand"))
