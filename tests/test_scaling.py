@@ -14,6 +14,7 @@ from tests.helpers import assert_matches_sql, assert_same_rows, frame, line, row
 from tillroll.models import anomalies, categories, demand, recommendations
 from tillroll.operators import graphs, skew
 from tillroll.plans.maintenance import compaction
+from tillroll.plans.revenue import summaries
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest
@@ -206,3 +207,10 @@ def test_the_forecast_shuffles_once_to_more_tasks_for_more_lines(spark, sales, m
     found = rows_of(demand.product_demand_forecast(spark, sales))
     assert sorted(found) == [(*r[:2], pytest.approx(r[2]), r[3]) for r in sorted(expected)]
     assert max(shuffles_by(plans, "stock_code")) == 20
+
+
+def test_summing_up_invoices_takes_more_tasks_for_more_lines(spark, sales, monkeypatch, plans):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    assert_matches_sql(summaries.invoice_summary(spark, sales), summaries.invoice_summary, sales)
+    assert max(shuffles_by(plans, "invoice_no")) == 20

@@ -9,6 +9,7 @@ from tillroll.functions.numbers import finite_amount, money, money_sum
 from tillroll.functions.text import has_text, text_or_null
 from tillroll.operators.admission import country_amounts, dated_sums, drop_blank_keys
 from tillroll.operators.ordering import with_position
+from tillroll.operators.skew import aggregate_within
 from tillroll.sources.tables import read_table, write_table
 from tillroll.workspace import new_folder
 
@@ -17,7 +18,12 @@ ALL_TIME = "all"
 
 
 def summarize_invoices(lines: DataFrame) -> DataFrame:
-    """One row per invoice. If its lines disagree, it takes the smallest value and is flagged.
+    """One row per invoice. If its lines disagree, it takes the smallest value and is flagged."""
+    return aggregate_within(drop_blank_keys(lines, "invoice_no"), ["invoice_no"], _per_invoice)
+
+
+def _per_invoice(lines: DataFrame) -> DataFrame:
+    """The summary of each invoice among `lines`.
 
     Lines that agree in date, customer and country are added up first. Parsing dates and comparing
     text, which Spark can only aggregate by sorting, is so left with about one row per invoice.
@@ -26,7 +32,6 @@ def summarize_invoices(lines: DataFrame) -> DataFrame:
     def disagree(column: str) -> Column:
         return ~F.min(text_or_null(column)).eqNullSafe(F.max(text_or_null(column)))
 
-    lines = drop_blank_keys(lines, "invoice_no")
     headings = lines.groupBy("invoice_no", "invoice_date", "customer_id", "country").agg(
         F.count("*").alias("lines"),
         F.sum(finite_amount()).alias("amount"),
