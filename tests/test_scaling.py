@@ -14,6 +14,7 @@ from tests.helpers import assert_matches_sql, assert_same_rows, frame, line, row
 from tillroll.models import anomalies, categories, demand, recommendations
 from tillroll.operators import graphs, skew
 from tillroll.plans.maintenance import compaction
+from tillroll.plans.quality import profile
 from tillroll.plans.revenue import summaries
 from tillroll.sources.store import Store
 from tillroll.sources.tables import read_table
@@ -214,3 +215,11 @@ def test_summing_up_invoices_takes_more_tasks_for_more_lines(spark, sales, monke
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     assert_matches_sql(summaries.invoice_summary(spark, sales), summaries.invoice_summary, sales)
     assert max(shuffles_by(plans, "invoice_no")) == 20
+
+
+def test_counting_copies_takes_more_tasks_for_more_lines(spark, sales, monkeypatch, plans):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    result = materialize(profile.repeated_line_impact(spark, sales))
+    assert_matches_sql(result, profile.repeated_line_impact, sales)
+    assert max(shuffles_by(plans, "invoice_no")) == 20

@@ -9,6 +9,7 @@ from tillroll.functions.numbers import is_finite, money_sum
 from tillroll.functions.text import trimmed
 from tillroll.operators.admission import country_amounts
 from tillroll.operators.counters import with_zero_rows
+from tillroll.operators.skew import aggregate_within
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.tables import read_table
 
@@ -48,7 +49,11 @@ def profile_columns(lines: DataFrame) -> DataFrame:
 
 def surplus_per_country(lines: DataFrame) -> DataFrame:
     """Revenue per country with and without the copies of lines that agree in all nine columns."""
-    copies = country_amounts(lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies")))
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+
+    copies = country_amounts(aggregate_within(lines, ["invoice_no", "invoice_date"], count_copies))
     surplus = F.col("copies") - 1
     return copies.groupBy("country").agg(
         F.sum("copies").alias("line_count"),
